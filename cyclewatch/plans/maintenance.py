@@ -79,7 +79,8 @@ def code_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None, status: str = "void") -> DataFrame:
     """Remove the voided cycles with their records and cases; their notes stay, with the links cleared.
 
-    Returns every deleted or changed row. Links that dangled before are left as they are.
+    Returns every deleted row and changed note. The cycles' log events stay too, as general events.
+    Links that dangled before are left as they are.
     """
     warehouse = open_output(spark, out_dir, parent=data_dir)
     cycles = warehouse.read("billing_cycles").where(F.col("status") == status).select("cycle_id")
@@ -102,6 +103,10 @@ def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             changes.delete("flagged_records", cycles)
             changes.delete("anomaly_cases", cases)
             changes.upsert("analyst_notes", notes.withColumns(cleared).select(*all_notes.columns), ["note_id"])
+            if warehouse.has("processing_log"):
+                events = lookup(warehouse.read("processing_log"), cycles, "cycle_id", "semi")
+                changes.append("processing_log", events.withColumn("cycle_id", F.lit(None).cast("bigint")))
+                changes.delete("processing_log", cycles)
 
     unlinked = "CASE WHEN NOT _case_gone THEN 'cycle' WHEN NOT _cycle_gone THEN 'case' ELSE 'both' END || '_unlinked'"
     deleted = [

@@ -78,9 +78,10 @@ def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(item, {_ITEMS_TRACKED}) AS summary"), F.count("*").alias("breaches"))
     )
+    # Grouping by a constant gives no row without breaches; merging no summaries would be an error.
     return (
-        parts.selectExpr(f"approx_top_k_combine(summary, {_ITEMS_TRACKED}) AS summary", "sum(breaches) AS total")
-        .where("total > 0")
+        parts.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(summary, {_ITEMS_TRACKED}) AS summary"), F.sum("breaches").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(summary, {_ITEMS_TRACKED}))")
         .where(f"count >= {_FREQUENT_SHARE} * total")
         .selectExpr(

@@ -1,6 +1,6 @@
 """Jobs that start from the bytes of the vendors' xlsx workbooks.
 
-Each reads the table ``cycle_workbooks``, or with ``xlsx_dir`` the xlsx files below that folder.
+Cycle workbooks come from the table ``cycle_workbooks``, or with ``xlsx_dir`` from the files below that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,9 @@ from cyclewatch.sources.workbook_reader import (
     workbook_lines,
 )
 
+# The workbooks that list the code descriptions, by bill type.
+DESCRIPTION_FILES = {"SEC": "Single_Event_Charges_Descriptions.xlsx", "ACR": "Account_Corrections_Descriptions.xlsx"}
+
 
 def read_workbook_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, xlsx_dir: str | None = None
@@ -92,6 +95,21 @@ def extract_workbooks(
     return warehouse.read("extracted_workbooks").select("workbook_id", "file_id", "row_count")
 
 
+def load_description_lists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, xlsx_dir: str | None = None
+) -> DataFrame:
+    """Replace ``code_descriptions`` by the two description workbooks in ``xlsx_dir`` or ``data_dir``."""
+    lists = []
+    for bill_type, file_name in DESCRIPTION_FILES.items():
+        unpacked = unpack_workbooks(read_workbook_folder(spark, f"{xlsx_dir or data_dir}/{file_name}"))
+        if damage := unpacked.unreadable.first():
+            raise ValueError(f"{file_name} is unreadable: {damage.error}")
+        lists.append(unpacked.rows.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))
+    with open_output(spark, out_dir, parent=data_dir).transaction() as changes:
+        written = changes.overwrite("code_descriptions", stack(lists))
+    return written.result()
+
+
 def rejected_workbooks(unpacked: UnpackedWorkbooks) -> DataFrame:
     """List the workbooks that cannot be stored, with their ``outcome`` and a ``reason`` in words."""
     incomplete = unpacked.rows.where(is_incomplete()).groupBy("workbook_id")

@@ -9,6 +9,7 @@ has published nothing, and no file is ever overwritten or removed.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -25,6 +26,8 @@ from cyclewatch.session import new_run_folder
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
 
+logger = logging.getLogger(__name__)
+
 # CSV as spreadsheets expect it (RFC 4180), with outer spaces and line breaks kept.
 CSV_OPTIONS = {
     "header": "true",
@@ -152,6 +155,7 @@ class Warehouse:
         manifest["parent"] = self._parent.root if self._parent else None
         self._folder.publish_text(f"_versions/{version + 1:08d}.json", json.dumps(manifest, indent=1))
         self.version, self._manifest = version + 1, manifest
+        logger.info("published version %d of %s: %s", self.version, self.root, ", ".join(tables))
 
 
 class Transaction:
