@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import MONEY, MONEY_TOTAL
 
 # A plain cast is too forgiving: it also accepts "NaN", "inf", "12.50D" and hexadecimal floats.
-_NUMERAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NUMERAL = r"\A *[+-]?(?=\.?[0-9])[0-9]*(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def parse_number(column: str) -> Column:
     """Read a finite ASCII decimal numeral, outer spaces allowed, as a double; else null."""
-    return F.expr(
-        f"CASE WHEN {column} RLIKE r'{_NUMERAL}' "
-        f"AND abs(try_cast({column} AS double)) < double('inf') "
-        f"THEN try_cast({column} AS double) END"
-    )
+    value = f"double(if({column} RLIKE r'{_NUMERAL}', {column}, NULL))"
+    # Zero times infinity is NaN. Without a branch Spark parses the cell once and in a method of its
+    # own, which keeps the code of a stage that parses six cells small enough for the JIT compiler.
+    return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
 
 
 def parse_money(column: str) -> Column:
@@ -24,11 +23,8 @@ def parse_money(column: str) -> Column:
     The text itself is rounded, not its nearest double. The double only screens out extreme
     exponents, which decimal arithmetic would expand digit by digit.
     """
-    size = f"abs(try_cast({column} AS double))"
-    return F.expr(
-        f"CASE WHEN {column} RLIKE r'{_NUMERAL}' THEN try_cast("
-        f"CASE WHEN {size} < 1e-3 THEN '0' WHEN {size} < 1e14 THEN {column} END AS {MONEY}) END"
-    )
+    size = F.abs(parse_number(column))
+    return F.when(size < 1e-3, "0").when(size < 1e14, F.col(column)).try_cast(MONEY)
 
 
 def parse_whole_number(column: str) -> Column:

@@ -47,9 +47,7 @@ def learned_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str | No
     ]
     with open_output(spark, out_dir).transaction() as changes:
         learned = changes.overwrite("code_patterns", signals.groupBy(*CODE_KEY).agg(F.count("*").alias("n"), *moments))
-    codes = learned.result()
-    norms = lookup(codes, _type_norms(codes), "bill_type").withColumn("peers", F.col("n") - 1)
-    deviations = lookup(signals, norms, CODE_KEY).selectExpr(
+    deviations = lookup(signals, _code_norms(learned.result()), CODE_KEY).selectExpr(
         "record_id", *CODE_KEY, "peers", *(f"{_squared_deviation(name)} AS {name}" for name in SIGNALS)
     )
     largest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
@@ -96,11 +94,28 @@ def _type_norms(codes: DataFrame) -> DataFrame:
     )
 
 
+def _code_norms(codes: DataFrame) -> DataFrame:
+    """Blend each code's moments with those of its bill type into the terms of ``_squared_deviation``."""
+    terms = [f"n / greatest(peers, 1) / (peers + {_BORROWED_RECORDS}) AS own_share"]
+    for name in SIGNALS:
+        mean, variance, prior, within = (f"{name}_{role}" for role in ("mean", "variance", "prior", "within"))
+        prior_records = f"({within} / {name}_between)"
+        uncertainty = f"(1 / (peers + {prior_records}))"
+        terms += [
+            mean,
+            f"(n * {mean} + {prior_records} * {prior}) / (n + {prior_records}) AS {name}_centre",
+            f"1 + {uncertainty} AS {name}_leverage",
+            f"(n * {variance} + {_BORROWED_RECORDS} * {within}) / (peers + {_BORROWED_RECORDS})"
+            f" + {uncertainty} * {within} AS {name}_spread",
+        ]
+    with_type = lookup(codes, _type_norms(codes), "bill_type").withColumn("peers", F.col("n") - 1)
+    return with_type.selectExpr(*CODE_KEY, "peers", *terms)
+
+
 def _squared_deviation(name: str) -> str:
-    """Compare a signal with what the code's other records predict, so that no record vouches for itself."""
-    peer_sum = f"({name}_mean * n - {name})"
-    peer_scatter = f"greatest(n * ({name}_variance - pow({name} - {name}_mean, 2) / greatest(peers, 1)), 0)"
-    precision = f"(peers / {name}_within + 1 / {name}_between)"
-    expected = f"({peer_sum} / {name}_within + {name}_prior / {name}_between) / {precision}"
-    variance = f"({peer_scatter} + {_BORROWED_RECORDS} * {name}_within) / (peers + {_BORROWED_RECORDS})"
-    return f"pow({name} - {expected}, 2) / ({variance} + 1 / {precision})"
+    """Compare a signal with what the code's other records predict, so that no record vouches for itself.
+
+    The leverage undoes the record's pull on the centre, and its own share is taken out of the spread.
+    """
+    spread = f"greatest({name}_spread - own_share * pow({name} - {name}_mean, 2), {_MIN_VARIANCE})"
+    return f"pow(({name} - {name}_centre) * {name}_leverage, 2) / {spread}"

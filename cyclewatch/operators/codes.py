@@ -33,8 +33,8 @@ def with_listed_description(rows: DataFrame, lists: DataFrame, type_column: str
     return described.selectExpr(*(name for name in rows.columns if name != "description"), "description")
 
 
-def merge_codes(master: DataFrame, rows: DataFrame, id_shift: int) -> DataFrame:
-    """Get or create the codes of incoming ``rows``, and return the whole master with an ``action``.
+def merge_codes(master: DataFrame, rows: DataFrame, id_shift: int, whole_master: bool = True) -> DataFrame:
+    """Get or create the codes of incoming ``rows``; return them, or the whole master, with an ``action``.
 
     The rows carry their file's ``created_at`` and count in order of arrival: the last description
     that is not empty replaces the master's. An unseen code is dated by its first file, and its id
@@ -55,7 +55,7 @@ def merge_codes(master: DataFrame, rows: DataFrame, id_shift: int) -> DataFrame:
         .when(F.expr("_text IS NOT NULL AND _text IS DISTINCT FROM description"), "updated")
         .otherwise("unchanged")
     )
-    merged = master.join(incoming, list(CODE_KEY), "full").withColumns(
+    merged = master.join(incoming, list(CODE_KEY), "full" if whole_master else "right").withColumns(
         {
             "action": action,
             "code_id": F.coalesce("code_id", "_id"),

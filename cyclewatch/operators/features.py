@@ -1,5 +1,6 @@
 """Features of a ladder row: trailing average, changes, markers and the z-score within its cycle."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -46,43 +47,48 @@ def with_features(rows: DataFrame, zero_base: Literal["inf", "zero"] = "inf") ->
     equal changes are equal doubles, neither of which holds if dollar amounts are added as doubles.
     """
     relative = _RELATIVE_CHANGE[zero_base].format
-    history = " + ".join(f"coalesce(_{name}, 0)" for name in HISTORY)
+    per_dollar, in_units = _whole_units(rows)
+    months = f"nullif({_HISTORY_MONTHS}, 0)"
+    history = " + ".join(f"coalesce({in_units(name)}, 0)" for name in HISTORY)
+    previous, active = in_units("amount_1_ago"), in_units("active_amount")
+    terms = {
+        "_months": months,
+        "_history": history,
+        "_change": f"{months} * {active} - ({history})",
+        "_previous": previous,
+        "_step": f"{active} - {previous}",
+    }
     return (
-        _with_whole_units(rows)
-        .selectExpr("*", f"nullif({_HISTORY_MONTHS}, 0) AS _months", f"{history} AS _history")
-        .selectExpr("*", "_months * _active_amount - _history AS _change", "_active_amount - _amount_1_ago AS _step")
+        rows.selectExpr("*", f"{per_dollar} AS _per_dollar")
+        .selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
         .withColumns(
             {
                 "rolling_average": F.expr("_history / (_months * _per_dollar)"),
                 "active_vs_avg": F.expr("_change / (_months * _per_dollar)"),
                 "pct_vs_avg": F.expr(relative(change="_change", base="_history")),
                 "mom_change": F.expr("_step / _per_dollar"),
-                "pct_mom": F.expr(relative(change="_step", base="_amount_1_ago")),
+                "pct_mom": F.expr(relative(change="_step", base="_previous")),
                 "drop_to_zero": is_dropped(),
                 "new_code": is_new_code(),
             }
         )
-        .drop("_per_dollar", "_months", "_history", "_change", "_step", *(f"_{name}" for name in AMOUNTS))
+        .drop("_per_dollar", *terms)
     )
 
 
-def _with_whole_units(rows: DataFrame) -> DataFrame:
-    """Add each amount as a whole number of units, ``_per_dollar`` of which make a dollar.
+def _whole_units(rows: DataFrame) -> tuple[str, Callable[[str], str]]:
+    """Return the SQL for how many units make a dollar, and a template for an amount in those units.
 
     Stored amounts are counted in cents. Parsed cells may be finer or larger, so each row takes the
-    finest unit in which doubles still add its amounts exactly, or at least without overflow.
+    finest unit in which doubles still add its amounts exactly, or at least without overflow. A cell
+    that is finer still keeps its fraction.
     """
     if isinstance(rows.schema["active_amount"].dataType, DecimalType):
-        cents = [f"rint(double({name}) * 100) AS _{name}" for name in AMOUNTS]
-        return rows.selectExpr("*", "1e2 AS _per_dollar", *cents)
+        return "1e2", "rint(double({}) * 100)".format
     largest = f"greatest({', '.join(f'abs({name})' for name in AMOUNTS)})"
     per_dollar = f"CASE WHEN {largest} < 1e9 THEN 1e6 WHEN {largest} < 1e13 THEN 1e2 ELSE 1 / 16 END"
-    units = [
-        f"if(rint({name} * _per_dollar) / _per_dollar = {name}, rint({name} * _per_dollar), {name} * _per_dollar)"
-        f" AS _{name}"
-        for name in AMOUNTS
-    ]
-    return rows.selectExpr("*", f"{per_dollar} AS _per_dollar").selectExpr("*", *units)
+    rounded = "rint({0} * _per_dollar)"
+    return per_dollar, f"if({rounded} / _per_dollar = {{0}}, {rounded}, {{0}} * _per_dollar)".format
 
 
 def with_decimal_change(records: DataFrame) -> DataFrame:

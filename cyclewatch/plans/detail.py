@@ -10,6 +10,7 @@ from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.notes import NOTE_LIST, with_notes
 from cyclewatch.operators.ordering import first_rows, with_position
+from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
 PAGE_SIZES = (25, 50, 100, 200)
@@ -94,9 +95,11 @@ def filtered_page(
     passing = lookup(records, _labelled(cycles), "cycle_id", "inner")
     order, last = _detail_order(), page * size
     numbered = first_rows(passing, order, last) if last <= SHALLOW_ROWS else with_position(passing, order)
-    shown = numbered.where(F.col("position").between(last - size + 1, last))
+    shown = materialize(numbered.where(F.col("position").between(last - size + 1, last)))
+    # The page has at most 200 rows, so it goes to the cases and they need no shuffle.
+    cases = read_table(spark, data_dir, "anomaly_cases").join(F.broadcast(shown), "record_id", "semi")
     total = records.groupBy("cycle_id").count().join(cycles, "cycle_id").select(F.sum("count")).scalar()
-    flagged = with_case_flag(shown, read_table(spark, data_dir, "anomaly_cases")).withColumn("total_records", total)
+    flagged = with_case_flag(shown, cases).withColumn("total_records", total)
     return flagged.orderBy("position").limit(size).selectExpr(
         "record_id",
         "bigint(position) AS position",

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY, CYCLE_PERIOD, SHEET_OF_TYPE
 from cyclewatch.functions.display import dollars, or_not_available, percent
 from cyclewatch.operators.cycles import cycle_counts, summarize_months
-from cyclewatch.operators.features import is_new_code, with_decimal_change
-from cyclewatch.operators.frames import lookup, side_by_side, with_figures
+from cyclewatch.operators.features import is_new_code, with_decimal_change, with_features
+from cyclewatch.operators.frames import keep, lookup, side_by_side, with_figures
 from cyclewatch.operators.ordering import draw, first_rows, with_position
-from cyclewatch.operators.rules import audit
+from cyclewatch.operators.rules import DEFAULT_STATISTICAL_RULE, audit
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
@@ -116,8 +116,17 @@ def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Show the first anomalies of the newest cycles as text; halves round to even."""
-    flagged = audit(read_table(spark, data_dir, "billing_data"), "cycle_id").where("is_anomaly")
+    """Show the first anomalies of the newest cycles as text; halves round to even.
+
+    Most anomalies show without a z-score. The list cannot reach further back than the first
+    ``count`` of those, so only the cycles from there on need their statistics.
+    """
+    records = read_table(spark, data_dir, "billing_data")
+    evident = keep(with_features(records), DEFAULT_STATISTICAL_RULE.flags_alone())
+    newest = evident.select("cycle_id").orderBy(F.desc("cycle_id")).take(count)
+    if newest and len(newest) == count:
+        records = records.where(F.col("cycle_id") >= newest[-1].cycle_id)
+    flagged = audit(records, "cycle_id").where("is_anomaly")
     return with_decimal_change(first_rows(flagged, [F.desc("cycle_id"), "record_id"], count)).select(
         "record_id",
         "position",

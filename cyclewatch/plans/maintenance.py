@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cyclewatch.functions.periods import first_day, has_valid_month, month_index
 from cyclewatch.operators.codes import code_ids, merge_codes
 from cyclewatch.operators.cycles import cycle_statistics
-from cyclewatch.operators.frames import lookup, mark_present, stack, with_figures
+from cyclewatch.operators.frames import lookup, mark_present, no_rows, stack, with_figures
 from cyclewatch.operators.rules import audit
 from cyclewatch.operators.settings import current_settings
 from cyclewatch.session import materialize
@@ -23,7 +23,7 @@ def create_tables(warehouse: Warehouse, *setting_changes: DataFrame) -> DataFram
     with warehouse.transaction() as changes:
         for name in _STORED_TABLES:
             if not warehouse.has(name):
-                changes.clear(name, SCHEMAS[name])
+                changes.overwrite(name, no_rows(warehouse.spark, SCHEMAS[name]))
         if not stored or not settings.subtract(stored[0]).isEmpty():
             changes.overwrite("settings", settings)
     return warehouse.read("settings")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import BILL_TYPES, CODE_KEY, MONEY_TOTAL
 from cyclewatch.functions.amounts import money_total, ratio
-from cyclewatch.functions.periods import first_day, has_valid_month, month_index, month_key, year_key
+from cyclewatch.functions.periods import enclosing_periods, first_day, has_valid_month, month_index, month_key, year_key
 from cyclewatch.operators.cases import breaches, with_case_flag
 from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.ladders import dated_charges
@@ -52,27 +52,27 @@ def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up amounts, codes and case rates by month, year and all time, per bill type and overall."""
     charges = dated_charges(read_table(spark, data_dir, "billing_data")).where(F.col("bill_type").isin(*BILL_TYPES))
-    by_code = (
+    sums = (
         with_case_flag(charges, read_table(spark, data_dir, "anomaly_cases"))
-        .groupBy("bill_year", "bill_month", *CODE_KEY)
+        .groupBy("bill_year", "bill_month", "bill_type")
         .agg(F.count("*").alias("records"), F.count_if("has_case").alias("cases"), money_total().alias("amount"))
+        .withColumn("period", F.explode(enclosing_periods()))
+        .withColumn("bill_type", F.explode(F.array("bill_type", F.lit("all"))))
+        .groupBy("period", "bill_type")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum("cases").alias("case_count"),
+            money_total("amount").alias("total_amount"),
+        )
     )
-    periods = (["bill_year", "bill_month"], ["bill_year"], [])
-    levels = [period + types for period in periods for types in (["bill_type"], [])]
-    rollup = by_code.groupingSets(levels, "bill_year", "bill_month", "bill_type").agg(
-        F.sum("records").alias("record_count"),
-        F.count_distinct("billing_code").alias("code_count"),
-        F.sum("cases").alias("case_count"),
-        money_total("amount").alias("total_amount"),
-    )
-    return rollup.select(
-        F.coalesce(month_key(), year_key(), F.lit("all")).alias("period"),
-        F.expr("coalesce(bill_type, 'all') AS bill_type"),
+    return sums.join(_code_counts(charges), ["period", "bill_type"]).selectExpr(
+        "period",
+        "bill_type",
         "record_count",
         "code_count",
         "case_count",
         "total_amount",
-        F.expr("case_count / record_count AS case_rate"),
+        "case_count / record_count AS case_rate",
     )
 
 
@@ -139,6 +139,24 @@ def emerging_issues(
     return counts.where(f"recent_cases >= {min_cases:d} AND earlier_records > 0 AND {has_grown}")
 
 
+def _code_counts(charges: DataFrame) -> DataFrame:
+    """Count the distinct codes of every period and type.
+
+    A code's months travel as the bits of one number per year, which shuffles a twelfth of the rows.
+    """
+    by_year = charges.groupBy(*CODE_KEY, "bill_year").agg(F.expr("bit_or(shiftleft(1, bill_month)) AS months"))
+    levels = [["billing_code", *year, *types] for year in (["bill_year"], []) for types in (["bill_type"], [])]
+    return (
+        by_year.groupingSets(levels, *CODE_KEY, "bill_year")
+        .agg(F.bit_or("months").alias("months"))
+        .withColumn("bill_month", F.explode(F.lit([None, *range(1, 13)])))
+        .where("bill_month IS NULL OR (bill_year IS NOT NULL AND bit_get(months, bill_month) = 1)")
+        .groupBy("bill_year", "bill_month", "bill_type")
+        .agg(F.coalesce(month_key(), year_key(), F.lit("all")).alias("period"), F.count("*").alias("code_count"))
+        .fillna("all", ["bill_type"])
+    )
+
+
 def _totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = dated_charges(read_table(spark, data_dir, "billing_data"))
     totals = charges.groupBy("bill_type", "bill_year", "bill_month").agg(money_total().alias("total_amount"))

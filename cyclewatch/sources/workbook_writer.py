@@ -1,4 +1,7 @@
-"""Write groups of rows as formatted xlsx workbooks, many at a time."""
+"""Write groups of rows as formatted xlsx workbooks, many at a time.
+
+Spark sorts the rows and renders their XML. Python only zips it and saves the files.
+"""
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,13 +12,13 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch import sources
 from cyclewatch.domain import AMOUNTS
 from cyclewatch.operators.frames import lookup, stack
-from cyclewatch.sources.xlsx import DOLLARS, PERCENT, write_workbook
+from cyclewatch.sources.xlsx import DOLLAR_STYLE, PERCENT_STYLE, PLAIN_STYLE, next_column, pack_workbook
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sources)
@@ -23,10 +26,14 @@ cloudpickle.register_pickle_by_value(sources)
 # The rows that fit on an xlsx sheet below its header.
 SHEET_CAPACITY = 1_048_575
 
-_NUMBER_FORMATS = {
-    **dict.fromkeys((*AMOUNTS, "rolling_average", "active_vs_avg", "mom_change"), DOLLARS),
-    **dict.fromkeys(("pct_vs_avg", "pct_mom"), PERCENT),
+_STYLES = {
+    **dict.fromkeys((*AMOUNTS, "rolling_average", "active_vs_avg", "mom_change"), DOLLAR_STYLE),
+    **dict.fromkeys(("pct_vs_avg", "pct_mom"), PERCENT_STYLE),
 }
+_BEFORE_TEXT, _AFTER_TEXT = 't="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+
+# Characters that XML cannot carry; cell text spells them _xHHHH_.
+_NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 
 
 def write_workbooks(
@@ -49,40 +56,75 @@ def write_workbooks(
     """
     key, stem = books.columns
     row_id = order[-1]
-    formats = {name: _NUMBER_FORMATS.get(name) for name in rows.columns}
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"), F.min(row_id).alias("_first"))
     oversize = sizes.where(F.col("_rows") > capacity)
     volume = f"coalesce('_part' || (nullif(({row_id} - _first) div {capacity:d}, 0) + 1), '')"
-    on_sheets = F.array(*(F.when(shown, n) for n, shown in enumerate(sheets.values())))
-    placed = lookup(rows, books.join(oversize, key, "left"), key, "inner").select(
-        key,
-        F.expr(f"{stem} || {volume} || '.xlsx' AS file_name"),
-        F.explode(on_sheets).alias("sheet"),
-        F.struct(*formats).alias("cells"),
+    placed = (
+        lookup(rows, books.join(oversize, key, "left"), key, "inner")
+        .selectExpr(*rows.columns, f"{stem} || {volume} || '.xlsx' AS _file")
+        .withColumn("_sheet", F.explode(F.array(*(F.when(shown, n) for n, shown in enumerate(sheets.values())))))
+        .where("_sheet IS NOT NULL")
     )
-    blank_first_sheets = books.selectExpr(key, f"{stem} || '.xlsx' AS file_name", "0 AS sheet")
+    placeholders = books.selectExpr(key, f"{stem} || '.xlsx' AS _file", "0 AS _sheet")
+
+    header, row_xml = _row_xml(rows.dtypes)
+    on_sheet = Window.partitionBy("_file", "_sheet").orderBy(*map(F.asc_nulls_last, order))
     sheet_names = list(sheets)
     return (
-        stack([placed.where("sheet IS NOT NULL"), blank_first_sheets])
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "sheet", *(f"cells.{name}" for name in order))
+        stack([placed, placeholders])
+        .repartition("_file")
+        .withColumn("_row", (F.row_number().over(on_sheet) + 1).cast("string"))
+        .selectExpr(key, "_file", "_sheet", f"if({row_id} IS NULL, NULL, {row_xml}) AS xml")
         .mapInArrow(
-            lambda batches: _encode_and_save(batches, key, sheet_names, formats, folder),
+            lambda batches: _pack_and_save(batches, key, sheet_names, header, folder),
             f"{key} bigint, file_name string, data_rows bigint, content binary",
         )
     )
 
 
-def _encode_and_save(
-    batches: Iterator[pa.RecordBatch], key: str, sheet_names: list[str], formats: dict, folder: str
+def _row_xml(columns: Sequence[tuple[str, str]]) -> tuple[str, str]:
+    """Write the XML of the header row, and the SQL for the XML of the data row numbered ``_row``."""
+    letter, titles, cells = "", [], []
+    for name, kind in columns:
+        letter = next_column(letter)
+        titles.append(f'<c r="{letter}1" {_BEFORE_TEXT}{name}{_AFTER_TEXT}')
+        cells.append(f"""'<c r="{letter}' || _row || '" ' || {_cell_xml(name, kind)}""")
+    header = f'<row r="1">{"".join(titles)}</row>'
+    return header, f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>')"""
+
+
+def _cell_xml(name: str, kind: str) -> str:
+    """Write the SQL for a cell from its type attribute on; null for a null value."""
+    number = f"""'s="{_STYLES.get(name, PLAIN_STYLE)}"><v>' || {name} || '</v></c>'"""
+    if kind == "boolean":
+        return f"""'t="b"><v>' || int({name}) || '</v></c>'"""
+    if kind == "double":
+        return f"if(abs({name}) < double('inf'), {number}, '{_BEFORE_TEXT}' || {name} || '{_AFTER_TEXT}')"
+    if kind.startswith(("int", "bigint", "decimal")):
+        return number
+    return f"'{_BEFORE_TEXT}' || {_escaped(f'string({name})')} || '{_AFTER_TEXT}'"
+
+
+def _escaped(text: str) -> str:
+    """Write the SQL that escapes cell text; only text that needs it is taken apart."""
+    characters = f"regexp_extract_all(regexp_replace({text}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_'), '(?s).', 0)"
+    escaped = (
+        rf"CASE WHEN c IN ('&', '<', '>', '\r') THEN '&#' || ascii(c) || ';'"
+        f" WHEN c RLIKE r'{_NOT_XML}' THEN '_x' || lpad(hex(ascii(c)), 4, '0') || '_' ELSE c END"
+    )
+    return rf"if({text} RLIKE r'[&<>\r{_NOT_XML}]|_x', array_join(transform({characters}, c -> {escaped}), ''), {text})"
+
+
+def _pack_and_save(
+    batches: Iterator[pa.RecordBatch], key: str, sheet_names: list[str], header: str, folder: str
 ) -> Iterator[pa.RecordBatch]:
     files, path = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
     files.create_dir(path)
-    lines = (line for batch in batches for line in batch.to_pylist())
-    for (group, file_name), book in groupby(lines, itemgetter(key, "file_name")):
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
+    for (group, file_name), book in groupby(lines, itemgetter(0, 1)):
         sizes = [0] * len(sheet_names)
-        sheets = ((sheet_names[n], _counted_cells(rows, sizes)) for n, rows in groupby(book, itemgetter("sheet")))
-        content = write_workbook(sheets, formats)
+        sheets = ((sheet_names[n], _counted_rows(header, rows, sizes)) for n, rows in groupby(book, itemgetter(2)))
+        content = pack_workbook(sheets)
         # A retried task writes the same workbook, and the move keeps a lost one from leaving half a file.
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         with files.open_output_stream(draft) as stream:
@@ -91,8 +133,9 @@ def _encode_and_save(
         yield pa.record_batch({key: [group], "file_name": [file_name], "data_rows": sizes[:1], "content": [content]})
 
 
-def _counted_cells(lines: Iterator[dict], sizes: list[int]) -> Iterator:
-    for line in lines:
-        if line["cells"] is not None:
-            sizes[line["sheet"]] += 1
-            yield line["cells"].values()
+def _counted_rows(header: str, lines: Iterator[tuple], sizes: list[int]) -> Iterator[str]:
+    yield header
+    for _, _, sheet, xml in lines:
+        if xml is not None:
+            sizes[sheet] += 1
+            yield xml

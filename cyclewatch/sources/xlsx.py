@@ -1,18 +1,17 @@
-"""Decode and encode the cells of one xlsx file, a row at a time."""
+"""Unpack and pack the zip archive of one xlsx file, a row at a time."""
 
 import io
-import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape, quoteattr
+from xml.sax.saxutils import quoteattr
 
-# The number formats of report cells.
-DOLLARS = "[$$-409]#,##0.00"
-PERCENT = "0.00%"
-_FORMATS = (DOLLARS, PERCENT)
+# The number formats of report cells, and the style numbers by which cells ask for them.
+_FORMATS = ("[$$-409]#,##0.00", "0.00%")
+PLAIN_STYLE, DOLLAR_STYLE, PERCENT_STYLE = range(3)
 
 # The namespaces and content types of Office Open XML.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -22,7 +21,8 @@ _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 # Characters that XML cannot carry are spelled _xHHHH_ in cell text.
 _SPELLED = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_TO_SPELL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+
+_CHUNK_BYTES = 2**16
 
 Rows = Iterator[tuple[int, dict[str, str]]]
 
@@ -34,8 +34,8 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Rows]]:
     links = _links(archive, book_path)
     strings_path = dict(links.values()).get("sharedStrings", "xl/sharedStrings.xml")
     has_strings = strings_path in archive.namelist()
-    strings = [_rich_text(item) for item in _elements(archive, strings_path, "si")] if has_strings else []
-    for sheet in _elements(archive, book_path, "sheet"):
+    strings = [_rich_text(item) for item in _children(archive, strings_path, "*")] if has_strings else []
+    for sheet in _children(archive, book_path, "*/{*}sheets"):
         (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
         yield sheet.attrib["name"], _rows(archive, links[link][1], strings)
 
@@ -44,7 +44,7 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """Map the ids of a part's relationships to their kind and the member they point to."""
     folder, name = posixpath.split(part)
     member = posixpath.join(folder, "_rels", f"{name}.rels")
-    links = _elements(archive, member, "Relationship") if member in archive.namelist() else ()
+    links = _children(archive, member, "*") if member in archive.namelist() else ()
     return {
         link.get("Id"): (
             posixpath.basename(link.get("Type")),
@@ -54,35 +54,39 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, member: str, path: str) -> Iterator[ElementTree.Element]:
+    """Yield the children of the element at ``path``, holding only a chunk of the member in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _rows(archive: zipfile.ZipFile, member: str, strings: list[str]) -> Rows:
     number = 0
-    for row in _elements(archive, member, "row"):
+    for row in _children(archive, member, "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
-        namespace = row.tag.removesuffix("row")
+        value_tag = row.tag.removesuffix("row") + "v"
         cells, column = {}, ""
-        for cell in row.iter(namespace + "c"):
-            column = cell.get("r", "").rstrip("0123456789") or _next_column(column)
-            if text := _cell_text(cell, namespace, strings):
+        for cell in row:
+            column = cell.get("r", "").rstrip("0123456789") or next_column(column)
+            kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
+            if text := stored if kind == "n" else _cell_text(cell, kind, stored, strings):
                 cells[column] = text
         if cells:
             yield number, cells
 
 
-def _cell_text(cell: ElementTree.Element, namespace: str, strings: list[str]) -> str | None:
-    kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
-    if kind == "n":
-        return stored
+def _cell_text(cell: ElementTree.Element, kind: str, stored: str | None, strings: list[str]) -> str | None:
     if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.iter(namespace + "is")))
+        return "".join(_rich_text(item) for item in cell if item.tag.endswith("}is"))
     if kind == "e" or not stored:
         return None
     if kind == "b":
@@ -97,53 +101,33 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _unspell(text: str) -> str:
-    return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text)
+    return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _next_column(column: str) -> str:
+def next_column(column: str) -> str:
+    """Name the column after the given one: 'A' after none, 'AA' after 'Z'."""
     if not column:
         return "A"
-    return _next_column(column[:-1]) + "A" if column[-1] == "Z" else column[:-1] + chr(ord(column[-1]) + 1)
+    return next_column(column[:-1]) + "A" if column[-1] == "Z" else column[:-1] + chr(ord(column[-1]) + 1)
 
 
-def write_workbook(sheets: Iterable[tuple[str, Iterable[Sequence]]], formats: Mapping[str, str | None]) -> bytes:
-    """Encode named sheets of rows; ``formats`` gives each column's header and number format."""
-    styles = [_FORMATS.index(code) + 1 if code else 0 for code in formats.values()]
+def pack_workbook(sheets: Iterable[tuple[str, Iterable[str]]]) -> bytes:
+    """Zip named sheets, each given as the XML of its rows, into a workbook."""
     buffer, names = io.BytesIO(), []
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, rows in sheets:
             names.append(name)
-            with _new_member(archive, f"xl/worksheets/sheet{len(names)}.xml") as sheet:
-                sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>{_row_xml(1, formats, [0] * len(styles))}')
-                sheet.writelines(_row_xml(number, row, styles) for number, row in enumerate(rows, start=2))
-                sheet.write("</sheetData></worksheet>")
+            xml = chain([f'<worksheet xmlns="{_MAIN}"><sheetData>'], rows, ["</sheetData></worksheet>"])
+            _add_member(archive, f"xl/worksheets/sheet{len(names)}.xml", xml)
         for member, xml in _fixed_parts(names).items():
-            with _new_member(archive, member) as part:
-                part.write(xml)
+            _add_member(archive, member, [xml])
     return buffer.getvalue()
 
 
-def _new_member(archive: zipfile.ZipFile, member: str) -> io.TextIOWrapper:
-    part = io.TextIOWrapper(archive.open(member, "w"), encoding="utf-8", newline="")
-    part.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
-    return part
-
-
-def _row_xml(number: int, values: Iterable, styles: Sequence[int]) -> str:
-    cells, column = [], ""
-    for value, style in zip(values, styles, strict=True):
-        column = _next_column(column)
-        if value is None:
-            continue
-        if isinstance(value, bool):
-            body = f't="b"><v>{value:d}</v>'
-        elif not isinstance(value, str) and math.isfinite(value):
-            body = f's="{style}"><v>{value}</v>'
-        else:
-            text = escape(_TO_SPELL.sub(lambda match: f"_x{ord(match[0]):04X}_", str(value)), {"\r": "&#13;"})
-            body = f't="inlineStr"><is><t xml:space="preserve">{text}</t></is>'
-        cells.append(f'<c r="{column}{number}" {body}</c>')
-    return f'<row r="{number}">{"".join(cells)}</row>'
+def _add_member(archive: zipfile.ZipFile, member: str, xml: Iterable[str]) -> None:
+    with io.TextIOWrapper(archive.open(member, "w"), encoding="utf-8", newline="") as part:
+        part.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
+        part.writelines(xml)
 
 
 def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:

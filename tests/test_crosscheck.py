@@ -1,5 +1,7 @@
 """Every job against its SQL restatement, on realistic, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from cyclewatch.crosscheck import crosscheck_sql
@@ -12,13 +14,16 @@ READING_NO_TABLE = ["load_description_lists"]
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
+def test_job_matches_its_sql(spark, request, capsys, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = JOBS[name](spark, data_dir)
     expected = duckdb_over(data_dir).execute(crosscheck_sql(JOBS[name]))
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(result.collect(), expected.fetchall())
 
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL + READING_NO_TABLE])
 def test_job_without_sql_has_no_rows_for_empty_tables(spark, empty_dir, name):

@@ -152,11 +152,16 @@ def test_extracted_workbooks_reach_the_audit_once_each(spark, tmp_path, out_dir)
     assert rows_of(audit_all_cycles(spark, out_dir, out_dir)) == [(1, "stored", 3, 1), (2, "stored", 3, 1)]
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.text(min_size=1) | st.sampled_from(["_x0041_", "a\r\nb", "\x00", " ", "]]>"]), min_size=1, max_size=30))
-def test_any_text_survives_writing_and_reading(texts):
-    headers = {f"column {n}": None for n in range(len(texts))}
-    assert decode(xlsx.write_workbook([("a<b", [texts])], headers)) == {"a<b": [dict(zip(headers, texts, strict=True))]}
+@settings(database=None, deadline=None, max_examples=5)
+@given(texts=st.lists(st.text(min_size=1), min_size=50))
+def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, texts):
+    texts = [*texts, "_x0041_", "_x0041\x00", "a\r\nb", " ", "]]> & 📶", "\uffff"]
+    folder = tmp_path_factory.mktemp("texts")
+    data_dir = write_tables(folder, sheet_rows=[sheet_row(n, description=text) for n, text in enumerate(texts)])
+    rows = read_table(spark, data_dir, "sheet_rows")
+    books = rows.selectExpr("file_id", "'book' AS name").distinct()
+    (book,) = write_workbooks(rows, books, {"a<b": F.lit(True)}, ["row_id"], f"file:{folder}").collect()
+    assert [row["description"] for row in decode(book.content)["a<b"]] == texts
 
 
 def test_report_workbooks_hold_exactly_the_flagged_rows(spark, awkward_dir, out_dir):
