@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(result_dir)
         else:
             result.show(shown, truncate=60)
-    except (LookupError, OSError, PySparkException, RuntimeError, ValueError) as error:
+    except (ArithmeticError, LookupError, OSError, PySparkException, RuntimeError, ValueError) as error:
         logger.error("%s failed: %s", job.__name__, error)
         return 1
     return 0

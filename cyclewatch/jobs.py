@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.cycle_stats_refresh,
         maintenance.code_usage,
         maintenance.purge_cycles,
+        maintenance.compact_table,
         detection.ladder_features,
         detection.ladder_from_monthly,
         detection.configured_statistical_flags,
@@ -82,6 +83,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dashboard.month_options,
         detail.anomaly_feed,
         detail.detail_table,
+        detail.detail_display,
         detail.filtered_page,
         detail.page_summary,
         publishing.dashboard_rebuild,
@@ -101,6 +103,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.dq_domains,
         quality.history_restatements,
         quality.grand_total_reconciliation,
+        quality.duplicate_loads,
+        quality.missing_cycles,
         sketches.approx_distinct_codes,
         sketches.approx_deviation_quantiles,
         sketches.approx_frequent_codes,

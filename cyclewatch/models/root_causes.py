@@ -39,8 +39,8 @@ def note_root_causes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with open_output(spark, out_dir).transaction() as changes:
         findings = discover_causes(texts)
         changes.overwrite("cause_findings", findings)
-        assigned = notes.select("note_id", "anomaly_id", "noted_at").join(assign_causes(texts, findings), "note_id", "left")
-        assigned = changes.overwrite("note_causes", assigned.fillna(0, ["cause_id"]))
+        assigned = notes.join(assign_causes(texts, findings), "note_id", "left").fillna(0, ["cause_id"])
+        assigned = changes.overwrite("note_causes", assigned.select("note_id", "anomaly_id", "noted_at", "cause_id"))
     return _report(assigned.result(), findings, read_table(spark, data_dir, "anomaly_cases"))
 
 

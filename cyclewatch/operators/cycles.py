@@ -9,10 +9,10 @@ from cyclewatch.functions.periods import month_key
 RECENT_MONTHS = 6
 
 
-def recently_processed(cycles: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
-    """Keep the cycles processed within so many calendar months of the latest one."""
-    cutoff = cycles.selectExpr(f"max(processed_at) - make_ym_interval(0, {months:d})").scalar()
-    return cycles.where(F.col("processed_at") >= cutoff)
+def recently_processed(cycles: DataFrame, months: int = RECENT_MONTHS, as_of: str | None = None) -> DataFrame:
+    """Keep the cycles processed since so many calendar months before ``as_of``, or before the latest one."""
+    end = cycles.select(F.max("processed_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    return cycles.where(F.col("processed_at") >= end - F.expr(f"INTERVAL {months:d} MONTHS"))
 
 
 def cycle_counts(audited: DataFrame, key: str = "cycle_id") -> DataFrame:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Enough tasks to keep a large cluster busy, and few enough for one task to merge their summaries.
+_MERGEABLE_TASKS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, however many rows share a key.
@@ -45,6 +48,11 @@ def keep(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", one_or_none.alias("_kept")).drop("_kept")
 
 
+def limit_fan_in(rows: DataFrame) -> DataFrame:
+    """Let fewer tasks read more rows each, ahead of a step that merges one summary per task."""
+    return rows.coalesce(_MERGEABLE_TASKS)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below one another by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

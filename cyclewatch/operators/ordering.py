@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclewatch.operators.frames import limit_fan_in
 from cyclewatch.session import materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
@@ -29,7 +30,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first ``count`` rows in ``order`` and add their ``position``, counted from 1."""
-    first = rows.orderBy(*order).limit(count)
+    first = limit_fan_in(rows).orderBy(*order).limit(count)
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 

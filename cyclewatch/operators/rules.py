@@ -36,7 +36,7 @@ class StatisticalRule:
 
     def z_hit(self) -> Column:
         """Tell whether the z-score exceeds its limit in size."""
-        return _holds(F.abs("z_score") > self.z_limit)
+        return _holds(clearly_above(F.abs("z_score"), self.z_limit))
 
     def percent_hit(self) -> Column:
         """Tell whether the change against the average exceeds its relative limit in size."""
@@ -123,6 +123,11 @@ def reaches_limits(dollars: str, fraction: str) -> Column:
     return F.expr(f"coalesce(abs(active_vs_avg) >= {dollars} AND ({relative}), false)")
 
 
+def clearly_above(figure: Column, limit: float) -> Column:
+    """Tell whether a figure of about unit size exceeds a limit by more than its rounding errors could."""
+    return figure > limit + 1e-13
+
+
 def alarm_weight() -> Column:
     """Weigh the month-over-month move from 0 to 1; $100,000 and 10% each carry half.
 
@@ -131,11 +136,10 @@ def alarm_weight() -> Column:
     return F.expr("least(1, (abs(coalesce(mom_change, 0)) / 100000 + 10 * abs(pct_mom)) / 2)")
 
 
-def alarm_severity(weight: Column) -> Column:
-    """Name the band of an alarm weight; a weight on a boundary belongs to the lower band."""
-    rounding_noise = 1e-15
-    bands = [F.when(weight > start + rounding_noise, name) for name, start in ALARM_BANDS.items()]
-    return F.coalesce(*bands, F.lit("low"))
+def alarm_band(weight: Column) -> Column:
+    """Band a record by its alarm weight if it ``has_case``; a weight on a boundary is in the lower band."""
+    bands = [F.when(clearly_above(weight, start), name) for name, start in ALARM_BANDS.items()]
+    return F.when(F.col("has_case"), F.coalesce(*bands, F.lit("low"))).otherwise("normal")
 
 
 def _holds(condition: Column) -> Column:

@@ -1,4 +1,7 @@
-"""The figures behind the dashboard's cards, charts and filters."""
+"""The figures behind the dashboard's cards, charts and filters.
+
+"Recent" is counted back from the latest processing time, or from ``as_of``, a date or time in ISO form.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +15,14 @@ from cyclewatch.operators.ordering import first_rows
 from cyclewatch.sources.warehouse import read_table
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Compute the four headline cards: revenue, anomalies, critical issues and recent cycles."""
     cases = read_table(spark, data_dir, "anomaly_cases")
+    recent = recently_processed(read_table(spark, data_dir, "billing_cycles"), as_of=as_of)
     return side_by_side(
         read_table(spark, data_dir, "billing_data").select(money_total().alias("total_revenue")),
         cases.selectExpr("count(*) AS anomalies_detected", "count_if(severity = 'critical') AS critical_issues"),
-        recently_processed(read_table(spark, data_dir, "billing_cycles")).selectExpr("count(*) AS processing_cycles"),
+        recent.selectExpr("count(*) AS processing_cycles"),
     )
 
 
@@ -49,9 +53,11 @@ def top_anomaly_codes(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     return first_rows(counts, [F.desc("case_count"), *CODE_KEY], count)
 
 
-def recent_cycles(spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS) -> DataFrame:
+def recent_cycles(
+    spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
+) -> DataFrame:
     """List the recently processed cycles with their records, cases and billed amount."""
-    cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months)
+    cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months, as_of)
     records = (
         read_table(spark, data_dir, "billing_data")
         .groupBy("cycle_id")
@@ -62,7 +68,9 @@ def recent_cycles(spark: SparkSession, data_dir: str, months: int = RECENT_MONTH
     return counted.select("cycle_id", "processed_at", "record_count", "case_count", "total_amount")
 
 
-def monthly_totals(spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS) -> DataFrame:
+def monthly_totals(
+    spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
+) -> DataFrame:
     """Total the billed amount by month and bill type over the recently processed cycles.
 
     The records are summed per cycle before they meet the cycles, so no record is shuffled.
@@ -70,15 +78,17 @@ def monthly_totals(spark: SparkSession, data_dir: str, months: int = RECENT_MONT
     group = ("bill_year", "bill_month", "bill_type")
     records = read_table(spark, data_dir, "billing_data")
     by_cycle = records.groupBy("cycle_id", *group).agg(money_total().alias("amount"))
-    cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months)
+    cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months, as_of)
     recent = lookup(by_cycle, cycles.select("cycle_id"), "cycle_id", "inner")
     return recent.groupBy(*group).agg(money_total("amount").alias("total_amount"))
 
 
-def monthly_pivot(spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS) -> DataFrame:
+def monthly_pivot(
+    spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
+) -> DataFrame:
     """Put the totals of the four bill types side by side for the latest months, as the chart shows them."""
     columns = {f"{name.lower()}_total": f"max(if(bill_type = '{name}', total_amount, NULL))" for name in BILL_TYPES}
-    totals = monthly_totals(spark, data_dir, months).where(has_valid_month())
+    totals = monthly_totals(spark, data_dir, months, as_of).where(has_valid_month())
     pivot = totals.groupBy("bill_year", "bill_month").agg(*(F.expr(sql).alias(name) for name, sql in columns.items()))
     latest = pivot.orderBy(F.desc("bill_year"), F.desc("bill_month")).limit(months).orderBy("bill_year", "bill_month")
     return latest.select(month_key().alias("month_key"), *columns)

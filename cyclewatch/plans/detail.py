@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import CODE_KEY
+from cyclewatch.functions.display import dollars, or_not_available, percent
 from cyclewatch.functions.periods import cycle_label, month_key
 from cyclewatch.operators.cases import one_case_per_record, with_case_flag
-from cyclewatch.operators.features import with_features
+from cyclewatch.operators.features import with_decimal_change, with_features
 from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.notes import NOTE_LIST, with_notes
 from cyclewatch.operators.ordering import first_rows, with_position
+from cyclewatch.operators.rules import alarm_band, alarm_weight
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
@@ -65,6 +67,30 @@ def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detail_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word each record's figures as the detail table shows them, with its status and its colour band.
+
+    Amounts are in cents and the monthly change has one decimal, halves rounded away from zero. A
+    missing amount shows as 'N/A', and the percentage is 0 unless last month's amount is positive.
+    """
+
+    def money(amount: str) -> Column:
+        return or_not_available(dollars(F.expr(f"round({amount}, 2)"), "#,##0.00"))
+
+    change = "(active_amount - amount_1_ago)"
+    relative = F.expr(f"round(coalesce(if(amount_1_ago > 0, {change} * 100 / amount_1_ago, NULL), 0), 1)")
+    records = with_features(with_decimal_change(read_table(spark, data_dir, "billing_data")), zero_base="zero")
+    return with_case_flag(records, read_table(spark, data_dir, "anomaly_cases")).select(
+        "record_id",
+        money("active_amount").alias("amount_text"),
+        money("exact_average").alias("average_text"),
+        money(change).alias("change_text"),
+        percent(relative).alias("percent_text"),
+        F.expr("if(has_case, 'Anomaly', 'Normal') AS status_label"),
+        alarm_band(alarm_weight()).alias("band"),
+    )
+
+
 def filtered_page(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,15 @@ from cyclewatch.operators.cases import breach_details, breaches, with_case_flag
 from cyclewatch.operators.features import change_statistics, is_dropped, with_features, z_score
 from cyclewatch.operators.frames import keep, lookup
 from cyclewatch.operators.ladders import build_ladders
-from cyclewatch.operators.rules import Z_LIMIT, BusinessRule, StatisticalRule, alarm_severity, alarm_weight, audit
+from cyclewatch.operators.rules import (
+    Z_LIMIT,
+    BusinessRule,
+    StatisticalRule,
+    alarm_band,
+    alarm_weight,
+    audit,
+    clearly_above,
+)
 from cyclewatch.operators.settings import configured_rules, current_settings
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import open_output, read_table
@@ -89,9 +97,8 @@ def alarm_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("pct_mom").alias("mom_percent"),
         alarm_weight().alias("alarm_weight"),
     )
-    band = F.when(F.col("has_case"), alarm_severity(F.col("alarm_weight"))).otherwise("normal")
     flagged = with_case_flag(weighed, read_table(spark, data_dir, "anomaly_cases"))
-    return flagged.withColumn("band", band).drop("has_case")
+    return flagged.withColumn("band", alarm_band(F.col("alarm_weight"))).drop("has_case")
 
 
 def iterative_zscore_outliers(
@@ -113,7 +120,8 @@ def iterative_zscore_outliers(
         statistics = remaining.groupBy("cycle_id", *known).agg(*change_statistics()).toDF("cycle_id", *known, *names)
         known += names
         z = z_score(*names)
-        removals.append(F.when(F.abs(z) > z_limit, F.struct(F.lit(number).alias("found_in_round"), z.alias("z_score"))))
+        finding = F.struct(F.lit(number).alias("found_in_round"), z.alias("z_score"))
+        removals.append(F.when(clearly_above(F.abs(z), z_limit), finding))
         judged = lookup(changes, statistics, "cycle_id").withColumn("removal", F.coalesce(*removals))
         remaining = judged.withColumn("active_vs_avg", F.expr("if(removal IS NULL, active_vs_avg, NULL)"))
     return judged.where("removal IS NOT NULL").select("record_id", "cycle_id", "removal.*")

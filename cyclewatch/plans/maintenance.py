@@ -117,6 +117,16 @@ def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return stack([*deleted, changed])
 
 
+def compact_table(spark: SparkSession, data_dir: str, table: str = "processing_log") -> DataFrame:
+    """Rewrite a table that many small appends have scattered into files of even size, in place."""
+    warehouse = Warehouse(spark, data_dir)
+    rows = warehouse.read(table)
+    if len(warehouse.table(table).paths) > 1:
+        with warehouse.transaction() as changes:
+            changes.overwrite(table, rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
+    return warehouse.read(table)
+
+
 def _write_back(warehouse: Warehouse, table: str, figures: DataFrame, key: str) -> DataFrame:
     """Store fresh figures in a table, its other columns unchanged, and return them for every row."""
     with warehouse.transaction() as changes:

@@ -1,9 +1,10 @@
-"""Data-quality audits: the constraints a database would enforce, and two reconciliations."""
+"""Data-quality audits: the constraints a database would enforce, reconciliations, and double or missing loads."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import (
+    AMOUNTS,
     ANOMALY_TYPES,
     BILL_TYPES,
     CASE_STATUSES,
@@ -19,6 +20,7 @@ from cyclewatch.domain import (
 from cyclewatch.functions.amounts import money_total, parse_money, parse_number
 from cyclewatch.functions.periods import first_day, has_valid_month, month_index
 from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
 # The keys that should be unique: name of the check, table and columns.
@@ -153,6 +155,48 @@ def grand_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cycles whose records repeat those of another cycle, and so count twice in every total.
+
+    Cycles are compared by a fingerprint of their periods, codes and amounts that ignores ids and
+    order, so no two cycles ever meet. Of equal cycles the one with the lowest id is the original.
+    """
+    # The amounts are hashed with their gaps, because a hash passes over nulls as if they were absent.
+    content = [*CYCLE_PERIOD, *CODE_KEY, *AMOUNTS, *map(F.isnull, AMOUNTS)]
+    digests = [F.sum(F.xxhash64(F.lit(n), *content).cast("decimal(20,0)")).alias(f"digest_{n}") for n in (1, 2)]
+    fingerprint = ["record_count", "digest_1", "digest_2"]
+    cycles = materialize(
+        read_table(spark, data_dir, "billing_data")
+        .groupBy("cycle_id")
+        .agg(F.count("*").alias("record_count"), money_total().alias("total_amount"), *digests)
+    )
+    originals = cycles.groupBy(*fingerprint).agg(F.min("cycle_id").alias("original_cycle_id"))
+    repeats = lookup(cycles, originals, fingerprint).where("cycle_id != original_cycle_id")
+    return repeats.select("cycle_id", "original_cycle_id", "record_count", "total_amount")
+
+
+def missing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of months in which a feed's cycle has no load that stands, so that nothing was audited.
+
+    A feed is the folder of a cycle's file. Each of its cycle numbers is due every month from its
+    first load up to the latest month of any feed. Voided loads do not count.
+    """
+    cycles = read_table(spark, data_dir, "billing_cycles").where(has_valid_month())
+    loads = cycles.where("file_path IS NOT NULL AND status IS DISTINCT FROM 'void'").select(
+        F.regexp_extract("file_path", "(?s)^(.*)/", 1).alias("feed"), "cycle_number", month_index().alias("month")
+    )
+    next_load = F.lead("month").over(Window.partitionBy("feed", "cycle_number").orderBy("month"))
+    horizon = loads.select(F.max("month") + 1).scalar()
+    gaps = loads.distinct().withColumn("next", next_load).withColumn("next", F.coalesce("next", horizon))
+    return gaps.where("next > month + 1").select(
+        "feed",
+        "cycle_number",
+        first_day(F.col("month") + 1).alias("first_month"),
+        first_day(F.col("next") - 1).alias("last_month"),
+        F.expr("next - month - 1 AS months"),
+    )
+
+
 def _bad_values(rows: DataFrame, table: str) -> DataFrame:
     """Check all columns of a table in one scan."""
     offending = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cyclewatch.functions.periods import enclosing_periods, has_valid_month
 from cyclewatch.operators.cases import breaches
 from cyclewatch.operators.features import with_features
+from cyclewatch.operators.frames import limit_fan_in
 from cyclewatch.sources.warehouse import open_output, read_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -32,7 +33,7 @@ def approx_distinct_codes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     # The codes are hashed first because the sketch would pass over an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("billing_code"), _REGISTER_BITS)
-    records = read_table(spark, data_dir, "billing_data").where(has_valid_month())
+    records = limit_fan_in(read_table(spark, data_dir, "billing_data").where(has_valid_month()))
     monthly = records.groupBy("bill_year", "bill_month").agg(F.count("*").alias("record_count"), sketch.alias("sketch"))
     with open_output(spark, out_dir).transaction() as changes:
         sketches = changes.overwrite("code_sketches", monthly)
@@ -55,7 +56,7 @@ def approx_deviation_quantiles(
     fractions = [percentile / 100 for percentile in percentiles]
     pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "deviations"))
     return (
-        with_features(read_table(spark, data_dir, "billing_data"))
+        limit_fan_in(with_features(read_table(spark, data_dir, "billing_data")))
         .groupBy("bill_type")
         .agg(
             F.count("active_vs_avg").alias("value_count"),

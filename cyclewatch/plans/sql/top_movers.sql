@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT bill_year, bill_month, bill_type, billing_code, sum(active_amount - amount_1_ago)::DECIMAL(25, 2) AS net_change
+    SELECT bill_year, bill_month, bill_type, billing_code,
+           sum(active_amount - amount_1_ago)::DECIMAL(25, 2) AS net_change
     FROM billing_data WHERE bill_month BETWEEN 1 AND 12 AND billing_code <> 'Grand Total'
     GROUP BY ALL HAVING net_change <> 0
 )

@@ -101,7 +101,7 @@ def load_description_lists(
     """Replace ``code_descriptions`` by the two description workbooks in ``xlsx_dir`` or ``data_dir``."""
     lists = []
     for bill_type, file_name in DESCRIPTION_FILES.items():
-        unpacked = unpack_workbooks(read_workbook_folder(spark, f"{xlsx_dir or data_dir}/{file_name}"))
+        unpacked = unpack_workbooks(read_workbook_folder(spark.read, f"{xlsx_dir or data_dir}/{file_name}"))
         if damage := unpacked.unreadable.first():
             raise ValueError(f"{file_name} is unreadable: {damage.error}")
         lists.append(unpacked.rows.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))
@@ -129,7 +129,7 @@ def audit_accepted(unpacked: UnpackedWorkbooks, rejected: DataFrame) -> DataFram
 
 
 def _workbooks(spark: SparkSession, data_dir: str, xlsx_dir: str | None) -> DataFrame:
-    return read_workbook_folder(spark, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "cycle_workbooks")
+    return read_workbook_folder(spark.read, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "cycle_workbooks")
 
 
 def _extract(changes: Transaction, workbooks: DataFrame) -> None:

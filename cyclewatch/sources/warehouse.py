@@ -67,7 +67,7 @@ class Table:
 
 
 class Warehouse:
-    """The tables under ``root``, as of the newest manifest when it was opened or last written.
+    """The tables under ``root``, as of the newest manifest when it was opened, refreshed or written.
 
     A warehouse with a ``parent`` is a branch: it reads the tables it has not written from there.
     """
@@ -81,6 +81,10 @@ class Warehouse:
         is_branch = parent and Folder(spark, parent).uri != self.root
         self._parent = Warehouse(spark, parent) if is_branch else None
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published since."""
+        self.version, self._manifest = self._newest_manifest()
+
     def table(self, name: str) -> Table | None:
         """Locate a table; None if the warehouse has none of that name."""
         if entry := self._manifest["tables"].get(name):
@@ -187,6 +191,8 @@ class Transaction:
             return 0
         taken = self.counters[column] if column in self.counters else self.warehouse.highest_id(column)
         shift = max(0, taken - lowest + 1)
+        if highest + shift >= 2**63:
+            raise OverflowError(f"there is no room above the highest {column} for {highest - lowest + 1} more")
         self.counters[column] = highest + shift
         return shift
 

@@ -10,8 +10,9 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from cyclewatch import sources
 from cyclewatch.domain import CYCLE_PERIOD
@@ -61,12 +62,13 @@ class UnpackedWorkbooks:
     unreadable: DataFrame
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Read the xlsx files below a folder as rows of ``cycle_workbooks``.
 
     The id depends on path and modification time, so a file delivered again is a new workbook.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup="true")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(folder, "binaryFile", schema, pathGlobFilter="*.xlsx", recursiveFileLookup="true")
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS workbook_id",
         "path AS file_path",

@@ -14,15 +14,20 @@ from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, DEFAULT_STATISTICA
 from cyclewatch.plans.workbooks import audit_accepted, rejected_workbooks
 from cyclewatch.sources.warehouse import Transaction, open_output, read_table
 from cyclewatch.sources.workbook_reader import unpack_workbooks
-from cyclewatch.streaming.runner import read_stream, run_stream
+from cyclewatch.streaming.runner import read_stream, read_workbook_stream, run_stream
 
 
 def stream_workbook_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    xlsx_dir: str | None = None,
 ) -> DataFrame:
     """Audit each arriving workbook exactly once; bad ones are logged and quarantined.
 
-    A workbook arrives whole, so its z-scores are final within its batch and no state is needed.
+    Watches the table ``cycle_workbooks``, or with ``xlsx_dir`` the files below that folder. A workbook
+    arrives whole, so its z-scores are final within its batch and no state is needed.
     """
 
     def store(changes: Transaction, workbooks: DataFrame) -> None:
@@ -43,8 +48,9 @@ def stream_workbook_audit(
         counts = cycle_counts(records.result(), "workbook_id")
         changes.append("streamed_workbook_cycles", with_figures(cycles, counts, "workbook_id"))
 
+    stream = read_workbook_stream(spark, xlsx_dir) if xlsx_dir else read_stream(spark, data_dir, "cycle_workbooks")
     warehouse = open_output(spark, out_dir)
-    run_stream(read_stream(spark, data_dir, "cycle_workbooks"), warehouse, "workbook_audit", store, poll_seconds)
+    run_stream(stream, warehouse, "workbook_audit", store, poll_seconds)
     return warehouse.read("streamed_workbook_cycles").select("workbook_id", "outcome", "total_records", "anomaly_count")
 
 

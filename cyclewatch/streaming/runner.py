@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.operators.frames import no_rows
 from cyclewatch.sources.schemas import SCHEMAS, ddl
 from cyclewatch.sources.warehouse import Transaction, Warehouse
+from cyclewatch.sources.workbook_reader import read_workbook_folder
 
 # A long backlog is worked off in batches of about this much input, each committed on its own.
 _BATCH_BYTES = 256 * 2**30
@@ -19,6 +20,11 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(pattern)
 
 
+def read_workbook_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a folder for new xlsx files, and read them as rows of ``cycle_workbooks``."""
+    return read_workbook_folder(spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES), folder)
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -34,6 +40,7 @@ def run_stream(
     counter = f"last_batch:{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
         stored = warehouse.counter(counter)
         if stored is None or batch_id > stored:
             with warehouse.transaction() as changes:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from functools import cache
 from random import Random
 
-from cyclewatch.domain import ANOMALY_TYPES, BILL_TYPES, CASE_STATUSES, SEVERITIES, SHEET_OF_TYPE
+from cyclewatch.domain import ANOMALY_TYPES, BILL_TYPES, CASE_STATUSES, REQUIRED_FIELDS, SEVERITIES, SHEET_OF_TYPE
 from cyclewatch.operators.settings import DEFAULT_SETTINGS
 from tests import builders
 
@@ -17,6 +17,7 @@ TEXTS = [None, "", " ", " padded ", 'say "hi", twice', "two\nlines", "back\\slas
 CODES = ["EV-MISC"] * 6 + ["A", "B", "C", "a", "A ", "", "Grand Total", "grand total", "📶", "￮", "x:y"]
 TYPES = [*BILL_TYPES, *BILL_TYPES, "SEC", "SEC", "EQP", "sec", " SUB", ""]
 BAD_CELLS = ["", " ", "n/a", "NaN", "inf", "1,204.50", "$7.00", "12.50D", "１２", "1e999", "0x10", "1\n", "\t1", "."]
+MONTHS = [(2023, 1), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 4), (2024, 0), (2024, 13)]
 TIMES = [
     datetime(2024, 2, 29, 11, 59, 59, 999_999),
     datetime(2024, 2, 29, 12),
@@ -48,7 +49,7 @@ def _ladder(random: Random) -> list[Decimal | None]:
 
 
 def _period(random: Random) -> dict:
-    year, month = random.choice([(2023, 1), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 4), (2024, 0), (2024, 13)])
+    year, month = random.choice(MONTHS)
     return {"bill_year": year, "bill_month": month, "cycle_number": random.choice([1, 12, 12, 31, 120])}
 
 
@@ -79,7 +80,7 @@ def _incoming(random: Random) -> dict[str, list[dict]]:
         )
         for row_id in random.sample(range(-50, 5000), 700)
     ]
-    for file_id, column in enumerate(["bill_year", "bill_month", "cycle_number", "bill_type", "billing_code"], start=10):
+    for file_id, column in enumerate(REQUIRED_FIELDS, start=10):
         rows.append(builders.sheet_row(5000 + file_id, file_id, builders.SPIKE, **{column: None}))
     equal_changes = [["0.1"] * 5 + ["0.3"], ["100.1"] * 5 + ["100.3"], ["7777.7"] * 5 + ["7777.9"]]
     rows += [builders.sheet_row(6000 + n, 25, amounts) for n, amounts in enumerate(equal_changes * 4)]
@@ -130,8 +131,9 @@ def _request_body(random: Random) -> str | None:
     }
     body = json.dumps(fields, ensure_ascii=random.random() < 0.5, separators=(",", ":"))
     repeated = [body[:-1] + ',"note":"the last one"}', body[:-1] + ',"note":null}', f" \n{body}\n"]
-    damaged = [None, "", "null", "7", "{}", body[:-1], f"[{body}]", body + " x", body + "]", f"{body},{body}", "{'a':1}"]
-    return random.choice([body] * 20 + repeated + damaged)
+    damaged = [None, "", "null", "7", "{}", body[:-1], f"[{body}]"]
+    tolerated_by_lenient_parsers = [body + " x", body + "]", f"{body},{body}", "{'a':1}"]
+    return random.choice([body] * 20 + repeated + damaged + tolerated_by_lenient_parsers)
 
 
 def _stored(random: Random) -> dict[str, list[dict]]:
@@ -156,6 +158,11 @@ def _stored(random: Random) -> dict[str, list[dict]]:
         | _period(random)
         for n in range(900)
     ]
+    second_load = [row for row in records if row["cycle_id"] == 2]
+    shifted = second_load[0] | {"amount_5_ago": None, "amount_4_ago": Decimal(1)}
+    loads = {30: second_load[::-1], 31: [shifted], 32: [shifted | {"amount_5_ago": Decimal(1), "amount_4_ago": None}]}
+    for cycle_id, rows in loads.items():
+        records += [row | {"record_id": 100 * cycle_id + n, "cycle_id": cycle_id} for n, row in enumerate(rows)]
     cases = [
         builders.case(
             anomaly_id,

@@ -68,7 +68,8 @@ def case(anomaly_id: int, record_id: int = 1, **fields) -> dict:
 
 
 def note(note_id: int, anomaly_id: int | None = 1, text: str = "Looked at it.", **fields) -> dict:
-    return {"note_id": note_id, "anomaly_id": anomaly_id, "analyst_name": "Ana", "note": text, "noted_at": START} | fields
+    links = {"note_id": note_id, "anomaly_id": anomaly_id}
+    return links | {"analyst_name": "Ana", "note": text, "noted_at": START} | fields
 
 
 def delivery(workbook_id: int, content: bytes, name: str = "01-1-2024") -> dict:

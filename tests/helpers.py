@@ -123,8 +123,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.normalize() if isinstance(value, Decimal) else value for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    values = [value.normalize() if isinstance(value, Decimal) else value for value in row]
+    exact = [value for value in values if not isinstance(value, float)]
+    return repr(exact), [value for value in values if isinstance(value, float)]
 
 
 def _same(got, wanted) -> bool:

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from cyclewatch.sources.by_cycle import fetch_cycle
 from cyclewatch.sources.extracts import REQUIRED_HEADERS, read_sheet_extracts
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
-from tests.builders import SPIKE, record, sheet_row
+from tests.builders import SPIKE, cycle, record, sheet_row
 from tests.helpers import contents, files_of, rows_of, settings, write_tables
 
 # Made-up texts that CSV tends to mangle.
@@ -126,10 +127,18 @@ def test_a_rebuild_clears_the_store_and_always_gives_the_same_one(spark, awkward
     store = Warehouse(spark, out_dir)
     linked = store.read("billing_data").join(store.read("billing_codes"), ["code_id", "billing_code", "bill_type"])
     linked = linked.join(store.read("billing_cycles"), ["cycle_id", "bill_year", "bill_month", "cycle_number"])
-    assert linked.count() == sum(cycle.total_records for cycle in cycles)
+    assert linked.count() == sum(row.total_records for row in cycles)
     cards = dashboard_kpis(spark, out_dir).first()
-    assert cards.anomalies_detected == sum(cycle.anomaly_count for cycle in cycles) > 0
-    assert cards.total_revenue == sum(cycle.total_amount for cycle in cycles)
+    assert cards.anomalies_detected == sum(row.anomaly_count for row in cycles) > 0
+    assert cards.total_revenue == sum(row.total_amount for row in cycles)
+
+
+def test_recent_cycles_can_be_counted_back_from_a_given_time(spark, tmp_path):
+    times = [datetime(2024, 2, 29, 11), datetime(2024, 2, 29, 12), datetime(2024, 3, 1)]
+    cycles = [cycle(n, processed_at=time) for n, time in enumerate(times)]
+    data_dir = write_tables(tmp_path, billing_cycles=cycles, billing_data=[], anomaly_cases=[])
+    assert dashboard_kpis(spark, data_dir).first().processing_cycles == 3
+    assert dashboard_kpis(spark, data_dir, as_of="2024-08-31T12:00:00").first().processing_cycles == 2
 
 
 def test_a_rebuild_never_clears_its_own_source(spark, awkward_dir):
@@ -162,7 +171,8 @@ def test_extracts_are_stacked_by_name_with_their_text_intact(spark, tmp_path, ne
         rows = [sheet_row(n, number, billing_code=text, description=text) for n, text in enumerate([*TEXTS, ""])]
         write_extract(tmp_path / sheet / "january" / "a.csv", headers, rows[:3], newline)
         write_extract(tmp_path / sheet / "b.csv", headers, rows[3:], newline)
-        expected += [(number, n, bill_type, text, None if number < 2 else text) for n, text in enumerate([*TEXTS, None])]
+        for n, text in enumerate([*TEXTS, None]):
+            expected.append((number, n, bill_type, text, None if number < 2 else text))
     stacked = read_sheet_extracts(spark, str(tmp_path), newline)
     assert dict(stacked.dtypes) == SCHEMAS["sheet_rows"]
     assert rows_of(stacked, "file_id", "row_id", "bill_type", "billing_code", "description") == expected

@@ -61,7 +61,8 @@ def test_backfill_stores_sound_files_and_logs_the_others(spark, drop_dir, out_di
     log = stored.read("processing_log")
     (error,) = log.where("log_level = 'ERROR'").collect()
     assert error.message.startswith("run failed") and "01-2-2024" in error.message
-    assert [row.message for row in log.where("cycle_id = 1").orderBy("log_id").collect()] == ["run started", "run completed"]
+    first_cycle = log.where("cycle_id = 1").orderBy("log_id").collect()
+    assert [row.message for row in first_cycle] == ["run started", "run completed"]
 
 
 @pytest.mark.parametrize("job", [audit_all_cycles, next_month_audit, cycle_upsert, resume_unfinished_cycles])

@@ -6,7 +6,13 @@ import pytest
 
 from cyclewatch.crosscheck import with_definitions
 from cyclewatch.operators.settings import setting_value
-from cyclewatch.plans.maintenance import code_master_merge, code_usage, cycle_stats_refresh, purge_cycles, warehouse_setup
+from cyclewatch.plans.maintenance import (
+    code_master_merge,
+    code_usage,
+    cycle_stats_refresh,
+    purge_cycles,
+    warehouse_setup,
+)
 from cyclewatch.plans.quality import dq_orphans
 from cyclewatch.plans.review import anomaly_case_merge, notes_intake
 from cyclewatch.sources.schemas import SCHEMAS

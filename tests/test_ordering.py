@@ -43,7 +43,8 @@ def test_the_detail_table_is_delivered_in_order(spark, awkward_dir):
 def test_shallow_and_deep_pages_cover_every_record_once(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(detail, "SHALLOW_ROWS", 400)
     unfiltered = {"cycle_text": "", "bill_type": "", "size": 200}
-    rows = [row for n in range(1, 7) for row in detail.filtered_page(spark, awkward_dir, page=n, **unfiltered).collect()]
+    pages = [detail.filtered_page(spark, awkward_dir, page=n, **unfiltered) for n in range(1, 7)]
+    rows = [row for page in pages for row in page.collect()]
     assert [row.record_id for row in rows] == listed_records(lambda *_: True)
     assert [row.position for row in rows] == list(range(1, len(rows) + 1))
     assert {(row.total_records, row.total_pages) for row in rows} == {(len(rows), 5)}

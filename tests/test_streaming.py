@@ -10,6 +10,7 @@ from cyclewatch.plans.workbooks import audit_workbooks
 from cyclewatch.sources.warehouse import Warehouse, read_table
 from cyclewatch.streaming import billing, workflow
 from tests.awkward import awkward_tables
+from tests.builders import HEADERS, ladder_cells, workbook
 from tests.helpers import assert_same_rows, contents, duckdb_over, rows_of, stopping_at_commit, write_tables
 
 # Each stream with the tables that arrive bit by bit and those that are there from the start.
@@ -45,7 +46,8 @@ def test_batching_and_restarts_do_not_change_the_result(spark, tmp_path, out_dir
 
     assert Warehouse(spark, out_dir).version == 3
     assert_same_rows(result, job(spark, data_dir, str(tmp_path / "at once")).collect())
-    sizes = [{name: len(rows) for name, rows in contents(spark, root).items()} for root in (out_dir, tmp_path / "at once")]
+    roots = out_dir, tmp_path / "at once"
+    sizes = [{name: len(rows) for name, rows in contents(spark, root).items()} for root in roots]
     assert sizes[0] == sizes[1] and all(sizes[0].values())
     if sql := crosscheck_sql(job):
         assert_same_rows(result, duckdb_over(data_dir).execute(sql).fetchall())
@@ -60,6 +62,14 @@ def test_streamed_workbooks_agree_with_the_batch_audit(spark, awkward_dir, out_d
     assert rows_of(errors, "workbook_id") == [(1,), (3,)]
 
 
+def test_a_drop_folder_is_watched_for_new_workbooks(spark, tmp_path, out_dir):
+    (tmp_path / "drop").mkdir()
+    for count in (1, 2):
+        (tmp_path / "drop" / f"{count}.xlsx").write_bytes(workbook({"s": [HEADERS] + [ladder_cells()] * count}))
+        outcomes = billing.stream_workbook_audit(spark, out_dir, out_dir, xlsx_dir=str(tmp_path / "drop"))
+        assert rows_of(outcomes, "total_records") == [(1,), (2,)][:count]
+
+
 def test_the_monitor_stores_every_event(spark, awkward_dir, out_dir):
     workflow.stream_run_monitor(spark, awkward_dir, out_dir)
     stored = Warehouse(spark, out_dir).read("streamed_log")

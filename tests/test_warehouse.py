@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from cyclewatch.plans.maintenance import compact_table
 from cyclewatch.sources.warehouse import Warehouse
 from tests.builders import cycle, record
 from tests.helpers import files_of, rows_of, write_tables
@@ -90,6 +91,17 @@ def test_new_ids_avoid_dangling_links_and_earlier_reservations(spark, tmp_path):
     with Warehouse(spark, data_dir).transaction() as changes:
         assert changes.reserve_ids("cycle_id", 11, 12) == 40
         assert changes.reserve_ids("cycle_id", 900, 901) == 0
+        with pytest.raises(OverflowError):
+            changes.reserve_ids("cycle_id", 1, 2**63 - 1)
+
+
+def test_compacting_keeps_the_rows_in_fewer_files(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    for start in range(4):
+        publish(warehouse, numbers(spark, start, start + 2))
+    assert rows_of(compact_table(spark, out_dir, "numbers")) == rows_of(warehouse.read("numbers"))
+    warehouse.refresh()
+    assert len(files_of(warehouse, "numbers")) == 1
 
 
 def test_reading_an_unknown_table_fails(spark, out_dir):

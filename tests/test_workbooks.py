@@ -44,7 +44,11 @@ def decode(content):
 
 
 def test_every_kind_of_cell_is_read(spark, tmp_path):
-    strings = "<si><t> a&amp;b </t></si><si><r><t>two </t></r><r><t>runs_x000D_</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    strings = (
+        "<si><t> a&amp;b </t></si>"
+        "<si><r><t>two </t></r><r><t>runs_x000D_</t></r><rPh><t>hint</t></rPh></si>"
+        "<si><t/></si>"
+    )
     cells = (
         '<row r="4"><c r="A4"><v>2024.0</v></c><c r="B4"><v>1.5</v></c><c r="C4" t="str"><f>X</f><v> 7 </v></c>'
         '<c r="D4" t="s"><v>2</v></c><c r="E4" t="s"><v>0</v></c><c r="F4"><f>1+1</f><v>2</v></c>'
@@ -100,7 +104,8 @@ def test_workbook_audit_equals_the_sql_rule_on_the_extracted_cells(spark, reques
     workbooks = read_table(spark, request.getfixturevalue(tables), "cycle_workbooks")
     data_dir = write_tables(tmp_path / "data", cycle_workbooks=[row.asDict() for row in workbooks.collect()])
     workbook_of = dict(extract_workbooks(spark, data_dir, data_dir).select("file_id", "workbook_id").collect())
-    cells = [row.asDict() | {"file_id": workbook_of[row.file_id]} for row in read_table(spark, data_dir, "sheet_rows").collect()]
+    extracted = read_table(spark, data_dir, "sheet_rows").collect()
+    cells = [row.asDict() | {"file_id": workbook_of[row.file_id]} for row in extracted]
     sql = """SELECT file_id, sheet_name, bill_type, billing_code, active::DOUBLE, diff, z FROM scored_rows
              QUALIFY flagged AND NOT bool_or(incomplete) OVER (PARTITION BY file_id)"""
     expected = duckdb_over(write_tables(tmp_path / "cells", sheet_rows=cells)).execute(with_definitions(sql)).fetchall()
@@ -138,7 +143,10 @@ def test_description_lists_are_loaded_from_their_workbooks(spark, tmp_path, out_
 
 def test_extracted_workbooks_reach_the_audit_once_each(spark, tmp_path, out_dir):
     write_tables(out_dir, code_descriptions=[])
-    sheets = {"z": [HEADERS, ladder_cells("first"), ladder_cells("second")], "a": [HEADERS, ladder_cells("third", SPIKE)]}
+    sheets = {
+        "z": [HEADERS, ladder_cells("first"), ladder_cells("second")],
+        "a": [HEADERS, ladder_cells("third", SPIKE)],
+    }
     (tmp_path / "Billing_Cycle_01-1-2024.xlsx").write_bytes(workbook(sheets))
     extract_workbooks(spark, out_dir, out_dir, xlsx_dir=str(tmp_path))
     audited = rows_of(audit_latest_cycle(spark, out_dir, out_dir), "row_id", "billing_code", "is_anomaly")
@@ -167,7 +175,8 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, texts):
 def test_report_workbooks_hold_exactly_the_flagged_rows(spark, awkward_dir, out_dir):
     books = anomaly_report_workbooks(spark, awkward_dir, out_dir).collect()
     folder = local_path(Warehouse(spark, out_dir).read("anomaly_workbooks").first().folder)
-    assert len(books) == len(list(folder.iterdir())) == len(set(rows_of(read_table(spark, awkward_dir, "sheet_rows"), "file_id")))
+    files = read_table(spark, awkward_dir, "sheet_rows").select("file_id").distinct()
+    assert len(books) == len(list(folder.iterdir())) == files.count()
     written = []
     for book in books:
         assert (folder / f"Anomalies_file_{book.file_id}.xlsx").read_bytes() == book.content
@@ -176,8 +185,8 @@ def test_report_workbooks_hold_exactly_the_flagged_rows(spark, awkward_dir, out_
         for row in rows:
             amount = float(row["active_amount"]) if "active_amount" in row else None
             written.append((int(row["row_id"]), book.file_id, amount, row.get("description")))
-    report = anomaly_report(spark, awkward_dir).selectExpr("row_id", "file_id", "active_amount", "nullif(description, '')")
-    assert_same_rows(written, report.collect())
+    columns = "row_id", "file_id", "active_amount", "nullif(description, '')"
+    assert_same_rows(written, anomaly_report(spark, awkward_dir).selectExpr(*columns).collect())
 
 
 def test_report_cells_are_formatted_numbers(spark, tmp_path):
