@@ -32,7 +32,9 @@ GRAND_TOTAL = "Grand Total"
 
 # The values allowed in the case table.
 SEVERITIES = ("low", "medium", "high", "critical")
-CASE_STATUSES = ("open", "investigating", "resolved", "false_positive")
+UNFINISHED = ("open", "investigating")
+VERDICTS = ("resolved", "false_positive")
+CASE_STATUSES = (*UNFINISHED, *VERDICTS)
 ANOMALY_TYPES = ("threshold_exceeded", "spike", "drop", "zero_drop")
 
 LAST_CYCLE_NUMBER = 30

@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         intake.cycle_from_filename,
         intake.clean_amounts,
         intake.unresolved_codes,
+        intake.code_variants,
         audit.audit_latest_cycle,
         audit.audit_all_cycles,
         audit.full_audit_run,
@@ -90,9 +91,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         publishing.dashboard_snapshot,
         review.anomaly_case_merge,
         review.notes_intake,
+        review.research_file,
         review.review_backlog,
+        review.review_flow,
         trends.trend_mom,
         trends.trend_yoy,
+        trends.trend_by_cycle,
         trends.management_rollup,
         trends.top_movers,
         trends.recurring_issues,
@@ -100,6 +104,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.dq_required_values,
         quality.dq_duplicate_keys,
         quality.dq_orphans,
+        quality.dq_link_mismatches,
         quality.dq_domains,
         quality.history_restatements,
         quality.grand_total_reconciliation,

@@ -1,9 +1,8 @@
 """Statistics and selections of stored cycles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import month_key
 
 RECENT_MONTHS = 6
@@ -15,21 +14,10 @@ def recently_processed(cycles: DataFrame, months: int = RECENT_MONTHS, as_of: st
     return cycles.where(F.col("processed_at") >= end - F.expr(f"INTERVAL {months:d} MONTHS"))
 
 
-def cycle_counts(audited: DataFrame, key: str = "cycle_id") -> DataFrame:
-    """Count each cycle's rows as ``total_records`` and its flagged ones as ``anomaly_count``."""
+def cycle_counts(audited: DataFrame, *figures: Column, key: str = "cycle_id") -> DataFrame:
+    """Count each cycle's rows as ``total_records`` and its flagged ones as ``anomaly_count``, beside ``figures``."""
     return audited.groupBy(key).agg(
-        F.count("*").alias("total_records"), F.count_if("is_anomaly").alias("anomaly_count")
-    )
-
-
-def cycle_statistics(audited: DataFrame) -> DataFrame:
-    """Compute the figures kept in the cycle table from audited records."""
-    return audited.groupBy("cycle_id").agg(
-        F.count("*").alias("total_records"),
-        F.count_if("is_anomaly").alias("anomaly_count"),
-        F.count_distinct("billing_code").alias("unique_codes"),
-        F.count_distinct("bill_type").alias("bill_types"),
-        money_total().alias("total_amount"),
+        F.count("*").alias("total_records"), F.count_if("is_anomaly").alias("anomaly_count"), *figures
     )
 
 

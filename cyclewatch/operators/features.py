@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 
 from cyclewatch.domain import AMOUNTS, HISTORY
 from cyclewatch.functions.amounts import parse_number
-from cyclewatch.operators.frames import lookup
 
 FEATURES = (
     "rolling_average",
@@ -21,6 +20,8 @@ FEATURES = (
     "new_code",
 )
 
+MOMENTS = ("mean_diff", "stddev_diff")
+
 _HISTORY_MONTHS = " + ".join(f"int({name} IS NOT NULL)" for name in HISTORY)
 _ANY_HISTORY = f"coalesce({', '.join(HISTORY)}) IS NOT NULL"
 
@@ -130,7 +131,7 @@ def is_new_code() -> Column:
 
 
 def change_statistics() -> list[Column]:
-    """Aggregate ``mean_diff`` and ``stddev_diff``, the mean and sample deviation of ``active_vs_avg``.
+    """Aggregate the ``MOMENTS``: the mean and the sample deviation of ``active_vs_avg``.
 
     Equal changes get a deviation of exactly 0; merging partial results could leave rounding noise.
     """
@@ -145,10 +146,6 @@ def z_score(mean: str = "mean_diff", deviation: str = "stddev_diff") -> Column:
     return F.expr(f"nanvl(try_divide(active_vs_avg - {mean}, {deviation}), NULL)")
 
 
-def with_z_score(rows: DataFrame, cycle_key: str) -> DataFrame:
-    """Add ``z_score``: each row's change, standardized among all rows of its cycle.
-
-    The statistics are aggregated and joined back, since a window would put a cycle in one task.
-    """
-    statistics = rows.groupBy(cycle_key).agg(*change_statistics())
-    return lookup(rows, statistics, cycle_key).withColumn("z_score", z_score()).drop("mean_diff", "stddev_diff")
+def cycle_moments(rows: DataFrame, cycle_key: str) -> DataFrame:
+    """Compute the ``MOMENTS`` of each cycle from rows with features."""
+    return rows.groupBy(cycle_key).agg(*change_statistics())

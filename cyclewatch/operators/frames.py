@@ -37,6 +37,15 @@ def with_figures(table: DataFrame, figures: DataFrame, key: str) -> DataFrame:
     return table.drop(*names).join(figures, key, "left").fillna(0, names)
 
 
+def within_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key lies within the range of those of ``others``, so that Parquet skips the rest.
+
+    This goes ahead of a join or an aggregation of which only the matching rows will be used.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def keep(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on derived columns without deriving them over again.
 

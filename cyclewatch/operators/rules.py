@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import GRAND_TOTAL
-from cyclewatch.operators.features import FEATURES, with_features, with_z_score
+from cyclewatch.operators.features import FEATURES, MOMENTS, cycle_moments, with_features, z_score
+from cyclewatch.operators.frames import lookup
+from cyclewatch.session import stage
 
 # The default limits of the statistical rule: size of the z-score and of the relative change.
 Z_LIMIT = 2.5
@@ -112,9 +114,19 @@ DEFAULT_BUSINESS_RULE = BusinessRule()
 
 
 def audit(rows: DataFrame, cycle_key: str, rule: StatisticalRule = DEFAULT_STATISTICAL_RULE) -> DataFrame:
-    """Add the ``AUDIT_COLUMNS`` to ladder rows with numeric amounts: features, z-score and verdict."""
-    scored = with_z_score(with_features(rows), cycle_key).withColumn("anomaly_reason", rule.reason())
-    return scored.withColumn("is_anomaly", F.expr("anomaly_reason IS NOT NULL"))
+    """Add the ``AUDIT_COLUMNS`` to ladder rows with numeric amounts: features, z-score and verdict.
+
+    The cycles' moments are aggregated right away and joined back, since a window would put a cycle
+    in one task. While they are few enough to broadcast, no row is shuffled.
+    """
+    features = with_features(rows)
+    return with_verdict(lookup(features, stage(cycle_moments(features, cycle_key)), cycle_key), rule)
+
+
+def with_verdict(rows: DataFrame, rule: StatisticalRule = DEFAULT_STATISTICAL_RULE) -> DataFrame:
+    """Judge rows that have features and their cycle's ``MOMENTS``, which give way to z-score and verdict."""
+    scored = rows.withColumn("z_score", z_score()).withColumn("anomaly_reason", rule.reason())
+    return scored.withColumn("is_anomaly", F.expr("anomaly_reason IS NOT NULL")).drop(*MOMENTS)
 
 
 def reaches_limits(dollars: str, fraction: str) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY
 from cyclewatch.functions.periods import cycle_label, month_start
 from cyclewatch.operators.codes import with_listed_description
-from cyclewatch.operators.frames import lookup, with_figures
+from cyclewatch.operators.features import cycle_moments, with_features
+from cyclewatch.operators.frames import lookup, with_figures, within_range
 from cyclewatch.operators.ordering import first_rows, with_position
-from cyclewatch.operators.rules import audit
-from cyclewatch.session import materialize
+from cyclewatch.operators.rules import with_verdict
+from cyclewatch.session import materialize, stage
 from cyclewatch.sources.by_cycle import write_by_cycle
 from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
 from cyclewatch.sources.workbook_writer import write_workbooks
@@ -143,8 +144,11 @@ def _requested_cycles(spark: SparkSession, data_dir: str, cycle_id: int | None)
 
 
 def _audited_export(spark: SparkSession, data_dir: str, cycles: DataFrame) -> DataFrame:
-    records = lookup(read_table(spark, data_dir, "billing_data"), cycles.select("cycle_id"), "cycle_id", "semi")
-    return _with_master_description(audit(records, "cycle_id"), read_table(spark, data_dir, "billing_codes"))
+    """Audit the records of these cycles; one join both selects them and brings in their cycle's moments."""
+    records = with_features(within_range(read_table(spark, data_dir, "billing_data"), cycles, "cycle_id"))
+    moments = stage(cycle_moments(records, "cycle_id").join(cycles.select("cycle_id"), "cycle_id"))
+    audited = with_verdict(lookup(records, moments, "cycle_id", "inner"))
+    return _with_master_description(audited, read_table(spark, data_dir, "billing_codes"))
 
 
 def _with_master_description(records: DataFrame, master: DataFrame) -> DataFrame:

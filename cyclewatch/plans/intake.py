@@ -46,3 +46,16 @@ def unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("file_id").alias("file_count"))
     )
     return mark_present(unresolved, master, "billing_code", "known_under_other_type")
+
+
+def code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the master code that an unresolved code differs from only in case or outer spaces.
+
+    A load would register such a variant as a code of its own and so split the code's history. Of
+    several master codes that fit, the one with the lowest id is named.
+    """
+    folded = {f"folded_{name}": F.lower(F.trim(name)) for name in CODE_KEY}
+    master = first_per_key(read_table(spark, data_dir, "billing_codes").withColumns(folded), list(folded), ["code_id"])
+    meant = master.selectExpr(*folded, "code_id", "billing_code AS master_code", "bill_type AS master_type")
+    variants = lookup(unresolved_codes(spark, data_dir).withColumns(folded), meant, list(folded), "inner")
+    return variants.select(*CODE_KEY, "row_count", "code_id", "master_code", "master_type")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import first_day, has_valid_month, month_index
 from cyclewatch.operators.codes import code_ids, merge_codes
-from cyclewatch.operators.cycles import cycle_statistics
+from cyclewatch.operators.cycles import cycle_counts
 from cyclewatch.operators.frames import lookup, mark_present, no_rows, stack, with_figures
 from cyclewatch.operators.rules import audit
 from cyclewatch.operators.settings import current_settings
 from cyclewatch.session import materialize
+from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
 
@@ -44,7 +46,7 @@ def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     arrivals = read_table(spark, data_dir, "cycle_files").select("file_id", "created_at")
     warehouse = open_output(spark, out_dir, parent=data_dir)
     with warehouse.transaction() as changes:
-        shift = changes.reserve_ids("code_id", *rows.selectExpr("min(row_id)", "max(row_id)").first())
+        shift = reserve_ids(changes, "code_id", *rows.selectExpr("min(row_id)", "max(row_id)").first())
         incoming = lookup(rows, arrivals, "file_id", "inner")
         merged = materialize(merge_codes(warehouse.read("billing_codes"), incoming, shift))
         changes.overwrite("billing_codes", merged.drop("action"))
@@ -55,7 +57,12 @@ def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cycle_stats_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute every cycle's statistics from its records and write them back to the cycle table."""
     warehouse = open_output(spark, out_dir, parent=data_dir)
-    statistics = cycle_statistics(audit(warehouse.read_declared("billing_data"), "cycle_id"))
+    statistics = cycle_counts(
+        audit(warehouse.read_declared("billing_data"), "cycle_id"),
+        F.count_distinct("billing_code").alias("unique_codes"),
+        F.count_distinct("bill_type").alias("bill_types"),
+        money_total().alias("total_amount"),
+    )
     return _write_back(warehouse, "billing_cycles", statistics, "cycle_id")
 
 

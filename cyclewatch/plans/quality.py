@@ -1,5 +1,7 @@
 """Data-quality audits: the constraints a database would enforce, reconciliations, and double or missing loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,13 @@ LINKS = {
     "processing_log": ("cycle_id",),
 }
 
+# The columns that a table repeats from the row that one of its links points to.
+COPIED_COLUMNS = {
+    ("billing_data", "cycle_id"): CYCLE_PERIOD,
+    ("billing_data", "code_id"): CODE_KEY,
+    ("anomaly_cases", "record_id"): ("cycle_id", "code_id", *CODE_KEY),
+}
+
 ALLOWED_VALUES = {
     "billing_data": {
         "bill_type": BILL_TYPES,
@@ -111,6 +120,32 @@ def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(dangling(table, link) for table, links in LINKS.items() for link in links)
 
 
+def dq_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that a row repeats from its parent row but states differently.
+
+    Such a record counts in one month or code by its own columns and in another by its links, so
+    that reports which should agree do not.
+    """
+
+    def differing(table: str, link: str, columns: Sequence[str]) -> DataFrame:
+        children = read_table(spark, data_dir, table)
+        parents = read_table(spark, data_dir, PARENT_OF_ID[link]).select(link, F.struct(*columns).alias("parent"))
+        values = ", ".join(f"'{name}', string({name}), string(parent.{name})" for name in columns)
+        return (
+            lookup(children, parents, link, "inner")
+            .where(F.struct(*columns) != F.col("parent"))
+            .selectExpr(
+                f"'{table}' AS table_name",
+                f"{children.columns[0]} AS row_id",
+                f"'{PARENT_OF_ID[link]}' AS parent_table",
+                f"stack({len(columns)}, {values}) AS (column_name, own_value, parent_value)",
+            )
+            .where("own_value != parent_value")
+        )
+
+    return stack(differing(table, link, columns) for (table, link), columns in COPIED_COLUMNS.items())
+
+
 def dq_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored values that lie outside their allowed sets."""
     return stack(_bad_values(read_table(spark, data_dir, table), table) for table in ALLOWED_VALUES)

@@ -36,7 +36,7 @@ def anomaly_report(
     The table ``anomaly_report`` holds all amounts, features and flags and replaces the report of
     the run before. ``fetch_cycle`` reads one file's part of it.
     """
-    flagged = _flagged_rows(spark, data_dir, StatisticalRule(z_limit, change_limit))
+    flagged = _flagged(read_table(spark, data_dir, "sheet_rows"), data_dir, StatisticalRule(z_limit, change_limit))
     with open_output(spark, out_dir).transaction() as changes:
         report = write_by_cycle(changes, "anomaly_report", flagged, "file_id", ["row_id"])
     return report.result().select(
@@ -52,15 +52,19 @@ def anomaly_report(
     )
 
 
-def anomaly_report_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver each cycle file's anomaly report as a formatted xlsx workbook.
+def anomaly_report_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_id: int | None = None
+) -> DataFrame:
+    """Deliver the anomaly report of every cycle file, or of just one, as a formatted xlsx workbook.
 
     The files ``Anomalies_file_<file_id>.xlsx`` go to a new folder below ``anomaly_workbook_files``,
     and the table ``anomaly_workbooks`` lists them. A file without anomalies gets a header only.
     """
-    flagged = _flagged_rows(spark, data_dir, StatisticalRule())
-    files = read_table(spark, data_dir, "sheet_rows").select("file_id").distinct()
-    books = files.selectExpr("file_id", "'Anomalies_file_' || file_id AS name")
+    rows = read_table(spark, data_dir, "sheet_rows")
+    if file_id is not None:
+        rows = rows.where(F.col("file_id") == file_id)
+    flagged = _flagged(rows, data_dir, StatisticalRule())
+    books = rows.select("file_id").distinct().selectExpr("file_id", "'Anomalies_file_' || file_id AS name")
     with open_output(spark, out_dir).transaction() as changes:
         folder = changes.new_folder("anomaly_workbook_files")
         workbooks = write_workbooks(flagged, books, {"Anomalies": F.lit(True)}, ["row_id"], folder)
@@ -100,8 +104,8 @@ def business_rule_audit(
     return audited.select("row_id", "file_id", "audit_type", "billing_code", "active_vs_avg", "is_anomaly", "reason")
 
 
-def _flagged_rows(spark: SparkSession, data_dir: str, rule: StatisticalRule) -> DataFrame:
+def _flagged(rows: DataFrame, data_dir: str, rule: StatisticalRule) -> DataFrame:
     """Compute the described anomalies once, since laying them out takes two passes."""
-    audited = audit(parse_amounts(read_table(spark, data_dir, "sheet_rows")), "file_id", rule)
-    lists = read_table(spark, data_dir, "code_descriptions")
+    audited = audit(parse_amounts(rows), "file_id", rule)
+    lists = read_table(rows.sparkSession, data_dir, "code_descriptions")
     return materialize(with_listed_description(audited.where("is_anomaly"), lists))

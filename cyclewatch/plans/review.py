@@ -1,12 +1,15 @@
-"""The analysts' workflow: opening cases, taking in their notes and watching the backlog."""
+"""The analysts' workflow: opening cases, preparing their research, taking in notes and watching the backlog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclewatch.domain import CODE_KEY, UNFINISHED, VERDICTS
 from cyclewatch.operators.cases import breach_details, breaches, one_case_per_record
-from cyclewatch.operators.frames import mark_present, stack
+from cyclewatch.operators.features import with_features
+from cyclewatch.operators.frames import lookup, mark_present, stack
 from cyclewatch.operators.notes import accepted_notes, judge_requests, rejected_requests
 from cyclewatch.session import materialize
+from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import open_output, read_table
 
@@ -26,7 +29,7 @@ def anomaly_case_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     found = materialize(details.select(*(name for name in details.columns if name in cases.columns)))
     with warehouse.transaction() as changes:
         changes.append("duplicate_cases", cases.join(kept, "anomaly_id", "anti"))
-        shift = changes.reserve_ids("anomaly_id", *found.selectExpr("min(record_id)", "max(record_id)").first())
+        shift = reserve_ids(changes, "anomaly_id", *found.selectExpr("min(record_id)", "max(record_id)").first())
         opened = found.join(kept, "record_id", "anti").withColumn("anomaly_id", F.col("record_id") + shift)
         changes.overwrite("anomaly_cases", stack([kept, opened]))
     checked = mark_present(kept, found, "record_id", "breaches")
@@ -55,7 +58,7 @@ def notes_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         with warehouse.transaction() as changes:
             changes.append("note_outcomes", judged.drop("received_at", "body"))
             changes.append("note_quarantine", rejected_requests(judged))
-            note_id = F.col("request_id") + changes.reserve_ids("note_id", first, last)
+            note_id = F.col("request_id") + reserve_ids(changes, "note_id", first, last)
             notes = accepted_notes(judged).withColumns({"note_id": note_id, "cycle_id": F.lit(None).cast("bigint")})
             changes.append("analyst_notes", notes.select(*SCHEMAS["analyst_notes"]))
     return warehouse.read("note_outcomes")
@@ -67,7 +70,7 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     Ages are counted up to the day of the newest case, so the report does not depend on the clock.
     """
     cases = read_table(spark, data_dir, "anomaly_cases")
-    unfinished = cases.where("status IN ('open', 'investigating')")
+    unfinished = cases.where(F.col("status").isin(*UNFINISHED))
     noted = mark_present(unfinished, read_table(spark, data_dir, "analyst_notes"), "anomaly_id", "has_notes")
     assignee = F.expr("coalesce(nullif(lower(trim(assigned_to)), ''), 'unassigned')")
     backlog = noted.groupBy(assignee.alias("assignee"), "severity").agg(
@@ -78,3 +81,71 @@ def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     newest = cases.select(F.max("created_at")).scalar()
     return backlog.withColumn("oldest_days", F.datediff(newest, "oldest")).drop("oldest")
+
+
+def review_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per severity and month whether verdicts keep up with new cases, and how long they take.
+
+    A decided case counts as decided at its last update, but never before it was created. Months in
+    which no case was opened or decided have no row.
+    """
+    cases = read_table(spark, data_dir, "anomaly_cases")
+    opened = cases.selectExpr("severity", "created_at AS at")
+    decided = cases.where(F.col("status").isin(*VERDICTS)).selectExpr(
+        "severity", "greatest(created_at, updated_at) AS at", "(at - created_at) div INTERVAL 1 SECOND AS seconds"
+    )
+    months = (
+        stack([opened, decided])
+        .groupBy("severity", F.trunc("at", "month").alias("month_start"))
+        .agg(
+            F.count_if(F.isnull("seconds")).alias("opened"),
+            F.count("seconds").alias("decided"),
+            (F.avg("seconds") / 3600).alias("mean_hours_to_verdict"),
+        )
+    )
+    so_far = Window.partitionBy("severity").orderBy("month_start")
+    return months.withColumn("undecided_at_end", F.sum(F.col("opened") - F.col("decided")).over(so_far))
+
+
+def research_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each unfinished case what its research starts from: its figures and the past verdicts on its code.
+
+    The precedent is the code's most recently decided case, with the last note on it. Writes the CSV
+    table ``research_file``.
+    """
+    cases = read_table(spark, data_dir, "anomaly_cases")
+    verdicts = (
+        cases.where(F.col("status").isin(*VERDICTS))
+        .groupBy(*CODE_KEY)
+        .agg(
+            F.expr("count_if(status = 'resolved') AS resolved_before"),
+            F.expr("count_if(status = 'false_positive') AS dismissed_before"),
+            F.expr("max(struct(updated_at, anomaly_id AS precedent_id, status AS precedent_status)) AS latest"),
+        )
+        .select(*CODE_KEY, "resolved_before", "dismissed_before", "latest.precedent_id", "latest.precedent_status")
+    )
+    last_notes = (
+        read_table(spark, data_dir, "analyst_notes")
+        .groupBy(F.col("anomaly_id").alias("precedent_id"))
+        .agg(F.expr("max_by(note, struct(noted_at, note_id)) AS precedent_note"))
+    )
+    figures = with_features(read_table(spark, data_dir, "billing_data"))
+    unfinished = cases.where(F.col("status").isin(*UNFINISHED))
+    measured = lookup(unfinished, figures.select("record_id", "active_amount", "rolling_average"), "record_id")
+    research = lookup(measured, verdicts.join(last_notes, "precedent_id", "left"), CODE_KEY).selectExpr(
+        "anomaly_id",
+        *CODE_KEY,
+        "severity",
+        "assigned_to",
+        "active_amount",
+        "rolling_average",
+        "coalesce(resolved_before, 0) AS resolved_before",
+        "coalesce(dismissed_before, 0) AS dismissed_before",
+        "precedent_id",
+        "precedent_status",
+        "precedent_note",
+    )
+    research = materialize(research)
+    with open_output(spark, out_dir).transaction() as changes:
+        changes.overwrite("research_file", research, "csv")
+    return research

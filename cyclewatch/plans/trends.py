@@ -13,6 +13,7 @@ from cyclewatch.functions.periods import enclosing_periods, first_day, has_valid
 from cyclewatch.operators.cases import breaches, with_case_flag
 from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.ladders import dated_charges
+from cyclewatch.operators.rules import audit
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
@@ -49,6 +50,34 @@ def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("yoy_ratio", ratio(F.expr("total_amount - prior_total"), F.col("prior_total")))
 
 
+def trend_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each cycle number's billed total and share of anomalies against the previous calendar month.
+
+    A cycle number bills the same customers every month, so a fault in one billing run shows here
+    even when it is lost in the total of its bill type.
+    """
+    month_before = Window.partitionBy("cycle_number").orderBy("month").rangeBetween(-1, -1)
+    totals = (
+        dated_charges(audit(read_table(spark, data_dir, "billing_data"), "cycle_id"))
+        .groupBy("cycle_number", month_index().alias("month"))
+        .agg(
+            F.count("*").alias("record_count"),
+            money_total().alias("total_amount"),
+            (F.count_if("is_anomaly") / F.count("*")).alias("anomaly_rate"),
+        )
+    )
+    previous_total = F.max("total_amount").over(month_before)
+    return totals.select(
+        "cycle_number",
+        first_day(F.col("month")).alias("month_start"),
+        "record_count",
+        "total_amount",
+        ratio(F.col("total_amount") - previous_total, previous_total).alias("change_ratio"),
+        "anomaly_rate",
+        F.max("anomaly_rate").over(month_before).alias("previous_rate"),
+    )
+
+
 def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up amounts, codes and case rates by month, year and all time, per bill type and overall."""
     charges = dated_charges(read_table(spark, data_dir, "billing_data")).where(F.col("bill_type").isin(*BILL_TYPES))

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import SHEET_OF_TYPE
 from cyclewatch.operators.features import parse_amounts
-from cyclewatch.operators.files import is_incomplete
 from cyclewatch.operators.frames import lookup, stack, with_figures
 from cyclewatch.operators.ordering import with_position
-from cyclewatch.operators.rules import audit
+from cyclewatch.operators.workbooks import audit_accepted, judge_workbooks, rejected_workbooks
+from cyclewatch.session import stage
+from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Transaction, open_output, read_table
 from cyclewatch.sources.workbook_reader import (
     COLUMN_OF_HEADER,
-    UnpackedWorkbooks,
     read_workbook_folder,
     unpack_workbooks,
+    unreadable_workbooks,
     workbook_lines,
 )
 
-# The workbooks that list the code descriptions, by bill type.
-DESCRIPTION_FILES = {"SEC": "Single_Event_Charges_Descriptions.xlsx", "ACR": "Account_Corrections_Descriptions.xlsx"}
+# How the names of the workbooks that list the code descriptions begin, by bill type.
+DESCRIPTION_LISTS = {"SEC": "Single_Event_Charges_Descriptions", "ACR": "Account_Corrections_Descriptions"}
 
 
 def read_workbook_rows(
@@ -34,10 +35,12 @@ def read_workbook_rows(
     Unreadable workbooks give no rows; the table ``unreadable_workbooks`` reports them.
     """
     workbooks = _workbooks(spark, data_dir, xlsx_dir)
-    unpacked = unpack_workbooks(workbooks)
+    lines = unpack_workbooks(workbooks)
+    report = workbooks.drop("content").join(unreadable_workbooks(lines), "workbook_id")
     with open_output(spark, out_dir).transaction() as changes:
-        changes.overwrite("unreadable_workbooks", workbooks.drop("content").join(unpacked.unreadable, "workbook_id"))
-    return parse_amounts(unpacked.rows).select("workbook_id", "sheet_name", "row_no", *COLUMN_OF_HEADER.values())
+        unreadable = changes.overwrite("unreadable_workbooks", report)
+    rows = lookup(lines, unreadable.result(), "workbook_id", "anti")
+    return parse_amounts(rows).select("workbook_id", "sheet_name", "row_no", *COLUMN_OF_HEADER.values())
 
 
 def workbook_structure_check(spark: SparkSession, data_dir: str, xlsx_dir: str | None = None) -> DataFrame:
@@ -62,15 +65,15 @@ def audit_workbooks(
 ) -> DataFrame:
     """Audit workbooks straight from their bytes and list the anomalies by sheet and row.
 
-    Writes all rows of the accepted workbooks as ``workbook_records`` and the rejected workbooks,
-    with the reason, as ``workbook_quarantine``.
+    Writes what became of each workbook as ``workbook_outcomes``, all rows of the accepted ones as
+    ``workbook_records``, and the rejected ones, with the reason, as ``workbook_quarantine``.
     """
     workbooks = _workbooks(spark, data_dir, xlsx_dir)
-    unpacked = unpack_workbooks(workbooks)
+    lines = unpack_workbooks(workbooks)
     with open_output(spark, out_dir).transaction() as changes:
-        rejected = workbooks.drop("content").join(rejected_workbooks(unpacked), "workbook_id")
-        rejected = changes.overwrite("workbook_quarantine", rejected).result()
-        records = changes.overwrite("workbook_records", audit_accepted(unpacked, rejected)).result()
+        judged = changes.overwrite("workbook_outcomes", judge_workbooks(workbooks, lines)).result()
+        changes.overwrite("workbook_quarantine", rejected_workbooks(judged))
+        records = changes.overwrite("workbook_records", audit_accepted(lines, judged)).result()
     return records.where("is_anomaly").select(
         "workbook_id", "sheet_name", "row_no", "bill_type", "billing_code", "active_amount", "active_vs_avg", "z_score"
     )
@@ -82,7 +85,8 @@ def extract_workbooks(
     """Extract new workbooks into ``cycle_files`` and ``sheet_rows``, where the audit jobs find them.
 
     Files are numbered in order of arrival and rows in reading order. Returns the ``file_id`` and
-    the row count of every workbook seen so far; an unreadable one has no ``file_id``.
+    the row count of every workbook seen so far. An unreadable one has no ``file_id``, and
+    ``extraction_errors`` says why.
     """
     workbooks = _workbooks(spark, data_dir, xlsx_dir)
     warehouse = open_output(spark, out_dir, parent=data_dir)
@@ -92,61 +96,46 @@ def extract_workbooks(
     if is_first_run or not workbooks.isEmpty():
         with warehouse.transaction() as changes:
             _extract(changes, workbooks)
-    return warehouse.read("extracted_workbooks").select("workbook_id", "file_id", "row_count")
+    return warehouse.read("extracted_workbooks")
 
 
 def load_description_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, xlsx_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``code_descriptions`` by the two description workbooks in ``xlsx_dir`` or ``data_dir``."""
+    """Replace ``code_descriptions`` by the two description lists in ``xlsx_dir`` or ``data_dir``.
+
+    A list is one workbook, or several whose names begin alike. If one is unreadable nothing changes.
+    """
     lists = []
-    for bill_type, file_name in DESCRIPTION_FILES.items():
-        unpacked = unpack_workbooks(read_workbook_folder(spark.read, f"{xlsx_dir or data_dir}/{file_name}"))
-        if damage := unpacked.unreadable.first():
-            raise ValueError(f"{file_name} is unreadable: {damage.error}")
-        lists.append(unpacked.rows.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))
+    for bill_type, name in DESCRIPTION_LISTS.items():
+        lines = unpack_workbooks(read_workbook_folder(spark.read, f"{xlsx_dir or data_dir}/{name}*.xlsx"))
+        if damage := unreadable_workbooks(lines).first():
+            raise ValueError(f"a workbook of {name} is unreadable: {damage.error}")
+        lists.append(lines.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))
     with open_output(spark, out_dir, parent=data_dir).transaction() as changes:
         written = changes.overwrite("code_descriptions", stack(lists))
     return written.result()
 
 
-def rejected_workbooks(unpacked: UnpackedWorkbooks) -> DataFrame:
-    """List the workbooks that cannot be stored, with their ``outcome`` and a ``reason`` in words."""
-    incomplete = unpacked.rows.where(is_incomplete()).groupBy("workbook_id")
-    failed = incomplete.agg(F.count("*").alias("rows"), F.expr("min(struct(sheet_no, row_no, sheet_name)) AS at"))
-    reason = "rows || ' rows lack a required cell, the first being row ' || at.row_no || ' of ' || at.sheet_name"
-    return stack(
-        [
-            unpacked.unreadable.selectExpr("workbook_id", "'unreadable' AS outcome", "error AS reason"),
-            failed.selectExpr("workbook_id", "'failed' AS outcome", f"{reason} AS reason"),
-        ]
-    )
-
-
-def audit_accepted(unpacked: UnpackedWorkbooks, rejected: DataFrame) -> DataFrame:
-    """Audit the rows of all other workbooks, each workbook as a cycle of its own."""
-    return audit(parse_amounts(lookup(unpacked.rows, rejected, "workbook_id", "anti")), "workbook_id")
-
-
 def _workbooks(spark: SparkSession, data_dir: str, xlsx_dir: str | None) -> DataFrame:
     return read_workbook_folder(spark.read, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "cycle_workbooks")
 
 
 def _extract(changes: Transaction, workbooks: DataFrame) -> None:
-    unpacked = unpack_workbooks(workbooks)
-    readable = workbooks.drop("content").join(unpacked.unreadable, "workbook_id", "anti")
-    files = _with_new_ids(changes, readable, "file_id", ["created_at", "workbook_id"])
+    lines = unpack_workbooks(workbooks)
+    counts = lines.groupBy("workbook_id").agg(F.count("*").alias("row_count"), F.count("error").alias("errors"))
+    seen = stage(with_figures(workbooks.drop("content"), counts, "workbook_id"))
+    readable = seen.where("errors = 0")
+    file_count, row_count = readable.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
+
+    files = with_position(readable, ["created_at", "workbook_id"])
+    files = files.withColumn("file_id", F.col("position") + reserve_ids(changes, "file_id", 1, file_count))
     changes.append("cycle_files", files.select(*SCHEMAS["cycle_files"]))
+    unreadable = seen.where("errors > 0").selectExpr("workbook_id", "0L AS row_count")
+    changes.append("extracted_workbooks", stack([files.select("workbook_id", "file_id", "row_count"), unreadable]))
+    changes.append("extraction_errors", unreadable_workbooks(lines))
 
-    file_ids = files.select("workbook_id", "file_id")
-    sizes = unpacked.rows.groupBy("workbook_id").agg(F.count("*").alias("row_count"))
-    changes.append("extracted_workbooks", with_figures(stack([file_ids, unpacked.unreadable]), sizes, "workbook_id"))
-
-    rows = lookup(unpacked.rows, file_ids, "workbook_id", "inner")
-    rows = _with_new_ids(changes, rows, "row_id", ["file_id", "sheet_no", "row_no"])
+    rows = lookup(lines, files.select("workbook_id", "file_id"), "workbook_id", "inner")
+    rows = with_position(rows, ["file_id", "sheet_no", "row_no"])
+    rows = rows.withColumn("row_id", F.col("position") + reserve_ids(changes, "row_id", 1, row_count))
     changes.append("sheet_rows", rows.select(*SCHEMAS["sheet_rows"]))
-
-
-def _with_new_ids(changes: Transaction, rows: DataFrame, column: str, order: list[str]) -> DataFrame:
-    numbered = with_position(rows, order)
-    return numbered.withColumn(column, F.col("position") + changes.reserve_ids(column, 1, numbered.count()))

@@ -12,6 +12,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a larger method, so such a stage is better run operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load or a stream batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Per-session class loaders and call sites of column expressions cost a round trip each.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's state can hold a row per billing code, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -48,3 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(summary: DataFrame) -> DataFrame:
+    """Write a summary of a large table to the shared folder, so that joins are planned on its true size.
+
+    Spark takes an aggregate, checkpointed or not, to be as large as its input, and finds out
+    otherwise only after it has shuffled the other side of the join. It does know the size of
+    files: it broadcasts them up to the broadcast threshold, and shuffles both sides beyond it.
+    """
+    spark = summary.sparkSession
+    folder = new_run_folder(spark)
+    summary.write.parquet(folder)
+    return spark.read.schema(summary.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Lay out reports and exports so that one cycle can be fetched without reading the others.
 
-A folder per cycle would mean millions of tiny files. Instead a thousand neighbouring ids share a
-folder whose files are sorted by id: a fetch opens that folder only, and Parquet's statistics skip
-the other cycles in it.
+Most cycles have about a hundred rows, so a folder per cycle would mean millions of tiny files.
+Instead a range of neighbouring ids shares a folder whose files are sorted by id: a fetch opens that
+folder only, and Parquet's statistics skip the other cycles in it.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.sources.warehouse import Transaction, Warehouse
 
-_IDS_PER_FOLDER = 1000
+_IDS_PER_FOLDER = 100_000
 
 
 def write_by_cycle(

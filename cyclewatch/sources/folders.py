@@ -18,9 +18,10 @@ class Folder:
         """Tell whether there is a file or folder of that name."""
         return self._fs.exists(self._path(name))
 
-    def count(self, pattern: str) -> int:
-        """Count the files that match a glob pattern."""
-        return len(self._fs.globStatus(self._path(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """Return the base name that sorts last of the files that match a glob pattern; None without any."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """Read a small text file."""

@@ -19,9 +19,8 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cyclewatch.operators.frames import lookup, no_rows, stack
+from cyclewatch.operators.frames import lookup, no_rows, within_range
 from cyclewatch.session import new_run_folder
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
@@ -121,17 +120,6 @@ class Warehouse:
         """Return a number published with the tables, such as the last id or stream batch used."""
         return self._manifest["counters"].get(name)
 
-    def highest_id(self, column: str) -> int:
-        """Return the highest id of that name in use, be it only by a dangling link.
-
-        The tables are scanned only until a job has reserved ids and so recorded the answer.
-        """
-        if (recorded := self.counter(column)) is not None:
-            return recorded
-        holders = (self.table(name) for name, columns in SCHEMAS.items() if column in columns)
-        ids = [table.load(self.spark).select(column) for table in holders if table and table.paths]
-        return (stack(ids).agg(F.max(column)).first()[0] or 0) if ids else 0
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect changes, and publish them together unless the block or a write fails."""
@@ -143,10 +131,10 @@ class Warehouse:
             self._publish(tables, changes.counters)
 
     def _newest_manifest(self) -> tuple[int, dict]:
-        version = self._folder.count("_versions/*.json")
-        if version == 0:
+        name = self._folder.last_name("_versions/*.json")
+        if name is None:
             return 0, {"parent": None, "tables": {}, "counters": {}}
-        return version, json.loads(self._folder.read_text(f"_versions/{version:08d}.json"))
+        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(f"_versions/{name}"))
 
     def _publish(self, tables: dict[str, Table], counters: dict[str, int]) -> None:
         version, manifest = self._newest_manifest()
@@ -181,21 +169,6 @@ class Transaction:
         """Name an unused folder for files of the table."""
         return f"{self.warehouse.root}/{name}/v{self.warehouse.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def reserve_ids(self, column: str, lowest: int | None, highest: int | None) -> int:
-        """Return what to add to keys from ``lowest`` to ``highest`` to make them unused ids.
-
-        Shifting a key that the rows already have gives them ids with no sort or shuffle, and a
-        retried task gives the same ones.
-        """
-        if lowest is None:
-            return 0
-        taken = self.counters[column] if column in self.counters else self.warehouse.highest_id(column)
-        shift = max(0, taken - lowest + 1)
-        if highest + shift >= 2**63:
-            raise OverflowError(f"there is no room above the highest {column} for {highest - lowest + 1} more")
-        self.counters[column] = highest + shift
-        return shift
-
     def clear(self, name: str, columns: dict[str, str]) -> None:
         """Make the table an empty one with these column types."""
         self._tables[name] = Table(columns, ())
@@ -220,7 +193,8 @@ class Transaction:
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match one of the distinct ``keys`` out of the table as last published.
 
-        Only the files that hold such a row are written anew. One delete per table is allowed.
+        Only the files that hold such a row are written anew. What is collected for that is file
+        names, which Spark has listed already to plan the scan. One delete per table is allowed.
         """
         stored = self.warehouse.table(name)
         if stored is None:
@@ -285,10 +259,7 @@ def open_output(spark: SparkSession, out_dir: str | None, parent: str | None = N
 
 
 def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Semi-join on the keys, after a filter on their range with which Parquet skips older files."""
-    leading = keys.columns[0]
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    return lookup(rows.where(F.col(leading).between(lowest, highest)), keys, keys.columns, "semi")
+    return lookup(within_range(rows, keys, keys.columns[0]), keys, keys.columns, "semi")
 
 
 def _plain_path(uri: str) -> str:

@@ -5,7 +5,6 @@ after them are column expressions.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
@@ -17,7 +16,6 @@ from pyspark.sql.streaming import DataStreamReader
 from cyclewatch import sources
 from cyclewatch.domain import CYCLE_PERIOD
 from cyclewatch.functions.amounts import parse_whole_number
-from cyclewatch.operators.frames import lookup
 from cyclewatch.session import materialize
 from cyclewatch.sources.xlsx import read_sheets
 
@@ -54,14 +52,6 @@ _BATCH_LINES = 10_000
 _LAST_ROW_NO = 2**31 - 1
 
 
-@dataclass(frozen=True)
-class UnpackedWorkbooks:
-    """The data rows of the readable workbooks, amounts still as text, and the errors of the others."""
-
-    rows: DataFrame
-    unreadable: DataFrame
-
-
 def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Read the xlsx files below a folder as rows of ``cycle_workbooks``.
 
@@ -97,12 +87,18 @@ def workbook_lines(workbooks: DataFrame, headers_only: bool = False) -> DataFram
     return _spread(workbooks.select("workbook_id", "content")).mapInArrow(unpack, from_arrow_schema(_LINES))
 
 
-def unpack_workbooks(workbooks: DataFrame) -> UnpackedWorkbooks:
-    """Unpack the workbooks once; one that breaks off half way gives no rows at all."""
-    lines = materialize(workbook_lines(workbooks))
-    unreadable = lines.where("error IS NOT NULL").select("workbook_id", "error")
-    rows = lookup(lines.where("row_no > 1").drop("error"), unreadable, "workbook_id", "anti")
-    return UnpackedWorkbooks(rows.withColumns({name: parse_whole_number(name) for name in CYCLE_PERIOD}), unreadable)
+def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Unpack the workbooks once into their data rows, amounts still as text, and their error lines.
+
+    A workbook that breaks off half way has rows as well as an error; those rows must not be used.
+    """
+    lines = workbook_lines(workbooks).where("row_no IS DISTINCT FROM 1")
+    return materialize(lines.withColumns({name: parse_whole_number(name) for name in CYCLE_PERIOD}))
+
+
+def unreadable_workbooks(lines: DataFrame) -> DataFrame:
+    """List the unpacked workbooks that could not be read to their end, with the ``error``."""
+    return lines.where("error IS NOT NULL").select("workbook_id", "error")
 
 
 def _spread(workbooks: DataFrame) -> DataFrame:

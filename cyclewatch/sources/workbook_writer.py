@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -61,7 +62,7 @@ def write_workbooks(
     volume = f"coalesce('_part' || (nullif(({row_id} - _first) div {capacity:d}, 0) + 1), '')"
     placed = (
         lookup(rows, books.join(oversize, key, "left"), key, "inner")
-        .selectExpr(*rows.columns, f"{stem} || {volume} || '.xlsx' AS _file")
+        .select(*rows.columns, F.expr(f"{stem} || {volume} || '.xlsx' AS _file"))
         .withColumn("_sheet", F.explode(F.array(*(F.when(shown, n) for n, shown in enumerate(sheets.values())))))
         .where("_sheet IS NOT NULL")
     )
@@ -87,7 +88,7 @@ def _row_xml(columns: Sequence[tuple[str, str]]) -> tuple[str, str]:
     letter, titles, cells = "", [], []
     for name, kind in columns:
         letter = next_column(letter)
-        titles.append(f'<c r="{letter}1" {_BEFORE_TEXT}{name}{_AFTER_TEXT}')
+        titles.append(f'<c r="{letter}1" {_BEFORE_TEXT}{escape(name)}{_AFTER_TEXT}')
         cells.append(f"""'<c r="{letter}' || _row || '" ' || {_cell_xml(name, kind)}""")
     header = f'<row r="1">{"".join(titles)}</row>'
     return header, f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>')"""
@@ -95,14 +96,15 @@ def _row_xml(columns: Sequence[tuple[str, str]]) -> tuple[str, str]:
 
 def _cell_xml(name: str, kind: str) -> str:
     """Write the SQL for a cell from its type attribute on; null for a null value."""
-    number = f"""'s="{_STYLES.get(name, PLAIN_STYLE)}"><v>' || {name} || '</v></c>'"""
+    value = f"`{name}`"
+    number = f"""'s="{_STYLES.get(name, PLAIN_STYLE)}"><v>' || {value} || '</v></c>'"""
     if kind == "boolean":
-        return f"""'t="b"><v>' || int({name}) || '</v></c>'"""
+        return f"""'t="b"><v>' || int({value}) || '</v></c>'"""
     if kind == "double":
-        return f"if(abs({name}) < double('inf'), {number}, '{_BEFORE_TEXT}' || {name} || '{_AFTER_TEXT}')"
+        return f"if(abs({value}) < double('inf'), {number}, '{_BEFORE_TEXT}' || {value} || '{_AFTER_TEXT}')"
     if kind.startswith(("int", "bigint", "decimal")):
         return number
-    return f"'{_BEFORE_TEXT}' || {_escaped(f'string({name})')} || '{_AFTER_TEXT}'"
+    return f"'{_BEFORE_TEXT}' || {_escaped(f'string({value})')} || '{_AFTER_TEXT}'"
 
 
 def _escaped(text: str) -> str:

@@ -7,11 +7,11 @@ from cyclewatch.domain import CODE_KEY, RUN_COMPLETED, RUN_FAILED
 from cyclewatch.functions.amounts import money_total
 from cyclewatch.operators.codes import coded_rows
 from cyclewatch.operators.cycles import cycle_counts
-from cyclewatch.operators.features import change_statistics, parse_amounts, with_features, z_score
+from cyclewatch.operators.features import cycle_moments, parse_amounts, with_features, z_score
 from cyclewatch.operators.files import is_incomplete
 from cyclewatch.operators.frames import keep, lookup, with_figures
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, DEFAULT_STATISTICAL_RULE
-from cyclewatch.plans.workbooks import audit_accepted, rejected_workbooks
+from cyclewatch.operators.workbooks import audit_accepted, judge_workbooks, rejected_workbooks
 from cyclewatch.sources.warehouse import Transaction, open_output, read_table
 from cyclewatch.sources.workbook_reader import unpack_workbooks
 from cyclewatch.streaming.runner import read_stream, read_workbook_stream, run_stream
@@ -31,12 +31,10 @@ def stream_workbook_audit(
     """
 
     def store(changes: Transaction, workbooks: DataFrame) -> None:
-        unpacked = unpack_workbooks(workbooks)
-        arrivals = workbooks.drop("content")
-        quarantined = arrivals.join(rejected_workbooks(unpacked), "workbook_id")
-        rejected = changes.append("streamed_workbook_quarantine", quarantined).result()
-        records = changes.append("streamed_workbook_records", audit_accepted(unpacked, rejected))
-        judged = arrivals.join(rejected.select("workbook_id", "outcome", "reason"), "workbook_id", "left")
+        lines = unpack_workbooks(workbooks)
+        judged = changes.append("streamed_workbook_outcomes", judge_workbooks(workbooks, lines)).result()
+        records = changes.append("streamed_workbook_records", audit_accepted(lines, judged))
+        changes.append("streamed_workbook_quarantine", rejected_workbooks(judged))
         events = judged.selectExpr(
             "workbook_id",
             "if(reason IS NULL, 'INFO', 'ERROR') AS log_level",
@@ -44,9 +42,8 @@ def stream_workbook_audit(
             "localtimestamp() AS logged_at",
         )
         changes.append("streamed_workbook_log", events)
-        cycles = judged.drop("reason").fillna("stored", ["outcome"])
-        counts = cycle_counts(records.result(), "workbook_id")
-        changes.append("streamed_workbook_cycles", with_figures(cycles, counts, "workbook_id"))
+        counts = cycle_counts(records.result(), key="workbook_id")
+        changes.append("streamed_workbook_cycles", with_figures(judged.drop("reason"), counts, "workbook_id"))
 
     stream = read_workbook_stream(spark, xlsx_dir) if xlsx_dir else read_stream(spark, data_dir, "cycle_workbooks")
     warehouse = open_output(spark, out_dir)
@@ -85,9 +82,8 @@ def stream_cycle_statistics(
         rows = changes.append("row_changes", batch).result()
         if warehouse.has("row_changes"):
             rows = rows.unionByName(warehouse.read_matching("row_changes", rows.select("file_id").distinct()))
-        statistics = rows.groupBy("file_id").agg(*change_statistics())
         files = (
-            lookup(rows, statistics, "file_id")
+            lookup(rows, cycle_moments(rows, "file_id"), "file_id")
             .withColumn("z_score", z_score())
             .groupBy("file_id")
             .agg(

@@ -15,7 +15,13 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Queries this small end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session

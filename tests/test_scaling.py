@@ -51,6 +51,14 @@ def test_a_cycle_with_a_third_of_the_rows_is_split_across_tasks(spark, sample_di
     assert split == sorted(cycle_counts(audit(lopsided, "cycle_id")).collect())
 
 
+def test_records_are_not_shuffled_while_the_cycles_are_few(spark, sample_dir, plan_of):
+    records = read_table(spark, sample_dir, "billing_data")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert "hashpartitioning" not in plan_of(audit(records, "cycle_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "BroadcastExchange" not in plan_of(audit(records, "cycle_id"))
+
+
 def test_hot_keys_can_be_split_within_stream_batches_too(spark, awkward_dir, out_dir):
     adaptive = []
 

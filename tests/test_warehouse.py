@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cyclewatch.plans.maintenance import compact_table
+from cyclewatch.sources.ids import reserve_id_ranges, reserve_ids
 from cyclewatch.sources.warehouse import Warehouse
 from tests.builders import cycle, record
 from tests.helpers import files_of, rows_of, write_tables
@@ -87,12 +88,28 @@ def test_a_branch_sees_its_parent_and_leaves_it_alone(spark, tmp_path, out_dir):
 def test_new_ids_avoid_dangling_links_and_earlier_reservations(spark, tmp_path):
     data_dir = write_tables(tmp_path, billing_cycles=[cycle(5)], billing_data=[record(1, cycle_id=40)])
     with Warehouse(spark, data_dir).transaction() as changes:
-        assert changes.reserve_ids("cycle_id", 1, 10) == 40
+        assert reserve_ids(changes, "cycle_id", 1, 10) == 40
     with Warehouse(spark, data_dir).transaction() as changes:
-        assert changes.reserve_ids("cycle_id", 11, 12) == 40
-        assert changes.reserve_ids("cycle_id", 900, 901) == 0
+        assert reserve_ids(changes, "cycle_id", 11, 12) == 40
+        assert reserve_ids(changes, "cycle_id", 900, 901) == 0
         with pytest.raises(OverflowError):
-            changes.reserve_ids("cycle_id", 1, 2**63 - 1)
+            reserve_ids(changes, "cycle_id", 1, 2**63 - 1)
+
+
+def test_several_kinds_of_ids_are_reserved_together(spark, tmp_path):
+    data_dir = write_tables(tmp_path, billing_cycles=[cycle(50)], billing_data=[record(7, code_id=3)])
+    keys = {"cycle_id": (1, 2), "record_id": (-5, 5), "log_id": (1, 9), "code_id": (None, None)}
+    with Warehouse(spark, data_dir).transaction() as changes:
+        assert reserve_id_ranges(changes, keys) == {"cycle_id": 50, "record_id": 13, "log_id": 0, "code_id": 0}
+    assert [Warehouse(spark, data_dir).counter(column) for column in keys] == [52, 18, 9, None]
+
+
+def test_older_manifests_are_not_needed(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir)
+    for start in range(3):
+        publish(warehouse, numbers(spark, start, start + 1))
+    (Path(out_dir) / "_versions" / "00000001.json").unlink()
+    assert Warehouse(spark, out_dir).read("numbers").count() == 3
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, out_dir):

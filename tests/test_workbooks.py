@@ -16,7 +16,7 @@ from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.exports import export_cycle_workbooks
 from cyclewatch.plans.reports import anomaly_report, anomaly_report_workbooks
 from cyclewatch.plans.workbooks import (
-    DESCRIPTION_FILES,
+    DESCRIPTION_LISTS,
     audit_workbooks,
     extract_workbooks,
     load_description_lists,
@@ -129,14 +129,14 @@ def test_a_folder_of_files_is_audited_and_bad_ones_are_quarantined(spark, tmp_pa
 
 
 def test_description_lists_are_loaded_from_their_workbooks(spark, tmp_path, out_dir):
-    for bill_type, name in DESCRIPTION_FILES.items():
+    for bill_type, name in DESCRIPTION_LISTS.items():
         rows = [["Billing_CODE", "Billing Code Description"], ["A", f"{bill_type} text"], ["B"]]
-        (tmp_path / name).write_bytes(workbook({"Sheet1": rows}))
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook({"Sheet1": rows}))
     load_description_lists(spark, out_dir, out_dir, str(tmp_path))
     expected = [("A", "ACR", "ACR text"), ("A", "SEC", "SEC text"), ("B", "ACR", None), ("B", "SEC", None)]
     assert rows_of(read_table(spark, out_dir, "code_descriptions")) == expected
 
-    (tmp_path / DESCRIPTION_FILES["ACR"]).write_bytes(b"PK")
+    (tmp_path / f"{DESCRIPTION_LISTS['ACR']}.xlsx").write_bytes(b"PK")
     with pytest.raises(ValueError, match="unreadable"):
         load_description_lists(spark, out_dir, out_dir, str(tmp_path))
 
