@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         tuning.threshold_sweep,
         tuning.rule_precision,
         history.warehouse_overview,
+        history.run_sql,
         history.cycle_summary,
         history.monthly_cycle_summary,
         history.code_history,

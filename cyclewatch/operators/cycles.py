@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.periods import month_key
+from cyclewatch.operators.frames import limit_fan_in
 
 RECENT_MONTHS = 6
 
@@ -14,6 +15,17 @@ def recently_processed(cycles: DataFrame, months: int = RECENT_MONTHS, as_of: st
     return cycles.where(F.col("processed_at") >= end - F.expr(f"INTERVAL {months:d} MONTHS"))
 
 
+def since_first_of(rows: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Leave out the rows of cycles with a lower id than all of these, so that Parquet skips the older history."""
+    return rows.where(F.col("cycle_id") >= cycles.select(F.min("cycle_id")).scalar())
+
+
+def newest_cycles_holding(records: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Keep the records of the highest cycle ids, back to where they include ``count`` of the ``candidates``."""
+    newest = limit_fan_in(candidates.select("cycle_id")).orderBy(F.desc("cycle_id")).take(count)
+    return records.where(F.col("cycle_id") >= newest[-1].cycle_id) if newest and len(newest) == count else records
+
+
 def cycle_counts(audited: DataFrame, *figures: Column, key: str = "cycle_id") -> DataFrame:
     """Count each cycle's rows as ``total_records`` and its flagged ones as ``anomaly_count``, beside ``figures``."""
     return audited.groupBy(key).agg(

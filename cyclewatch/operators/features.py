@@ -1,6 +1,5 @@
 """Features of a ladder row: trailing average, changes, markers and the z-score within its cycle."""
 
-from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +24,6 @@ MOMENTS = ("mean_diff", "stddev_diff")
 _HISTORY_MONTHS = " + ".join(f"int({name} IS NOT NULL)" for name in HISTORY)
 _ANY_HISTORY = f"coalesce({', '.join(HISTORY)}) IS NOT NULL"
 
-# A relative change under each convention for a base that cannot be divided by.
-_RELATIVE_CHANGE = {
-    "inf": "CASE WHEN {base} != 0 THEN {change} / {base} WHEN {change} != 0 THEN {change} * double('inf') END",
-    "zero": "CASE WHEN {base} > 0 AND {change} IS NOT NULL THEN {change} / {base} ELSE 0 END",
-}
-
 
 def parse_amounts(rows: DataFrame) -> DataFrame:
     """Replace the text of the six amount cells by doubles; bad text becomes null."""
@@ -47,49 +40,59 @@ def with_features(rows: DataFrame, zero_base: Literal["inf", "zero"] = "inf") ->
     value. A change that lies exactly on a limit therefore compares as equal to that limit, and
     equal changes are equal doubles, neither of which holds if dollar amounts are added as doubles.
     """
-    relative = _RELATIVE_CHANGE[zero_base].format
-    per_dollar, in_units = _whole_units(rows)
-    months = f"nullif({_HISTORY_MONTHS}, 0)"
-    history = " + ".join(f"coalesce({in_units(name)}, 0)" for name in HISTORY)
-    previous, active = in_units("amount_1_ago"), in_units("active_amount")
-    terms = {
-        "_months": months,
-        "_history": history,
-        "_change": f"{months} * {active} - ({history})",
-        "_previous": previous,
-        "_step": f"{active} - {previous}",
+    relative = {"inf": _ratio_or_infinity, "zero": _ratio_or_zero}[zero_base]
+    counted = _with_whole_units(rows)
+    helpers = [name for name in counted.columns if name not in rows.columns]
+    features = {
+        "rolling_average": F.expr("_history / (_months * _per_dollar)"),
+        "active_vs_avg": F.expr("_change / (_months * _per_dollar)"),
+        "pct_vs_avg": relative("_change", "_history"),
+        "mom_change": F.expr("_step / _per_dollar"),
+        "pct_mom": relative("_step", "_previous"),
+        "drop_to_zero": is_dropped(),
+        "new_code": is_new_code(),
     }
-    return (
-        rows.selectExpr("*", f"{per_dollar} AS _per_dollar")
-        .selectExpr("*", *(f"{term} AS {name}" for name, term in terms.items()))
-        .withColumns(
-            {
-                "rolling_average": F.expr("_history / (_months * _per_dollar)"),
-                "active_vs_avg": F.expr("_change / (_months * _per_dollar)"),
-                "pct_vs_avg": F.expr(relative(change="_change", base="_history")),
-                "mom_change": F.expr("_step / _per_dollar"),
-                "pct_mom": F.expr(relative(change="_step", base="_previous")),
-                "drop_to_zero": is_dropped(),
-                "new_code": is_new_code(),
-            }
-        )
-        .drop("_per_dollar", *terms)
-    )
+    return counted.withColumns(features).drop(*helpers)
+
 
+def _with_whole_units(rows: DataFrame) -> DataFrame:
+    """Add the terms of the features, counted in units of which ``_per_dollar`` make a dollar.
 
-def _whole_units(rows: DataFrame) -> tuple[str, Callable[[str], str]]:
-    """Return the SQL for how many units make a dollar, and a template for an amount in those units.
+    ``_history`` is the sum of the ``_months`` that have an amount, and ``_change`` is that many times
+    the change against their average. ``_step`` is the change against ``_previous``, the month before.
 
     Stored amounts are counted in cents. Parsed cells may be finer or larger, so each row takes the
     finest unit in which doubles still add its amounts exactly, or at least without overflow. A cell
     that is finer still keeps its fraction.
     """
-    if isinstance(rows.schema["active_amount"].dataType, DecimalType):
-        return "1e2", "rint(double({}) * 100)".format
+    is_stored = isinstance(rows.schema["active_amount"].dataType, DecimalType)
     largest = f"greatest({', '.join(f'abs({name})' for name in AMOUNTS)})"
-    per_dollar = f"CASE WHEN {largest} < 1e9 THEN 1e6 WHEN {largest} < 1e13 THEN 1e2 ELSE 1 / 16 END"
-    rounded = "rint({0} * _per_dollar)"
-    return per_dollar, f"if({rounded} / _per_dollar = {{0}}, {rounded}, {{0}} * _per_dollar)".format
+    finest = f"CASE WHEN {largest} < 1e9 THEN 1e6 WHEN {largest} < 1e13 THEN 1e2 ELSE 1 / 16 END"
+
+    def units(amount: str) -> str:
+        scaled = f"double({amount}) * _per_dollar"
+        whole = f"rint({scaled})"
+        return whole if is_stored else f"if({whole} / _per_dollar = {amount}, {whole}, {scaled})"
+
+    months = f"nullif({_HISTORY_MONTHS}, 0)"
+    history = " + ".join(f"coalesce({units(name)}, 0)" for name in HISTORY)
+    previous, active = units("amount_1_ago"), units("active_amount")
+    return rows.selectExpr("*", f"{'1e2' if is_stored else finest} AS _per_dollar").selectExpr(
+        "*",
+        f"{months} AS _months",
+        f"{history} AS _history",
+        f"{months} * {active} - ({history}) AS _change",
+        f"{previous} AS _previous",
+        f"{active} - {previous} AS _step",
+    )
+
+
+def _ratio_or_infinity(change: str, base: str) -> Column:
+    return F.expr(f"CASE WHEN {base} != 0 THEN {change} / {base} WHEN {change} != 0 THEN {change} * double('inf') END")
+
+
+def _ratio_or_zero(change: str, base: str) -> Column:
+    return F.expr(f"CASE WHEN {base} > 0 AND {change} IS NOT NULL THEN {change} / {base} ELSE 0 END")
 
 
 def with_decimal_change(records: DataFrame) -> DataFrame:

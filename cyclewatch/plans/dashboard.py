@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import BILL_TYPES, CODE_KEY
 from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import has_valid_month, month_key
-from cyclewatch.operators.cycles import RECENT_MONTHS, recently_processed
+from cyclewatch.operators.cycles import RECENT_MONTHS, recently_processed, since_first_of
 from cyclewatch.operators.frames import constant_rows, lookup, side_by_side, with_figures
 from cyclewatch.operators.ordering import first_rows
 from cyclewatch.sources.warehouse import read_table
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """Compute the four headline cards: revenue, anomalies, critical issues and recent cycles."""
+    """Compute the four headline cards: revenue, anomalies, critical issues and recent cycles.
+
+    Revenue and cases are of all time and count every row, total rows and repeats included. Only the
+    cycles are limited to the recent ones.
+    """
     cases = read_table(spark, data_dir, "anomaly_cases")
     recent = recently_processed(read_table(spark, data_dir, "billing_cycles"), as_of=as_of)
     return side_by_side(
@@ -27,7 +31,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None)
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cases by severity, by anomaly type and by both; empty values form no group."""
+    """Count the cases by severity, by anomaly type and by both; empty values form no group.
+
+    ``breakdown`` says which of the three a row belongs to, and the column that is not broken down reads
+    'all'. Unexpected spellings are groups of their own, so that they get noticed.
+    """
     pairs = read_table(spark, data_dir, "anomaly_cases").groupBy("severity", "anomaly_type").count()
     breakdown = (
         F.when(F.grouping("severity") == 1, "type").when(F.grouping("anomaly_type") == 1, "severity").otherwise("both")
@@ -42,13 +50,20 @@ def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalies_by_bill_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cases of each of the four bill types, with 0 for a type that has none."""
+    """Count the cases of each of the four bill types, with 0 for a type that has none.
+
+    The chart always shows the same four slices, so cases of any other type are left out.
+    """
     counts = read_table(spark, data_dir, "anomaly_cases").groupBy("bill_type").agg(F.count("*").alias("case_count"))
     return with_figures(constant_rows(spark, ({"bill_type": name} for name in BILL_TYPES)), counts, "bill_type")
 
 
 def top_anomaly_codes(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank the billing codes with the most cases."""
+    """Rank the billing codes with the most cases.
+
+    These are the codes that cost analysts the most work, whatever the verdicts. Code and type settle
+    ties.
+    """
     counts = read_table(spark, data_dir, "anomaly_cases").groupBy(*CODE_KEY).agg(F.count("*").alias("case_count"))
     return first_rows(counts, [F.desc("case_count"), *CODE_KEY], count)
 
@@ -56,10 +71,13 @@ def top_anomaly_codes(spark: SparkSession, data_dir: str, count: int = 10) -> Da
 def recent_cycles(
     spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
 ) -> DataFrame:
-    """List the recently processed cycles with their records, cases and billed amount."""
+    """List the recently processed cycles with their records, cases and billed amount.
+
+    Records and cases are counted apart and then joined, so that neither multiplies the other.
+    """
     cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months, as_of)
     records = (
-        read_table(spark, data_dir, "billing_data")
+        since_first_of(read_table(spark, data_dir, "billing_data"), cycles)
         .groupBy("cycle_id")
         .agg(F.count("*").alias("record_count"), money_total().alias("total_amount"))
     )
@@ -76,9 +94,9 @@ def monthly_totals(
     The records are summed per cycle before they meet the cycles, so no record is shuffled.
     """
     group = ("bill_year", "bill_month", "bill_type")
-    records = read_table(spark, data_dir, "billing_data")
-    by_cycle = records.groupBy("cycle_id", *group).agg(money_total().alias("amount"))
     cycles = recently_processed(read_table(spark, data_dir, "billing_cycles"), months, as_of)
+    records = since_first_of(read_table(spark, data_dir, "billing_data"), cycles)
+    by_cycle = records.groupBy("cycle_id", *group).agg(money_total().alias("amount"))
     recent = lookup(by_cycle, cycles.select("cycle_id"), "cycle_id", "inner")
     return recent.groupBy(*group).agg(money_total("amount").alias("total_amount"))
 
@@ -86,7 +104,10 @@ def monthly_totals(
 def monthly_pivot(
     spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
 ) -> DataFrame:
-    """Put the totals of the four bill types side by side for the latest months, as the chart shows them."""
+    """Put the totals of the four bill types side by side for the latest months, as the chart shows them.
+
+    A type without records in a month is null, which the chart draws as a gap and not as zero.
+    """
     columns = {f"{name.lower()}_total": f"max(if(bill_type = '{name}', total_amount, NULL))" for name in BILL_TYPES}
     totals = monthly_totals(spark, data_dir, months, as_of).where(has_valid_month())
     pivot = totals.groupBy("bill_year", "bill_month").agg(*(F.expr(sql).alias(name) for name, sql in columns.items()))
@@ -95,7 +116,10 @@ def monthly_pivot(
 
 
 def month_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the billing months that have records, oldest first, for the month filter."""
+    """List the billing months that have records, oldest first, for the month filter.
+
+    A month is offered by its cycles, as the filter matches them, and not by what the records state.
+    """
     loaded = read_table(spark, data_dir, "billing_data").select("cycle_id").distinct()
     cycles = read_table(spark, data_dir, "billing_cycles").where(has_valid_month()).join(loaded, "cycle_id")
     months = cycles.select("bill_year", "bill_month").distinct()

@@ -8,7 +8,7 @@ from cyclewatch.functions.display import dollars, or_not_available, percent
 from cyclewatch.functions.periods import cycle_label, month_key
 from cyclewatch.operators.cases import one_case_per_record, with_case_flag
 from cyclewatch.operators.features import with_decimal_change, with_features
-from cyclewatch.operators.frames import lookup
+from cyclewatch.operators.frames import lookup, within_range
 from cyclewatch.operators.notes import NOTE_LIST, with_notes
 from cyclewatch.operators.ordering import first_rows, with_position
 from cyclewatch.operators.rules import alarm_band, alarm_weight
@@ -22,7 +22,10 @@ SHALLOW_ROWS = 2000
 
 
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every case with its cycle, code, record and notes, numbered from the newest."""
+    """List every case with its cycle, code, record and notes, numbered from the newest.
+
+    A case stays in the feed when its cycle, code or record is gone, with nulls in their place.
+    """
     cases = read_table(spark, data_dir, "anomaly_cases").select(
         "anomaly_id", "record_id", "cycle_id", "code_id", "billing_code", "severity", "status", "created_at"
     )
@@ -45,7 +48,11 @@ def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole detail table in order: each record with its cycle, code, case and notes."""
+    """Build the whole detail table in order: each record with its cycle, code, case and notes.
+
+    The latest processed cycle comes first, then bill type and code. Records whose cycle or code is
+    unknown cannot be shown and are left out; ``dq_orphans`` lists them.
+    """
     records = with_features(read_table(spark, data_dir, "billing_data")).select(
         "record_id", "cycle_id", "code_id", *CODE_KEY, "active_amount", "rolling_average", "mom_change"
     )
@@ -113,6 +120,7 @@ def filtered_page(
         cycles = cycles.where(cycle_label().contains(cycle_text))
     if month:
         cycles = cycles.where(month_key() == month)
+        records = within_range(records, cycles, "cycle_id")
     if cycle_number is not None:
         cycles = cycles.where(F.col("cycle_number") == cycle_number)
     if bill_type:
@@ -139,7 +147,10 @@ def filtered_page(
 
 
 def page_summary(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """Index every page of the unfiltered detail table, with its first and last record and its anomalies."""
+    """Index every page of the unfiltered detail table, with its first and last record and its anomalies.
+
+    With it a reader can jump to the pages that have anomalies without fetching the others.
+    """
     _check_page(1, size)
     records = read_table(spark, data_dir, "billing_data").select("record_id", "cycle_id", *CODE_KEY)
     times = read_table(spark, data_dir, "billing_cycles").select("cycle_id", "processed_at")

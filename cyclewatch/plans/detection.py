@@ -24,7 +24,12 @@ from cyclewatch.sources.warehouse import open_output, read_table
 
 
 def ladder_features(spark: SparkSession, data_dir: str, zero_base: str = "inf") -> DataFrame:
-    """Compute every record's trailing average, changes, ratios and its drop and new-code markers."""
+    """Compute every record's trailing average, changes, ratios and its drop and new-code markers.
+
+    These are the inputs of both rules. ``drop_after_nonzero`` is the stricter drop marker, which passes
+    over codes that were never billed anything. ``zero_base`` is 'inf' or 'zero', as in
+    ``with_features``.
+    """
     return with_features(read_table(spark, data_dir, "billing_data"), zero_base).select(
         "record_id",
         "rolling_average",
@@ -39,7 +44,12 @@ def ladder_features(spark: SparkSession, data_dir: str, zero_base: str = "inf")
 
 
 def ladder_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build six-month ladders and trailing averages from the active amounts alone, across all feeds."""
+    """Build six-month ladders and trailing averages from the active amounts alone, across all feeds.
+
+    This gives a history that does not rest on what vendors restate. A series is a bill type, code and
+    cycle number, and it has a row for each month in which it has an amount or had one in the five
+    before.
+    """
     billed = read_table(spark, data_dir, "billing_data").where(has_valid_month()).where("active_amount IS NOT NULL")
     monthly = billed.groupBy(*SERIES_KEY, month_index().alias("month")).agg(F.sum("active_amount").alias("amount"))
     ladders = build_ladders(monthly, SERIES_KEY, last_month=billed.select(F.max(month_index())).scalar())
@@ -48,7 +58,11 @@ def ladder_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def configured_statistical_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every record within its cycle and apply the statistical rule with the configured limits."""
+    """Score every record within its cycle and apply the statistical rule with the configured limits.
+
+    The limits are the latest in ``config_changes``. ``z_hit`` and ``pct_hit`` show each clause on its
+    own, so that the effect of a changed setting can be traced.
+    """
     rule, _ = _configured_rules(spark, data_dir)
     return audit(read_table(spark, data_dir, "billing_data"), "cycle_id", rule).select(
         "record_id", "z_score", rule.z_hit().alias("z_hit"), rule.percent_hit().alias("pct_hit"), "is_anomaly"
@@ -56,7 +70,10 @@ def configured_statistical_flags(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def configured_business_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that the business rule flags with the configured limits, and why."""
+    """List the records that the business rule flags with the configured limits, and why.
+
+    Each row carries the two limits that it was held to, which are the latest in ``config_changes``.
+    """
     _, rule = _configured_rules(spark, data_dir)
     judged = with_features(read_table(spark, data_dir, "billing_data").where(rule.covers())).select(
         "record_id",
@@ -69,7 +86,11 @@ def configured_business_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the anomaly table: type, score, expected value, reason and review defaults of each breach."""
+    """Build the anomaly table: type, score, expected value, reason and review defaults of each breach.
+
+    ``base_score`` tells how many times over its limits a change is, and sets the severity. The table
+    ``anomaly_details`` also holds the links, the current value and the recommended action.
+    """
     details = breach_details(breaches(read_table(spark, data_dir, "billing_data")))
     with open_output(spark, out_dir).transaction() as changes:
         written = changes.overwrite("anomaly_details", details)
@@ -90,7 +111,11 @@ def anomaly_details(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def alarm_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each record's month-over-month move, and band the records that have a case by that weight."""
+    """Weigh each record's month-over-month move, and band the records that have a case by that weight.
+
+    The band colours the record's row in the dashboard. A record without a case is 'normal' however far
+    it moved.
+    """
     weighed = with_features(read_table(spark, data_dir, "billing_data"), zero_base="zero").select(
         "record_id",
         F.expr("active_amount - amount_1_ago AS mom_change"),

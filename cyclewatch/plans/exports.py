@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY
 from cyclewatch.functions.periods import cycle_label, month_start
 from cyclewatch.operators.codes import with_listed_description
+from cyclewatch.operators.cycles import newest_cycles_holding
 from cyclewatch.operators.features import cycle_moments, with_features
 from cyclewatch.operators.frames import lookup, with_figures, within_range
 from cyclewatch.operators.ordering import first_rows, with_position
@@ -74,10 +75,11 @@ def export_recent_records(
 ) -> DataFrame:
     """Export the first records of the newest cycles as one CSV file, for a quick look.
 
-    Nothing is written if the warehouse has no records.
+    Of the older cycles only the ids are read. Nothing is written if the warehouse has no records.
     """
     records = read_table(spark, data_dir, "billing_data")
-    recent = materialize(first_rows(records, [F.desc("cycle_id"), "record_id"], count))
+    newest = newest_cycles_holding(records, records, count)
+    recent = materialize(first_rows(newest, [F.desc("cycle_id"), "record_id"], count))
     if not recent.isEmpty():
         with open_output(spark, out_dir).transaction() as changes:
             changes.overwrite("recent_records", recent.drop("position"), "csv")

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import CODE_KEY, CYCLE_PERIOD, SHEET_OF_TYPE
 from cyclewatch.functions.display import dollars, or_not_available, percent
-from cyclewatch.operators.cycles import cycle_counts, summarize_months
+from cyclewatch.operators.cycles import cycle_counts, newest_cycles_holding, summarize_months
 from cyclewatch.operators.features import is_new_code, with_decimal_change, with_features
 from cyclewatch.operators.frames import keep, lookup, side_by_side, with_figures
 from cyclewatch.operators.ordering import draw, first_rows, with_position
 from cyclewatch.operators.rules import DEFAULT_STATISTICAL_RULE, audit
 from cyclewatch.session import materialize
-from cyclewatch.sources.warehouse import read_table
+from cyclewatch.sources.schemas import SCHEMAS
+from cyclewatch.sources.warehouse import Warehouse, read_table
 
 
 def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cycles, records, codes and bill types that the warehouse holds, in one row."""
+    """Count the cycles, records, codes and bill types that the warehouse holds, in one row.
+
+    ``master_codes`` counts the registered codes and ``unique_codes`` those that occur in records.
+    """
     cycles = read_table(spark, data_dir, "billing_cycles")
     by_code = read_table(spark, data_dir, "billing_data").groupBy(*CODE_KEY).agg(F.count("*").alias("records"))
     return side_by_side(
@@ -29,6 +33,16 @@ def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("total_cycles", "total_records", "master_codes", "unique_codes", "bill_types", "last_processed_at")
 
 
+def run_sql(spark: SparkSession, data_dir: str, query: str = "SELECT * FROM billing_cycles") -> DataFrame:
+    """Answer a question of your own in Spark SQL, with each table of the warehouse as a view of its name."""
+    warehouse = Warehouse(spark, data_dir)
+    for name in {*SCHEMAS, *warehouse.written_tables()}:
+        # Opening a table lists its files, so those that the query cannot mean are left alone.
+        if name in query.lower() and warehouse.has(name):
+            warehouse.read(name).createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def cycle_summary(spark: SparkSession, data_dir: str, cycle_id: int | None = None) -> DataFrame:
     """Summarize every cycle, or just one, with a row for each bill type that has anomalies.
 
@@ -61,7 +75,11 @@ def cycle_summary(spark: SparkSession, data_dir: str, cycle_id: int | None = Non
 
 
 def monthly_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored cycles, their records and their anomalies per billing month."""
+    """Count the stored cycles, their records and their anomalies per billing month.
+
+    The anomalies are found afresh by the statistical rule, so the figures do not depend on stored
+    counts.
+    """
     counts = cycle_counts(audit(read_table(spark, data_dir, "billing_data"), "cycle_id"))
     return summarize_months(with_figures(read_table(spark, data_dir, "billing_cycles"), counts, "cycle_id"))
 
@@ -80,7 +98,11 @@ def code_history(spark: SparkSession, data_dir: str, billing_code: str = "EV-MIS
 
 
 def code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every master code and show how well the description lists cover it."""
+    """Label every master code and show how well the description lists cover it.
+
+    A SEC or ACR code with no entry has a blank description in reports, and one with several
+    ``distinct_texts`` an ambiguous one. ``listed_description`` is the text that reports use.
+    """
     listed = (
         read_table(spark, data_dir, "code_descriptions")
         .groupBy(*CODE_KEY)
@@ -103,7 +125,11 @@ def code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the cycle in which each code first appeared, and whether its ladder marked it as new there."""
+    """Name the cycle in which each code first appeared, and whether its ladder marked it as new there.
+
+    Cycles count in billing order, not as processed. A first appearance that is not ``marked_new`` comes
+    with a history that was never loaded, and the new-code clause did not send it to review.
+    """
     records = read_table(spark, data_dir, "billing_data").withColumn("unmarked", ~is_new_code())
     cycles = read_table(spark, data_dir, "billing_cycles").select("cycle_id", *CYCLE_PERIOD)
     return (
@@ -123,10 +149,7 @@ def recent_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
     """
     records = read_table(spark, data_dir, "billing_data")
     evident = keep(with_features(records), DEFAULT_STATISTICAL_RULE.flags_alone())
-    newest = evident.select("cycle_id").orderBy(F.desc("cycle_id")).take(count)
-    if newest and len(newest) == count:
-        records = records.where(F.col("cycle_id") >= newest[-1].cycle_id)
-    flagged = audit(records, "cycle_id").where("is_anomaly")
+    flagged = audit(newest_cycles_holding(records, evident, count), "cycle_id").where("is_anomaly")
     return with_decimal_change(first_rows(flagged, [F.desc("cycle_id"), "record_id"], count)).select(
         "record_id",
         "position",

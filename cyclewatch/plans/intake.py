@@ -14,7 +14,11 @@ from cyclewatch.sources.warehouse import read_table
 
 
 def cycle_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each delivered file's cycle from its name, and mark the newest delivery of each path."""
+    """Derive each delivered file's cycle from its name, and mark the newest delivery of each path.
+
+    This shows ahead of a load which files it would skip for their names and which have been
+    redelivered.
+    """
     files = read_table(spark, data_dir, "cycle_files")
     newest = first_per_key(files, ["file_path"], newest_first())
     return mark_present(with_named_cycle(files), newest, "file_id", "is_newest").select(
@@ -29,7 +33,11 @@ def cycle_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the six amount cells of each row into numbers, and count the cells whose text is none."""
+    """Turn the six amount cells of each row into numbers, and count the cells whose text is none.
+
+    Blank cells are merely missing. ``bad_cells`` are those like '#REF!' or '1,204.50', where the vendor
+    meant an amount that the audit will not see.
+    """
     filled = " + ".join(f"int(coalesce(trim({name}), '') != '')" for name in AMOUNTS)
     parsed = " + ".join(f"int({name} IS NOT NULL)" for name in AMOUNTS)
     rows = read_table(spark, data_dir, "sheet_rows").selectExpr("*", f"{filled} AS filled_cells")
@@ -37,7 +45,10 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incoming codes that the code master lacks, with the rows a load would skip."""
+    """List the incoming codes that the code master lacks, with the rows a load would skip.
+
+    ``known_under_other_type`` points to a wrong type cell rather than a new code.
+    """
     master = read_table(spark, data_dir, "billing_codes")
     rows = coded_rows(read_table(spark, data_dir, "sheet_rows"))
     unresolved = (

@@ -10,7 +10,7 @@ from cyclewatch.operators.cycles import cycle_counts
 from cyclewatch.operators.frames import lookup, mark_present, no_rows, stack, with_figures
 from cyclewatch.operators.rules import audit
 from cyclewatch.operators.settings import current_settings
-from cyclewatch.session import materialize
+from cyclewatch.session import materialize, stage
 from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
@@ -41,7 +41,11 @@ def warehouse_setup(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the codes of all delivered files into the code master, overwriting changed descriptions."""
+    """Merge the codes of all delivered files into the code master, overwriting changed descriptions.
+
+    Returns each code and type as 'inserted', 'updated' or 'unchanged'. Known codes keep their id and
+    date, so no link changes and a second merge changes nothing.
+    """
     rows = read_table(spark, data_dir, "sheet_rows")
     arrivals = read_table(spark, data_dir, "cycle_files").select("file_id", "created_at")
     warehouse = open_output(spark, out_dir, parent=data_dir)
@@ -55,7 +59,11 @@ def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def cycle_stats_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute every cycle's statistics from its records and write them back to the cycle table."""
+    """Recompute every cycle's statistics from its records and write them back to the cycle table.
+
+    The figures are its records, anomalies, distinct codes, distinct bill types and billed amount; all
+    are 0 for a cycle without records.
+    """
     warehouse = open_output(spark, out_dir, parent=data_dir)
     statistics = cycle_counts(
         audit(warehouse.read_declared("billing_data"), "cycle_id"),
@@ -67,7 +75,10 @@ def cycle_stats_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def code_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each code's usage into the code master: occurrences, anomalies, first and last month."""
+    """Write each code's usage into the code master: occurrences, anomalies, first and last month.
+
+    A code that was never used gets zeros and no months, which marks it for retirement.
+    """
     warehouse = open_output(spark, out_dir, parent=data_dir)
     month = F.when(has_valid_month(), month_index())
     usage = (
@@ -90,11 +101,11 @@ def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Links that dangled before are left as they are.
     """
     warehouse = open_output(spark, out_dir, parent=data_dir)
-    cycles = warehouse.read("billing_cycles").where(F.col("status") == status).select("cycle_id")
-    records = lookup(warehouse.read("billing_data"), cycles, "cycle_id", "semi").select("record_id")
+    cycles = stage(warehouse.read("billing_cycles").where(F.col("status") == status).select("cycle_id"))
+    records = stage(lookup(warehouse.read("billing_data"), cycles, "cycle_id", "semi").select("record_id"))
     cases = mark_present(warehouse.read("anomaly_cases"), cycles, "cycle_id", "_cycle_gone")
     cases = mark_present(cases, records, "record_id", "_record_gone")
-    cases = materialize(cases.where("_cycle_gone OR _record_gone").select("anomaly_id"))
+    cases = stage(cases.where("_cycle_gone OR _record_gone").select("anomaly_id"))
     all_notes = warehouse.read("analyst_notes")
     notes = mark_present(mark_present(all_notes, cycles, "cycle_id", "_cycle_gone"), cases, "anomaly_id", "_case_gone")
     notes = notes.where("_cycle_gone OR _case_gone")

@@ -74,7 +74,11 @@ ALLOWED_VALUES = {
 
 
 def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the incoming files that lack values the warehouse requires, by column."""
+    """Find the incoming files that lack values the warehouse requires, by column.
+
+    One missing year, month, cycle, type or code keeps the whole file out of the warehouse. A missing or
+    unreadable active amount does not, but it is taken for a drop to zero.
+    """
     values = {name: F.col(name) for name in REQUIRED_FIELDS} | {"active_amount": parse_number("active_amount")}
     missing = [F.count_if(value.isNull()).alias(name) for name, value in values.items()]
     return (
@@ -88,7 +92,11 @@ def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each key that should be unique is from it; rows with a null key part are ignored."""
+    """Measure how far each key that should be unique is from it; rows with a null key part are ignored.
+
+    There is a row for each of the ``UNIQUE_KEYS``: how many values repeat, how many rows are too many,
+    and the most rows that share one value.
+    """
     return stack(
         read_table(spark, data_dir, table)
         .dropna(subset=list(key))
@@ -105,7 +113,10 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows whose link points to no parent row."""
+    """List the rows whose link points to no parent row.
+
+    Files enforce no foreign keys, so this checks the ``LINKS`` after the fact. A null link is no fault.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in {*LINKS, *PARENT_OF_ID.values()}}
 
     def dangling(table: str, link: str) -> DataFrame:
@@ -147,12 +158,20 @@ def dq_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored values that lie outside their allowed sets."""
+    """Count the stored values that lie outside their allowed sets.
+
+    Text is compared exactly with the ``ALLOWED_VALUES``, because 'sec' or 'Open' slips past the rules
+    and reports that select by them.
+    """
     return stack(_bad_values(read_table(spark, data_dir, table), table) for table in ALLOWED_VALUES)
 
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes whose delivered last-month amount disagrees with what was stored for that month."""
+    """Find the codes whose delivered last-month amount disagrees with what was stored for that month.
+
+    Vendors resend five months of history with every cycle, and a silent correction there shifts the
+    average that the rules compare with. A month that was loaded twice shows up here too.
+    """
     monthly = (
         read_table(spark, data_dir, "billing_data")
         .where(has_valid_month())
@@ -169,7 +188,10 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grand_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered total row, to the cent, against the other rows of its sheet."""
+    """Check each delivered total row, to the cent, against the other rows of its sheet.
+
+    The business rule sends every total row to review; those that are ``balanced`` need no further look.
+    """
     sheet = ["file_id", "sheet_name"]
     rows = read_table(spark, data_dir, "sheet_rows").withColumn("amount", parse_money("active_amount"))
     is_total = F.col("billing_code").eqNullSafe(GRAND_TOTAL)

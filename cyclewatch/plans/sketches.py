@@ -52,7 +52,11 @@ def estimate_codes(sketches: DataFrame) -> DataFrame:
 def approx_deviation_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """Estimate how far amounts usually stray from their average per bill type, as a guide for limits."""
+    """Estimate how far amounts usually stray from their average per bill type, as a guide for limits.
+
+    A limit at the 95th percentile would be reached by about one record in twenty. Each ``deviation`` is
+    a real one, whose rank is off by at most 0.02% of the type's records.
+    """
     fractions = [percentile / 100 for percentile in percentiles]
     pairs = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "deviations"))
     return (

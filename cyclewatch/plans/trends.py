@@ -19,7 +19,10 @@ from cyclewatch.sources.warehouse import read_table
 
 
 def trend_mom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each bill type's monthly total against the previous calendar month; gaps are not bridged."""
+    """Track each bill type's monthly total against the previous calendar month; gaps are not bridged.
+
+    Total rows are left out, since they would count their sheet twice.
+    """
     month_before = Window.partitionBy("bill_type").orderBy("month").rangeBetween(-1, -1)
     totals = _totals_by_month(spark, data_dir).withColumn("previous_total", F.max("total_amount").over(month_before))
     change = F.expr("total_amount - previous_total")
@@ -34,7 +37,11 @@ def trend_mom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bill type's month and year-to-date totals with those of the year before."""
+    """Compare each bill type's month and year-to-date totals with those of the year before.
+
+    Comparing like months takes the season out of a change. Both prior figures are null if the type has
+    no records in that month of the year before.
+    """
     year_so_far = Window.partitionBy("bill_type", "bill_year").orderBy("month")
     year_before = Window.partitionBy("bill_type").orderBy("month").rangeBetween(-12, -12)
     totals = _totals_by_month(spark, data_dir).repartition("bill_type")
@@ -79,7 +86,11 @@ def trend_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up amounts, codes and case rates by month, year and all time, per bill type and overall."""
+    """Sum up amounts, codes and case rates by month, year and all time, per bill type and overall.
+
+    ``period`` is 'YYYY-MM', 'YYYY' or 'all'. Only the charges of the four bill types count, and
+    ``code_count`` is the exact number of distinct codes at every level.
+    """
     charges = dated_charges(read_table(spark, data_dir, "billing_data")).where(F.col("bill_type").isin(*BILL_TYPES))
     sums = (
         with_case_flag(charges, read_table(spark, data_dir, "anomaly_cases"))
@@ -125,7 +136,10 @@ def top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
 
 
 def recurring_issues(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
-    """Find the codes that breach the limits in several calendar months in a row, one row per streak."""
+    """Find the codes that breach the limits in several calendar months in a row, one row per streak.
+
+    A streak suggests a lasting fault, or a limit too tight for that code, rather than a one-off event.
+    """
     breaching = breaches(read_table(spark, data_dir, "billing_data").where(has_valid_month()))
     by_month = breaching.groupBy(*CODE_KEY, month_index().alias("month")).count()
     # Month and rank rise in step within a streak, so their difference names it.
@@ -146,7 +160,11 @@ def recurring_issues(spark: SparkSession, data_dir: str, min_months: int = 3) ->
 def emerging_issues(
     spark: SparkSession, data_dir: str, recent_months: int = 3, growth: int = 2, min_cases: int = 2
 ) -> DataFrame:
-    """Find the codes whose share of records with a case has multiplied in the latest months."""
+    """Find the codes whose share of records with a case has multiplied in the latest months.
+
+    A code is listed if its share is at least ``growth`` times what it was before, from ``min_cases``
+    recent cases up. Codes without earlier records are new rather than worse, and are left out.
+    """
     records = read_table(spark, data_dir, "billing_data").where(has_valid_month())
     is_recent = month_index() > records.select(F.max(month_index()) - recent_months).scalar()
     periods = records.select("record_id", *CODE_KEY, is_recent.alias("is_recent"))

@@ -14,7 +14,10 @@ from cyclewatch.sources.warehouse import read_table
 
 
 def rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per bill type the records that both rules flag, that only one does, and that neither does."""
+    """Count per bill type the records that both rules flag, that only one does, and that neither does.
+
+    The two middle counts are what analysts would stop or start seeing if one rule replaced the other.
+    """
     verdicts = audit(read_table(spark, data_dir, "billing_data"), "cycle_id").select(
         "bill_type",
         F.col("is_anomaly").alias("statistical"),
@@ -62,7 +65,11 @@ def threshold_sweep(
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often analysts confirmed or dismissed the records that each clause picks."""
+    """Measure how often analysts confirmed or dismissed the records that each clause picks.
+
+    A record counts under every clause that it meets. ``confirmed_share`` is taken over the records with
+    a verdict, so a low one marks a clause that mostly raises false alarms.
+    """
     clauses = {
         "z": DEFAULT_STATISTICAL_RULE.z_hit(),
         "percent": DEFAULT_STATISTICAL_RULE.percent_hit(),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import SHEET_OF_TYPE
 from cyclewatch.operators.features import parse_amounts
-from cyclewatch.operators.frames import lookup, stack, with_figures
+from cyclewatch.operators.frames import lookup, stack, with_figures, within_range
 from cyclewatch.operators.ordering import with_position
 from cyclewatch.operators.workbooks import audit_accepted, judge_workbooks, rejected_workbooks
 from cyclewatch.session import stage
@@ -44,7 +44,11 @@ def read_workbook_rows(
 
 
 def workbook_structure_check(spark: SparkSession, data_dir: str, xlsx_dir: str | None = None) -> DataFrame:
-    """Check before loading that each workbook has the four required sheets and their columns."""
+    """Check before loading that each workbook has the four required sheets and their columns.
+
+    A missing amount column would load without complaint, as nulls. Extra sheets are counted but do no
+    harm. The counts are null for a workbook that cannot be read to its end.
+    """
     headers = workbook_lines(_workbooks(spark, data_dir, xlsx_dir), headers_only=True)
     is_required = F.col("sheet_name").isin(*SHEET_OF_TYPE.values())
     absent_headers = F.expr(" + ".join(f"int({name} IS NULL)" for name in COLUMN_OF_HEADER.values()))
@@ -90,12 +94,15 @@ def extract_workbooks(
     """
     workbooks = _workbooks(spark, data_dir, xlsx_dir)
     warehouse = open_output(spark, out_dir, parent=data_dir)
-    is_first_run = not warehouse.has("extracted_workbooks")
-    if not is_first_run:
-        workbooks = workbooks.join(warehouse.read("extracted_workbooks"), "workbook_id", "anti")
-    if is_first_run or not workbooks.isEmpty():
-        with warehouse.transaction() as changes:
-            _extract(changes, workbooks)
+    if warehouse.has("extracted_workbooks"):
+        known = warehouse.read("extracted_workbooks")
+        # The ids are compared first, so that the content of the known workbooks is not shuffled.
+        new = stage(workbooks.select("workbook_id").join(known, "workbook_id", "anti"))
+        if new.isEmpty():
+            return known
+        workbooks = within_range(workbooks, new, "workbook_id").join(new, "workbook_id", "semi")
+    with warehouse.transaction() as changes:
+        _extract(changes, workbooks)
     return warehouse.read("extracted_workbooks")
 
 

@@ -101,7 +101,7 @@ class Warehouse:
         """Read a table with every column that jobs have added to it."""
         table = self.table(name)
         if table is None:
-            raise FileNotFoundError(f"{self.root} has no table {name}")
+            raise FileNotFoundError(f"{(self._parent or self).root} has no table {name}")
         return table.load(self.spark)
 
     def read_declared(self, name: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cyclewatch import sources
 from cyclewatch.domain import AMOUNTS
 from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.operators.ordering import with_position
+from cyclewatch.session import stage
 from cyclewatch.sources.xlsx import DOLLAR_STYLE, PERCENT_STYLE, PLAIN_STYLE, next_column, pack_workbook
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -51,31 +53,30 @@ def write_workbooks(
     ``sheets`` says which rows go on which sheet; only the first sheet is written even if empty.
     ``order`` sorts each sheet and ends with the rows' unique id.
 
-    A group too large for a sheet is cut by ranges of that id into volumes, which are separate
-    files written by separate tasks. So no task gets more than a sheet of any group, and it holds
-    only the compressed bytes. Returns the key, ``file_name``, ``data_rows`` and ``content``.
+    A group of more than ``capacity`` rows runs on in further volumes, which are separate files
+    written by separate tasks. So no task gets more than a sheet of any group, and it holds only the
+    compressed bytes. Returns the key, ``file_name``, ``data_rows`` and ``content``.
     """
     key, stem = books.columns
-    row_id = order[-1]
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"), F.min(row_id).alias("_first"))
-    oversize = sizes.where(F.col("_rows") > capacity)
-    volume = f"coalesce('_part' || (nullif(({row_id} - _first) div {capacity:d}, 0) + 1), '')"
+    row_order = [F.asc_nulls_last(name) for name in order]
+    file_name = F.expr(f"{stem} || if(_volume > 1, '_part' || _volume, '') || '.xlsx' AS _file")
+    sheet_numbers = F.array(*(F.when(shown, number) for number, shown in enumerate(sheets.values())))
     placed = (
-        lookup(rows, books.join(oversize, key, "left"), key, "inner")
-        .select(*rows.columns, F.expr(f"{stem} || {volume} || '.xlsx' AS _file"))
-        .withColumn("_sheet", F.explode(F.array(*(F.when(shown, n) for n, shown in enumerate(sheets.values())))))
+        lookup(_with_volume(rows, key, row_order, capacity), books, key, "inner")
+        .select(*rows.columns, file_name, F.explode(sheet_numbers).alias("_sheet"))
         .where("_sheet IS NOT NULL")
     )
+    # Every workbook gets a blank row that sorts last, so that it is written even without rows.
     placeholders = books.selectExpr(key, f"{stem} || '.xlsx' AS _file", "0 AS _sheet")
 
     header, row_xml = _row_xml(rows.dtypes)
-    on_sheet = Window.partitionBy("_file", "_sheet").orderBy(*map(F.asc_nulls_last, order))
+    on_sheet = Window.partitionBy("_file", "_sheet").orderBy(*row_order)
     sheet_names = list(sheets)
     return (
         stack([placed, placeholders])
         .repartition("_file")
         .withColumn("_row", (F.row_number().over(on_sheet) + 1).cast("string"))
-        .selectExpr(key, "_file", "_sheet", f"if({row_id} IS NULL, NULL, {row_xml}) AS xml")
+        .selectExpr(key, "_file", "_sheet", f"if({order[-1]} IS NULL, NULL, {row_xml}) AS xml")
         .mapInArrow(
             lambda batches: _pack_and_save(batches, key, sheet_names, header, folder),
             f"{key} bigint, file_name string, data_rows bigint, content binary",
@@ -83,6 +84,19 @@ def write_workbooks(
     )
 
 
+def _with_volume(rows: DataFrame, key: str, order: Sequence[Column], capacity: int) -> DataFrame:
+    """Add ``_volume``, counted from 1. Only the groups that need several volumes are sorted for it."""
+    oversize = rows.groupBy(key).count().where(F.col("count") > capacity).select(key)
+    if oversize.isEmpty():
+        return rows.withColumn("_volume", F.lit(1))
+    oversize = stage(oversize)
+    numbered = with_position(lookup(rows, oversize, key, "semi"), [key, *order])
+    starts = stage(numbered.groupBy(key).agg(F.min("position").alias("_start")))
+    volume = F.expr(f"(position - _start) div {capacity:d} + 1 AS _volume")
+    cut = lookup(numbered, starts, key).select(*rows.columns, volume)
+    return stack([cut, lookup(rows, oversize, key, "anti").withColumn("_volume", F.lit(1))])
+
+
 def _row_xml(columns: Sequence[tuple[str, str]]) -> tuple[str, str]:
     """Write the XML of the header row, and the SQL for the XML of the data row numbered ``_row``."""
     letter, titles, cells = "", [], []

@@ -54,7 +54,11 @@ def stream_workbook_audit(
 def stream_business_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Raise business-rule alerts as sheet rows arrive; incomplete rows are quarantined."""
+    """Raise business-rule alerts as sheet rows arrive; incomplete rows are quarantined.
+
+    The rule looks at one row at a time, so no alert waits for the rest of its file. Appends to
+    ``business_alerts`` and ``row_quarantine``.
+    """
 
     def store(changes: Transaction, rows: DataFrame) -> None:
         changes.append("row_quarantine", rows.where(is_incomplete()))

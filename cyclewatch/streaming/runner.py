@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators.frames import no_rows
+from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
 from cyclewatch.sources.warehouse import Transaction, Warehouse
 from cyclewatch.sources.workbook_reader import read_workbook_folder
@@ -15,6 +16,8 @@ _BATCH_BYTES = 256 * 2**30
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Watch ``<table>.parquet`` in ``data_dir`` for new files, with the table's declared schema."""
+    if not Folder(spark, data_dir).exists(f"{table}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {table}.parquet to watch")
     # Written as a pattern, the name may be a folder or a single file; a plain path must be a folder.
     pattern = f"{data_dir}/{{{table}.parquet}}"
     return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(pattern)

@@ -17,7 +17,11 @@ from cyclewatch.streaming.runner import read_stream, run_stream
 def stream_note_threads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Take in posted notes continuously, drop redeliveries and keep each case's count and newest note."""
+    """Take in posted notes continuously, drop redeliveries and keep each case's count and newest note.
+
+    Accepted notes are appended to ``streamed_notes`` and the other requests to
+    ``streamed_note_quarantine``.
+    """
 
     def store(changes: Transaction, requests: DataFrame) -> None:
         if warehouse.has("streamed_requests"):
@@ -84,7 +88,11 @@ def stream_first_response(
 def stream_run_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Follow the processing log and keep the state of every cycle's run, by the time of each event."""
+    """Follow the processing log and keep the state of every cycle's run, by the time of each event.
+
+    The latest run message makes a cycle 'running', 'completed' or 'failed'; without one it is
+    'unknown'. Appends all events to ``streamed_log`` and keeps ``run_states`` current.
+    """
     message = F.col("message")
     state = (
         F.when(message == RUN_STARTED, "running")

@@ -29,6 +29,14 @@ def test_limits_by_type_are_given_as_json(tmp_path, capsys):
     assert "threshold" in capsys.readouterr().out
 
 
+def test_written_tables_can_be_queried_in_sql(tmp_path, capsys):
+    root = write_tables(tmp_path, cycle_files=[cycle_file(1)], sheet_rows=[sheet_row(1, billing_code="EV-7")])
+    assert main(["audit_all_cycles", root, "--out-dir", root]) == 0
+    query = "SELECT billing_code, outcome FROM Billing_Data JOIN file_outcomes USING (cycle_id)"
+    assert main(["run_sql", root, "--query", query]) == 0
+    assert "EV-7| stored" in capsys.readouterr().out
+
+
 def test_a_failed_audit_sets_the_exit_status(tmp_path, caplog):
     data_dir = write_tables(tmp_path, cycle_files=[cycle_file(1)], sheet_rows=[sheet_row(1, billing_code=None)])
     assert main(["audit_latest_cycle", data_dir]) == 1

@@ -11,6 +11,7 @@ from cyclewatch.operators.features import parse_amounts, with_features
 from cyclewatch.operators.frames import keep
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, audit
 from cyclewatch.plans.audit import audit_latest_cycle
+from cyclewatch.plans.dashboard import monthly_totals
 from cyclewatch.plans.exports import export_cycle_data
 from cyclewatch.plans.trends import top_movers, trend_mom
 from cyclewatch.session import materialize, shared_folder
@@ -83,6 +84,12 @@ def test_scans_read_only_what_they_need(spark, sample_dir, out_dir, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*from_cycle_id#\w+ = 0", fetch) and "EqualTo(cycle_id,7)" in fetch
 
 
+def test_the_dashboard_skips_the_records_of_older_cycles(spark, sample_dir, plan_of):
+    totals = monthly_totals(spark, sample_dir)
+    totals.collect()
+    assert re.search(r"DataFilters: \[[^]]*cycle_id#\w+ >= \w*Subquery", plan_of(totals))
+
+
 def test_a_rule_parses_each_cell_once_in_code_that_the_jit_compiles(spark, sample_dir, plan_of):
     features = with_features(parse_amounts(read_table(spark, sample_dir, "sheet_rows")))
     code = plan_of(keep(features, DEFAULT_BUSINESS_RULE.reason().isNotNull()), "codegen")

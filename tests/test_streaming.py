@@ -81,3 +81,8 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir):
     assert billing.stream_monthly_totals(spark, str(tmp_path), out_dir).collect() == []
     write_tables(tmp_path, billing_data=awkward_tables()["billing_data"][:1])
     assert billing.stream_monthly_totals(spark, str(tmp_path), out_dir).first().record_count == 1
+
+
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        billing.stream_monthly_totals(spark, str(tmp_path / "mistyped"), out_dir)

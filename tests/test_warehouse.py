@@ -124,3 +124,8 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, out_dir):
 def test_reading_an_unknown_table_fails(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="billing_data"):
         Warehouse(spark, out_dir).read("billing_data")
+
+
+def test_a_branch_names_its_parent_when_a_table_is_missing(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError, match="mistyped has no table"):
+        Warehouse(spark, out_dir, parent=str(tmp_path / "mistyped")).read("billing_data")

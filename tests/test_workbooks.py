@@ -217,6 +217,21 @@ def test_a_group_too_large_for_a_sheet_is_split_into_volumes(spark, tmp_path):
     assert [int(row["row_id"]) for volume in volumes for row in decode(volume.content)["rows"]] == list(range(28))
 
 
+def test_volumes_are_full_and_in_order_however_sparse_the_ids(spark, tmp_path):
+    rows = spark.range(24).selectExpr("id % 2 AS file_id", "-id AS rank", "id * 1000000 AS row_id")
+    books = rows.selectExpr("file_id", "'file' || file_id AS name").distinct()
+    written = write_workbooks(rows, books, {"rows": F.lit(True)}, ["rank", "row_id"], f"file:{tmp_path}", capacity=10)
+    volumes = written.orderBy("file_name").collect()
+    assert [volume.data_rows for volume in volumes] == [10, 2, 10, 2]
+    ranks = [int(row["rank"]) for volume in volumes for row in decode(volume.content)["rows"]]
+    assert ranks == [*range(-22, 1, 2), *range(-23, 0, 2)]
+
+
+def test_the_report_of_one_file_can_be_asked_for(spark, awkward_dir):
+    flagged = anomaly_report(spark, awkward_dir).where("file_id = 3").count()
+    assert rows_of(anomaly_report_workbooks(spark, awkward_dir, file_id=3), "file_id", "data_rows") == [(3, flagged)]
+
+
 def test_cycle_workbooks_get_an_anomaly_sheet_only_if_needed(spark, tmp_path, out_dir):
     records = [record(1, 1, SPIKE, billing_code="B"), record(2, 1), record(3, 2)]
     tables = {"billing_cycles": [cycle(1), cycle(2)], "billing_data": records, "billing_codes": [code(1)]}
