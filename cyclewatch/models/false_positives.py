@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import AMOUNTS
+from cyclewatch.operators.cases import records_of
 from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import constant_rows, lookup
 from cyclewatch.session import materialize
@@ -63,7 +64,7 @@ def false_positive_model(
 
 def case_features(cases: DataFrame, records: DataFrame) -> DataFrame:
     """Describe each case by its categories and its record's amounts; ``label`` is its verdict, if any."""
-    described = with_features(lookup(cases, records.select("record_id", *AMOUNTS), "record_id"))
+    described = with_features(lookup(cases, records_of(cases, records).select("record_id", *AMOUNTS), "record_id"))
     return described.selectExpr(
         "anomaly_id",
         "created_at",

@@ -1,125 +1,142 @@
 """Find the recurring root causes in the free text of analyst notes.
 
-Analysts state their finding first and add courtesies afterwards. So a sentence that opens many
-notes is a *finding*, and findings that keep following one another describe the same *cause*. The
-words of a cause's findings then identify it in any sentence, however that is phrased. Nothing here
+A cause is a group of words that keep turning up in the same notes, in whatever order or phrasing.
+Spark counts how often words meet; only that table of fixed size is clustered locally. Nothing here
 knows the causes, their number or the language in advance.
 """
 
-from collections.abc import Iterable
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.operators.frames import lookup
+from cyclewatch.operators.frames import limit_fan_in, lookup
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import open_output, read_table
 
 UNCLASSIFIED = "unclassified"
 
-# A finding opens at least this share of the notes, and two at the least. So there are at most 1,000.
-_FINDING_SHARE = 0.001
+_WORD = r"[\p{L}\p{M}]+"
+_FIRST_SENTENCE = r"\p{L}[^.!?;。\r\n]*"
+
+# The model knows at most this many words, each from the first sentence of at least this share of the notes.
+_VOCABULARY_SIZE = 1000
+_MIN_SHARE = 0.001
+
+# Two groups of words describe one cause if their words correlate this much on average.
+_MIN_CORRELATION = 0.05
+
+# One word may be chance, so a note must use this many words of a cause to be given it.
+_MIN_MATCHES = 2
 
-# A finding is tied to one that follows it in this share of its notes. So each has at most ten ties.
-_TIE_SHARE = 0.1
+# How many key words and typical findings the report shows per cause.
+_SHOWN = 5
 
-# A sentence names a cause if at least this share of its weight lies on that cause's words.
-_MIN_MATCH = 0.5
+_CAUSE_WORDS = pa.schema({"cause_id": pa.int32(), "word": pa.string(), "weight": pa.float64()})
 
 
 def note_root_causes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report each recurring root cause with its notes, cases, codes and the verdicts on those cases.
 
-    Notes that name no recurring cause are counted under cause 0, 'unclassified'. Stores the findings
-    of each cause as ``cause_findings`` and the cause of each note as ``note_causes``.
+    A cause is named by the sentence that most often opens its notes. Notes that fit no cause are
+    counted under cause 0, 'unclassified'. Stores the words of each cause as ``cause_words`` and the
+    cause of each note as ``note_causes``.
     """
-    notes = read_table(spark, data_dir, "analyst_notes")
-    texts = materialize(with_sentences(notes).select("note_id", "sentences"))
+    texts = materialize(with_words(read_table(spark, data_dir, "analyst_notes")).drop("note"))
+    cause_words = discover_causes(texts)
+    assigned = texts.join(assign_causes(texts, cause_words), "note_id", "left").selectExpr(
+        "note_id", "anomaly_id", "noted_at", "coalesce(cause_id, 0) AS cause_id", "array_join(opening, ' ') AS finding"
+    )
     with open_output(spark, out_dir).transaction() as changes:
-        findings = discover_causes(texts)
-        changes.overwrite("cause_findings", findings)
-        assigned = notes.join(assign_causes(texts, findings), "note_id", "left").fillna(0, ["cause_id"])
-        assigned = changes.overwrite("note_causes", assigned.select("note_id", "anomaly_id", "noted_at", "cause_id"))
-    return _report(assigned.result(), findings, read_table(spark, data_dir, "anomaly_cases"))
-
-
-def with_sentences(notes: DataFrame) -> DataFrame:
-    """Add ``sentences``: all of the note, in lower case and without numbers or punctuation."""
-    words_only = r"trim(regexp_replace(sentence, r'[^\p{L}\p{M}]+', ' '))"
-    sentences = rf"transform(split(lower(note), r'[.!?;。\r\n]+'), sentence -> {words_only})"
-    return notes.withColumn("sentences", F.expr(f"array_remove({sentences}, '')"))
+        changes.overwrite("cause_words", cause_words)
+        written = changes.overwrite("note_causes", assigned)
+    figures = _figures(written.result(), read_table(spark, data_dir, "anomaly_cases"))
+    report = _wording(written.result(), cause_words).join(figures, "cause_id", "right")
+    return report.fillna(UNCLASSIFIED, ["root_cause"]).orderBy(F.desc("note_count"), "cause_id")
+
+
+def with_words(notes: DataFrame) -> DataFrame:
+    """Add the distinct ``words`` of the whole note and the ``opening``, the words of its first sentence."""
+    text = F.lower("note")
+    return notes.withColumns(
+        {
+            "words": F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)),
+            "opening": F.regexp_extract_all(F.regexp_extract(text, _FIRST_SENTENCE, 0), F.lit(_WORD), 0),
+        }
+    )
 
 
 def discover_causes(texts: DataFrame) -> DataFrame:
-    """List each ``finding`` with the notes it opens and its ``cause_id``, from 1 for the commonest cause."""
-    openings = texts.selectExpr("get(sentences, 0) AS finding", "get(sentences, 1) AS sequel").dropna(subset="finding")
-    pairs = openings.groupBy("finding", "sequel").count()
-    frequent = F.col("notes") >= F.greatest(texts.select(F.count("*") * _FINDING_SHARE).scalar(), F.lit(2))
-    findings = pairs.groupBy("finding").agg(F.sum("count").alias("notes")).where(frequent)
-    is_tie = (F.col("count") >= 2) & (F.col("count") >= _TIE_SHARE * F.col("notes"))
-    tied = (
-        lookup(pairs, findings, "finding", "inner")
-        .groupBy("finding", "notes")
-        .agg(F.collect_list(F.when(is_tie, F.col("sequel"))).alias("ties"))
-        .collect()
-    )
-    notes = {row.finding: row.notes for row in tied}
-    causes = _connect(notes, ((row.finding, tie) for row in tied for tie in row.ties if tie in notes))
-    causes.sort(key=lambda cause: (-sum(map(notes.get, cause)), min(cause)))
-    rows = [
-        {"cause_id": number, "finding": finding, "notes": notes[finding]}
-        for number, cause in enumerate(causes, start=1)
-        for finding in sorted(cause)
-    ]
-    schema = pa.schema({"cause_id": pa.int32(), "finding": pa.string(), "notes": pa.int64()})
-    return texts.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-
-def assign_causes(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Give each note the ``cause_id`` of its first sentence that names a cause; other notes get no row.
-
-    A word that several causes use says little, so it weighs the less the more causes share it.
-    """
-    vocabulary = (
-        findings.selectExpr("cause_id", "explode(split(finding, ' ')) AS word")
-        .groupBy("word")
-        .agg(F.collect_set("cause_id").alias("causes"))
-    )
-    sentences = texts.select("note_id", F.posexplode("sentences").alias("position", "sentence"))
-    words = sentences.select("sentence").distinct().selectExpr(
-        "xxhash64(sentence) AS sentence_id", "explode(split(sentence, ' ')) AS word"
-    )
-    # Every word also counts towards cause 0, which so adds up the whole weight of its sentence.
-    weights = lookup(words, vocabulary, "word").selectExpr(
-        "sentence_id",
-        "pow(coalesce(array_size(causes), 1), -2) AS weight",
-        "explode(array_prepend(coalesce(causes, array()), 0)) AS cause_id",
-    )
-    matches = (
-        weights.groupBy("sentence_id", "cause_id")
-        .agg(F.round(F.sum("weight"), 9).alias("weight"))
-        .groupBy("sentence_id")
-        .agg(F.max("weight").alias("whole"), F.expr("max(if(cause_id > 0, struct(weight, cause_id), NULL)) AS best"))
-        .where(F.col("best.weight") >= _MIN_MATCH * F.col("whole"))
+    """List the words of each cause with their ``weight``: how closely they go with its other words."""
+    note_count = texts.count()
+    vocabulary = _vocabulary(texts, note_count)
+    entries = []
+    if vocabulary:
+        correlation = _correlation(texts, vocabulary, note_count)
+        groups = [group for group in _group_by_average_link(correlation) if len(group) >= _MIN_MATCHES]
+        for cause_id, group in enumerate(groups, start=1):
+            weights = (correlation[np.ix_(group, group)].sum(axis=1) - 1) / (len(group) - 1)
+            # Words like "the" end up in some group too, but only loosely tied to it.
+            entries += [
+                {"cause_id": cause_id, "word": vocabulary[index], "weight": float(weight)}
+                for index, weight in zip(group, weights, strict=True)
+                if weight >= np.median(weights) / 2
+            ]
+    return texts.sparkSession.createDataFrame(pa.Table.from_pylist(entries, _CAUSE_WORDS))
+
+
+def assign_causes(texts: DataFrame, cause_words: DataFrame) -> DataFrame:
+    """Give each note the ``cause_id`` whose words weigh most in it; a note that fits none gets no row."""
+    return (
+        lookup(texts.select("note_id", F.explode("words").alias("word")), cause_words, "word", "inner")
+        .groupBy("note_id", "cause_id")
+        .agg(F.count("*").alias("matches"), F.round(F.sum("weight"), 9).alias("weight"))
+        .where(F.col("matches") >= _MIN_MATCHES)
+        .groupBy("note_id")
+        .agg(F.max_by("cause_id", F.struct("weight", "cause_id")).alias("cause_id"))
     )
-    named = lookup(sentences.withColumn("sentence_id", F.xxhash64("sentence")), matches, "sentence_id", "inner")
-    return named.groupBy("note_id").agg(F.min_by("best.cause_id", "position").alias("cause_id"))
 
 
-def _connect(findings: Iterable[str], ties: Iterable[tuple[str, str]]) -> list[frozenset[str]]:
-    group_of = {finding: frozenset([finding]) for finding in findings}
-    for one, other in ties:
-        joined = group_of[one] | group_of[other]
-        group_of.update(dict.fromkeys(joined, joined))
-    return list(set(group_of.values()))
+def _vocabulary(texts: DataFrame, note_count: int) -> list[str]:
+    """Choose the commonest words of first sentences, which leaves out the courtesies that end a note."""
+    counts = texts.select(F.explode(F.array_distinct("opening")).alias("word")).groupBy("word").count()
+    recurring = counts.where(F.col("count") >= max(2, _MIN_SHARE * note_count))
+    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+
+
+def _correlation(texts: DataFrame, vocabulary: list[str], note_count: int) -> np.ndarray:
+    """Correlate the presence of the words over all notes, from the Gram matrix of their indicators."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True)
+    indicators = MLUtils.convertVectorColumnsFromML(vectorizer.transform(limit_fan_in(texts)).select("present"))
+    # One empty note is imagined, so that a word which is in all the others still varies.
+    together = RowMatrix(indicators, numCols=len(vocabulary)).computeGramianMatrix().toArray() / (note_count + 1)
+    covariance = together - np.outer(together.diagonal(), together.diagonal())
+    deviation = np.sqrt(covariance.diagonal())
+    return covariance / np.outer(deviation, deviation)
 
 
-def _report(assigned: DataFrame, findings: DataFrame, cases: DataFrame) -> DataFrame:
+def _group_by_average_link(correlation: np.ndarray) -> list[list[int]]:
+    """Start with a group per word, and merge the two most correlated groups while any are close enough."""
+    groups = {index: [index] for index in range(len(correlation))}
+    links = correlation.copy()
+    np.fill_diagonal(links, -np.inf)
+    while links.max() >= _MIN_CORRELATION:
+        kept, merged = sorted(np.unravel_index(links.argmax(), links.shape))
+        sizes = len(groups[kept]), len(groups[merged])
+        links[kept] = links[:, kept] = np.average(links[[kept, merged]], axis=0, weights=sizes)
+        links[merged] = links[:, merged] = -np.inf
+        groups[kept] += groups.pop(merged)
+    return list(groups.values())
+
+
+def _figures(assigned: DataFrame, cases: DataFrame) -> DataFrame:
     by_case = assigned.groupBy("cause_id", "anomaly_id").agg(
         F.count("*").alias("notes"), F.min("noted_at").alias("first"), F.max("noted_at").alias("last")
     )
-    figures = (
+    return (
         by_case.join(cases.select("anomaly_id", "code_id", "status"), "anomaly_id", "left")
         .groupBy("cause_id")
         .agg(
@@ -131,18 +148,27 @@ def _report(assigned: DataFrame, findings: DataFrame, cases: DataFrame) -> DataF
             F.min("first").alias("first_noted_at"),
             F.max("last").alias("last_noted_at"),
         )
+        .withColumn("confirmed_share", F.expr("try_divide(resolved_cases, resolved_cases + false_positive_cases)"))
     )
-    wording = findings.groupBy("cause_id").agg(
-        F.expr("sort_array(collect_list(struct(notes, finding)), false).finding AS findings")
+
+
+def _wording(assigned: DataFrame, cause_words: DataFrame) -> DataFrame:
+    """Describe each cause by its commonest first sentence, those that recur, and its weightiest words."""
+    commonest = Window.partitionBy("cause_id").orderBy(F.desc("count"), "finding")
+    findings = (
+        assigned.groupBy("cause_id", "finding")
+        .count()
+        .withColumn("rank", F.row_number().over(commonest))
+        .where(F.col("rank") <= _SHOWN)
+        .groupBy("cause_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "count", "finding"))).alias("ranked"))
     )
-    return (
-        figures.join(wording, "cause_id", "left")
-        .selectExpr(
-            "cause_id",
-            f"coalesce(findings[0], '{UNCLASSIFIED}') AS root_cause",
-            "array_join(findings, '; ') AS findings",
-            *figures.columns[1:],
-            "try_divide(resolved_cases, resolved_cases + false_positive_cases) AS confirmed_share",
-        )
-        .orderBy(F.desc("note_count"), "cause_id")
+    words = cause_words.groupBy("cause_id").agg(
+        F.expr("sort_array(collect_list(struct(weight, word)), false).word AS words")
+    )
+    return findings.join(words, "cause_id").selectExpr(
+        "cause_id",
+        "ranked[0].finding AS root_cause",
+        "array_join(filter(ranked, entry -> entry.count > 1).finding, '; ') AS findings",
+        f"array_join(slice(words, 1, {_SHOWN}), ', ') AS key_words",
     )

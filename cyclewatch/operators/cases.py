@@ -79,6 +79,15 @@ def with_case_flag(records: DataFrame, cases: DataFrame) -> DataFrame:
     return mark_present(records, cases, "record_id", "has_case")
 
 
+def records_of(cases: DataFrame, records: DataFrame) -> DataFrame:
+    """Keep the records that have one of the cases, ahead of an outer join from the cases to them.
+
+    That join could not broadcast the cases, however few. This one can, which spares the other
+    records their shuffle.
+    """
+    return records.join(cases.select("record_id").distinct(), "record_id", "semi")
+
+
 def one_case_per_record(cases: DataFrame) -> DataFrame:
     """Keep the case with the lowest id, should a record have several."""
     return first_per_key(cases, ["record_id"], ["anomaly_id"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY
 from cyclewatch.functions.display import dollars, or_not_available, percent
 from cyclewatch.functions.periods import cycle_label, month_key
-from cyclewatch.operators.cases import one_case_per_record, with_case_flag
+from cyclewatch.operators.cases import one_case_per_record, records_of, with_case_flag
 from cyclewatch.operators.features import with_decimal_change, with_features
 from cyclewatch.operators.frames import lookup, within_range
 from cyclewatch.operators.notes import NOTE_LIST, with_notes
@@ -29,11 +29,12 @@ def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = read_table(spark, data_dir, "anomaly_cases").select(
         "anomaly_id", "record_id", "cycle_id", "code_id", "billing_code", "severity", "status", "created_at"
     )
+    records = records_of(cases, read_table(spark, data_dir, "billing_data"))
     feed = with_position(cases, [F.desc("created_at"), "anomaly_id"])
     feed = with_notes(feed, read_table(spark, data_dir, "analyst_notes"))
     feed = lookup(feed, read_table(spark, data_dir, "billing_cycles").select("cycle_id", "processed_at"), "cycle_id")
     feed = lookup(feed, _code_descriptions(spark, data_dir), "code_id")
-    feed = lookup(feed, read_table(spark, data_dir, "billing_data").select("record_id", "active_amount"), "record_id")
+    feed = lookup(feed, records.select("record_id", "active_amount"), "record_id")
     return feed.select(
         "anomaly_id",
         "position",

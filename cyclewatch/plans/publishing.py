@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY, CYCLE_PERIOD
 from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import cycle_label, first_day, month_index
-from cyclewatch.operators.cases import breach_details, one_case_per_record
+from cyclewatch.operators.cases import breach_details, one_case_per_record, records_of
 from cyclewatch.operators.codes import code_ids
 from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import constant_rows, lookup
@@ -86,7 +86,7 @@ def _sections(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFra
     newest_cycle_first = F.desc_nulls_last("cycle.processed_at")
     yield "billing_data", details.orderBy(newest_cycle_first, "bill_type", "billing_code", "record_id")
 
-    anomalies = _nest(with_parents(with_notes(cases, notes)), records, "record_id", "record")
+    anomalies = _nest(with_parents(with_notes(cases, notes)), records_of(cases, records), "record_id", "record")
     yield "anomalies", anomalies.orderBy(F.desc("created_at"), "anomaly_id")
 
     recent = cycles.join(recent_cycles(spark, data_dir).drop("processed_at"), "cycle_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import CODE_KEY, UNFINISHED, VERDICTS
-from cyclewatch.operators.cases import breach_details, breaches, one_case_per_record
+from cyclewatch.operators.cases import breach_details, breaches, one_case_per_record, records_of
 from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import lookup, mark_present, stack
 from cyclewatch.operators.notes import accepted_notes, judge_requests, rejected_requests
@@ -129,8 +129,8 @@ def research_file(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .groupBy(F.col("anomaly_id").alias("precedent_id"))
         .agg(F.expr("max_by(note, struct(noted_at, note_id)) AS precedent_note"))
     )
-    figures = with_features(read_table(spark, data_dir, "billing_data"))
     unfinished = cases.where(F.col("status").isin(*UNFINISHED))
+    figures = with_features(records_of(unfinished, read_table(spark, data_dir, "billing_data")))
     measured = lookup(unfinished, figures.select("record_id", "active_amount", "rolling_average"), "record_id")
     research = lookup(measured, verdicts.join(last_notes, "precedent_id", "left"), CODE_KEY).selectExpr(
         "anomaly_id",

@@ -184,3 +184,30 @@ def test_planted_root_causes_are_found_and_rephrased_notes_join_them(spark, tmp_
     tax = report[found["tax"].pop()]
     assert (tax.note_count, tax.case_count, tax.confirmed_share) == (121, 61, 1)
     assert set(tax.findings.split("; ")) == {sentence.lower() for sentence in causes["tax"]}
+
+
+def test_root_causes_are_found_although_no_sentence_repeats(spark, tmp_path, out_dir):
+    # The notes are made up for the test: a few words of one topic among fillers, in any order.
+    topics = [
+        "meter clock firmware readings drifted sensor outdated calibration",
+        "tax levy exemption rate county surcharge statute filing",
+        "refund credit outage goodwill apology voucher downtime rebate",
+        "roaming partner abroad carrier late settlement clearing border",
+    ]
+    fillers = "the a was is we this that because after again probably seems".split()
+    random = Random(4)
+    planted = [random.choice([0, 0, 1, 2, 3]) for _ in range(1500)]
+    wordings = [random.sample(topics[topic].split(), 3) + random.sample(fillers, 5) for topic in planted]
+    notes = [note(n, None, " ".join(random.sample(words, len(words)))) for n, words in enumerate(wordings)]
+    assert len({row["note"] for row in notes}) == len(notes)
+
+    data_dir = write_tables(tmp_path / "data", analyst_notes=notes, anomaly_cases=[])
+    report = {row.cause_id: row for row in note_root_causes(spark, data_dir, out_dir).collect()}
+    found = {(planted[row.note_id], row.cause_id) for row in Warehouse(spark, out_dir).read("note_causes").collect()}
+    assert len(found) == len(report) == len(topics)
+    assert all(set(report[cause_id].key_words.split(", ")) < set(topics[topic].split()) for topic, cause_id in found)
+
+
+def test_every_note_counts_under_one_cause(spark, awkward_dir):
+    report = note_root_causes(spark, awkward_dir).collect()
+    assert sum(row.note_count for row in report) == len(awkward_tables()["analyst_notes"])
