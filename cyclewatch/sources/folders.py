@@ -18,6 +18,10 @@ class Folder:
         """Tell whether there is a file or folder of that name."""
         return self._fs.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        """Tell whether there is a file of that name, as opposed to a folder or nothing."""
+        return self._fs.isFile(self._path(name))
+
     def last_name(self, pattern: str) -> str | None:
         """Return the base name that sorts last of the files that match a glob pattern; None without any."""
         matches = self._fs.globStatus(self._path(pattern))

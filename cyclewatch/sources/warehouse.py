@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.operators.frames import lookup, no_rows, within_range
+from cyclewatch.operators.frames import lookup, no_rows, stack, within_range
 from cyclewatch.session import new_run_folder
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
@@ -51,18 +51,29 @@ _PARALLEL_WRITES = 8
 
 @dataclass(frozen=True)
 class Table:
-    """The column types of a table, and the files or folders that hold its rows."""
+    """The column types of a table, and the files or folders that hold its rows.
+
+    ``origin`` is the plain ``<table>.parquet`` that the table started from, if any.
+    """
 
     columns: dict[str, str]
     paths: tuple[str, ...]
     file_format: str = "parquet"
+    origin: str | None = None
 
     def load(self, spark: SparkSession) -> DataFrame:
         """Read the rows; a column that older files lack is null in them."""
-        if not self.paths:
-            return no_rows(spark, self.columns)
-        options = _FORMAT_OPTIONS[self.file_format]
-        return spark.read.load(list(self.paths), self.file_format, ddl(self.columns), **options)
+        return stack(self.scans(spark)) if self.paths else no_rows(spark, self.columns)
+
+    def scans(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """Scan what is left of the origin apart from the rest, since its subfolders may hold column values."""
+        original = [path for path in self.paths if self.origin and f"{path}/".startswith(f"{self.origin}/")]
+        schema = ddl(self.columns)
+        if original:
+            base = {} if original == [self.origin] else {"basePath": self.origin}
+            yield spark.read.load(original, "parquet", schema, **base)
+        if written := sorted(set(self.paths).difference(original)):
+            yield spark.read.load(written, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
 
 
 class Warehouse:
@@ -87,10 +98,11 @@ class Warehouse:
     def table(self, name: str) -> Table | None:
         """Locate a table; None if the warehouse has none of that name."""
         if entry := self._manifest["tables"].get(name):
-            paths = tuple(path if ":/" in path else f"{self.root}/{path}" for path in entry["paths"])
-            return Table(entry["columns"], paths, entry["format"])
+            paths = tuple(map(self._absolute, entry["paths"]))
+            return Table(entry["columns"], paths, entry["format"], entry["origin"] and self._absolute(entry["origin"]))
         if name in SCHEMAS and self._folder.exists(f"{name}.parquet"):
-            return Table(SCHEMAS[name], (f"{self.root}/{name}.parquet",))
+            plain = f"{self.root}/{name}.parquet"
+            return Table(SCHEMAS[name], (plain,), origin=plain)
         return self._parent.table(name) if self._parent else None
 
     def has(self, name: str) -> bool:
@@ -130,6 +142,13 @@ class Warehouse:
         if tables or changes.counters:
             self._publish(tables, changes.counters)
 
+    def _relative(self, path: str) -> str:
+        """Shorten a path for the manifest, so that the warehouse can be moved."""
+        return path.removeprefix(f"{self.root}/")
+
+    def _absolute(self, path: str) -> str:
+        return path if ":/" in path else f"{self.root}/{path}"
+
     def _newest_manifest(self) -> tuple[int, dict]:
         name = self._folder.last_name("_versions/*.json")
         if name is None:
@@ -141,8 +160,12 @@ class Warehouse:
         for name, table in tables.items():
             if manifest["tables"].get(name) != self._manifest["tables"].get(name):
                 raise RuntimeError(f"another job changed {name} in {self.root}; run this one again")
-            paths = [path.removeprefix(f"{self.root}/") for path in table.paths]
-            manifest["tables"][name] = {"format": table.file_format, "columns": table.columns, "paths": paths}
+            manifest["tables"][name] = {
+                "format": table.file_format,
+                "columns": table.columns,
+                "origin": table.origin and self._relative(table.origin),
+                "paths": [self._relative(path) for path in table.paths],
+            }
         manifest["counters"] |= counters
         manifest["parent"] = self._parent.root if self._parent else None
         self._folder.publish_text(f"_versions/{version + 1:08d}.json", json.dumps(manifest, indent=1))
@@ -187,7 +210,7 @@ class Transaction:
         for column, kind in added.columns.items():
             if table.columns.get(column, kind) != kind:
                 raise TypeError(f"{name}.{column} is {table.columns[column]}, not {kind}")
-        self._tables[name] = Table(table.columns | added.columns, table.paths + added.paths)
+        self._tables[name] = replace(table, columns=table.columns | added.columns, paths=table.paths + added.paths)
         return self._start_write(rows, added)
 
     def delete(self, name: str, keys: DataFrame) -> None:
@@ -202,10 +225,10 @@ class Transaction:
         pending = self._pending(name)
         if not set(stored.paths) <= set(pending.paths):
             raise ValueError(f"this transaction has already taken rows out of {name}")
-        rows = stored.load(self._spark)
-        touched = files = {_plain_path(uri) for uri in rows.inputFiles()}
+        scans = list(stored.scans(self._spark))
+        touched = files = {_plain_path(uri) for scan in scans for uri in scan.inputFiles()}
         if len(files) > 1:
-            matches = _matching(rows.select(*keys.columns, "_metadata.file_path"), keys)
+            matches = _matching(stack(scan.select(*keys.columns, "_metadata.file_path") for scan in scans), keys)
             touched = {_plain_path(row.file_path) for row in matches.select("file_path").distinct().collect()}
         if touched:
             paths = (set(pending.paths) - set(stored.paths)) | (files - touched)

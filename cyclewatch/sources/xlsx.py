@@ -13,6 +13,9 @@ from xml.sax.saxutils import quoteattr
 _FORMATS = ("[$$-409]#,##0.00", "0.00%")
 PLAIN_STYLE, DOLLAR_STYLE, PERCENT_STYLE = range(3)
 
+# A column of the usual width is too narrow for a formatted amount.
+_WIDE_COLUMNS = '<sheetFormatPr defaultColWidth="18" defaultRowHeight="15"/>'
+
 # The namespaces and content types of Office Open XML.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -117,7 +120,7 @@ def pack_workbook(sheets: Iterable[tuple[str, Iterable[str]]]) -> bytes:
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, rows in sheets:
             names.append(name)
-            xml = chain([f'<worksheet xmlns="{_MAIN}"><sheetData>'], rows, ["</sheetData></worksheet>"])
+            xml = chain([f'<worksheet xmlns="{_MAIN}">{_WIDE_COLUMNS}<sheetData>'], rows, ["</sheetData></worksheet>"])
             _add_member(archive, f"xl/worksheets/sheet{len(names)}.xml", xml)
         for member, xml in _fixed_parts(names).items():
             _add_member(archive, member, [xml])

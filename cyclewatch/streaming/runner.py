@@ -16,11 +16,12 @@ _BATCH_BYTES = 256 * 2**30
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Watch ``<table>.parquet`` in ``data_dir`` for new files, with the table's declared schema."""
-    if not Folder(spark, data_dir).exists(f"{table}.parquet"):
-        raise FileNotFoundError(f"{data_dir} has no {table}.parquet to watch")
-    # Written as a pattern, the name may be a folder or a single file; a plain path must be a folder.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(pattern)
+    folder, name = Folder(spark, data_dir), f"{table}.parquet"
+    if not folder.exists(name):
+        raise FileNotFoundError(f"{data_dir} has no {name} to watch")
+    # A stream takes a plain path for a folder, so a single file has to be named by a pattern.
+    path = f"{data_dir}/{{{name}}}" if folder.is_file(name) else f"{data_dir}/{name}"
+    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
 
 
 def read_workbook_stream(spark: SparkSession, folder: str) -> DataFrame:

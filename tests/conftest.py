@@ -49,6 +49,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(spark: SparkSession, awkward_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward records, with their year and month in the names of subfolders and not in the files."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    records = spark.read.parquet(f"{awkward_dir}/billing_data.parquet")
+    records.write.partitionBy("bill_year", "bill_month").parquet(f"{folder}/billing_data.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     """A folder to write to, with a space in its name."""

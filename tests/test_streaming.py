@@ -83,6 +83,11 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out_dir):
     assert billing.stream_monthly_totals(spark, str(tmp_path), out_dir).first().record_count == 1
 
 
+def test_a_partitioned_table_is_streamed_with_its_partition_values(spark, awkward_dir, partitioned_dir):
+    expected = duckdb_over(awkward_dir).execute(crosscheck_sql(billing.stream_monthly_totals)).fetchall()
+    assert_same_rows(billing.stream_monthly_totals(spark, partitioned_dir).collect(), expected)
+
+
 def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError, match="mistyped"):
         billing.stream_monthly_totals(spark, str(tmp_path / "mistyped"), out_dir)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from cyclewatch.plans.maintenance import compact_table
 from cyclewatch.sources.ids import reserve_id_ranges, reserve_ids
-from cyclewatch.sources.warehouse import Warehouse
+from cyclewatch.sources.warehouse import Warehouse, read_table
 from tests.builders import cycle, record
 from tests.helpers import files_of, rows_of, write_tables
 
@@ -85,6 +85,14 @@ def test_a_branch_sees_its_parent_and_leaves_it_alone(spark, tmp_path, out_dir):
     assert sorted(Path(data_dir).rglob("*")) == files
 
 
+def test_a_partitioned_table_keeps_its_partition_values(spark, awkward_dir, partitioned_dir, out_dir):
+    records = read_table(spark, awkward_dir, "billing_data")
+    for cycle_id in (2, 3):
+        with Warehouse(spark, out_dir, parent=partitioned_dir).transaction() as changes:
+            changes.upsert("billing_data", records.where(records.cycle_id == cycle_id), ["record_id"])
+        assert rows_of(read_table(spark, out_dir, "billing_data")) == rows_of(records)
+
+
 def test_new_ids_avoid_dangling_links_and_earlier_reservations(spark, tmp_path):
     data_dir = write_tables(tmp_path, billing_cycles=[cycle(5)], billing_data=[record(1, cycle_id=40)])
     with Warehouse(spark, data_dir).transaction() as changes:
