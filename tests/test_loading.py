@@ -159,6 +159,15 @@ def test_a_redelivery_replaces_all_loads_of_its_path_and_nothing_else(spark, dro
     assert again == [("kept", None, 1), ("kept", None, 2), ("replaced", 9, 1)]
 
 
+def test_a_replaced_file_returns_when_its_redelivery_turns_out_incomplete(spark, tmp_path):
+    root = write_tables(tmp_path, billing_cycles=[], billing_data=[])
+    for file_id in (1, 2):
+        write_tables(root, cycle_files=[cycle_file(file_id)], sheet_rows=[sheet_row(file_id, file_id)])
+        cycle_upsert(spark, root, root)
+    write_tables(root, sheet_rows=[sheet_row(3, 2, bill_type=None)])
+    assert rows_of(cycle_upsert(spark, root, root), "action", "file_id", "total_records") == [("replaced", 1, 1)]
+
+
 def test_resuming_stores_and_completes_the_unfinished_cycles_only(spark, tmp_path, out_dir):
     events = [(1, "run started"), (1, "run completed"), (2, "run started"), (2, "run started")]
     data_dir = write_tables(
