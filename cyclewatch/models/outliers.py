@@ -33,7 +33,7 @@ _MIN_VARIANCE = 1e-4
 
 
 def learned_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every record by how unusual its pattern is for its code and type.
+    """Rate each record by how far it strays from the habits of its code, as learned from the history.
 
     ``outlier_score`` is the root mean square of the signals' standardized deviations, so ordinary
     records score about 1 or less. ``main_signal`` names the signal that deviates most, and ``peers``

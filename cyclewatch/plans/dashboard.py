@@ -16,7 +16,7 @@ from cyclewatch.sources.warehouse import read_table
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    """Compute the four headline cards: revenue, anomalies, critical issues and recent cycles.
+    """Fill the cards at the top of the dashboard, in one row: billed total, cases, critical cases and cycles.
 
     Revenue and cases are of all time and count every row, total rows and repeats included. Only the
     cycles are limited to the recent ones.
@@ -59,7 +59,7 @@ def anomalies_by_bill_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_anomaly_codes(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank the billing codes with the most cases.
+    """Show which codes have been taken up for review most often.
 
     These are the codes that cost analysts the most work, whatever the verdicts. Code and type settle
     ties.
@@ -89,7 +89,7 @@ def recent_cycles(
 def monthly_totals(
     spark: SparkSession, data_dir: str, months: int = RECENT_MONTHS, as_of: str | None = None
 ) -> DataFrame:
-    """Total the billed amount by month and bill type over the recently processed cycles.
+    """Add up what the recent loads billed, for each billing month and bill type in them.
 
     The records are summed per cycle before they meet the cycles, so no record is shuffled.
     """

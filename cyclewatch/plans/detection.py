@@ -24,7 +24,7 @@ from cyclewatch.sources.warehouse import open_output, read_table
 
 
 def ladder_features(spark: SparkSession, data_dir: str, zero_base: str = "inf") -> DataFrame:
-    """Compute every record's trailing average, changes, ratios and its drop and new-code markers.
+    """Derive from each record's six amounts how its active month compares with its history.
 
     These are the inputs of both rules. ``drop_after_nonzero`` is the stricter drop marker, which passes
     over codes that were never billed anything. ``zero_base`` is 'inf' or 'zero', as in
@@ -44,7 +44,7 @@ def ladder_features(spark: SparkSession, data_dir: str, zero_base: str = "inf")
 
 
 def ladder_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build six-month ladders and trailing averages from the active amounts alone, across all feeds.
+    """Reconstruct each code's six amounts per month from what was billed, summed over all feeds.
 
     This gives a history that does not rest on what vendors restate. A series is a bill type, code and
     cycle number, and it has a row for each month in which it has an amount or had one in the five
@@ -58,7 +58,7 @@ def ladder_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def configured_statistical_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every record within its cycle and apply the statistical rule with the configured limits.
+    """Judge the whole history by the statistical rule as it is set today.
 
     The limits are the latest in ``config_changes``. ``z_hit`` and ``pct_hit`` show each clause on its
     own, so that the effect of a changed setting can be traced.
@@ -86,7 +86,7 @@ def configured_business_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the anomaly table: type, score, expected value, reason and review defaults of each breach.
+    """Describe each breach in the history as a case ready for review, with its size in words and figures.
 
     ``base_score`` tells how many times over its limits a change is, and sets the severity. The table
     ``anomaly_details`` also holds the links, the current value and the recommended action.
@@ -111,7 +111,7 @@ def anomaly_details(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def alarm_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each record's month-over-month move, and band the records that have a case by that weight.
+    """Grade how alarming each record's step from last month is, as a weight from 0 to 1 and a band.
 
     The band colours the record's row in the dashboard. A record without a case is 'normal' however far
     it moved.
@@ -129,7 +129,7 @@ def alarm_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def iterative_zscore_outliers(
     spark: SparkSession, data_dir: str, passes: int = 5, z_limit: float = Z_LIMIT
 ) -> DataFrame:
-    """Uncover the outliers that huge changes mask, by repeating the z-score without those found.
+    """Peel off each cycle's outliers layer by layer, since the largest ones hide the others.
 
     Only a table with one row per cycle moves from pass to pass. It gains the mean and deviation of
     each pass, which is enough to tell for any record whether and when it was removed.

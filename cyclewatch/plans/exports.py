@@ -50,21 +50,27 @@ def export_cycle_data(
 
 
 def export_cycle_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cycle_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cycle_id: int | None = None,
+    rows_per_workbook: int = 50_000,
 ) -> DataFrame:
     """Export every stored cycle, or just one, as an xlsx workbook, and list the files.
 
     The sheet 'All_Data' holds all rows, and a sheet 'Anomalies' the flagged ones if there are any.
-    The files go to a new folder below ``cycle_workbook_files``. An unknown ``cycle_id`` raises
-    ``LookupError`` before anything is written.
+    A cycle of more than ``rows_per_workbook`` rows runs on in further files. They all go to a new
+    folder below ``cycle_workbook_files``. An unknown ``cycle_id`` raises ``LookupError`` before
+    anything is written.
     """
     cycles = _requested_cycles(spark, data_dir, cycle_id)
+    export = _audited_export(spark, data_dir, cycles)
     name = F.concat_ws("_", F.lit("Full_Cycle_Data"), cycle_label(), "cycle_id")
     books = cycles.select("cycle_id", name.alias("name"))
     sheets = {"All_Data": F.lit(True), "Anomalies": F.col("is_anomaly")}
     with open_output(spark, out_dir).transaction() as changes:
         folder = changes.new_folder("cycle_workbook_files")
-        workbooks = write_workbooks(_audited_export(spark, data_dir, cycles), books, sheets, _EXPORT_ORDER, folder)
+        workbooks = write_workbooks(export, books, sheets, _EXPORT_ORDER, folder, rows_per_workbook)
         listing = workbooks.drop("content").withColumn("folder", F.lit(folder))
         written = changes.overwrite("cycle_export_workbooks", listing)
     return written.result().select("cycle_id", "file_name", "data_rows")
@@ -73,7 +79,7 @@ def export_cycle_workbooks(
 def export_recent_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 100
 ) -> DataFrame:
-    """Export the first records of the newest cycles as one CSV file, for a quick look.
+    """Save a small CSV excerpt of the latest loads, to be opened in a spreadsheet.
 
     Of the older cycles only the ids are read. Nothing is written if the warehouse has no records.
     """
@@ -87,7 +93,7 @@ def export_recent_records(
 
 
 def processing_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, shown: int = 10) -> DataFrame:
-    """List all cycles, newest first, with their record counts and logged errors.
+    """Give operators the ledger of loads, latest on top, with the size and the errors of each.
 
     Writes the list as the CSV table ``processing_history``, whose files are in order by name, and
     shows the newest cycles in the job's log.

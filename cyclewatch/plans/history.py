@@ -85,7 +85,7 @@ def monthly_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_history(spark: SparkSession, data_dir: str, billing_code: str = "EV-MISC") -> DataFrame:
-    """Show all records of one billing code, newest processing first.
+    """Follow one billing code through every load that holds it, starting with the latest.
 
     Whether a record is an anomaly rests on its whole cycle, not only on this code's records.
     """
@@ -98,7 +98,7 @@ def code_history(spark: SparkSession, data_dir: str, billing_code: str = "EV-MIS
 
 
 def code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every master code and show how well the description lists cover it.
+    """Set each registered code beside its type's name and its entries in the description lists.
 
     A SEC or ACR code with no entry has a blank description in reports, and one with several
     ``distinct_texts`` an ambiguous one. ``listed_description`` is the text that reports use.
@@ -125,7 +125,7 @@ def code_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the cycle in which each code first appeared, and whether its ladder marked it as new there.
+    """Trace each code back to the earliest cycle that billed it.
 
     Cycles count in billing order, not as processed. A first appearance that is not ``marked_new`` comes
     with a history that was never loaded, and the new-code clause did not send it to review.

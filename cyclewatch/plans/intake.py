@@ -45,7 +45,7 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incoming codes that the code master lacks, with the rows a load would skip.
+    """Show which delivered codes are not registered yet, and how many rows and files use each.
 
     ``known_under_other_type`` points to a wrong type cell rather than a new code.
     """

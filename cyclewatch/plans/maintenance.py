@@ -32,7 +32,7 @@ def create_tables(warehouse: Warehouse, *setting_changes: DataFrame) -> DataFram
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create the warehouse tables, seed the default settings and apply the recorded changes by name.
+    """Prepare a warehouse for use: empty tables where needed, and the settings now in force.
 
     Tables that exist keep their rows, so running it again changes nothing.
     """
@@ -59,7 +59,7 @@ def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def cycle_stats_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute every cycle's statistics from its records and write them back to the cycle table.
+    """Bring the counts and totals kept in ``billing_cycles`` back in line with the records.
 
     The figures are its records, anomalies, distinct codes, distinct bill types and billed amount; all
     are 0 for a cycle without records.
@@ -95,7 +95,7 @@ def code_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None, status: str = "void") -> DataFrame:
-    """Remove the voided cycles with their records and cases; their notes stay, with the links cleared.
+    """Take withdrawn loads out of the warehouse, with their records and cases but not the notes on them.
 
     Returns every deleted row and changed note. The cycles' log events stay too, as general events.
     Links that dangled before are left as they are.

@@ -74,7 +74,7 @@ ALLOWED_VALUES = {
 
 
 def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the incoming files that lack values the warehouse requires, by column.
+    """Count the gaps in each delivered file's required columns.
 
     One missing year, month, cycle, type or code keeps the whole file out of the warehouse. A missing or
     unreadable active amount does not, but it is taken for a drop to zero.
@@ -113,7 +113,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows whose link points to no parent row.
+    """Find the records, cases, notes and log events that refer to something which does not exist.
 
     Files enforce no foreign keys, so this checks the ``LINKS`` after the fact. A null link is no fault.
     """
@@ -158,7 +158,7 @@ def dq_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored values that lie outside their allowed sets.
+    """Report each unknown type, severity, status, month or cycle number with the rows that have it.
 
     Text is compared exactly with the ``ALLOWED_VALUES``, because 'sec' or 'Open' slips past the rules
     and reports that select by them.
@@ -167,7 +167,7 @@ def dq_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes whose delivered last-month amount disagrees with what was stored for that month.
+    """Check what each delivery says was billed last month against what was loaded at the time.
 
     Vendors resend five months of history with every cycle, and a silent correction there shifts the
     average that the rules compare with. A month that was loaded twice shows up here too.

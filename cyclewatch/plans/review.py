@@ -65,7 +65,7 @@ def notes_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each analyst's unfinished cases by severity, with their age and the research they lack.
+    """Tell a team lead who has how much work waiting, how serious it is and how long it has waited.
 
     Ages are counted up to the day of the newest case, so the report does not depend on the clock.
     """

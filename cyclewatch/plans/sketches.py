@@ -72,7 +72,7 @@ def approx_deviation_quantiles(
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which codes dominate the breaches, and how often each breaches.
+    """Pick out the few codes behind a large share of all breaches, with approximate counts.
 
     Every code with more than 0.2% of all breaches is reported and none with less than 0.1%. The
     counts are off by less than 0.05% of all breaches.

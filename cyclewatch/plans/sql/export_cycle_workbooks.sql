@@ -1,5 +1,12 @@
+WITH sized AS (
+    SELECT cycle_id, printf('%02d-%02d-%04d', c.bill_month, c.cycle_number, c.bill_year) AS label,
+           count(record_id) AS records
+    FROM billing_cycles c LEFT JOIN billing_data USING (cycle_id) GROUP BY ALL
+), volumes AS (
+    SELECT *, unnest(range(0, greatest(records, 1), 50000)) AS written_before FROM sized
+)
 SELECT cycle_id,
-       printf('Full_Cycle_Data_%02d-%02d-%04d_%d.xlsx', c.bill_month, c.cycle_number, c.bill_year, cycle_id)
-           AS file_name,
-       count(record_id) AS data_rows
-FROM billing_cycles c LEFT JOIN billing_data USING (cycle_id) GROUP BY ALL
+       'Full_Cycle_Data_' || label || '_' || cycle_id
+           || if(written_before > 0, '_part' || (written_before // 50000 + 1), '') || '.xlsx' AS file_name,
+       least(records - written_before, 50000) AS data_rows
+FROM volumes

@@ -19,7 +19,7 @@ from cyclewatch.sources.warehouse import read_table
 
 
 def trend_mom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each bill type's monthly total against the previous calendar month; gaps are not bridged.
+    """Show how much more or less each bill type billed than one month earlier; gaps are not bridged.
 
     Total rows are left out, since they would count their sheet twice.
     """
@@ -37,7 +37,7 @@ def trend_mom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each bill type's month and year-to-date totals with those of the year before.
+    """Show each bill type's growth over twelve months, for the single month and for the year so far.
 
     Comparing like months takes the season out of a change. Both prior figures are null if the type has
     no records in that month of the year before.
@@ -60,8 +60,7 @@ def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each cycle number's billed total and share of anomalies against the previous calendar month.
 
-    A cycle number bills the same customers every month, so a fault in one billing run shows here
-    even when it is lost in the total of its bill type.
+    A fault in one billing run shows here even when it is lost in the total of its bill type.
     """
     month_before = Window.partitionBy("cycle_number").orderBy("month").rangeBetween(-1, -1)
     totals = (
@@ -86,7 +85,7 @@ def trend_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up amounts, codes and case rates by month, year and all time, per bill type and overall.
+    """Give managers one table of volume and case rate, with subtotals by period and by bill type.
 
     ``period`` is 'YYYY-MM', 'YYYY' or 'all'. Only the charges of the four bill types count, and
     ``code_count`` is the exact number of distinct codes at every level.
@@ -117,7 +116,7 @@ def management_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Name the codes that account for most of each month's change in each bill type.
+    """Explain a bill type's monthly change by the codes that moved most, with each one's share.
 
     Every task keeps only its own leaders of a group before the ranking is shuffled.
     """

@@ -65,7 +65,7 @@ def threshold_sweep(
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often analysts confirmed or dismissed the records that each clause picks.
+    """Hold each clause of the two rules against the verdicts that analysts gave.
 
     A record counts under every clause that it meets. ``confirmed_share`` is taken over the records with
     a verdict, so a low one marks a clause that mostly raises false alarms.

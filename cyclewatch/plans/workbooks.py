@@ -44,7 +44,7 @@ def read_workbook_rows(
 
 
 def workbook_structure_check(spark: SparkSession, data_dir: str, xlsx_dir: str | None = None) -> DataFrame:
-    """Check before loading that each workbook has the four required sheets and their columns.
+    """Tell which workbooks depart from the agreed layout, so that they can go back to the vendor.
 
     A missing amount column would load without complaint, as nulls. Extra sheets are counted but do no
     harm. The counts are null for a workbook that cannot be read to its end.
@@ -109,13 +109,17 @@ def extract_workbooks(
 def load_description_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, xlsx_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``code_descriptions`` by the two description lists in ``xlsx_dir`` or ``data_dir``.
+    """Replace ``code_descriptions`` by the SEC and the ACR description list, from their xlsx files.
 
-    A list is one workbook, or several whose names begin alike. If one is unreadable nothing changes.
+    They lie in ``xlsx_dir``, or else in the warehouse's folder ``descriptions``. A list is one
+    workbook, or several whose names begin alike. If one is missing or unreadable nothing changes.
     """
-    lists = []
+    folder, lists = xlsx_dir or f"{data_dir}/descriptions", []
     for bill_type, name in DESCRIPTION_LISTS.items():
-        lines = unpack_workbooks(read_workbook_folder(spark.read, f"{xlsx_dir or data_dir}/{name}*.xlsx"))
+        workbooks = read_workbook_folder(spark.read, folder, f"{name}*.xlsx")
+        if not workbooks.inputFiles():
+            raise FileNotFoundError(f"{folder} has no {name}.xlsx")
+        lines = unpack_workbooks(workbooks)
         if damage := unreadable_workbooks(lines).first():
             raise ValueError(f"a workbook of {name} is unreadable: {damage.error}")
         lists.append(lines.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))

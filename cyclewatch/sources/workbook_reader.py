@@ -52,13 +52,13 @@ _BATCH_LINES = 10_000
 _LAST_ROW_NO = 2**31 - 1
 
 
-def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_workbook_folder(reader: DataFrameReader | DataStreamReader, folder: str, names: str = "*.xlsx") -> DataFrame:
     """Read the xlsx files below a folder as rows of ``cycle_workbooks``.
 
     The id depends on path and modification time, so a file delivered again is a new workbook.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = reader.load(folder, "binaryFile", schema, pathGlobFilter="*.xlsx", recursiveFileLookup="true")
+    files = reader.load(folder, "binaryFile", schema, pathGlobFilter=names, recursiveFileLookup="true")
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS workbook_id",
         "path AS file_path",

@@ -57,6 +57,8 @@ def write_workbooks(
     written by separate tasks. So no task gets more than a sheet of any group, and it holds only the
     compressed bytes. Returns the key, ``file_name``, ``data_rows`` and ``content``.
     """
+    if not 1 <= capacity <= SHEET_CAPACITY:
+        raise ValueError(f"a sheet holds from 1 to {SHEET_CAPACITY} rows")
     key, stem = books.columns
     row_order = [F.asc_nulls_last(name) for name in order]
     file_name = F.expr(f"{stem} || if(_volume > 1, '_part' || _volume, '') || '.xlsx' AS _file")

@@ -74,7 +74,7 @@ def stream_business_alerts(
 def stream_cycle_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep each file's mean, deviation and outlier counts right while its rows trickle in.
+    """Maintain the statistical verdict on files whose rows arrive in pieces.
 
     A late row moves the mean and so can change the verdict on any earlier row of its file. The rows'
     changes are therefore kept in a table, where a huge file is spread over many tasks as it could
@@ -110,7 +110,7 @@ def stream_cycle_statistics(
 def stream_monthly_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep live totals and breach counts per month and bill type as records are loaded.
+    """Maintain a running count, breach count and billed total for each month and bill type.
 
     There is no watermark: the state is a row per month and type, so a record may be any age.
     """
@@ -136,7 +136,7 @@ def stream_monthly_totals(
 def stream_new_codes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Register the codes that the master lacks as soon as they show up in arriving rows.
+    """Maintain a register of unknown codes, with where each was first seen and how often since.
 
     Rows are reduced to one per code before they meet the master, so a hot code costs nothing extra.
     """

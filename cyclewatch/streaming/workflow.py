@@ -17,7 +17,7 @@ from cyclewatch.streaming.runner import read_stream, run_stream
 def stream_note_threads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Take in posted notes continuously, drop redeliveries and keep each case's count and newest note.
+    """Validate notes as they are posted, once per request, and track the latest word on each case.
 
     Accepted notes are appended to ``streamed_notes`` and the other requests to
     ``streamed_note_quarantine``.
@@ -50,7 +50,7 @@ def stream_note_threads(
 def stream_first_response(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None, hours: int = 168
 ) -> DataFrame:
-    """Match arriving cases with arriving notes, to see which cases got a note within so many hours.
+    """Measure how fast new cases get their first note, counting only notes within so many hours.
 
     A case and a note meet in the batch that brings the later of the two, and only there.
     """

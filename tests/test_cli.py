@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from cyclewatch.cli import main
@@ -17,6 +19,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in JOBS)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"\n| `{name}` |" not in listing] == []
+
+
 def test_options_reach_the_job_and_the_result_can_be_saved(spark, awkward_dir, out_dir):
     limits = ["--absolute-limits", "5", "10", "--percent-limits", "1"]
     assert main(["threshold_sweep", awkward_dir, *limits, "--save-result", out_dir]) == 0

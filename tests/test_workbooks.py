@@ -141,6 +141,11 @@ def test_description_lists_are_loaded_from_their_workbooks(spark, tmp_path, out_
         load_description_lists(spark, out_dir, out_dir, str(tmp_path))
 
 
+def test_a_missing_description_list_is_not_taken_for_an_empty_one(spark, tmp_path, out_dir):
+    with pytest.raises(FileNotFoundError, match=DESCRIPTION_LISTS["SEC"]):
+        load_description_lists(spark, out_dir, out_dir, str(tmp_path))
+
+
 def test_extracted_workbooks_reach_the_audit_once_each(spark, tmp_path, out_dir):
     write_tables(out_dir, code_descriptions=[])
     sheets = {
@@ -242,3 +247,10 @@ def test_cycle_workbooks_get_an_anomaly_sheet_only_if_needed(spark, tmp_path, ou
         {"All_Data": ["2", "1"], "Anomalies": ["1"]},
         {"All_Data": ["3"]},
     ]
+
+
+def test_a_large_cycle_is_exported_whole_in_several_workbooks(spark, awkward_dir):
+    whole = rows_of(export_cycle_workbooks(spark, awkward_dir), "cycle_id", "data_rows")
+    volumes = export_cycle_workbooks(spark, awkward_dir, rows_per_workbook=100)
+    assert rows_of(volumes.groupBy("cycle_id").sum("data_rows")) == whole
+    assert max(rows_of(volumes, "data_rows")) == (100,) and volumes.count() > len(whole)
