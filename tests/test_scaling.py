@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewatch.crosscheck import crosscheck_sql
 from cyclewatch.operators.cycles import cycle_counts
 from cyclewatch.operators.features import parse_amounts, with_features
 from cyclewatch.operators.frames import keep
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, audit
-from cyclewatch.plans.audit import audit_latest_cycle
+from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.dashboard import monthly_totals
 from cyclewatch.plans.exports import export_cycle_data
 from cyclewatch.plans.trends import top_movers, trend_mom
@@ -18,7 +19,7 @@ from cyclewatch.session import materialize, shared_folder
 from cyclewatch.sources.by_cycle import fetch_cycle
 from cyclewatch.sources.warehouse import Warehouse, read_table
 from cyclewatch.streaming.runner import read_stream, run_stream
-from tests.helpers import local_path, settings
+from tests.helpers import assert_same_rows, duckdb_over, local_path, settings
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
@@ -60,6 +61,13 @@ def test_records_are_not_shuffled_while_the_cycles_are_few(spark, sample_dir, pl
         assert "BroadcastExchange" not in plan_of(audit(records, "cycle_id"))
 
 
+@pytest.mark.parametrize("job", [audit_all_cycles, export_cycle_data])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, job):
+    with settings(spark, AS_IF_LARGE):
+        rows = job(spark, awkward_dir).collect()
+    assert_same_rows(rows, duckdb_over(awkward_dir).execute(crosscheck_sql(job)).fetchall())
+
+
 def test_hot_keys_can_be_split_within_stream_batches_too(spark, awkward_dir, out_dir):
     adaptive = []
 
