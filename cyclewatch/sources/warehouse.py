@@ -255,7 +255,7 @@ class Transaction:
 
     def _copy_from_parent(self, name: str) -> None:
         table = self._tables[name]
-        own = tuple(path for path in table.paths if path.startswith(f"{self.warehouse.root}/{name}/"))
+        own = tuple(path for path in table.paths if path.startswith(f"{self.warehouse.root}/"))
         if inherited := tuple(sorted(set(table.paths).difference(own))):
             self._tables[name] = replace(table, paths=own)
             self.append(name, replace(table, paths=inherited).load(self._spark))

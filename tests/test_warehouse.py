@@ -85,6 +85,13 @@ def test_a_branch_sees_its_parent_and_leaves_it_alone(spark, tmp_path, out_dir):
     assert sorted(Path(data_dir).rglob("*")) == files
 
 
+def test_appending_in_place_does_not_copy_the_table(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, billing_cycles=[cycle(1)]))
+    publish(warehouse, spark.range(2, 3).toDF("cycle_id"), "billing_cycles")
+    assert rows_of(warehouse.read("billing_cycles"), "cycle_id") == [(1,), (2,)]
+    assert spark.read.parquet(str(tmp_path / "billing_cycles"), recursiveFileLookup=True).count() == 1
+
+
 def test_a_partitioned_table_keeps_its_partition_values(spark, awkward_dir, partitioned_dir, out_dir):
     records = read_table(spark, awkward_dir, "billing_data")
     for cycle_id in (2, 3):
