@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import slices
@@ -33,8 +33,10 @@ _PRIOR_WORDS = 20
 _STEM_LENGTHS = (4, 5, 6, 7)
 _COUNTED_BYTES = 1 << 22
 # A learned entry must be this many times as frequent in toxic documents, with at least this G statistic.
-_LEAST_LIFT = 20
-_LEAST_EVIDENCE = 15
+_LEAST_LIFT = 10
+_LEAST_EVIDENCE = 20
+# A stem adds nothing but false matches if one longer entry has this share of its toxic documents.
+_EXPLAINED_SHARE = 0.9
 _STEPS_PER_DOUBLING = 8
 
 
@@ -102,7 +104,7 @@ def learn_lexicon(
     if len(sizes) < 2:
         return start
     telling = _telling_entries(examples, sizes[True], sizes[False]).orderBy(F.desc("evidence"), "entry").limit(entries)
-    lexicon = replace(start, weights={**start.weights, **dict(telling.select("entry", "weight").collect())})
+    lexicon = replace(start, weights={**start.weights, **_weights(telling.collect())})
     return replace(lexicon, midpoint=_best_midpoint(examples, lexicon))
 
 
@@ -117,7 +119,7 @@ def _density(lexicon: Lexicon) -> Column:
 
 
 def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """Weigh each telling entry by the smoothed share of its documents that are toxic."""
+    """List the entries that mark toxic documents, with their numbers of ``toxic`` and ``clean`` ones."""
     counts = examples.mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -128,7 +130,22 @@ def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFra
 
     evidence = surprise(toxic, n_toxic) + surprise(clean, n_clean)
     telling = counts.where((toxic * n_clean >= _LEAST_LIFT * clean * n_toxic) & (evidence >= _LEAST_EVIDENCE))
-    return telling.select("entry", evidence.alias("evidence"), (toxic / (toxic + clean + 2)).alias("weight"))
+    return telling.withColumn("evidence", evidence)
+
+
+def _weights(entries: Sequence[Row]) -> dict[str, float]:
+    """Weigh each entry by the smoothed share of its documents that are toxic.
+
+    A stem was learned from longer words, so standing alone it weighs nothing unless it is an entry too.
+    """
+    best_longer: Counter = Counter()
+    for row in entries:
+        word = row.entry.removesuffix("*")
+        for stem in (f"{word[:size]}*" for size in _STEM_LENGTHS if len(word) > size):
+            best_longer[stem] = max(best_longer[stem], row.toxic)
+    needed = [row for row in entries if best_longer[row.entry] < _EXPLAINED_SHARE * row.toxic]
+    bare_stems = {row.entry.removesuffix("*"): 0.0 for row in needed}
+    return bare_stems | {row.entry: row.toxic / (row.toxic + row.clean + 2) for row in needed}
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +154,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         toxic, clean = Counter(), Counter()
         for example in batch.to_pylist():
             words = set(folded_words(example["text"] or ""))
-            stems = {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}
+            stems = {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size}
             (toxic if example["toxic"] else clean).update(words | stems)
         if entries := list(toxic.keys() | clean.keys()):
             counts = {"toxic": [toxic.get(e, 0) for e in entries], "clean": [clean.get(e, 0) for e in entries]}
