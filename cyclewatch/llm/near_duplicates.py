@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.chosen_path import SMALL_NODE, Forest, candidate_edges
 from cyclewatch.llm.components import connected_components
-from cyclewatch.llm.frames import settle, without
+from cyclewatch.llm.frames import settle, sift
 from cyclewatch.llm.set_links import BLOCK_WEIGHT, linked_components, weight
 from cyclewatch.llm.shingles import sketch, with_sets
 from cyclewatch.operators.frames import lookup
@@ -54,11 +54,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one document of each group, with all its columns; of rows equal in id and text, one stays."""
-    dropped = near_duplicate_groups(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    kept = without(docs, dropped.where("NOT kept").select("doc_id"), F.col("doc_id"))
-    rows = kept.select("doc_id", F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    return first_per_key(rows, ["doc_id", "content"], ["content"]).select("row.*")
+    """Keep one document of each group, with all its columns; of rows with one id and text, one stays."""
+    ids = near_duplicate_groups(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    affected = settle(ids.where("doc_id IS NOT NULL AND (NOT kept OR n > 1)"))
+    suspects, others = sift(docs, affected.select("doc_id"), F.col("doc_id"))
+    rows = suspects.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
+    kept = lookup(rows, affected.where("NOT kept"), "doc_id", "anti")
+    return others.union(first_per_key(kept, ["doc_id", "content"], ["content"]).select("row.*"))
 
 
 def _class_roots(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,5 +71,6 @@ def _class_roots(texts: DataFrame, classes: DataFrame, similarity: Similarity) -
     members = settle(members.join(classes.select("doc_id", "n_shingles"), "doc_id"))
     totals = members.groupBy("neighbourhood").agg(F.sum(weight(F.col("n_shingles"))).alias("total_weight"))
     wanted = settle(lookup(members.drop("n_shingles"), totals, "neighbourhood"))
-    sets = with_sets(lookup(texts, wanted, "doc_id", "inner"), similarity.shingle_words)
+    suspects, _ = sift(texts, wanted.select("doc_id"), F.col("doc_id"))
+    sets = with_sets(lookup(suspects, wanted, "doc_id", "inner"), similarity.shingle_words)
     return linked_components(sets, similarity.percent, similarity.block_weight)
