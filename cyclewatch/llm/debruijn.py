@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_lists, offsets_of, ranges, run_bounds, slices, sums, values_of, whole_groups
-from cyclewatch.llm.frames import grouped_by, settle
+from cyclewatch.llm.frames import grouped_by, settle, sift
 from cyclewatch.llm.words import Words, mix, window_hashes, window_minima
 from cyclewatch.operators.frames import lookup, stack
 
@@ -141,7 +141,8 @@ def _spell_out(texts: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     by_text = runs.groupBy("doc_id", origin_of("start"))
     by_text = by_text.agg(F.collect_set(F.struct("bucket", "hot", "start", "n_edges")).alias("runs"))
     schema = "bucket bigint, hot boolean, start bigint, doc_id bigint, edges array<bigint>"
-    return lookup(texts, by_text, ["doc_id", "origin"], "inner").mapInArrow(spell, schema)
+    suspects, _ = sift(texts, runs.select("doc_id"), F.col("doc_id"))
+    return lookup(suspects, by_text, ["doc_id", "origin"], "inner").mapInArrow(spell, schema)
 
 
 def _compact_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

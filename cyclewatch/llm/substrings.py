@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_binary, covered, offsets_of, slices, sums
 from cyclewatch.llm.debruijn import LOCAL_EDGES, ORIGIN_STEP, origin_of, repeated_walks, text_origin
-from cyclewatch.llm.frames import settle
+from cyclewatch.llm.frames import settle, sift
 from cyclewatch.llm.words import Words
 from cyclewatch.operators.frames import lookup
 
@@ -51,13 +51,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, local_edges: int
     """
     spans = repeated_spans(docs, window, local_edges).groupBy("doc_id", "origin")
     spans = settle(spans.agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans")))
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_origin(), F.struct("*").alias("row"))
+    suspects, others = sift(docs, spans.select("doc_id"), F.col("doc_id"))
+    rows = suspects.select(F.col("doc_id").cast("bigint"), text_origin(), F.struct("*").alias("row"))
     cut = F.arrow_udf(_cut_out, "text string, n_removed bigint").asNondeterministic()
     affected = F.col("spans").isNotNull()
     rows = lookup(rows, spans, ["doc_id", "origin"]).withColumn("cut", cut(F.when(affected, F.col("row.text")), "spans"))
     text = F.when(affected, F.col("cut.text")).otherwise(F.col("row.text"))
     changed = F.col("row").withField("text", text).withField("n_removed", F.col("cut.n_removed"))
-    return rows.select(changed.alias("row")).select("row.*")
+    return others.withColumn("n_removed", F.lit(0)).union(rows.select(changed.alias("row")).select("row.*"))
 
 
 def _chain(walks: DataFrame, window: int) -> DataFrame:
@@ -94,7 +95,8 @@ def _digests(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     by_text = places.groupBy("doc_id", origin_of("start"))
     by_text = by_text.agg(F.collect_set(F.struct("start", "n_words")).alias("places"))
-    wanted = lookup(texts, by_text, ["doc_id", "origin"], "inner")
+    suspects, _ = sift(texts, places.select("doc_id"), F.col("doc_id"))
+    wanted = lookup(suspects, by_text, ["doc_id", "origin"], "inner")
     return wanted.mapInArrow(digest, "doc_id bigint, start bigint, n_words bigint, digest binary").distinct()
 
 
