@@ -44,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         command.add_argument("--save-result", metavar="FOLDER", help="write the whole result to a new Parquet folder")
-    commands.choices["audit_latest_cycle"].set_defaults(strict=True)
+    for name in ("audit_latest_cycle", "workbooks_to_reports"):
+        commands.choices[name].set_defaults(strict=True)
     return parser
 
 

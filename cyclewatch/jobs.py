@@ -16,11 +16,13 @@ from cyclewatch.plans import (
     maintenance,
     publishing,
     quality,
+    redelivery,
     reports,
     review,
     sketches,
     trends,
     tuning,
+    workbook_reports,
     workbooks,
 )
 from cyclewatch.streaming import billing, workflow
@@ -28,6 +30,7 @@ from cyclewatch.streaming import billing, workflow
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        workbook_reports.workbooks_to_reports,
         workbooks.workbook_structure_check,
         workbooks.read_workbook_rows,
         workbooks.extract_workbooks,
@@ -41,8 +44,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audit.audit_all_cycles,
         audit.full_audit_run,
         audit.next_month_audit,
-        audit.cycle_upsert,
+        audit.load_with_settings,
         audit.resume_unfinished_cycles,
+        redelivery.redelivery_changes,
+        redelivery.cycle_upsert,
+        redelivery.relink_redelivered_cases,
         reports.anomaly_report,
         reports.anomaly_report_workbooks,
         reports.business_rule_audit,
@@ -90,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         detail.page_summary,
         publishing.dashboard_rebuild,
         publishing.dashboard_snapshot,
+        publishing.publish_dashboard_figures,
         review.anomaly_case_merge,
         review.notes_intake,
         review.research_file,
@@ -111,6 +118,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.grand_total_reconciliation,
         quality.duplicate_loads,
         quality.missing_cycles,
+        quality.missed_deliveries,
         sketches.approx_distinct_codes,
         sketches.approx_deviation_quantiles,
         sketches.approx_frequent_codes,

@@ -26,7 +26,7 @@ def expected_amount_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     records = read_table(spark, data_dir, "billing_data").dropna(subset=list(AMOUNTS))
     usable = with_features(records.where(F.col("bill_type").isin(*BILL_TYPES) & (F.col("billing_code") != GRAND_TOTAL)))
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         weights = changes.overwrite("history_weights", fit_weights(usable))
     scored = with_expected_amount(usable, weights.result())
     return scored.select("record_id", "bill_type", "expected_amount", "rolling_average")

@@ -3,15 +3,16 @@
 import logging
 import math
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import AMOUNTS
 from cyclewatch.operators.cases import records_of
 from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import constant_rows, lookup
+from cyclewatch.operators.ordering import with_running_total
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import open_output, read_table
 
@@ -31,14 +32,13 @@ _MEASURES = {
     "is_new": "new_code",
 }
 
-# A category value gets a coefficient from this share of the training cases, so at most 200 per column do.
-_MIN_SHARE = 0.005
+# Each category's values are hashed into this many buckets. However rare a value is, its bucket gets a
+# coefficient, which the ridge penalty shrinks by how little evidence there is.
+_BUCKETS = 1024
 
 # The ridge penalty weighs as much as this many cases, so it fades as verdicts accumulate.
 _PENALTY_CASES = 50
 
-_SCORE_BINS = 10_000
-
 
 def false_positive_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: str = "2024-07-01"
@@ -54,7 +54,7 @@ def false_positive_model(
     split = F.when(F.col("label").isNull(), "unlabeled").when(is_early, "train").otherwise("test")
     cases = materialize(cases.withColumn("split", split))
     model = train(cases.where("split = 'train'"))
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         changes.overwrite("false_positive_model", model)
         scored = with_probability(cases, model)
         report = changes.overwrite("false_positive_quality", quality(scored.where("split = 'test'")))
@@ -75,55 +75,49 @@ def case_features(cases: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def train(cases: DataFrame) -> DataFrame:
-    """Fit the model to labelled cases: a row per ``feature`` and category ``value`` with its coefficient.
+    """Fit the model to labelled cases: a ``coefficient`` per ``term``, which is a measure or a category's bucket.
 
     Without examples of both verdicts there is only an intercept, from their smoothed share.
     """
     total, dismissed = cases.selectExpr("count(*)", "count_if(label = 1)").first()
-    coefficients = {("intercept", None): math.log((dismissed + 1) / (total - dismissed + 1))}
+    coefficients = {"intercept": math.log((dismissed + 1) / (total - dismissed + 1))}
     if 0 < dismissed < total:
-        values = cases.unpivot([], list(_CATEGORIES), "feature", "value").groupBy("feature", "value").count()
-        common = values.where(F.col("count") >= _MIN_SHARE * total).dropna().collect()
-        terms = sorted((row.feature, row.value) for row in common) + [(name, None) for name in _MEASURES]
-        examples = cases.select("label", array_to_vector(F.array(*(_term(*term) for term in terms))).alias("features"))
+        cases = cases.withColumn("buckets", _buckets())
+        used = sorted(row.col for row in cases.select(F.explode("buckets")).distinct().collect())
+        examples = CountVectorizerModel.from_vocabulary(used, "buckets", "indicators").transform(cases)
+        examples = VectorAssembler(inputCols=["indicators", *_MEASURES], outputCol="features").transform(examples)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY_CASES / total, tol=1e-4).fit(examples)
-        coefficients = {("intercept", None): fitted.intercept} | dict(zip(terms, fitted.coefficients, strict=True))
-    return constant_rows(
-        cases.sparkSession,
-        (
-            {"feature": feature, "value": F.lit(value).cast("string"), "coefficient": round(float(coefficient), 6)}
-            for (feature, value), coefficient in coefficients.items()
-        ),
-    )
+        coefficients = {"intercept": fitted.intercept} | dict(zip([*used, *_MEASURES], fitted.coefficients, strict=True))
+    terms = ({"term": term, "coefficient": round(float(value), 6)} for term, value in coefficients.items())
+    return constant_rows(cases.sparkSession, terms)
 
 
 def with_probability(cases: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a false alarm to the output of ``case_features``."""
-    terms = F.array(*(_term(row.feature, row.value) * row.coefficient for row in model.collect()))
-    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    """Add the ``probability`` of a false alarm to the output of ``case_features``; an unseen category adds nothing."""
+    coefficients = F.create_map(*(F.lit(value) for row in model.collect() for value in (row.term, row.coefficient)))
+
+    def weight(term: Column | str) -> Column:
+        return F.coalesce(coefficients[term], F.lit(0.0))
+
+    measured = sum((F.col(name) * weight(name) for name in _MEASURES), weight("intercept"))
+    log_odds = F.aggregate(_buckets(), measured, lambda total, bucket: total + weight(bucket))
     return cases.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """Measure labelled, scored cases: their counts, the area under the ROC curve and the Brier score.
-
-    Scores are counted in fine bins first, so only the bins pass through the running sum.
-    """
-    bins = scored.groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin")).agg(
+    """Measure labelled, scored cases: their counts, the exact area under the ROC curve and the Brier score."""
+    scores = scored.groupBy("probability").agg(
         F.expr("count_if(label = 1) AS dismissed"),
         F.expr("count_if(label = 0) AS confirmed"),
         F.expr("sum(pow(probability - label, 2)) AS squared_error"),
     )
-    outranked = F.sum("confirmed").over(Window.orderBy("bin")) - F.col("confirmed") / 2
-    return bins.withColumn("outranked", outranked).selectExpr(
+    return with_running_total(scores, ["probability"], "confirmed").selectExpr(
         "coalesce(sum(dismissed), 0) AS false_positives",
         "coalesce(sum(confirmed), 0) AS resolved",
-        "try_divide(sum(dismissed * outranked), double(sum(dismissed)) * sum(confirmed)) AS roc_auc",
+        "try_divide(sum(dismissed * (running_total - confirmed / 2)), 1D * sum(dismissed) * sum(confirmed)) AS roc_auc",
         "sum(squared_error) / sum(dismissed + confirmed) AS brier_score",
     )
 
 
-def _term(feature: str, value: str | None) -> Column:
-    if feature == "intercept":
-        return F.lit(1.0)
-    return F.col(feature) if value is None else F.col(feature).eqNullSafe(value).cast("double")
+def _buckets() -> Column:
+    return F.array(*(F.concat_ws("#", F.lit(name), F.pmod(F.hash(name), F.lit(_BUCKETS))) for name in _CATEGORIES))

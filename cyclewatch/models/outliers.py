@@ -45,7 +45,7 @@ def learned_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str | No
         for name in SIGNALS
         for function, role in (("avg", "mean"), ("var_pop", "variance"))
     ]
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         learned = changes.overwrite("code_patterns", signals.groupBy(*CODE_KEY).agg(F.count("*").alias("n"), *moments))
     deviations = lookup(signals, _code_norms(learned.result()), CODE_KEY).selectExpr(
         "record_id", *CODE_KEY, "peers", *(f"{_squared_deviation(name)} AS {name}" for name in SIGNALS)

@@ -1,135 +1,70 @@
 """Find the recurring root causes in the free text of analyst notes.
 
 A cause is a group of words that keep turning up in the same notes, in whatever order or phrasing.
-Spark counts how often words meet; only that table of fixed size is clustered locally. Nothing here
-knows the causes, their number or the language in advance.
+Greetings and courtesies form such groups too. They are told apart by weight: a note that gives one
+cause needs no other, whereas a courtesy comes on top. Nothing here knows the causes, their number
+or the language in advance.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.operators.frames import limit_fan_in, lookup
-from cyclewatch.session import materialize
+from cyclewatch.models.word_groups import group_words
+from cyclewatch.operators.frames import lookup
+from cyclewatch.operators.ordering import with_position
+from cyclewatch.session import stage
 from cyclewatch.sources.warehouse import open_output, read_table
 
 UNCLASSIFIED = "unclassified"
 
 _WORD = r"[\p{L}\p{M}]+"
-_FIRST_SENTENCE = r"\p{L}[^.!?;。\r\n]*"
+_SENTENCE = r"\p{L}[^.!?;。\r\n]*"
 
-# The model knows at most this many words, each from the first sentence of at least this share of the notes.
-_VOCABULARY_SIZE = 1000
-_MIN_SHARE = 0.001
-
-# Two groups of words describe one cause if their words correlate this much on average.
-_MIN_CORRELATION = 0.05
-
-# One word may be chance, so a note must use this many words of a cause to be given it.
+# One word may be chance, so a text must use this many words of a group to mention it.
 _MIN_MATCHES = 2
 
 # How many key words and typical findings the report shows per cause.
 _SHOWN = 5
 
-_CAUSE_WORDS = pa.schema({"cause_id": pa.int32(), "word": pa.string(), "weight": pa.float64()})
-
 
 def note_root_causes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report each recurring root cause with its notes, cases, codes and the verdicts on those cases.
 
-    A cause is named by the sentence that most often opens its notes. Notes that fit no cause are
-    counted under cause 0, 'unclassified'. Stores the words of each cause as ``cause_words`` and the
-    cause of each note as ``note_causes``.
+    Causes are numbered from the most frequent, and named by the sentence that most often states
+    them. Notes that fit no cause are counted under cause 0, 'unclassified'. Stores the words of each
+    cause as ``cause_words`` and the cause of each note as ``note_causes``.
     """
-    texts = materialize(with_words(read_table(spark, data_dir, "analyst_notes")).drop("note"))
-    cause_words = discover_causes(texts)
-    assigned = texts.join(assign_causes(texts, cause_words), "note_id", "left").selectExpr(
-        "note_id", "anomaly_id", "noted_at", "coalesce(cause_id, 0) AS cause_id", "array_join(opening, ' ') AS finding"
-    )
-    with open_output(spark, out_dir).transaction() as changes:
-        changes.overwrite("cause_words", cause_words)
-        written = changes.overwrite("note_causes", assigned)
-    figures = _figures(written.result(), read_table(spark, data_dir, "anomaly_cases"))
-    report = _wording(written.result(), cause_words).join(figures, "cause_id", "right")
+    notes = stage(read_table(spark, data_dir, "analyst_notes").withColumn("words", _words(F.col("note"))))
+    groups = stage(group_words(notes))
+    explained = stage(_best_explanations(notes, groups))
+    causes = with_position(explained.groupBy("group").count(), [F.desc("count"), "group"])
+    causes = causes.selectExpr("group", "int(position) AS cause_id")
+    notes = notes.join(lookup(explained, causes, "group"), "note_id", "left").fillna(0, ["cause_id"])
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
+        words = changes.overwrite("cause_words", lookup(groups, causes, "group", "inner").drop("group"))
+        assigned = changes.overwrite("note_causes", notes.select("note_id", "anomaly_id", "noted_at", "cause_id"))
+    figures = _figures(assigned.result(), read_table(spark, data_dir, "anomaly_cases"))
+    report = _wording(notes, words.result()).join(figures, "cause_id", "right")
     return report.fillna(UNCLASSIFIED, ["root_cause"]).orderBy(F.desc("note_count"), "cause_id")
 
 
-def with_words(notes: DataFrame) -> DataFrame:
-    """Add the distinct ``words`` of the whole note and the ``opening``, the words of its first sentence."""
-    text = F.lower("note")
-    return notes.withColumns(
-        {
-            "words": F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)),
-            "opening": F.regexp_extract_all(F.regexp_extract(text, _FIRST_SENTENCE, 0), F.lit(_WORD), 0),
-        }
-    )
-
-
-def discover_causes(texts: DataFrame) -> DataFrame:
-    """List the words of each cause with their ``weight``: how closely they go with its other words."""
-    note_count = texts.count()
-    vocabulary = _vocabulary(texts, note_count)
-    entries = []
-    if vocabulary:
-        correlation = _correlation(texts, vocabulary, note_count)
-        groups = [group for group in _group_by_average_link(correlation) if len(group) >= _MIN_MATCHES]
-        for cause_id, group in enumerate(groups, start=1):
-            weights = (correlation[np.ix_(group, group)].sum(axis=1) - 1) / (len(group) - 1)
-            # Words like "the" end up in some group too, but only loosely tied to it.
-            entries += [
-                {"cause_id": cause_id, "word": vocabulary[index], "weight": float(weight)}
-                for index, weight in zip(group, weights, strict=True)
-                if weight >= np.median(weights) / 2
-            ]
-    return texts.sparkSession.createDataFrame(pa.Table.from_pylist(entries, _CAUSE_WORDS))
-
-
-def assign_causes(texts: DataFrame, cause_words: DataFrame) -> DataFrame:
-    """Give each note the ``cause_id`` whose words weigh most in it; a note that fits none gets no row."""
-    return (
-        lookup(texts.select("note_id", F.explode("words").alias("word")), cause_words, "word", "inner")
-        .groupBy("note_id", "cause_id")
-        .agg(F.count("*").alias("matches"), F.round(F.sum("weight"), 9).alias("weight"))
-        .where(F.col("matches") >= _MIN_MATCHES)
-        .groupBy("note_id")
-        .agg(F.max_by("cause_id", F.struct("weight", "cause_id")).alias("cause_id"))
-    )
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
-def _vocabulary(texts: DataFrame, note_count: int) -> list[str]:
-    """Choose the commonest words of first sentences, which leaves out the courtesies that end a note."""
-    counts = texts.select(F.explode(F.array_distinct("opening")).alias("word")).groupBy("word").count()
-    recurring = counts.where(F.col("count") >= max(2, _MIN_SHARE * note_count))
-    return [row.word for row in recurring.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+def _best_explanations(notes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each note that mentions any ``group`` the one that explains it best.
 
-
-def _correlation(texts: DataFrame, vocabulary: list[str], note_count: int) -> np.ndarray:
-    """Correlate the presence of the words over all notes, from the Gram matrix of their indicators."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True)
-    indicators = MLUtils.convertVectorColumnsFromML(vectorizer.transform(limit_fan_in(texts)).select("present"))
-    # One empty note is imagined, so that a word which is in all the others still varies.
-    together = RowMatrix(indicators, numCols=len(vocabulary)).computeGramianMatrix().toArray() / (note_count + 1)
-    covariance = together - np.outer(together.diagonal(), together.diagonal())
-    deviation = np.sqrt(covariance.diagonal())
-    return covariance / np.outer(deviation, deviation)
-
-
-def _group_by_average_link(correlation: np.ndarray) -> list[list[int]]:
-    """Start with a group per word, and merge the two most correlated groups while any are close enough."""
-    groups = {index: [index] for index in range(len(correlation))}
-    links = correlation.copy()
-    np.fill_diagonal(links, -np.inf)
-    while links.max() >= _MIN_CORRELATION:
-        kept, merged = sorted(np.unravel_index(links.argmax(), links.shape))
-        sizes = len(groups[kept]), len(groups[merged])
-        links[kept] = links[:, kept] = np.average(links[[kept, merged]], axis=0, weights=sizes)
-        links[merged] = links[:, merged] = -np.inf
-        groups[kept] += groups.pop(merged)
-    return list(groups.values())
+    A group's displacement is how many fewer other groups its notes mention than the remaining notes
+    do. That is about 1 for a cause, less for a courtesy and 0 for a greeting that every note has.
+    """
+    used = lookup(notes.select("note_id", F.explode("words").alias("word")), groups, "word", "inner")
+    mentions = used.groupBy("note_id", "group").agg(F.count("*").alias("matches")).where(f"matches >= {_MIN_MATCHES}")
+    mentions = stage(mentions.withColumn("in_note", F.count("*").over(Window.partitionBy("note_id"))))
+    elsewhere = (mentions.count() - F.sum("in_note")) / (notes.count() - F.count("*") + 1)
+    displacement = F.greatest(F.least(elsewhere - F.avg("in_note") + 1, F.lit(1)), F.lit(0.1))
+    weighed = lookup(mentions, mentions.groupBy("group").agg(displacement.alias("displacement")), "group")
+    return weighed.groupBy("note_id").agg(F.expr("max_by(group, struct(pow(displacement, 3) * ln(1 + matches), group)) group"))
 
 
 def _figures(assigned: DataFrame, cases: DataFrame) -> DataFrame:
@@ -152,23 +87,29 @@ def _figures(assigned: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def _wording(assigned: DataFrame, cause_words: DataFrame) -> DataFrame:
-    """Describe each cause by its commonest first sentence, those that recur, and its weightiest words."""
-    commonest = Window.partitionBy("cause_id").orderBy(F.desc("count"), "finding")
-    findings = (
-        assigned.groupBy("cause_id", "finding")
+def _wording(notes: DataFrame, cause_words: DataFrame) -> DataFrame:
+    """Describe each cause by the commonest sentences that are mostly in its words, and by its weightiest words."""
+    sentences = notes.select("cause_id", F.explode(F.regexp_extract_all("note", F.lit(_SENTENCE), 0)).alias("sentence"))
+    words = F.regexp_extract_all(F.lower("sentence"), F.lit(_WORD), 0).alias("words")
+    counted = sentences.groupBy("cause_id", words).agg(F.count("*").alias("uses")).withColumn("word", F.explode("words"))
+    stating = (
+        lookup(counted, cause_words, ["cause_id", "word"], "semi")
+        .groupBy("cause_id", "words", "uses")
         .count()
-        .withColumn("rank", F.row_number().over(commonest))
-        .where(F.col("rank") <= _SHOWN)
-        .groupBy("cause_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "count", "finding"))).alias("ranked"))
-    )
-    words = cause_words.groupBy("cause_id").agg(
-        F.expr("sort_array(collect_list(struct(weight, word)), false).word AS words")
+        .where(f"count >= greatest({_MIN_MATCHES}, size(words) / 2) AND uses > 1")
     )
-    return findings.join(words, "cause_id").selectExpr(
+    findings = _leading(stating.withColumn("findings", F.array_join("words", " ")), "findings", "uses")
+    key_words = _leading(cause_words, "word", "weight")
+    return key_words.join(findings, "cause_id", "left").selectExpr(
         "cause_id",
-        "ranked[0].finding AS root_cause",
-        "array_join(filter(ranked, entry -> entry.count > 1).finding, '; ') AS findings",
-        f"array_join(slice(words, 1, {_SHOWN}), ', ') AS key_words",
+        "coalesce(findings[0], array_join(word, ' ')) AS root_cause",
+        "coalesce(array_join(findings, '; '), '') AS findings",
+        "array_join(word, ', ') AS key_words",
     )
+
+
+def _leading(rows: DataFrame, column: str, by: str) -> DataFrame:
+    """List each cause's few values of ``column`` with the greatest ``by``."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("cause_id").orderBy(F.desc(by), column)))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", column)))[column].alias(column)
+    return ranked.where(F.col("rank") <= _SHOWN).groupBy("cause_id").agg(in_order)

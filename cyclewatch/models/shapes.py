@@ -35,7 +35,7 @@ def ladder_shape_clusters(
         {"cluster": number, "centre": centre, "size": F.lit(size).cast("bigint")}
         for number, (centre, size) in enumerate(zip(centres, sizes, strict=True))
     ]
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         changes.overwrite("shape_centres", constant_rows(spark, rows) if rows else no_rows(spark, _CENTRE_COLUMNS))
     assigned = _with_nearest(shapes, centres or [[0.0] * len(_AXES)])
     return assigned.select("record_id", F.array(*_AXES).alias("shape"), "cluster", F.sqrt("squared").alias("distance"))

@@ -32,11 +32,6 @@ def breach_details(breaching: DataFrame, rule: BusinessRule = DEFAULT_BUSINESS_R
     """Describe each breach as a new case: links, type, score, reason, review defaults and ``further`` columns."""
     score = (F.abs("active_vs_avg") / rule.absolute_limit() + F.abs("pct_vs_avg") / rule.percent_limit()) / 2
     bands = [F.when(F.col("base_score") >= start, name) for name, start in _SEVERITY_SCORES.items()]
-    description = F.format_string(
-        REASON_TEMPLATE,
-        dollars(F.expr("round(abs(exact_change), 3)"), "#,##0.###"),
-        percent(F.expr("round(exact_percent, 1)")),
-    )
     scored = with_decimal_change(breaching).withColumn("base_score", score)
     return scored.withColumn("severity", F.coalesce(*bands, F.lit("low"))).select(
         *RECORD_LINKS,
@@ -47,7 +42,7 @@ def breach_details(breaching: DataFrame, rule: BusinessRule = DEFAULT_BUSINESS_R
         F.col("pct_vs_avg").alias("percent_change"),
         "base_score",
         F.expr("least(base_score, 1) AS anomaly_score"),
-        description.alias("description"),
+        _breach_text().alias("description"),
         "severity",
         F.when(F.col("severity") == "critical", CRITICAL_IMPACT).otherwise(ORDINARY_IMPACT).alias("business_impact"),
         *_review_defaults(),
@@ -55,6 +50,31 @@ def breach_details(breaching: DataFrame, rule: BusinessRule = DEFAULT_BUSINESS_R
     )
 
 
+def with_dashboard_figures(records: DataFrame, rule: BusinessRule = DEFAULT_BUSINESS_RULE) -> DataFrame:
+    """Add the figures that the dashboard shows, each rounded once from its exact value.
+
+    A percentage is a fraction, and 0 unless its base is positive. Only a breach has a score, which
+    is always 1 since it reaches both limits, and a reason.
+    """
+    step = "(active_amount - amount_1_ago)"
+
+    def fraction(change: str, base: str, percentage: str) -> Column:
+        shown = f"CASE WHEN {base} > 0 THEN round({percentage}, 2) / 100 WHEN {change} IS NOT NULL THEN 0 END"
+        return F.expr(shown).cast("decimal(25,4)")
+
+    return with_decimal_change(with_features(records)).select(
+        *records.columns,
+        F.col("exact_average").cast(MONEY).alias("rolling_average"),
+        F.col("exact_change").cast("decimal(16,2)").alias("active_vs_avg"),
+        fraction("exact_change", "exact_average", "exact_percent").alias("avg_percent"),
+        F.expr(step).alias("mom_change"),
+        fraction(step, "amount_1_ago", f"{step} * 100 / amount_1_ago").alias("mom_percent"),
+        F.when(rule.breach(), 1).cast("decimal(10,4)").alias("anomaly_score"),
+        F.when(rule.breach(), _breach_text()).alias("anomaly_reason"),
+        rule.absolute_limit().try_cast("decimal(10,4)").alias("threshold"),
+    )
+
+
 def flag_details(audited: DataFrame) -> DataFrame:
     """Describe each record that the statistical rule flagged, with the clause that flagged it."""
     anomaly_type = (
@@ -93,6 +113,11 @@ def one_case_per_record(cases: DataFrame) -> DataFrame:
     return first_per_key(cases, ["record_id"], ["anomaly_id"])
 
 
+def _breach_text() -> Column:
+    change = dollars(F.expr("round(abs(exact_change), 3)"), "#,##0.###")
+    return F.format_string(REASON_TEMPLATE, change, percent(F.expr("round(exact_percent, 1)")))
+
+
 def _review_defaults() -> list[Column]:
     return [
         F.lit(RECOMMENDED_ACTION).alias("recommended_action"),

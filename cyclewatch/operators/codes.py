@@ -33,12 +33,19 @@ def with_listed_description(rows: DataFrame, lists: DataFrame, type_column: str
     return described.selectExpr(*(name for name in rows.columns if name != "description"), "description")
 
 
+def with_master_description(records: DataFrame, master: DataFrame) -> DataFrame:
+    """Add the master's text for each record's code as the last column, ``code_description``."""
+    described = lookup(records, master.selectExpr("code_id", "description AS code_description"), "code_id")
+    return described.selectExpr(*records.columns, "code_description")
+
+
 def merge_codes(master: DataFrame, rows: DataFrame, id_shift: int, whole_master: bool = True) -> DataFrame:
     """Get or create the codes of incoming ``rows``; return them, or the whole master, with an ``action``.
 
     The rows carry their file's ``created_at`` and count in order of arrival: the last description
     that is not empty replaces the master's. An unseen code is dated by its first file, and its id
-    is its lowest ``row_id`` plus ``id_shift``.
+    is its lowest ``row_id`` plus ``id_shift``. Of a pair that the master repeats, only the row with
+    the lowest id is merged.
     """
     latest_text = "max(if(description != '', struct(created_at, file_id, row_id, description), NULL)).description"
     incoming = (
@@ -50,17 +57,19 @@ def merge_codes(master: DataFrame, rows: DataFrame, id_shift: int, whole_master:
             F.expr(f"{latest_text} AS _text"),
         )
     )
+    targets = incoming.join(code_ids(master), list(CODE_KEY), "left").withColumns(
+        {"_is_new": F.col("code_id").isNull(), "code_id": F.coalesce("code_id", "_id")}
+    )
     action = (
-        F.when(F.col("code_id").isNull(), "inserted")
+        F.when(F.col("_is_new"), "inserted")
         .when(F.expr("_text IS NOT NULL AND _text IS DISTINCT FROM description"), "updated")
         .otherwise("unchanged")
     )
-    merged = master.join(incoming, list(CODE_KEY), "full" if whole_master else "right").withColumns(
+    merged = master.join(targets, ["code_id", *CODE_KEY], "full" if whole_master else "right").withColumns(
         {
             "action": action,
-            "code_id": F.coalesce("code_id", "_id"),
             "description": F.coalesce("_text", "description"),
-            "first_seen_date": F.expr("if(code_id IS NULL, _first_seen, first_seen_date)"),
+            "first_seen_date": F.expr("if(_is_new, _first_seen, first_seen_date)"),
         }
     )
     return merged.select(*master.columns, "action")

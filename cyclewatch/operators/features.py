@@ -21,7 +21,7 @@ FEATURES = (
 
 MOMENTS = ("mean_diff", "stddev_diff")
 
-_HISTORY_MONTHS = " + ".join(f"int({name} IS NOT NULL)" for name in HISTORY)
+HISTORY_MONTHS = " + ".join(f"int({name} IS NOT NULL)" for name in HISTORY)
 _ANY_HISTORY = f"coalesce({', '.join(HISTORY)}) IS NOT NULL"
 
 
@@ -74,7 +74,7 @@ def _with_whole_units(rows: DataFrame) -> DataFrame:
         whole = f"rint({scaled})"
         return whole if is_stored else f"if({whole} / _per_dollar = {amount}, {whole}, {scaled})"
 
-    months = f"nullif({_HISTORY_MONTHS}, 0)"
+    months = f"nullif({HISTORY_MONTHS}, 0)"
     history = " + ".join(f"coalesce({units(name)}, 0)" for name in HISTORY)
     previous, active = units("amount_1_ago"), units("active_amount")
     return rows.selectExpr("*", f"{'1e2' if is_stored else finest} AS _per_dollar").selectExpr(
@@ -105,7 +105,7 @@ def with_decimal_change(records: DataFrame) -> DataFrame:
     return (
         records.selectExpr(
             "*",
-            f"CAST(nullif({_HISTORY_MONTHS}, 0) AS decimal(1,0)) AS _months",
+            f"CAST(nullif({HISTORY_MONTHS}, 0) AS decimal(1,0)) AS _months",
             f"CAST({history} AS decimal(16,2)) AS _history",
         )
         .selectExpr("*", "CAST(_months * active_amount - _history AS decimal(16,2)) AS _change")

@@ -10,6 +10,8 @@ NOTE_LIST = "array<struct<analyst_name:string,note:string,noted_at:timestamp_ntz
 # The fields that the JSON body of a posted note must have.
 _BODY_FIELDS = ("anomalyId", "analystName", "note")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_RESPELLED_NUMBER = r":\s*(-0|-?[0-9]+[.eE])"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
 
 
 def judge_requests(requests: DataFrame, cases: DataFrame) -> DataFrame:
@@ -52,16 +54,16 @@ def rejected_requests(judged: DataFrame) -> DataFrame:
     return judged.where("outcome != 'accepted'").selectExpr("request_id", "received_at", "body", "outcome AS reason")
 
 
-def with_notes(cases: DataFrame, notes: DataFrame) -> DataFrame:
-    """Add ``notes``: all notes on the case, oldest first, and an empty list without any."""
+def with_notes(cases: DataFrame, notes: DataFrame, key: str = "anomaly_id") -> DataFrame:
+    """Add ``notes``: all notes with the case's ``key``, oldest first, and an empty list without any."""
     thread = F.expr(
         "transform(sort_array(collect_list(struct(noted_at, note_id, analyst_name, note))),"
         " entry -> struct(entry.analyst_name, entry.note, entry.noted_at))"
     )
     # Notes without a case are dropped first, or they would be gathered into one huge list.
-    on_cases = lookup(notes, cases.select("anomaly_id"), "anomaly_id", "semi")
-    threads = on_cases.groupBy("anomaly_id").agg(thread.cast(NOTE_LIST).alias("notes"))
-    return cases.join(threads, "anomaly_id", "left").withColumn("notes", F.coalesce("notes", F.array().cast(NOTE_LIST)))
+    on_cases = lookup(notes, cases.select(key), key, "semi")
+    threads = on_cases.groupBy(key).agg(thread.cast(NOTE_LIST).alias("notes"))
+    return cases.join(threads, key, "left").withColumn("notes", F.coalesce("notes", F.array().cast(NOTE_LIST)))
 
 
 def _with_fields(requests: DataFrame) -> DataFrame:
@@ -70,9 +72,18 @@ def _with_fields(requests: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores whatever follows. So the body is parsed
     as the first of two array elements; the second holds the body's hash, which no body can imitate,
     and is reached only if the body ends where its object ends.
+
+    The parser also respells numbers, 1.10 as 1.1. So a body with such a number is read once more
+    with all its numbers in quotes, which keeps their own text.
     """
     element = ", ".join(f"{name}: string" for name in (*_BODY_FIELDS, "seal"))
     wrapped = F.expr("""'[' || body || ',{"seal":"' || sha2(body, 256) || '"}]'""")
     parsed = requests.withColumn("_parsed", F.from_json(wrapped, f"array<struct<{element}>>", _STRICT_JSON))
     is_object = r"startswith(btrim(body, ' \t\r\n'), '{') AND get(_parsed, 1).seal = sha2(body, 256)"
-    return parsed.withColumn("fields", F.expr(f"if({is_object}, get(_parsed, 0), NULL)")).drop("_parsed")
+    quoted = F.when(F.col("body").rlike(_RESPELLED_NUMBER), F.regexp_replace("body", _STRING_OR_NUMBER, '"$1$2"'))
+    parsed = parsed.withColumn("_verbatim", F.from_json(quoted, f"struct<{element}>"))
+    fields = ", ".join(
+        rf"coalesce(if(_parsed[0].{name} RLIKE r'^[\[{{]', NULL, _verbatim.{name}), _parsed[0].{name}) AS {name}"
+        for name in _BODY_FIELDS
+    )
+    return parsed.withColumn("fields", F.expr(f"if({is_object}, struct({fields}), NULL)")).drop("_parsed", "_verbatim")

@@ -1,6 +1,7 @@
 """Positions, top-k lists and samples, none of which sorts a table in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The rows are sorted across all tasks and numbered within each partition. Only one count per
     partition is collected, to turn those local numbers into global ones.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    starts = [1]
-    for index in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(index, 0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
-    return numbered.withColumn("position", start + F.col("_slot") % (1 << _ROW_BITS)).drop("_slot")
+    numbered, before = _sorted_with_totals_before(rows, order, F.lit(1))
+    return numbered.withColumn("position", before + F.col("_slot") % (1 << _ROW_BITS) + 1).drop("_slot")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+    """Add ``running_total``, the sum of a whole-numbered ``column`` up to and including each row, in the same way."""
+    numbered, before = _sorted_with_totals_before(rows, order, F.col(column))
+    within_partition = F.sum(column).over(Window.partitionBy(_partition()).orderBy("_slot"))
+    return numbered.withColumn("running_total", before + within_partition).drop("_slot")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -48,3 +50,15 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """
     drawn = rows.orderBy(F.xxhash64(F.lit(seed).cast("bigint"), key), key).limit(size)
     return drawn.where(rows.select(F.count("*")).scalar() >= size)
+
+
+def _sorted_with_totals_before(rows: DataFrame, order: Sequence[Column | str], size: Column) -> tuple[DataFrame, Column]:
+    """Sort the rows into a ``_slot`` each, and give each the total ``size`` of the partitions before its own."""
+    numbered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    sizes = dict(numbered.groupBy(_partition()).agg(F.sum(size)).collect())
+    totals = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return numbered, F.from_json(F.lit(str(list(totals))), "array<bigint>")[_partition()]
+
+
+def _partition() -> Column:
+    return F.shiftright("_slot", _ROW_BITS).cast("int")

@@ -2,9 +2,11 @@
 
 The statistical rule compares a row with the rest of its cycle. The business rule compares it with
 fixed limits for its bill type. A test on an undefined figure is false, never null.
+
+A rule with ``on_cells`` expects rows from ``parse_fine_amounts``, and is exact on their cells too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,12 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import GRAND_TOTAL
 from cyclewatch.operators.features import FEATURES, MOMENTS, cycle_moments, with_features, z_score
+from cyclewatch.operators.fine_amounts import (
+    change_against_dollars,
+    change_against_share,
+    dollar_literal,
+    share_literal,
+)
 from cyclewatch.operators.frames import lookup
 from cyclewatch.session import stage
 
@@ -35,6 +43,7 @@ class StatisticalRule:
 
     z_limit: float = Z_LIMIT
     change_limit: float = CHANGE_LIMIT
+    on_cells: bool = False
 
     def z_hit(self) -> Column:
         """Tell whether the z-score exceeds its limit in size."""
@@ -42,7 +51,10 @@ class StatisticalRule:
 
     def percent_hit(self) -> Column:
         """Tell whether the change against the average exceeds its relative limit in size."""
-        return _holds(F.abs("pct_vs_avg") > self.change_limit)
+        hit = _holds(F.abs("pct_vs_avg") > self.change_limit)
+        if not self.on_cells:
+            return hit
+        return F.coalesce(F.expr(change_against_share(">", share_literal(self.change_limit))), hit)
 
     def flags_alone(self) -> Column:
         """Tell whether the row is flagged whatever the rest of its cycle holds."""
@@ -68,6 +80,7 @@ class BusinessRule:
     absolute_limits: Mapping[str, float] = field(default_factory=ABSOLUTE_LIMITS.copy)
     percent_limits: Mapping[str, float] = field(default_factory=PERCENT_LIMITS.copy)
     type_column: str = "bill_type"
+    on_cells: bool = False
 
     def __post_init__(self) -> None:
         types = set(self.absolute_limits)
@@ -88,7 +101,12 @@ class BusinessRule:
 
     def over_limits(self) -> Column:
         """Tell whether the change reaches both limits in size."""
-        return reaches_limits(self._by_type(self.absolute_limits), self._by_type(self.percent_limits))
+        reaches = reaches_limits(self._by_type(self.absolute_limits), self._by_type(self.percent_limits))
+        if not self.on_cells:
+            return reaches
+        dollars = change_against_dollars(">=", self._by_type(self.absolute_limits, dollar_literal))
+        share = change_against_share(">=", self._by_type(self.percent_limits, share_literal))
+        return F.coalesce(F.expr(f"{dollars} AND {share}"), reaches)
 
     def breach(self) -> Column:
         """Tell whether the change reaches both limits from a positive average, which opens a case."""
@@ -104,8 +122,8 @@ class BusinessRule:
         )
         return F.when(self.covers(), clause)
 
-    def _by_type(self, limits: Mapping[str, float]) -> str:
-        branches = " ".join(f"WHEN '{name}' THEN double('{float(limit)}')" for name, limit in limits.items())
+    def _by_type(self, limits: Mapping[str, float], literal: Callable[[float], str] = "double('{}')".format) -> str:
+        branches = " ".join(f"WHEN '{name}' THEN {literal(float(limit))}" for name, limit in limits.items())
         return f"CASE {self.type_column} {branches} END"
 
 

@@ -10,16 +10,13 @@ from cyclewatch.operators.cases import one_case_per_record, records_of, with_cas
 from cyclewatch.operators.features import with_decimal_change, with_features
 from cyclewatch.operators.frames import lookup, within_range
 from cyclewatch.operators.notes import NOTE_LIST, with_notes
-from cyclewatch.operators.ordering import first_rows, with_position
+from cyclewatch.operators.ordering import with_position, with_running_total
 from cyclewatch.operators.rules import alarm_band, alarm_weight
-from cyclewatch.session import materialize
+from cyclewatch.session import stage
 from cyclewatch.sources.warehouse import read_table
 
 PAGE_SIZES = (25, 50, 100, 200)
 
-# Up to this position a page is cut from each task's first rows; deeper pages need a full sort.
-SHALLOW_ROWS = 2000
-
 
 def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every case with its cycle, code, record and notes, numbered from the newest.
@@ -52,15 +49,17 @@ def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole detail table in order: each record with its cycle, code, case and notes.
 
     The latest processed cycle comes first, then bill type and code. Records whose cycle or code is
-    unknown cannot be shown and are left out; ``dq_orphans`` lists them.
+    unknown cannot be shown and are left out; ``dq_orphans`` lists them. A record with several cases
+    shows the first one's severity and the notes of them all.
     """
     records = with_features(read_table(spark, data_dir, "billing_data")).select(
         "record_id", "cycle_id", "code_id", *CODE_KEY, "active_amount", "rolling_average", "mom_change"
     )
     cases = read_table(spark, data_dir, "anomaly_cases").select("record_id", "anomaly_id", "severity")
-    cases = with_notes(one_case_per_record(cases), read_table(spark, data_dir, "analyst_notes"))
-    table = lookup(records, _labelled(read_table(spark, data_dir, "billing_cycles")), "cycle_id", "inner")
-    table = lookup(lookup(table, _code_descriptions(spark, data_dir), "code_id", "inner"), cases, "record_id")
+    notes = lookup(read_table(spark, data_dir, "analyst_notes"), cases, "anomaly_id", "inner")
+    table = lookup(records, with_notes(one_case_per_record(cases), notes, "record_id"), "record_id")
+    table = lookup(table, _labelled(read_table(spark, data_dir, "billing_cycles")), "cycle_id", "inner")
+    table = lookup(table, _code_descriptions(spark, data_dir), "code_id", "inner")
     return table.orderBy(*_detail_order()).selectExpr(
         "record_id",
         "cycle_label",
@@ -113,6 +112,9 @@ def filtered_page(
 
     ``cycle_text`` may occur anywhere in the label MM-CC-YYYY, so '12' also finds December, while
     ``cycle_number`` selects exactly one cycle number. ``month`` is YYYY-MM.
+
+    Records are only counted per cycle. Those of the cycles that reach into the page are then sorted,
+    so a deep page costs no more than the first.
     """
     _check_page(page, size)
     cycles = read_table(spark, data_dir, "billing_cycles")
@@ -127,13 +129,15 @@ def filtered_page(
     if bill_type:
         records = records.where(F.col("bill_type") == bill_type)
 
-    passing = lookup(records, _labelled(cycles), "cycle_id", "inner")
-    order, last = _detail_order(), page * size
-    numbered = first_rows(passing, order, last) if last <= SHALLOW_ROWS else with_position(passing, order)
-    shown = materialize(numbered.where(F.col("position").between(last - size + 1, last)))
+    counted = stage(records.groupBy("cycle_id").count().join(_labelled(cycles), "cycle_id"))
+    first, last = (page - 1) * size + 1, page * size
+    covering, skipped = cycles_covering(counted, first, last)
+    passing = lookup(within_range(records, covering, "cycle_id"), covering, "cycle_id", "inner")
+    numbered = with_position(passing, _detail_order()).withColumn("position", F.col("position") + skipped)
+    shown = numbered.where(F.col("position").between(first, last))
     # The page has at most 200 rows, so it goes to the cases and they need no shuffle.
     cases = read_table(spark, data_dir, "anomaly_cases").join(F.broadcast(shown), "record_id", "semi")
-    total = records.groupBy("cycle_id").count().join(cycles, "cycle_id").select(F.sum("count")).scalar()
+    total = counted.select(F.sum("count")).scalar()
     flagged = with_case_flag(shown, cases).withColumn("total_records", total)
     return flagged.orderBy("position").limit(size).selectExpr(
         "record_id",
@@ -168,6 +172,23 @@ def page_summary(spark: SparkSession, data_dir: str, size: int = 50) -> DataFram
     )
 
 
+def cycles_covering(counted: DataFrame, first: int, last: int) -> tuple[DataFrame, int]:
+    """Keep the cycles with a record from position ``first`` to ``last``, and count the records before those cycles.
+
+    The records of cycles processed at the same time are interleaved, so such cycles stay together.
+    At most one time per position is collected.
+    """
+    times = counted.groupBy("processed_at").agg(F.sum("count").alias("records"))
+    times = with_running_total(times, [F.desc_nulls_last("processed_at")], "records")
+    reaching = times.withColumn("before", F.expr("running_total - records"))
+    reaching = reaching.where(f"running_total >= {first} AND before < {last}").collect()
+    is_covering = F.exists(
+        F.array(*(F.lit(row.processed_at and str(row.processed_at)) for row in reaching)).cast("array<timestamp_ntz>"),
+        lambda time: time.eqNullSafe(F.col("processed_at")),
+    )
+    return counted.where(is_covering), min((row.before for row in reaching), default=0)
+
+
 def _detail_order() -> list[Column]:
     return [F.desc_nulls_last("processed_at"), F.asc("bill_type"), F.asc("billing_code"), F.asc("record_id")]
 

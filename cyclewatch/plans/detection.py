@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import AMOUNTS, SERIES_KEY
 from cyclewatch.functions.periods import first_day, has_valid_month, month_index
 from cyclewatch.operators.cases import breach_details, breaches, with_case_flag
-from cyclewatch.operators.features import change_statistics, is_dropped, with_features, z_score
-from cyclewatch.operators.frames import keep, lookup
+from cyclewatch.operators.features import cycle_moments, is_dropped, with_features, z_score
+from cyclewatch.operators.frames import keep, lookup, stack
 from cyclewatch.operators.ladders import build_ladders
 from cyclewatch.operators.rules import (
     Z_LIMIT,
@@ -18,9 +18,10 @@ from cyclewatch.operators.rules import (
     audit,
     clearly_above,
 )
-from cyclewatch.operators.settings import configured_rules, current_settings
-from cyclewatch.session import materialize
-from cyclewatch.sources.warehouse import open_output, read_table
+from cyclewatch.operators.settings import configured_rules
+from cyclewatch.plans.maintenance import settings_in_force
+from cyclewatch.session import stage
+from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
 
 
 def ladder_features(spark: SparkSession, data_dir: str, zero_base: str = "inf") -> DataFrame:
@@ -60,8 +61,8 @@ def ladder_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_statistical_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the whole history by the statistical rule as it is set today.
 
-    The limits are the latest in ``config_changes``. ``z_hit`` and ``pct_hit`` show each clause on its
-    own, so that the effect of a changed setting can be traced.
+    The limits are the latest in ``settings`` and ``config_changes``. ``z_hit`` and ``pct_hit`` show each
+    clause on its own, so that the effect of a changed setting can be traced.
     """
     rule, _ = _configured_rules(spark, data_dir)
     return audit(read_table(spark, data_dir, "billing_data"), "cycle_id", rule).select(
@@ -72,7 +73,7 @@ def configured_statistical_flags(spark: SparkSession, data_dir: str) -> DataFram
 def configured_business_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that the business rule flags with the configured limits, and why.
 
-    Each row carries the two limits that it was held to, which are the latest in ``config_changes``.
+    Each row carries the two limits that it was held to, the latest in ``settings`` and ``config_changes``.
     """
     _, rule = _configured_rules(spark, data_dir)
     judged = with_features(read_table(spark, data_dir, "billing_data").where(rule.covers())).select(
@@ -92,7 +93,7 @@ def anomaly_details(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``anomaly_details`` also holds the links, the current value and the recommended action.
     """
     details = breach_details(breaches(read_table(spark, data_dir, "billing_data")))
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         written = changes.overwrite("anomaly_details", details)
     return written.result().select(
         "record_id",
@@ -131,26 +132,25 @@ def iterative_zscore_outliers(
 ) -> DataFrame:
     """Peel off each cycle's outliers layer by layer, since the largest ones hide the others.
 
-    Only a table with one row per cycle moves from pass to pass. It gains the mean and deviation of
-    each pass, which is enough to tell for any record whether and when it was removed.
+    Each pass carries on with only the cycles that have just lost a record, and the passes end when
+    none has.
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
     features = with_features(read_table(spark, data_dir, "billing_data"))
-    changes = materialize(features.select("record_id", "cycle_id", "active_vs_avg"))
-    changes = changes.where("active_vs_avg IS NOT NULL AND cycle_id IS NOT NULL")
-    remaining, known, removals = changes, [], []
+    remaining, removals = features.select("record_id", "cycle_id", "active_vs_avg"), []
     for number in range(1, passes + 1):
-        names = [f"mean_{number}", f"deviation_{number}"]
-        statistics = remaining.groupBy("cycle_id", *known).agg(*change_statistics()).toDF("cycle_id", *known, *names)
-        known += names
-        z = z_score(*names)
-        finding = F.struct(F.lit(number).alias("found_in_round"), z.alias("z_score"))
-        removals.append(F.when(clearly_above(F.abs(z), z_limit), finding))
-        judged = lookup(changes, statistics, "cycle_id").withColumn("removal", F.coalesce(*removals))
-        remaining = judged.withColumn("active_vs_avg", F.expr("if(removal IS NULL, active_vs_avg, NULL)"))
-    return judged.where("removal IS NOT NULL").select("record_id", "cycle_id", "removal.*")
+        scored = lookup(remaining, stage(cycle_moments(remaining, "cycle_id")), "cycle_id")
+        scored = stage(scored.select(*remaining.columns, z_score().alias("z_score")))
+        is_outlier = clearly_above(F.abs("z_score"), z_limit)
+        removed = scored.where(is_outlier)
+        removals.append(removed.select("record_id", "cycle_id", F.lit(number).alias("found_in_round"), "z_score"))
+        if removed.isEmpty():
+            break
+        going_on = removed.select("cycle_id").distinct()
+        remaining = lookup(scored.where(~is_outlier).drop("z_score"), going_on, "cycle_id", "semi")
+    return stack(removals)
 
 
 def _configured_rules(spark: SparkSession, data_dir: str) -> tuple[StatisticalRule, BusinessRule]:
-    return configured_rules(current_settings(spark, read_table(spark, data_dir, "config_changes")))
+    return configured_rules(settings_in_force(Warehouse(spark, data_dir)))

@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import CODE_KEY
 from cyclewatch.functions.periods import cycle_label, month_start
-from cyclewatch.operators.codes import with_listed_description
+from cyclewatch.operators.codes import with_listed_description, with_master_description
 from cyclewatch.operators.cycles import newest_cycles_holding
 from cyclewatch.operators.features import cycle_moments, with_features
 from cyclewatch.operators.frames import lookup, with_figures, within_range
@@ -17,11 +17,11 @@ from cyclewatch.operators.rules import with_verdict
 from cyclewatch.session import materialize, stage
 from cyclewatch.sources.by_cycle import write_by_cycle
 from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
-from cyclewatch.sources.workbook_writer import write_workbooks
+from cyclewatch.sources.workbook_writer import SHEET_CAPACITY, write_workbooks
 
 logger = logging.getLogger(__name__)
 
-_EXPORT_ORDER = ("bill_type", "billing_code", "record_id")
+EXPORT_ORDER = ("bill_type", "billing_code", "record_id")
 
 
 def export_cycle_data(
@@ -34,9 +34,9 @@ def export_cycle_data(
     anything is written.
     """
     export = _audited_export(spark, data_dir, _requested_cycles(spark, data_dir, cycle_id))
-    with open_output(spark, out_dir).transaction() as changes:
-        written = write_by_cycle(changes, "cycle_export", export, "cycle_id", _EXPORT_ORDER).result()
-        write_by_cycle(changes, "cycle_export_anomalies", written.where("is_anomaly"), "cycle_id", _EXPORT_ORDER)
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
+        written = write_by_cycle(changes, "cycle_export", export, "cycle_id", EXPORT_ORDER).result()
+        write_by_cycle(changes, "cycle_export_anomalies", written.where("is_anomaly"), "cycle_id", EXPORT_ORDER)
     return written.select(
         "record_id",
         "cycle_id",
@@ -54,23 +54,21 @@ def export_cycle_workbooks(
     data_dir: str,
     out_dir: str | None = None,
     cycle_id: int | None = None,
-    rows_per_workbook: int = 50_000,
+    rows_per_workbook: int = SHEET_CAPACITY,
 ) -> DataFrame:
     """Export every stored cycle, or just one, as an xlsx workbook, and list the files.
 
     The sheet 'All_Data' holds all rows, and a sheet 'Anomalies' the flagged ones if there are any.
-    A cycle of more than ``rows_per_workbook`` rows runs on in further files. They all go to a new
-    folder below ``cycle_workbook_files``. An unknown ``cycle_id`` raises ``LookupError`` before
-    anything is written.
+    Only a cycle that no sheet can hold runs on in further files, unless ``rows_per_workbook`` is set
+    lower. They all go to a new folder below ``cycle_workbook_files``. An unknown ``cycle_id`` raises
+    ``LookupError`` before anything is written.
     """
     cycles = _requested_cycles(spark, data_dir, cycle_id)
     export = _audited_export(spark, data_dir, cycles)
-    name = F.concat_ws("_", F.lit("Full_Cycle_Data"), cycle_label(), "cycle_id")
-    books = cycles.select("cycle_id", name.alias("name"))
-    sheets = {"All_Data": F.lit(True), "Anomalies": F.col("is_anomaly")}
-    with open_output(spark, out_dir).transaction() as changes:
+    books = named_by_cycle(cycles, "Full_Cycle_Data")
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         folder = changes.new_folder("cycle_workbook_files")
-        workbooks = write_workbooks(export, books, sheets, _EXPORT_ORDER, folder, rows_per_workbook)
+        workbooks = write_workbooks(export, books, export_sheets(), EXPORT_ORDER, folder, rows_per_workbook)
         listing = workbooks.drop("content").withColumn("folder", F.lit(folder))
         written = changes.overwrite("cycle_export_workbooks", listing)
     return written.result().select("cycle_id", "file_name", "data_rows")
@@ -87,7 +85,7 @@ def export_recent_records(
     newest = newest_cycles_holding(records, records, count)
     recent = materialize(first_rows(newest, [F.desc("cycle_id"), "record_id"], count))
     if not recent.isEmpty():
-        with open_output(spark, out_dir).transaction() as changes:
+        with open_output(spark, data_dir, out_dir).transaction() as changes:
             changes.overwrite("recent_records", recent.drop("position"), "csv")
     return recent.select("record_id", "position", "cycle_id", *CODE_KEY, "active_amount", "description")
 
@@ -109,7 +107,7 @@ def processing_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     counted = with_figures(with_figures(cycles, records, "cycle_id"), errors, "cycle_id")
     history = with_position(counted, [F.desc_nulls_last("processed_at"), F.desc("cycle_id")])
     history = history.withColumn("cycle_date", month_start())
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         changes.overwrite("processing_history", history, "csv")
         for cycle in history.take(shown):
             logger.info(
@@ -134,11 +132,21 @@ def write_spot_reports(warehouse: Warehouse, cycle_ids: Sequence[int], descripti
     records = warehouse.read("billing_data").where(F.col("cycle_id").isin(*cycle_ids))
     outputs = {
         "spot_report": with_listed_description(records.where("is_anomaly"), description_lists),
-        "spot_export": _with_master_description(records, warehouse.read("billing_codes")),
+        "spot_export": with_master_description(records, warehouse.read("billing_codes")),
     }
     with warehouse.transaction() as changes:
         for name, rows in outputs.items():
-            changes.overwrite(name, rows.orderBy("cycle_id", *_EXPORT_ORDER), "csv", partition_by="cycle_id")
+            changes.overwrite(name, rows.orderBy("cycle_id", *EXPORT_ORDER), "csv", partition_by="cycle_id")
+
+
+def named_by_cycle(cycles: DataFrame, stem: str) -> DataFrame:
+    """Name a workbook for each cycle by its label and its id."""
+    return cycles.select("cycle_id", F.concat_ws("_", F.lit(stem), cycle_label(), "cycle_id").alias("name"))
+
+
+def export_sheets() -> dict[str, Column]:
+    """Say which records go on which sheet of a full export."""
+    return {"All_Data": F.lit(True), "Anomalies": F.col("is_anomaly")}
 
 
 def _requested_cycles(spark: SparkSession, data_dir: str, cycle_id: int | None) -> DataFrame:
@@ -156,9 +164,4 @@ def _audited_export(spark: SparkSession, data_dir: str, cycles: DataFrame) -> Da
     records = with_features(within_range(read_table(spark, data_dir, "billing_data"), cycles, "cycle_id"))
     moments = stage(cycle_moments(records, "cycle_id").join(cycles.select("cycle_id"), "cycle_id"))
     audited = with_verdict(lookup(records, moments, "cycle_id", "inner"))
-    return _with_master_description(audited, read_table(spark, data_dir, "billing_codes"))
-
-
-def _with_master_description(records: DataFrame, master: DataFrame) -> DataFrame:
-    described = lookup(records, master.selectExpr("code_id", "description AS code_description"), "code_id")
-    return described.selectExpr(*records.columns, "code_description")
+    return with_master_description(audited, read_table(spark, data_dir, "billing_codes"))

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import CODE_KEY, CYCLE_PERIOD, SHEET_OF_TYPE
 from cyclewatch.functions.display import dollars, or_not_available, percent
-from cyclewatch.operators.cycles import cycle_counts, newest_cycles_holding, summarize_months
-from cyclewatch.operators.features import is_new_code, with_decimal_change, with_features
-from cyclewatch.operators.frames import keep, lookup, side_by_side, with_figures
+from cyclewatch.operators.cycles import cycle_counts, summarize_months
+from cyclewatch.operators.features import cycle_moments, is_new_code, with_decimal_change, with_features
+from cyclewatch.operators.frames import lookup, side_by_side, with_figures, within_range
 from cyclewatch.operators.ordering import draw, first_rows, with_position
-from cyclewatch.operators.rules import DEFAULT_STATISTICAL_RULE, audit
-from cyclewatch.session import materialize
+from cyclewatch.operators.rules import audit, with_verdict
+from cyclewatch.session import materialize, stage
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
 
+# The search for recent anomalies starts with this many cycle ids, and grows by this factor.
+_WIDENING = 64
+
 
 def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cycles, records, codes and bill types that the warehouse holds, in one row.
@@ -87,12 +90,16 @@ def monthly_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_history(spark: SparkSession, data_dir: str, billing_code: str = "EV-MISC") -> DataFrame:
     """Follow one billing code through every load that holds it, starting with the latest.
 
-    Whether a record is an anomaly rests on its whole cycle, not only on this code's records.
+    Whether a record is an anomaly rests on its whole cycle, not only on this code's records. So the
+    amounts of the cycles that hold the code are measured, and no others.
     """
-    audited = audit(read_table(spark, data_dir, "billing_data"), "cycle_id")
+    records = read_table(spark, data_dir, "billing_data")
+    own = stage(records.where(F.col("billing_code") == billing_code))
+    holding = lookup(within_range(records, own, "cycle_id"), own.select("cycle_id").distinct(), "cycle_id", "semi")
+    audited = with_verdict(lookup(with_features(own), cycle_moments(with_features(holding), "cycle_id"), "cycle_id"))
     times = read_table(spark, data_dir, "billing_cycles").select("cycle_id", "processed_at")
     shown = ("cycle_id", "bill_type", "active_amount", "rolling_average", "active_vs_avg", "is_anomaly", "processed_at")
-    history = lookup(audited.where(F.col("billing_code") == billing_code), times, "cycle_id", "inner")
+    history = lookup(audited, times, "cycle_id", "inner")
     numbered = with_position(history.select("record_id", *shown), [F.desc_nulls_last("processed_at"), "record_id"])
     return numbered.select("record_id", "position", *shown)
 
@@ -144,13 +151,20 @@ def first_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_anomalies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Show the first anomalies of the newest cycles as text; halves round to even.
 
-    Most anomalies show without a z-score. The list cannot reach further back than the first
-    ``count`` of those, so only the cycles from there on need their statistics.
+    It audits the highest cycle ids first, and widens that range until it holds ``count`` anomalies or
+    the whole table. Of the older cycles only the ids are read.
     """
     records = read_table(spark, data_dir, "billing_data")
-    evident = keep(with_features(records), DEFAULT_STATISTICAL_RULE.flags_alone())
-    flagged = audit(newest_cycles_holding(records, evident, count), "cycle_id").where("is_anomaly")
-    return with_decimal_change(first_rows(flagged, [F.desc("cycle_id"), "record_id"], count)).select(
+    lowest, highest = records.selectExpr("coalesce(min(cycle_id), 0)", "coalesce(max(cycle_id), 0)").first()
+    reach = _WIDENING
+    while True:
+        start = max(highest - reach, lowest)
+        flagged = audit(records.where(F.col("cycle_id") >= start), "cycle_id").where("is_anomaly")
+        found = materialize(first_rows(flagged, [F.desc("cycle_id"), "record_id"], count))
+        if start == lowest or found.count() == count:
+            break
+        reach *= _WIDENING
+    return with_decimal_change(found).select(
         "record_id",
         "position",
         *CODE_KEY,

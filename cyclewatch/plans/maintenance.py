@@ -7,26 +7,32 @@ from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import first_day, has_valid_month, month_index
 from cyclewatch.operators.codes import code_ids, merge_codes
 from cyclewatch.operators.cycles import cycle_counts
-from cyclewatch.operators.frames import lookup, mark_present, no_rows, stack, with_figures
+from cyclewatch.operators.frames import lookup, mark_present, stack, with_figures
 from cyclewatch.operators.rules import audit
 from cyclewatch.operators.settings import current_settings
 from cyclewatch.session import materialize, stage
 from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
-from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
+from cyclewatch.sources.warehouse import Warehouse, open_output
 
 _STORED_TABLES = ("billing_cycles", "billing_codes", "billing_data", "processing_log", "anomaly_cases", "analyst_notes")
 
 
-def create_tables(warehouse: Warehouse, *setting_changes: DataFrame) -> DataFrame:
-    """Create the tables that are absent, store the settings with one row per name, and return them."""
-    stored = [warehouse.read("settings")] if warehouse.has("settings") else []
-    settings = current_settings(warehouse.spark, *stored, *setting_changes)
+def settings_in_force(warehouse: Warehouse) -> DataFrame:
+    """Apply the stored settings and ``config_changes``, where there are any, to the defaults."""
+    sources = filter(warehouse.has, ("settings", "config_changes"))
+    return current_settings(warehouse.spark, *map(warehouse.read, sources))
+
+
+def create_tables(warehouse: Warehouse, settings: DataFrame | None = None) -> DataFrame:
+    """Create the tables that are absent and return the stored settings: those given, else as they were or the defaults."""
     with warehouse.transaction() as changes:
         for name in _STORED_TABLES:
             if not warehouse.has(name):
-                changes.overwrite(name, no_rows(warehouse.spark, SCHEMAS[name]))
-        if not stored or not settings.subtract(stored[0]).isEmpty():
+                changes.clear(name, SCHEMAS[name])
+        if not warehouse.has("settings"):
+            changes.overwrite("settings", current_settings(warehouse.spark) if settings is None else settings)
+        elif settings is not None and not settings.subtract(warehouse.read("settings")).isEmpty():
             changes.overwrite("settings", settings)
     return warehouse.read("settings")
 
@@ -36,7 +42,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Tables that exist keep their rows, so running it again changes nothing.
     """
-    settings = create_tables(open_output(spark, out_dir), read_table(spark, data_dir, "config_changes"))
+    warehouse = open_output(spark, data_dir, out_dir)
+    settings = create_tables(warehouse, settings_in_force(warehouse))
     return settings.select("config_name", "config_value", "numeric_value", "change_id")
 
 
@@ -46,9 +53,9 @@ def code_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns each code and type as 'inserted', 'updated' or 'unchanged'. Known codes keep their id and
     date, so no link changes and a second merge changes nothing.
     """
-    rows = read_table(spark, data_dir, "sheet_rows")
-    arrivals = read_table(spark, data_dir, "cycle_files").select("file_id", "created_at")
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
+    rows = warehouse.read_declared("sheet_rows")
+    arrivals = warehouse.read("cycle_files").select("file_id", "created_at")
     with warehouse.transaction() as changes:
         shift = reserve_ids(changes, "code_id", *rows.selectExpr("min(row_id)", "max(row_id)").first())
         incoming = lookup(rows, arrivals, "file_id", "inner")
@@ -64,7 +71,7 @@ def cycle_stats_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     The figures are its records, anomalies, distinct codes, distinct bill types and billed amount; all
     are 0 for a cycle without records.
     """
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
     statistics = cycle_counts(
         audit(warehouse.read_declared("billing_data"), "cycle_id"),
         F.count_distinct("billing_code").alias("unique_codes"),
@@ -79,7 +86,7 @@ def code_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     A code that was never used gets zeros and no months, which marks it for retirement.
     """
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
     month = F.when(has_valid_month(), month_index())
     usage = (
         audit(warehouse.read_declared("billing_data"), "cycle_id")
@@ -97,18 +104,19 @@ def code_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None, status: str = "void") -> DataFrame:
     """Take withdrawn loads out of the warehouse, with their records and cases but not the notes on them.
 
-    Returns every deleted row and changed note. The cycles' log events stay too, as general events.
+    The cycles' log events stay too, as general events. Returns every row that is deleted or changed.
     Links that dangled before are left as they are.
     """
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
     cycles = stage(warehouse.read("billing_cycles").where(F.col("status") == status).select("cycle_id"))
-    records = stage(lookup(warehouse.read("billing_data"), cycles, "cycle_id", "semi").select("record_id"))
+    records = stage(warehouse.read_matching("billing_data", cycles).select("record_id"))
     cases = mark_present(warehouse.read("anomaly_cases"), cycles, "cycle_id", "_cycle_gone")
     cases = mark_present(cases, records, "record_id", "_record_gone")
     cases = stage(cases.where("_cycle_gone OR _record_gone").select("anomaly_id"))
     all_notes = warehouse.read("analyst_notes")
     notes = mark_present(mark_present(all_notes, cycles, "cycle_id", "_cycle_gone"), cases, "anomaly_id", "_case_gone")
     notes = notes.where("_cycle_gone OR _case_gone")
+    events = lookup(warehouse.read("processing_log"), cycles, "cycle_id", "semi")
 
     if not cycles.isEmpty():
         cleared = {
@@ -116,15 +124,11 @@ def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             "anomaly_id": F.expr("if(_case_gone, NULL, anomaly_id)"),
         }
         with warehouse.transaction() as changes:
-            changes.delete("billing_data", cycles)
-            changes.delete("billing_cycles", cycles)
-            changes.delete("flagged_records", cycles)
+            for table in ("billing_data", "billing_cycles", "flagged_records", "cycle_feeds", "processing_log"):
+                changes.delete(table, cycles)
+            changes.append("processing_log", events.withColumn("cycle_id", F.lit(None).cast("bigint")))
             changes.delete("anomaly_cases", cases)
             changes.upsert("analyst_notes", notes.withColumns(cleared).select(*all_notes.columns), ["note_id"])
-            if warehouse.has("processing_log"):
-                events = lookup(warehouse.read("processing_log"), cycles, "cycle_id", "semi")
-                changes.append("processing_log", events.withColumn("cycle_id", F.lit(None).cast("bigint")))
-                changes.delete("processing_log", cycles)
 
     unlinked = "CASE WHEN NOT _case_gone THEN 'cycle' WHEN NOT _cycle_gone THEN 'case' ELSE 'both' END || '_unlinked'"
     deleted = [
@@ -132,14 +136,15 @@ def purge_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         for table, ids in {"billing_cycles": cycles, "billing_data": records, "anomaly_cases": cases}.items()
     ]
     changed = notes.selectExpr("'analyst_notes' AS table_name", "note_id AS row_id", f"{unlinked} AS action")
-    return stack([*deleted, changed])
+    logged = events.selectExpr("'processing_log' AS table_name", "log_id AS row_id", "'cycle_unlinked' AS action")
+    return stack([*deleted, changed, logged])
 
 
 def compact_table(spark: SparkSession, data_dir: str, table: str = "processing_log") -> DataFrame:
     """Rewrite a table that many small appends have scattered into files of even size, in place."""
     warehouse = Warehouse(spark, data_dir)
     rows = warehouse.read(table)
-    if len(warehouse.table(table).paths) > 1:
+    if len(warehouse.table(table).folders) > 1:
         with warehouse.transaction() as changes:
             changes.overwrite(table, rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
     return warehouse.read(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import CODE_KEY, CYCLE_PERIOD
 from cyclewatch.functions.amounts import money_total
 from cyclewatch.functions.periods import cycle_label, first_day, month_index
-from cyclewatch.operators.cases import breach_details, one_case_per_record, records_of
+from cyclewatch.operators.cases import breach_details, one_case_per_record, records_of, with_dashboard_figures
 from cyclewatch.operators.codes import code_ids
 from cyclewatch.operators.features import with_features
 from cyclewatch.operators.frames import constant_rows, lookup
@@ -16,6 +16,7 @@ from cyclewatch.operators.notes import with_notes
 from cyclewatch.operators.ordering import first_per_key
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE
 from cyclewatch.plans.dashboard import monthly_totals, recent_cycles, top_anomaly_codes
+from cyclewatch.session import stage
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
 
@@ -29,7 +30,7 @@ def dashboard_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     a warehouse of its own, which all dashboard jobs can read. Its ids and times derive from the
     data, so every run gives the same store. Returns its cycles.
     """
-    store = open_output(spark, out_dir)
+    store = open_output(spark, data_dir, out_dir)
     if store.root == Warehouse(spark, data_dir).root:
         raise ValueError("the dashboard's store must be separate from the warehouse it is built from")
     master = read_table(spark, data_dir, "billing_codes")
@@ -61,8 +62,9 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the dashboard's seven result sets as JSON lines, together with a manifest of their sizes.
 
     Each section becomes the table ``snapshot_<section>``. Its entries are counted as they are written.
+    Records come with their average, changes, percentages, score and reason.
     """
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         writes, sizes = [], []
         for section, entries in _sections(spark, data_dir):
             counter = Observation()
@@ -76,8 +78,38 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     return manifest
 
 
+def publish_dashboard_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every record and case as JSON lines, with average, changes, percentages, score and reason.
+
+    Writes ``published_records`` and ``published_cases``. Each case also keeps its record's figures
+    in ``anomaly_cases``, beside all that analysts entered. Returns the records' figures as published.
+    """
+    warehouse = open_output(spark, data_dir, out_dir)
+    cases = warehouse.read("anomaly_cases")
+    first_cases = cases.groupBy("record_id").agg(F.min("anomaly_id").alias("anomaly_id"))
+    records = stage(with_dashboard_figures(lookup(warehouse.read_declared("billing_data"), first_cases, "record_id")))
+    figures = records.where("anomaly_id IS NOT NULL").selectExpr(
+        "record_id",
+        "anomaly_score",
+        "threshold",
+        "active_amount AS current_value",
+        "rolling_average AS expected_value",
+        "avg_percent AS percent_change",
+        "anomaly_reason AS description",
+    )
+    figures = figures.withColumns({name: F.col(name).cast("double") for name in ("anomaly_score", "percent_change")})
+    with warehouse.transaction() as changes:
+        changes.overwrite("published_records", records, "json")
+        stored = changes.overwrite("anomaly_cases", lookup(cases.drop(*figures.columns[1:]), figures, "record_id"))
+        changes.overwrite("published_cases", stored.result(), "json")
+    shown = ("rolling_average", "active_vs_avg", "avg_percent", "mom_change", "mom_percent")
+    return records.select("record_id", *shown, "anomaly_score", "anomaly_reason", "anomaly_id")
+
+
 def _sections(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
     notes, cases, records, cycles, codes = (read_table(spark, data_dir, name) for name in _CHILDREN_FIRST)
+    reviewed = with_dashboard_figures(records_of(cases, records))
+    records = with_dashboard_figures(records)
 
     def with_parents(rows: DataFrame) -> DataFrame:
         return _nest(_nest(rows, cycles, "cycle_id", "cycle"), codes, "code_id", "code")
@@ -86,7 +118,7 @@ def _sections(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFra
     newest_cycle_first = F.desc_nulls_last("cycle.processed_at")
     yield "billing_data", details.orderBy(newest_cycle_first, "bill_type", "billing_code", "record_id")
 
-    anomalies = _nest(with_parents(with_notes(cases, notes)), records_of(cases, records), "record_id", "record")
+    anomalies = _nest(with_parents(with_notes(cases, notes)), reviewed, "record_id", "record")
     yield "anomalies", anomalies.orderBy(F.desc("created_at"), "anomaly_id")
 
     recent = cycles.join(recent_cycles(spark, data_dir).drop("processed_at"), "cycle_id")

@@ -20,8 +20,8 @@ from cyclewatch.domain import (
     SEVERITIES,
 )
 from cyclewatch.functions.amounts import money_total, parse_money, parse_number
-from cyclewatch.functions.periods import first_day, has_valid_month, month_index
-from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.functions.periods import first_day, has_valid_month, month_index, month_start
+from cyclewatch.operators.frames import lookup, mark_present, stack
 from cyclewatch.session import materialize
 from cyclewatch.sources.warehouse import read_table
 
@@ -72,6 +72,8 @@ ALLOWED_VALUES = {
     },
 }
 
+_STANDS = "status IS DISTINCT FROM 'void'"
+
 
 def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gaps in each delivered file's required columns.
@@ -216,7 +218,8 @@ def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cycles whose records repeat those of another cycle, and so count twice in every total.
 
     Cycles are compared by a fingerprint of their periods, codes and amounts that ignores ids and
-    order, so no two cycles ever meet. Of equal cycles the one with the lowest id is the original.
+    order, so no two cycles ever meet. Of equal cycles the original is the one with the lowest id
+    among those that stand; a void or unlisted cycle is the original only if none does.
     """
     # The amounts are hashed with their gaps, because a hash passes over nulls as if they were absent.
     content = [*CYCLE_PERIOD, *CODE_KEY, *AMOUNTS, *map(F.isnull, AMOUNTS)]
@@ -227,7 +230,9 @@ def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cycle_id")
         .agg(F.count("*").alias("record_count"), money_total().alias("total_amount"), *digests)
     )
-    originals = cycles.groupBy(*fingerprint).agg(F.min("cycle_id").alias("original_cycle_id"))
+    standing = read_table(spark, data_dir, "billing_cycles").where(_STANDS)
+    original = F.expr("min_by(cycle_id, struct(NOT stands, cycle_id)) AS original_cycle_id")
+    originals = mark_present(cycles, standing, "cycle_id", "stands").groupBy(*fingerprint).agg(original)
     repeats = lookup(cycles, originals, fingerprint).where("cycle_id != original_cycle_id")
     return repeats.select("cycle_id", "original_cycle_id", "record_count", "total_amount")
 
@@ -239,7 +244,7 @@ def missing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     first load up to the latest month of any feed. Voided loads do not count.
     """
     cycles = read_table(spark, data_dir, "billing_cycles").where(has_valid_month())
-    loads = cycles.where("file_path IS NOT NULL AND status IS DISTINCT FROM 'void'").select(
+    loads = cycles.where(f"file_path IS NOT NULL AND {_STANDS}").select(
         F.regexp_extract("file_path", "(?s)^(.*)/", 1).alias("feed"), "cycle_number", month_index().alias("month")
     )
     next_load = F.lead("month").over(Window.partitionBy("feed", "cycle_number").orderBy("month"))
@@ -254,6 +259,28 @@ def missing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months for which a feed owes a cycle by its schedule, and has no load that stands.
+
+    A cycle is owed for every month that one period of ``feed_schedules`` covers whole, from the
+    first to the last month that any feed has delivered. Unlike ``missing_cycles`` this finds a
+    feed that never started, and leaves alone one whose agreement was paused, ended or handed over.
+    """
+    cycles = read_table(spark, data_dir, "billing_cycles").where(_STANDS).where(month_start().isNotNull())
+    loads = cycles.select("cycle_id", "cycle_number", month_index().alias("month"))
+    first, last = loads.selectExpr("coalesce(min(month), 1)", "coalesce(max(month), 0)").first()
+    periods = read_table(spark, data_dir, "feed_schedules").selectExpr(
+        "feed_id",
+        "cycle_number",
+        f"greatest({first}L, 12 * year(valid_from) + month(valid_from) - int(day(valid_from) = 1)) AS first",
+        f"least({last}L, 12 * year(valid_to) + month(valid_to) - 1 - int(valid_to < last_day(valid_to))) AS last",
+    )
+    due = periods.where("first <= last").selectExpr("feed_id", "cycle_number", "explode(sequence(first, last)) AS month")
+    delivered = loads.join(read_table(spark, data_dir, "cycle_feeds"), "cycle_id").select(due.columns)
+    missed = due.distinct().join(delivered.distinct(), due.columns, "anti")
+    return missed.select("feed_id", "cycle_number", first_day(F.col("month")).alias("month_start"))
+
+
 def _bad_values(rows: DataFrame, table: str) -> DataFrame:
     """Check all columns of a table in one scan."""
     offending = {

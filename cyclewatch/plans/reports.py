@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import SHEET_OF_TYPE
 from cyclewatch.operators.codes import with_listed_description
 from cyclewatch.operators.features import parse_amounts, with_features
-from cyclewatch.operators.frames import keep
+from cyclewatch.operators.fine_amounts import FINE, parse_fine_amounts
 from cyclewatch.operators.rules import (
     ABSOLUTE_LIMITS,
     CHANGE_LIMIT,
@@ -18,7 +18,7 @@ from cyclewatch.operators.rules import (
     StatisticalRule,
     audit,
 )
-from cyclewatch.session import materialize
+from cyclewatch.session import materialize, stage
 from cyclewatch.sources.by_cycle import write_by_cycle
 from cyclewatch.sources.warehouse import open_output, read_table
 from cyclewatch.sources.workbook_writer import write_workbooks
@@ -37,7 +37,7 @@ def anomaly_report(
     the run before. ``fetch_cycle`` reads one file's part of it.
     """
     flagged = _flagged(read_table(spark, data_dir, "sheet_rows"), data_dir, StatisticalRule(z_limit, change_limit))
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         report = write_by_cycle(changes, "anomaly_report", flagged, "file_id", ["row_id"])
     return report.result().select(
         "row_id",
@@ -58,18 +58,19 @@ def anomaly_report_workbooks(
     """Deliver the anomaly report of every cycle file, or of just one, as a formatted xlsx workbook.
 
     The files ``Anomalies_file_<file_id>.xlsx`` go to a new folder below ``anomaly_workbook_files``,
-    and the table ``anomaly_workbooks`` lists them. A file without anomalies gets a header only.
+    and the table ``anomaly_workbooks`` lists them. A file without anomalies gets a header only. One
+    with more than a sheet can hold gets a workbook per ``part``, and a warning in the job's log.
     """
     rows = read_table(spark, data_dir, "sheet_rows")
     if file_id is not None:
         rows = rows.where(F.col("file_id") == file_id)
     flagged = _flagged(rows, data_dir, StatisticalRule())
     books = rows.select("file_id").distinct().selectExpr("file_id", "'Anomalies_file_' || file_id AS name")
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         folder = changes.new_folder("anomaly_workbook_files")
         workbooks = write_workbooks(flagged, books, {"Anomalies": F.lit(True)}, ["row_id"], folder)
         written = changes.overwrite("anomaly_workbooks", workbooks.withColumn("folder", F.lit(folder)))
-    return written.result().select("file_id", "data_rows", "content")
+    return written.result().select("file_id", "part", "data_rows", "content")
 
 
 def business_rule_audit(
@@ -85,22 +86,21 @@ def business_rule_audit(
     arguments override the defaults by type. Writes the flagged rows as ``business_report`` and all
     rows as the CSV table ``full_cycle_table``.
     """
-    rule = BusinessRule(
-        {**ABSOLUTE_LIMITS, **(absolute_limits or {})}, {**PERCENT_LIMITS, **(percent_limits or {})}, "audit_type"
-    )
+    limits = {**ABSOLUTE_LIMITS, **(absolute_limits or {})}, {**PERCENT_LIMITS, **(percent_limits or {})}
+    rule = BusinessRule(*limits, "audit_type", on_cells=True)
     sheet = F.col("sheet_name")
     audit_type = F.coalesce(*(F.when(sheet == name, bill_type) for bill_type, name in SHEET_OF_TYPE.items()))
     charges = read_table(spark, data_dir, "sheet_rows").where(sheet.isin(*SHEET_OF_TYPE.values()))
-    audited = (
-        with_features(parse_amounts(charges.withColumn("audit_type", audit_type)))
+    judged = (
+        with_features(parse_fine_amounts(charges.withColumn("audit_type", audit_type)))
         .withColumn("reason", rule.reason())
         .withColumn("is_anomaly", F.col("reason").isNotNull())
+        .drop(FINE)
     )
-    lists = read_table(spark, data_dir, "code_descriptions")
-    flagged = keep(audited, F.col("is_anomaly"))
-    with open_output(spark, out_dir).transaction() as changes:
-        changes.overwrite("full_cycle_table", with_listed_description(audited, lists, "audit_type"), "csv")
-        changes.overwrite("business_report", with_listed_description(flagged, lists, "audit_type"))
+    audited = stage(with_listed_description(judged, read_table(spark, data_dir, "code_descriptions"), "audit_type"))
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
+        changes.overwrite("full_cycle_table", audited, "csv")
+        changes.overwrite("business_report", audited.where("is_anomaly"))
     return audited.select("row_id", "file_id", "audit_type", "billing_code", "active_vs_avg", "is_anomaly", "reason")
 
 

@@ -19,16 +19,20 @@ def anomaly_case_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Existing cases keep all that analysts entered: they are 'confirmed' if their record breaches and
     'unconfirmed' otherwise. Should a record have several cases, the one with the lowest id stays and
-    the others move to ``duplicate_cases``.
+    takes over the notes of the others, which move to ``duplicate_cases``. An opened case is stored
+    with its score, expected value and reason.
     """
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
     cases = warehouse.read("anomaly_cases")
     kept = one_case_per_record(cases)
     now = F.localtimestamp()
-    details = breach_details(breaches(warehouse.read_declared("billing_data")), created_at=now, updated_at=now)
-    found = materialize(details.select(*(name for name in details.columns if name in cases.columns)))
+    found = materialize(breach_details(breaches(warehouse.read_declared("billing_data")), created_at=now, updated_at=now))
     with warehouse.transaction() as changes:
-        changes.append("duplicate_cases", cases.join(kept, "anomaly_id", "anti"))
+        duplicates = changes.append("duplicate_cases", cases.join(kept, "anomaly_id", "anti")).result()
+        if not duplicates.isEmpty() and warehouse.has("analyst_notes"):
+            heirs = lookup(duplicates, kept.selectExpr("record_id", "anomaly_id AS heir"), "record_id")
+            notes = lookup(warehouse.read("analyst_notes"), heirs.select("anomaly_id", "heir"), "anomaly_id", "inner")
+            changes.upsert("analyst_notes", notes.drop("anomaly_id").withColumnRenamed("heir", "anomaly_id"), ["note_id"])
         shift = reserve_ids(changes, "anomaly_id", *found.selectExpr("min(record_id)", "max(record_id)").first())
         opened = found.join(kept, "record_id", "anti").withColumn("anomaly_id", F.col("record_id") + shift)
         changes.overwrite("anomaly_cases", stack([kept, opened]))
@@ -47,7 +51,7 @@ def notes_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     ``note_outcomes`` remembers every request that has been handled, so none is handled twice.
     """
-    warehouse = open_output(spark, out_dir, parent=data_dir)
+    warehouse = open_output(spark, data_dir, out_dir)
     requests = read_table(spark, data_dir, "note_requests")
     is_first_run = not warehouse.has("note_outcomes")
     if not is_first_run:
@@ -146,6 +150,6 @@ def research_file(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "precedent_note",
     )
     research = materialize(research)
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         changes.overwrite("research_file", research, "csv")
     return research

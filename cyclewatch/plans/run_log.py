@@ -4,12 +4,14 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import RUN_FAILED
 from cyclewatch.operators.frames import constant_rows
+from cyclewatch.operators.ordering import with_position
 from cyclewatch.sources.ids import reserve_ids
-from cyclewatch.sources.warehouse import Warehouse
+from cyclewatch.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +29,19 @@ def log_event(warehouse: Warehouse, level: str, message: str, cycle_id: int | No
         changes.append("processing_log", constant_rows(warehouse.spark, [event]))
 
 
+def log_errors(changes: Transaction, messages: DataFrame) -> None:
+    """Append each ``message`` to the processing log, as an error that belongs to no cycle."""
+    if count := messages.count():
+        events = with_position(messages, ["message"]).selectExpr(
+            f"position + {reserve_ids(changes, 'log_id', 1, count)} AS log_id",
+            "bigint(NULL) AS cycle_id",
+            "'ERROR' AS log_level",
+            "message",
+            "localtimestamp() AS logged_at",
+        )
+        changes.append("processing_log", events)
+
+
 @contextmanager
 def logged_stage(warehouse: Warehouse, stage: str) -> Iterator[None]:
     """Run one stage of a job; if it fails, say so in the processing log and let the error through."""

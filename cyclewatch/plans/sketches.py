@@ -35,7 +35,7 @@ def approx_distinct_codes(spark: SparkSession, data_dir: str, out_dir: str | Non
     sketch = F.hll_sketch_agg(F.xxhash64("billing_code"), _REGISTER_BITS)
     records = limit_fan_in(read_table(spark, data_dir, "billing_data").where(has_valid_month()))
     monthly = records.groupBy("bill_year", "bill_month").agg(F.count("*").alias("record_count"), sketch.alias("sketch"))
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         sketches = changes.overwrite("code_sketches", monthly)
     return estimate_codes(sketches.result().withColumn("period", F.explode(enclosing_periods())))
 

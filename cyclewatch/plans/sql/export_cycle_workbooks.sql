@@ -3,10 +3,10 @@ WITH sized AS (
            count(record_id) AS records
     FROM billing_cycles c LEFT JOIN billing_data USING (cycle_id) GROUP BY ALL
 ), volumes AS (
-    SELECT *, unnest(range(0, greatest(records, 1), 50000)) AS written_before FROM sized
+    SELECT *, unnest(range(0, greatest(records, 1), 1048575)) AS written_before FROM sized
 )
 SELECT cycle_id,
        'Full_Cycle_Data_' || label || '_' || cycle_id
-           || if(written_before > 0, '_part' || (written_before // 50000 + 1), '') || '.xlsx' AS file_name,
-       least(records - written_before, 50000) AS data_rows
+           || if(written_before > 0, '_part' || (written_before // 1048575 + 1), '') || '.xlsx' AS file_name,
+       least(records - written_before, 1048575) AS data_rows
 FROM volumes

@@ -11,3 +11,4 @@ UNION ALL
 SELECT 'analyst_notes', note_id,
        CASE WHEN by_cycle AND by_case THEN 'both_unlinked' WHEN by_cycle THEN 'cycle_unlinked' ELSE 'case_unlinked' END
 FROM notes WHERE by_cycle OR by_case
+UNION ALL SELECT 'processing_log', log_id, 'cycle_unlinked' FROM processing_log WHERE cycle_id IN (FROM cycles)

@@ -6,15 +6,16 @@ Cycle workbooks come from the table ``cycle_workbooks``, or with ``xlsx_dir`` fr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewatch.domain import SHEET_OF_TYPE
+from cyclewatch.domain import RUN_FAILED, SHEET_OF_TYPE
 from cyclewatch.operators.features import parse_amounts
 from cyclewatch.operators.frames import lookup, stack, with_figures, within_range
 from cyclewatch.operators.ordering import with_position
 from cyclewatch.operators.workbooks import audit_accepted, judge_workbooks, rejected_workbooks
+from cyclewatch.plans.run_log import log_errors
 from cyclewatch.session import stage
 from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
-from cyclewatch.sources.warehouse import Transaction, open_output, read_table
+from cyclewatch.sources.warehouse import Transaction, Warehouse, open_output, read_table
 from cyclewatch.sources.workbook_reader import (
     COLUMN_OF_HEADER,
     read_workbook_folder,
@@ -34,10 +35,10 @@ def read_workbook_rows(
 
     Unreadable workbooks give no rows; the table ``unreadable_workbooks`` reports them.
     """
-    workbooks = _workbooks(spark, data_dir, xlsx_dir)
+    workbooks = delivered_workbooks(spark, data_dir, xlsx_dir)
     lines = unpack_workbooks(workbooks)
     report = workbooks.drop("content").join(unreadable_workbooks(lines), "workbook_id")
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         unreadable = changes.overwrite("unreadable_workbooks", report)
     rows = lookup(lines, unreadable.result(), "workbook_id", "anti")
     return parse_amounts(rows).select("workbook_id", "sheet_name", "row_no", *COLUMN_OF_HEADER.values())
@@ -49,7 +50,7 @@ def workbook_structure_check(spark: SparkSession, data_dir: str, xlsx_dir: str |
     A missing amount column would load without complaint, as nulls. Extra sheets are counted but do no
     harm. The counts are null for a workbook that cannot be read to its end.
     """
-    headers = workbook_lines(_workbooks(spark, data_dir, xlsx_dir), headers_only=True)
+    headers = workbook_lines(delivered_workbooks(spark, data_dir, xlsx_dir), headers_only=True)
     is_required = F.col("sheet_name").isin(*SHEET_OF_TYPE.values())
     absent_headers = F.expr(" + ".join(f"int({name} IS NULL)" for name in COLUMN_OF_HEADER.values()))
     counts = {
@@ -72,9 +73,9 @@ def audit_workbooks(
     Writes what became of each workbook as ``workbook_outcomes``, all rows of the accepted ones as
     ``workbook_records``, and the rejected ones, with the reason, as ``workbook_quarantine``.
     """
-    workbooks = _workbooks(spark, data_dir, xlsx_dir)
+    workbooks = delivered_workbooks(spark, data_dir, xlsx_dir)
     lines = unpack_workbooks(workbooks)
-    with open_output(spark, out_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         judged = changes.overwrite("workbook_outcomes", judge_workbooks(workbooks, lines)).result()
         changes.overwrite("workbook_quarantine", rejected_workbooks(judged))
         records = changes.overwrite("workbook_records", audit_accepted(lines, judged)).result()
@@ -90,20 +91,9 @@ def extract_workbooks(
 
     Files are numbered in order of arrival and rows in reading order. Returns the ``file_id`` and
     the row count of every workbook seen so far. An unreadable one has no ``file_id``, and
-    ``extraction_errors`` says why.
+    ``extraction_errors`` and the processing log say why.
     """
-    workbooks = _workbooks(spark, data_dir, xlsx_dir)
-    warehouse = open_output(spark, out_dir, parent=data_dir)
-    if warehouse.has("extracted_workbooks"):
-        known = warehouse.read("extracted_workbooks")
-        # The ids are compared first, so that the content of the known workbooks is not shuffled.
-        new = stage(workbooks.select("workbook_id").join(known, "workbook_id", "anti"))
-        if new.isEmpty():
-            return known
-        workbooks = within_range(workbooks, new, "workbook_id").join(new, "workbook_id", "semi")
-    with warehouse.transaction() as changes:
-        _extract(changes, workbooks)
-    return warehouse.read("extracted_workbooks")
+    return extract_new(open_output(spark, data_dir, out_dir), delivered_workbooks(spark, data_dir, xlsx_dir))
 
 
 def load_description_lists(
@@ -123,15 +113,30 @@ def load_description_lists(
         if damage := unreadable_workbooks(lines).first():
             raise ValueError(f"a workbook of {name} is unreadable: {damage.error}")
         lists.append(lines.withColumn("bill_type", F.lit(bill_type)).select(*SCHEMAS["code_descriptions"]))
-    with open_output(spark, out_dir, parent=data_dir).transaction() as changes:
+    with open_output(spark, data_dir, out_dir).transaction() as changes:
         written = changes.overwrite("code_descriptions", stack(lists))
     return written.result()
 
 
-def _workbooks(spark: SparkSession, data_dir: str, xlsx_dir: str | None) -> DataFrame:
+def delivered_workbooks(spark: SparkSession, data_dir: str, xlsx_dir: str | None) -> DataFrame:
+    """Read the xlsx files at or below ``xlsx_dir``, or without it the table ``cycle_workbooks``."""
     return read_workbook_folder(spark.read, xlsx_dir) if xlsx_dir else read_table(spark, data_dir, "cycle_workbooks")
 
 
+def extract_new(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
+    """Extract the workbooks that the warehouse has not seen, and return ``extracted_workbooks``."""
+    if warehouse.has("extracted_workbooks"):
+        known = warehouse.read("extracted_workbooks")
+        # The ids are compared first, so that the content of the known workbooks is not shuffled.
+        new = stage(workbooks.select("workbook_id").join(known, "workbook_id", "anti"))
+        if new.isEmpty():
+            return known
+        workbooks = within_range(workbooks, new, "workbook_id").join(new, "workbook_id", "semi")
+    with warehouse.transaction() as changes:
+        _extract(changes, workbooks)
+    return warehouse.read("extracted_workbooks")
+
+
 def _extract(changes: Transaction, workbooks: DataFrame) -> None:
     lines = unpack_workbooks(workbooks)
     counts = lines.groupBy("workbook_id").agg(F.count("*").alias("row_count"), F.count("error").alias("errors"))
@@ -144,9 +149,12 @@ def _extract(changes: Transaction, workbooks: DataFrame) -> None:
     changes.append("cycle_files", files.select(*SCHEMAS["cycle_files"]))
     unreadable = seen.where("errors > 0").selectExpr("workbook_id", "0L AS row_count")
     changes.append("extracted_workbooks", stack([files.select("workbook_id", "file_id", "row_count"), unreadable]))
-    changes.append("extraction_errors", unreadable_workbooks(lines))
+    errors = changes.append("extraction_errors", unreadable_workbooks(lines))
 
     rows = lookup(lines, files.select("workbook_id", "file_id"), "workbook_id", "inner")
     rows = with_position(rows, ["file_id", "sheet_no", "row_no"])
     rows = rows.withColumn("row_id", F.col("position") + reserve_ids(changes, "row_id", 1, row_count))
     changes.append("sheet_rows", rows.select(*SCHEMAS["sheet_rows"]))
+
+    failures = errors.result().join(seen, "workbook_id")
+    log_errors(changes, failures.selectExpr(f"'{RUN_FAILED}: ' || file_path || ' is unreadable: ' || error AS message"))

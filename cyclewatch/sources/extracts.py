@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import AMOUNTS, CYCLE_PERIOD, SHEET_OF_TYPE
 from cyclewatch.operators.frames import no_rows, stack
-from cyclewatch.sources.schemas import SCHEMAS, ddl
-from cyclewatch.sources.warehouse import CSV_OPTIONS
+from cyclewatch.sources.schemas import CSV_OPTIONS, SCHEMAS, ddl
 
 REQUIRED_HEADERS = ("row_id", "file_id", *CYCLE_PERIOD, "billing_code", *AMOUNTS)
 

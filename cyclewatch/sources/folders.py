@@ -22,8 +22,12 @@ class Folder:
         """Tell whether there is a file of that name, as opposed to a folder or nothing."""
         return self._fs.isFile(self._path(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """List the base names of what matches a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._path(pattern)) or ()]
+
     def last_name(self, pattern: str) -> str | None:
-        """Return the base name that sorts last of the files that match a glob pattern; None without any."""
+        """Return the last of those names, without fetching the others; None without any."""
         matches = self._fs.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
@@ -45,7 +49,7 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name}")
+            raise FileExistsError(f"another job has written {self.uri}/{name}; run this one again")
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

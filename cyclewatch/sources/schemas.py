@@ -1,4 +1,4 @@
-"""The declared columns of the incoming and the stored tables."""
+"""The declared columns of the incoming and the stored tables, and how tables are laid out in files."""
 
 from collections.abc import Mapping
 
@@ -88,6 +88,43 @@ SCHEMAS = {
         "message": "string",
         "logged_at": "timestamp_ntz",
     },
+    "feed_schedules": {"feed_id": "bigint", "cycle_number": "int", "valid_from": "date", "valid_to": "date"},
+    "cycle_feeds": {"cycle_id": "bigint", "feed_id": "bigint"},
+}
+
+# The tables whose rows are replaced or looked up by a key: that key, and how many of its low bits
+# vary within one partition. Each range of ids comes to some millions of rows.
+PARTITIONING = {
+    "billing_data": ("cycle_id", 18),
+    "flagged_records": ("cycle_id", 20),
+    "billing_cycles": ("cycle_id", 23),
+    "processing_log": ("cycle_id", 22),
+    "file_outcomes": ("file_id", 23),
+    "billing_codes": ("code_id", 28),
+    "anomaly_cases": ("anomaly_id", 26),
+    "analyst_notes": ("note_id", 23),
+    "row_changes": ("file_id", 16),
+    "file_statistics": ("file_id", 22),
+    "streamed_requests": ("request_id", 22),
+    "note_threads": ("anomaly_id", 22),
+    "response_events": ("anomaly_id", 22),
+    "run_states": ("cycle_id", 22),
+}
+
+# CSV as spreadsheets expect it (RFC 4180), with outer spaces and line breaks kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": CSV_OPTIONS | _MICROSECONDS,
+    "json": {"ignoreNullFields": "false"} | _MICROSECONDS,
 }
 
 

@@ -1,128 +1,116 @@
-"""A folder of tables that jobs change all at once or not at all.
+"""A folder of partitioned Parquet tables that a job changes all at once or not at all.
 
 A warehouse starts as plain ``<table>.parquet`` files or folders. Spark cannot overwrite a table
-that it is reading, nor commit several tables together, so a job writes into new folders and then
-publishes a numbered manifest that names the current files of each table. A job that stops half way
-has published nothing, and no file is ever overwritten or removed.
+that it is reading, nor commit several tables together. So a job writes new folders, and then
+publishes one small manifest that names the folders of each partition. Nothing is ever removed.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cyclewatch.operators.frames import lookup, no_rows, stack, within_range
+from cyclewatch.operators.frames import lookup, no_rows, stack
 from cyclewatch.session import new_run_folder
 from cyclewatch.sources.folders import Folder
-from cyclewatch.sources.schemas import SCHEMAS, ddl
-
-logger = logging.getLogger(__name__)
-
-# CSV as spreadsheets expect it (RFC 4180), with outer spaces and line breaks kept.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": CSV_OPTIONS | _MICROSECONDS,
-    "json": {"ignoreNullFields": "false"} | _MICROSECONDS,
-}
-
-# Tables too large to copy into a branch, which goes on reading their unchanged files in place.
-_SHARED_WITH_BRANCHES = ("billing_data", "sheet_rows", "processing_log")
+from cyclewatch.sources.schemas import FORMAT_OPTIONS, PARTITIONING, SCHEMAS, ddl
 
+_PARTITION = "key_range"
 _PARALLEL_WRITES = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """The column types of a table, and the files or folders that hold its rows.
+    """Where a table's rows are: in ``folders``, each with its partition, and in the ``plain`` table it began as.
 
-    ``origin`` is the plain ``<table>.parquet`` that the table started from, if any.
+    The plain table's rows in the ``replaced`` partitions no longer count. ``rewrites`` tells how
+    often rows were taken out.
     """
 
+    name: str
     columns: dict[str, str]
-    paths: tuple[str, ...]
+    folders: dict[str, int] = field(default_factory=dict)
+    plain: str | None = None
+    replaced: Sequence[int] = ()
+    rewrites: int = 0
     file_format: str = "parquet"
-    origin: str | None = None
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        """Read the rows; a column that older files lack is null in them."""
-        return stack(self.scans(spark)) if self.paths else no_rows(spark, self.columns)
+    def load(self, spark: SparkSession, partitions: Collection[int] | None = None) -> DataFrame:
+        """Read all rows, or only some partitions; a column that older files lack is null in them."""
+        schema, scans = ddl(self.columns), []
+        if folders := [folder for folder, number in self.folders.items() if partitions is None or number in partitions]:
+            scans.append(spark.read.load(folders, self.file_format, schema, **FORMAT_OPTIONS[self.file_format]))
+        if self.plain and (partitions is None or set(partitions).difference(self.replaced)):
+            rows = self.without_replaced(spark.read.load(self.plain, "parquet", schema))
+            scans.append(rows if partitions is None else rows.where(_in_partitions(self.name, partitions)))
+        return stack(scans) if scans else no_rows(spark, self.columns)
 
-    def scans(self, spark: SparkSession) -> Iterator[DataFrame]:
-        """Scan what is left of the origin apart from the rest, since its subfolders may hold column values."""
-        original = [path for path in self.paths if self.origin and f"{path}/".startswith(f"{self.origin}/")]
-        schema = ddl(self.columns)
-        if original:
-            base = {} if original == [self.origin] else {"basePath": self.origin}
-            yield spark.read.load(original, "parquet", schema, **base)
-        if written := sorted(set(self.paths).difference(original)):
-            yield spark.read.load(written, self.file_format, schema, **_FORMAT_OPTIONS[self.file_format])
+    def without_replaced(self, plain_rows: DataFrame) -> DataFrame:
+        """Keep the rows of the plain table that still count."""
+        return plain_rows.where(~_partition(self.name).isin(*self.replaced)) if self.replaced else plain_rows
 
 
 class Warehouse:
-    """The tables under ``root``, as of the newest manifest when it was opened, refreshed or written.
+    """The tables under ``root``, as last published when it was opened, refreshed or written.
 
-    A warehouse with a ``parent`` is a branch: it reads the tables it has not written from there.
+    The tables that it lacks are read from its ``source``, the folder that it was first written from.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parent: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self.version, self._manifest = self._newest_manifest()
-        parent = self._manifest["parent"] or parent
-        is_branch = parent and Folder(spark, parent).uri != self.root
-        self._parent = Warehouse(spark, parent) if is_branch else None
+        self._given_source = source and Folder(spark, source).uri
+        self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published since."""
-        self.version, self._manifest = self._newest_manifest()
+        source = None if self._given_source == self.root else self._given_source
+        self.version, self._manifest = 0, {"source": source, "tables": {}, "counters": {}}
+        if name := self._folder.last_name("_versions/*.json"):
+            self.version = int(name.removesuffix(".json"))
+            self._manifest = json.loads(self._folder.read_text(f"_versions/{name}").replace('"./', self._own_prefix()))
+        if source and source != self._manifest["source"]:
+            raise ValueError(f"{self.root} was not written from {source}; choose another folder to write to")
+        self._source = self._manifest["source"] and Warehouse(self.spark, self._manifest["source"])
 
     def table(self, name: str) -> Table | None:
         """Locate a table; None if the warehouse has none of that name."""
         if entry := self._manifest["tables"].get(name):
-            paths = tuple(map(self._absolute, entry["paths"]))
-            return Table(entry["columns"], paths, entry["format"], entry["origin"] and self._absolute(entry["origin"]))
+            return Table(**entry)
         if name in SCHEMAS and self._folder.exists(f"{name}.parquet"):
-            plain = f"{self.root}/{name}.parquet"
-            return Table(SCHEMAS[name], (plain,), origin=plain)
-        return self._parent.table(name) if self._parent else None
+            return Table(name, SCHEMAS[name], plain=f"{self.root}/{name}.parquet")
+        return self._source and self._source.table(name)
 
     def has(self, name: str) -> bool:
         """Tell whether the table exists."""
         return self.table(name) is not None
 
+    def require(self, name: str) -> Table:
+        """Locate a table that must exist."""
+        if table := self.table(name):
+            return table
+        raise FileNotFoundError(f"{(self._source or self).root} has no table {name}")
+
     def read(self, name: str) -> DataFrame:
         """Read a table with every column that jobs have added to it."""
-        table = self.table(name)
-        if table is None:
-            raise FileNotFoundError(f"{(self._parent or self).root} has no table {name}")
-        return table.load(self.spark)
+        return self.require(name).load(self.spark)
 
     def read_declared(self, name: str) -> DataFrame:
         """Read only the declared columns of a table."""
         return self.read(name).selectExpr(*SCHEMAS[name])
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """Read the rows of a table that match one of the distinct ``keys``."""
-        return _matching(self.read(name), keys)
+        """Read the rows that match one of the distinct ``keys``, from their partitions only."""
+        return lookup(self.require(name).load(self.spark, _partitions_of(name, keys)), keys, keys.columns, "semi")
 
     def written_tables(self) -> list[str]:
         """Name the tables that jobs have written here."""
@@ -134,43 +122,20 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Collect changes, and publish them together unless the block or a write fails."""
+        """Collect changes and publish them together, unless a step fails or another job has published meanwhile."""
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             changes = Transaction(self, pool)
             yield changes
-            tables = changes.finish()
-        if tables or changes.counters:
-            self._publish(tables, changes.counters)
-
-    def _relative(self, path: str) -> str:
-        """Shorten a path for the manifest, so that the warehouse can be moved."""
-        return path.removeprefix(f"{self.root}/")
-
-    def _absolute(self, path: str) -> str:
-        return path if ":/" in path else f"{self.root}/{path}"
-
-    def _newest_manifest(self) -> tuple[int, dict]:
-        name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return 0, {"parent": None, "tables": {}, "counters": {}}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(f"_versions/{name}"))
-
-    def _publish(self, tables: dict[str, Table], counters: dict[str, int]) -> None:
-        version, manifest = self._newest_manifest()
-        for name, table in tables.items():
-            if manifest["tables"].get(name) != self._manifest["tables"].get(name):
-                raise RuntimeError(f"another job changed {name} in {self.root}; run this one again")
-            manifest["tables"][name] = {
-                "format": table.file_format,
-                "columns": table.columns,
-                "origin": table.origin and self._relative(table.origin),
-                "paths": [self._relative(path) for path in table.paths],
-            }
-        manifest["counters"] |= counters
-        manifest["parent"] = self._parent.root if self._parent else None
-        self._folder.publish_text(f"_versions/{version + 1:08d}.json", json.dumps(manifest, indent=1))
-        self.version, self._manifest = version + 1, manifest
-        logger.info("published version %d of %s: %s", self.version, self.root, ", ".join(tables))
+            changed = {"tables": {table.name: asdict(table) for table in changes.finish()}, "counters": changes.counters}
+        if any(changed.values()):
+            manifest = self._manifest | {part: self._manifest[part] | entries for part, entries in changed.items()}
+            text = json.dumps(manifest, indent=1).replace(self._own_prefix(), '"./')
+            self._folder.publish_text(f"_versions/{self.version + 1:08d}.json", text)
+            self.version, self._manifest = self.version + 1, manifest
+
+    def _own_prefix(self) -> str:
+        """Spell how own paths begin in JSON. They are stored as relative ones, so that the folder can be moved."""
+        return json.dumps(f"{self.root}/").removesuffix('"')
 
 
 class Transaction:
@@ -186,89 +151,74 @@ class Transaction:
         self._spark = warehouse.spark
         self._pool = pool
         self._tables: dict[str, Table] = {}
-        self._writes: list[Future] = []
+        self._writes: list[tuple[str, str, Future]] = []
 
     def new_folder(self, name: str) -> str:
         """Name an unused folder for files of the table."""
         return f"{self.warehouse.root}/{name}/v{self.warehouse.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def clear(self, name: str, columns: dict[str, str]) -> None:
+    def clear(self, name: str, columns: dict[str, str], file_format: str = "parquet") -> None:
         """Make the table an empty one with these column types."""
-        self._tables[name] = Table(columns, ())
+        stored = self.warehouse.table(name)
+        self._tables[name] = Table(name, columns, rewrites=stored.rewrites + 1 if stored else 0, file_format=file_format)
 
     def overwrite(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None
     ) -> Future[DataFrame]:
         """Make ``rows`` the whole table."""
-        self._tables[name] = Table(dict(rows.dtypes), (self.new_folder(name),), file_format)
-        return self._start_write(rows, self._tables[name], partition_by)
+        self.clear(name, {}, file_format)
+        return self.append(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Future[DataFrame]:
         """Add ``rows`` to the table, creating it or adding their columns to it as needed."""
-        added = Table(dict(rows.dtypes), (self.new_folder(name),))
-        table = self._pending(name) or Table({}, ())
-        for column, kind in added.columns.items():
+        table, columns, folder = self._pending(name), dict(rows.dtypes), self.new_folder(name)
+        for column, kind in columns.items():
             if table.columns.get(column, kind) != kind:
                 raise TypeError(f"{name}.{column} is {table.columns[column]}, not {kind}")
-        self._tables[name] = replace(table, columns=table.columns | added.columns, paths=table.paths + added.paths)
-        return self._start_write(rows, added)
+        self._tables[name] = replace(table, columns=table.columns | columns)
+        if name in PARTITIONING:
+            rows, partition_by = rows.withColumn(_PARTITION, _partition(name)), _PARTITION
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take the rows that match one of the distinct ``keys`` out of the table as last published.
+        @inheritable_thread_target(self._spark)
+        def write() -> DataFrame:
+            options = FORMAT_OPTIONS[table.file_format]
+            rows.write.save(folder, table.file_format, partitionBy=partition_by, **options)
+            return self._spark.read.load(folder, table.file_format, ddl(columns), **options).drop(_PARTITION)
 
-        Only the files that hold such a row are written anew. What is collected for that is file
-        names, which Spark has listed already to plan the scan. One delete per table is allowed.
-        """
-        stored = self.warehouse.table(name)
-        if stored is None:
+        self._writes.append((name, folder, written := self._pool.submit(write)))
+        return written
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Take the published rows that match one of the distinct ``keys`` out, by replacing their partitions."""
+        stored, table = self.warehouse.table(name), self._pending(name)
+        if stored is None or not (touched := _partitions_of(name, keys)):
             return
-        pending = self._pending(name)
-        if not set(stored.paths) <= set(pending.paths):
+        if table.rewrites != stored.rewrites:
             raise ValueError(f"this transaction has already taken rows out of {name}")
-        scans = list(stored.scans(self._spark))
-        touched = files = {_plain_path(uri) for scan in scans for uri in scan.inputFiles()}
-        if len(files) > 1:
-            matches = _matching(stack(scan.select(*keys.columns, "_metadata.file_path") for scan in scans), keys)
-            touched = {_plain_path(row.file_path) for row in matches.select("file_path").distinct().collect()}
-        if touched:
-            paths = (set(pending.paths) - set(stored.paths)) | (files - touched)
-            self._tables[name] = replace(pending, paths=tuple(sorted(paths)))
-            neighbours = replace(stored, paths=tuple(sorted(touched))).load(self._spark)
-            self.append(name, lookup(neighbours, keys, keys.columns, "anti").select(*stored.columns))
+        others = {folder: number for folder, number in stored.folders.items() if number not in touched}
+        replaced = sorted(touched.union(stored.replaced)) if stored.plain else ()
+        self._tables[name] = replace(table, folders=others, replaced=replaced, rewrites=stored.rewrites + 1)
+        self.append(name, lookup(stored.load(self._spark, touched), keys, keys.columns, "anti"))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same keys, and return them as written."""
         written = self.append(name, rows).result()
-        self.delete(name, written.select(*keys))
+        self.delete(name, written.select(*keys).distinct())
         return written
 
-    def finish(self) -> dict[str, Table]:
+    def finish(self) -> Collection[Table]:
         """Wait for all writes and return the changed tables."""
-        for name in set(self._tables).difference(_SHARED_WITH_BRANCHES):
-            self._copy_from_parent(name)
-        for write in self._writes:
-            write.result()
-        return self._tables
-
-    def _pending(self, name: str) -> Table | None:
-        return self._tables.get(name) or self.warehouse.table(name)
-
-    def _copy_from_parent(self, name: str) -> None:
-        table = self._tables[name]
-        own = tuple(path for path in table.paths if path.startswith(f"{self.warehouse.root}/"))
-        if inherited := tuple(sorted(set(table.paths).difference(own))):
-            self._tables[name] = replace(table, paths=own)
-            self.append(name, replace(table, paths=inherited).load(self._spark))
-
-    def _start_write(self, rows: DataFrame, target: Table, partition_by: str | None = None) -> Future[DataFrame]:
-        @inheritable_thread_target(self._spark)
-        def write() -> DataFrame:
-            options = _FORMAT_OPTIONS[target.file_format]
-            rows.write.save(target.paths[0], target.file_format, partitionBy=partition_by, **options)
-            return target.load(self._spark)
+        for name, folder, written in self._writes:
+            written.result()
+            added = {folder: 0}
+            if name in PARTITIONING:
+                subfolders = Folder(self._spark, folder).names(f"{_PARTITION}=*")
+                added = {f"{folder}/{subfolder}": int(subfolder.partition("=")[2]) for subfolder in subfolders}
+            self._tables[name] = replace(self._tables[name], folders=self._tables[name].folders | added)
+        return self._tables.values()
 
-        self._writes.append(self._pool.submit(write))
-        return self._writes[-1]
+    def _pending(self, name: str) -> Table:
+        return self._tables.get(name) or self.warehouse.table(name) or Table(name, {})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -276,15 +226,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).read_declared(name)
 
 
-def open_output(spark: SparkSession, out_dir: str | None, parent: str | None = None) -> Warehouse:
-    """Open the warehouse that a job writes to; without ``out_dir``, a new one in the shared folder."""
-    return Warehouse(spark, out_dir or new_run_folder(spark), parent)
+def open_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
+    """Open ``data_dir`` as jobs have changed it in ``out_dir``, which defaults to a new folder in the shared space."""
+    return Warehouse(spark, out_dir or new_run_folder(spark), data_dir)
+
+
+def _partition(name: str) -> Column:
+    """Number a row's partition; a table without a partition key is all partition 0, as is a null key."""
+    if name not in PARTITIONING:
+        return F.lit(0)
+    key, bits = PARTITIONING[name]
+    return F.expr(f"coalesce(shiftright({key}, {bits}), 0)")
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(within_range(rows, keys, keys.columns[0]), keys, keys.columns, "semi")
+def _partitions_of(name: str, keys: DataFrame) -> set[int]:
+    return {number for (number,) in keys.select(_partition(name)).distinct().collect()}
 
 
-def _plain_path(uri: str) -> str:
-    """Spell a file's URI the way Hadoop spells its path."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _in_partitions(name: str, partitions: Collection[int]) -> Column:
+    """Select partitions, also by plain bounds on the key, with which Parquet skips the other rows."""
+    if name not in PARTITIONING:
+        return F.lit(True)
+    key, bits = PARTITIONING[name]
+    in_bounds = F.col(key).between(min(partitions) << bits, (max(partitions) + 1 << bits) - 1) | F.col(key).isNull()
+    return in_bounds & _partition(name).isin(*partitions)

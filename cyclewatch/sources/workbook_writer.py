@@ -3,6 +3,7 @@
 Spark sorts the rows and renders their XML. Python only zips it and saves the files.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
@@ -23,6 +24,8 @@ from cyclewatch.operators.ordering import with_position
 from cyclewatch.session import stage
 from cyclewatch.sources.xlsx import DOLLAR_STYLE, PERCENT_STYLE, PLAIN_STYLE, next_column, pack_workbook
 
+logger = logging.getLogger(__name__)
+
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sources)
 
@@ -46,6 +49,7 @@ def write_workbooks(
     order: Sequence[str],
     folder: str,
     capacity: int = SHEET_CAPACITY,
+    one_file: bool = False,
 ) -> DataFrame:
     """Write one workbook into ``folder`` for each row of ``books``, as the result is computed.
 
@@ -53,23 +57,26 @@ def write_workbooks(
     ``sheets`` says which rows go on which sheet; only the first sheet is written even if empty.
     ``order`` sorts each sheet and ends with the rows' unique id.
 
-    A group of more than ``capacity`` rows runs on in further volumes, which are separate files
-    written by separate tasks. So no task gets more than a sheet of any group, and it holds only the
-    compressed bytes. Returns the key, ``file_name``, ``data_rows`` and ``content``.
+    A group of more than ``capacity`` rows runs on in further parts, which are separate files written
+    by separate tasks, and is named in a warning. So no task gets more than a sheet of any group, and
+    it holds only the compressed bytes. With ``one_file`` the group runs on in further sheets
+    instead, all in one task. Returns the key, ``part``, ``file_name``, ``data_rows`` and ``content``.
     """
     if not 1 <= capacity <= SHEET_CAPACITY:
         raise ValueError(f"a sheet holds from 1 to {SHEET_CAPACITY} rows")
     key, stem = books.columns
     row_order = [F.asc_nulls_last(name) for name in order]
-    file_name = F.expr(f"{stem} || if(_volume > 1, '_part' || _volume, '') || '.xlsx' AS _file")
+    file_name = F.expr(f"{stem} || if(_part > 1, '_part' || _part, '') || '.xlsx' AS _file")
     sheet_numbers = F.array(*(F.when(shown, number) for number, shown in enumerate(sheets.values())))
+    parts = rows.withColumn("_part", F.lit(1)) if one_file else _with_part(rows, books, row_order, capacity)
     placed = (
-        lookup(_with_volume(rows, key, row_order, capacity), books, key, "inner")
-        .select(*rows.columns, file_name, F.explode(sheet_numbers).alias("_sheet"))
+        lookup(parts, books, key, "inner")
+        .select(*rows.columns, "_part", file_name, F.explode(sheet_numbers).alias("_sheet"))
         .where("_sheet IS NOT NULL")
     )
     # Every workbook gets a blank row that sorts last, so that it is written even without rows.
-    placeholders = books.selectExpr(key, f"{stem} || '.xlsx' AS _file", "0 AS _sheet")
+    placeholders = books.selectExpr(key, "1 AS _part", f"{stem} || '.xlsx' AS _file", "0 AS _sheet")
+    is_blank = f"{order[-1]} IS NULL"
 
     header, row_xml = _row_xml(rows.dtypes)
     on_sheet = Window.partitionBy("_file", "_sheet").orderBy(*row_order)
@@ -77,26 +84,31 @@ def write_workbooks(
     return (
         stack([placed, placeholders])
         .repartition("_file")
-        .withColumn("_row", (F.row_number().over(on_sheet) + 1).cast("string"))
-        .selectExpr(key, "_file", "_sheet", f"if({order[-1]} IS NULL, NULL, {row_xml}) AS xml")
+        .withColumn("_index", F.greatest(F.row_number().over(on_sheet) - F.expr(f"if({is_blank}, 2, 1)"), F.lit(0)))
+        .withColumn("_row", F.expr(f"string(_index % {capacity} + 2)"))
+        .selectExpr(key, "_part", "_file", "_sheet", f"_index div {capacity}", f"if({is_blank}, NULL, {row_xml})")
+        .toDF(key, "part", "file_name", "sheet", "continuation", "xml")
         .mapInArrow(
             lambda batches: _pack_and_save(batches, key, sheet_names, header, folder),
-            f"{key} bigint, file_name string, data_rows bigint, content binary",
+            f"{key} bigint, part int, file_name string, data_rows bigint, content binary",
         )
     )
 
 
-def _with_volume(rows: DataFrame, key: str, order: Sequence[Column], capacity: int) -> DataFrame:
-    """Add ``_volume``, counted from 1. Only the groups that need several volumes are sorted for it."""
-    oversize = rows.groupBy(key).count().where(F.col("count") > capacity).select(key)
+def _with_part(rows: DataFrame, books: DataFrame, order: Sequence[Column], capacity: int) -> DataFrame:
+    """Add ``_part``, counted from 1. Only the groups that need several parts are sorted for it."""
+    key, stem = books.columns
+    oversize = rows.groupBy(key).count().where(F.col("count") > capacity)
     if oversize.isEmpty():
-        return rows.withColumn("_volume", F.lit(1))
-    oversize = stage(oversize)
+        return rows.withColumn("_part", F.lit(1))
+    oversize = stage(oversize.join(books, key))
+    for name, size in oversize.select(stem, "count").toLocalIterator():
+        logger.warning("%s has %d rows and is written in %d parts", name, size, -(-size // capacity))
     numbered = with_position(lookup(rows, oversize, key, "semi"), [key, *order])
     starts = stage(numbered.groupBy(key).agg(F.min("position").alias("_start")))
-    volume = F.expr(f"(position - _start) div {capacity:d} + 1 AS _volume")
-    cut = lookup(numbered, starts, key).select(*rows.columns, volume)
-    return stack([cut, lookup(rows, oversize, key, "anti").withColumn("_volume", F.lit(1))])
+    part = F.expr(f"int((position - _start) div {capacity:d} + 1) AS _part")
+    cut = lookup(numbered, starts, key).select(*rows.columns, part)
+    return stack([cut, lookup(rows, oversize, key, "anti").withColumn("_part", F.lit(1))])
 
 
 def _row_xml(columns: Sequence[tuple[str, str]]) -> tuple[str, str]:
@@ -139,21 +151,25 @@ def _pack_and_save(
     files, path = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
     files.create_dir(path)
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
-    for (group, file_name), book in groupby(lines, itemgetter(0, 1)):
+    for (group, part, file_name), book in groupby(lines, itemgetter(0, 1, 2)):
         sizes = [0] * len(sheet_names)
-        sheets = ((sheet_names[n], _counted_rows(header, rows, sizes)) for n, rows in groupby(book, itemgetter(2)))
+        sheets = (
+            (sheet_names[sheet] + (f"_{continuation + 1}" if continuation else ""), _counted_rows(header, rows, sizes))
+            for (sheet, continuation), rows in groupby(book, itemgetter(3, 4))
+        )
         content = pack_workbook(sheets)
         # A retried task writes the same workbook, and the move keeps a lost one from leaving half a file.
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         with files.open_output_stream(draft) as stream:
             stream.write(content)
         files.move(draft, f"{path}/{file_name}")
-        yield pa.record_batch({key: [group], "file_name": [file_name], "data_rows": sizes[:1], "content": [content]})
+        identity = {key: [group], "part": pa.array([part], pa.int32()), "file_name": [file_name]}
+        yield pa.record_batch(identity | {"data_rows": sizes[:1], "content": [content]})
 
 
 def _counted_rows(header: str, lines: Iterator[tuple], sizes: list[int]) -> Iterator[str]:
     yield header
-    for _, _, sheet, xml in lines:
+    for *_, sheet, _, xml in lines:
         if xml is not None:
             sizes[sheet] += 1
             yield xml

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job takes in the files that have arrived in a table's folder since it last ran with the same
-``out_dir``, brings its stored result up to date and returns that result.
+Each job takes in the rows that other systems or batch jobs have added to a table since it last ran
+with the same ``out_dir``, brings its stored result up to date and returns that result.
 """

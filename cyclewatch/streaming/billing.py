@@ -1,5 +1,7 @@
 """Streams over arriving workbooks, sheet rows and records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from cyclewatch.operators.codes import coded_rows
 from cyclewatch.operators.cycles import cycle_counts
 from cyclewatch.operators.features import cycle_moments, parse_amounts, with_features, z_score
 from cyclewatch.operators.files import is_incomplete
+from cyclewatch.operators.fine_amounts import FINE, parse_fine_amounts
 from cyclewatch.operators.frames import keep, lookup, with_figures
-from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, DEFAULT_STATISTICAL_RULE
+from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, DEFAULT_STATISTICAL_RULE, BusinessRule
 from cyclewatch.operators.workbooks import audit_accepted, judge_workbooks, rejected_workbooks
-from cyclewatch.sources.warehouse import Transaction, open_output, read_table
+from cyclewatch.sources.warehouse import Transaction, open_output
 from cyclewatch.sources.workbook_reader import unpack_workbooks
-from cyclewatch.streaming.runner import read_stream, read_workbook_stream, run_stream
+from cyclewatch.streaming.runner import Stream, read_workbook_stream
 
 
 def stream_workbook_audit(
@@ -45,9 +48,12 @@ def stream_workbook_audit(
         counts = cycle_counts(records.result(), key="workbook_id")
         changes.append("streamed_workbook_cycles", with_figures(judged.drop("reason"), counts, "workbook_id"))
 
-    stream = read_workbook_stream(spark, xlsx_dir) if xlsx_dir else read_stream(spark, data_dir, "cycle_workbooks")
-    warehouse = open_output(spark, out_dir)
-    run_stream(stream, warehouse, "workbook_audit", store, poll_seconds)
+    writes = [f"streamed_workbook_{name}" for name in ("outcomes", "records", "quarantine", "log", "cycles")]
+    stream = Stream("workbook_audit", ["cycle_workbooks"], writes, store)
+    if xlsx_dir:
+        stream = replace(stream, reads=[], prepare=lambda: read_workbook_stream(spark, xlsx_dir))
+    warehouse = open_output(spark, data_dir, out_dir)
+    stream.run(warehouse, poll_seconds)
     return warehouse.read("streamed_workbook_cycles").select("workbook_id", "outcome", "total_records", "anomaly_count")
 
 
@@ -59,15 +65,16 @@ def stream_business_alerts(
     The rule looks at one row at a time, so no alert waits for the rest of its file. Appends to
     ``business_alerts`` and ``row_quarantine``.
     """
+    rule = BusinessRule(on_cells=True)
 
     def store(changes: Transaction, rows: DataFrame) -> None:
         changes.append("row_quarantine", rows.where(is_incomplete()))
-        features = with_features(parse_amounts(rows.where(~is_incomplete() & DEFAULT_BUSINESS_RULE.covers())))
-        judged = features.withColumn("reason", DEFAULT_BUSINESS_RULE.reason())
+        features = with_features(parse_fine_amounts(rows.where(~is_incomplete() & rule.covers())))
+        judged = features.withColumn("reason", rule.reason()).drop(FINE)
         changes.append("business_alerts", keep(judged, F.col("reason").isNotNull()))
 
-    warehouse = open_output(spark, out_dir)
-    run_stream(read_stream(spark, data_dir, "sheet_rows"), warehouse, "business_alerts", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    Stream("business_alerts", ["sheet_rows"], ["business_alerts", "row_quarantine"], store).run(warehouse, poll_seconds)
     return warehouse.read("business_alerts").select("row_id", "file_id", "bill_type", "billing_code", "active_vs_avg")
 
 
@@ -82,8 +89,12 @@ def stream_cycle_statistics(
     """
     rule = DEFAULT_STATISTICAL_RULE
 
+    def row_changes(cells: DataFrame) -> DataFrame:
+        features = with_features(parse_amounts(cells))
+        return features.select("file_id", "row_id", "active_vs_avg", rule.flags_alone().alias("flagged_alone"))
+
     def store(changes: Transaction, batch: DataFrame) -> None:
-        rows = changes.append("row_changes", batch).result()
+        rows = changes.upsert("row_changes", batch, ["file_id", "row_id"])
         if warehouse.has("row_changes"):
             rows = rows.unionByName(warehouse.read_matching("row_changes", rows.select("file_id").distinct()))
         files = (
@@ -100,10 +111,9 @@ def stream_cycle_statistics(
         )
         changes.upsert("file_statistics", files, ["file_id"])
 
-    features = with_features(parse_amounts(read_stream(spark, data_dir, "sheet_rows")))
-    stream = features.select("file_id", "active_vs_avg", rule.flags_alone().alias("flagged_alone"))
-    warehouse = open_output(spark, out_dir)
-    run_stream(stream, warehouse, "cycle_statistics", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    writes = ["row_changes", "file_statistics"]
+    Stream("cycle_statistics", ["sheet_rows"], writes, store, row_changes).run(warehouse, poll_seconds)
     return warehouse.read("file_statistics")
 
 
@@ -115,21 +125,17 @@ def stream_monthly_totals(
     There is no watermark: the state is a row per month and type, so a record may be any age.
     """
     group = ["bill_year", "bill_month", "bill_type"]
-    totals = (
-        with_features(read_stream(spark, data_dir, "billing_data"))
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(DEFAULT_BUSINESS_RULE.breach()).alias("breach_count"),
-            money_total().alias("total_amount"),
-        )
-    )
+
+    def totals(records: DataFrame) -> DataFrame:
+        breaches = F.count_if(DEFAULT_BUSINESS_RULE.breach()).alias("breach_count")
+        figures = F.count("*").alias("record_count"), breaches, money_total().alias("total_amount")
+        return with_features(records).groupBy(*group).agg(*figures)
 
     def store(changes: Transaction, updated: DataFrame) -> None:
         changes.upsert("live_monthly_totals", updated, group)
 
-    warehouse = open_output(spark, out_dir)
-    run_stream(totals, warehouse, "monthly_totals", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    Stream("monthly_totals", ["billing_data"], ["live_monthly_totals"], store, totals).run(warehouse, poll_seconds)
     return warehouse.read("live_monthly_totals")
 
 
@@ -140,21 +146,20 @@ def stream_new_codes(
 
     Rows are reduced to one per code before they meet the master, so a hot code costs nothing extra.
     """
-    sightings = (
-        coded_rows(read_stream(spark, data_dir, "sheet_rows"))
-        .groupBy(*CODE_KEY)
-        .agg(
+
+    def sightings(rows: DataFrame) -> DataFrame:
+        by_code = coded_rows(rows).groupBy(*CODE_KEY)
+        return by_code.agg(
             F.count("*").alias("occurrences"),
             F.min("row_id").alias("first_row_id"),
             F.min_by("file_id", "row_id").alias("first_file_id"),
             F.expr("max_by(description, if(description != '', row_id, NULL)) AS description"),
         )
-    )
 
     def store(changes: Transaction, updated: DataFrame) -> None:
-        master = read_table(spark, data_dir, "billing_codes")
+        master = warehouse.read("billing_codes")
         changes.upsert("new_codes", updated.join(master, list(CODE_KEY), "anti"), CODE_KEY)
 
-    warehouse = open_output(spark, out_dir)
-    run_stream(sightings, warehouse, "new_codes", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    Stream("new_codes", ["sheet_rows"], ["new_codes"], store, sightings).run(warehouse, poll_seconds)
     return warehouse.read("new_codes")

@@ -1,72 +1,116 @@
 """Read tables as streams and commit each batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+import os
+import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from cyclewatch.operators.frames import no_rows
+from cyclewatch.operators.frames import no_rows, stack
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
-from cyclewatch.sources.warehouse import Transaction, Warehouse
+from cyclewatch.sources.warehouse import Table, Transaction, Warehouse
 from cyclewatch.sources.workbook_reader import read_workbook_folder
 
 # A long backlog is worked off in batches of about this much input, each committed on its own.
 _BATCH_BYTES = 256 * 2**30
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Watch ``<table>.parquet`` in ``data_dir`` for new files, with the table's declared schema."""
-    folder, name = Folder(spark, data_dir), f"{table}.parquet"
-    if not folder.exists(name):
-        raise FileNotFoundError(f"{data_dir} has no {name} to watch")
-    # A stream takes a plain path for a folder, so a single file has to be named by a pattern.
-    path = f"{data_dir}/{{{name}}}" if folder.is_file(name) else f"{data_dir}/{name}"
-    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
+@dataclass(frozen=True)
+class Stream:
+    """A job that follows the tables it ``reads`` and keeps the tables it ``writes`` up to date.
+
+    ``prepare`` gets a streaming DataFrame per table read and returns one; ``store`` gets each batch of that.
+    """
+
+    name: str
+    reads: Sequence[str]
+    writes: Sequence[str]
+    store: Callable[[Transaction, DataFrame], object]
+    prepare: Callable[..., DataFrame] = lambda rows: rows
+
+    def run(self, warehouse: Warehouse, poll_seconds: int | None = None) -> None:
+        """Catch up with the tables once, or again and again if ``poll_seconds`` is given."""
+        self._catch_up(warehouse)
+        while poll_seconds is not None:
+            time.sleep(poll_seconds)
+            warehouse.refresh()
+            self._catch_up(warehouse)
+
+    def _catch_up(self, warehouse: Warehouse) -> None:
+        """Store every batch that is outstanding.
+
+        The batch's number is published in the same commit as its rows. A batch that Spark replays
+        because the job stopped right after that commit is recognized by it and stored no second time.
+
+        A stream cannot take rows back. So if a job has taken rows out of a table that it reads, it
+        empties its own tables and starts over under a new checkpoint.
+        """
+        tables = [warehouse.require(name) for name in self.reads]
+        run = f"{self.name}-{sum(table.rewrites for table in tables)}"
+        counter = f"last_batch:{run}"
+        if warehouse.counter(counter) is None:
+            with warehouse.transaction() as changes:
+                for outdated in filter(None, map(warehouse.table, self.writes)):
+                    changes.clear(outdated.name, outdated.columns)
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            warehouse.refresh()
+            stored = warehouse.counter(counter)
+            if stored is None or batch_id > stored:
+                with warehouse.transaction() as changes:
+                    self.store(changes, batch)
+                    changes.counters[counter] = batch_id
+            elif batch_id == stored:
+                # The batch must still be computed, for the stream's own state to take it in.
+                batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {self.name} is older than its tables in {warehouse.root}")
+
+        rows = self.prepare(*(_read_stream(warehouse, table) for table in tables))
+        query = (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{run}")
+            .trigger(availableNow=True)
+            .foreachBatch(commit)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if warehouse.counter(counter) is None:
+            commit(no_rows(warehouse.spark, dict(rows.dtypes)), -1)
 
 
 def read_workbook_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a folder for new xlsx files, and read them as rows of ``cycle_workbooks``."""
-    return read_workbook_folder(spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES), folder)
+    return read_workbook_folder(_file_reader(spark), folder)
 
 
-def run_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store_batch: Callable[[Transaction, DataFrame], object],
-    poll_seconds: int | None = None,
-) -> None:
-    """Pass each batch to ``store_batch`` until caught up, or for good if ``poll_seconds`` is given.
+def _read_stream(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Watch the folders that jobs have published, and the plain table to which other systems add files."""
 
-    The batch's number is published in the same commit as its rows. A batch that Spark replays
-    because the job stopped right after that commit is recognized by it and stored no second time.
-    """
-    counter = f"last_batch:{name}"
+    def watch(path: str) -> DataFrame:
+        return _file_reader(warehouse.spark).schema(ddl(SCHEMAS[table.name])).parquet(path)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        warehouse.refresh()
-        stored = warehouse.counter(counter)
-        if stored is None or batch_id > stored:
-            with warehouse.transaction() as changes:
-                store_batch(changes, batch)
-                changes.counters[counter] = batch_id
-        elif batch_id == stored:
-            # The batch must still be computed, for the stream's own state to take it in.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"the checkpoint of {name} is older than its tables in {warehouse.root}")
-
-    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if warehouse.counter(counter) is None:
-        commit(no_rows(warehouse.spark, dict(stream.dtypes)), -1)
+    # A checkpoint fixes the number of sources, so the published folders have theirs before there are any.
+    sources = [watch(_any_of(list(table.folders) or [f"{warehouse.root}/{table.name}/none"]))]
+    if table.plain:
+        # A stream takes a path for a folder, so a single file has to be named by a pattern.
+        is_file = Folder(warehouse.spark, table.plain).is_file("")
+        sources.append(table.without_replaced(watch(_any_of([table.plain]) if is_file else table.plain)))
+    return stack(sources)
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    """By default Spark would pass over a file that is a week older than the newest one."""
+    return spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
+
+
+def _any_of(paths: list[str]) -> str:
+    """Write the pattern that matches exactly these paths."""
+    common = os.path.commonprefix(paths).rpartition("/")[0]
+    return f"{common}/{{{','.join(path[len(common) + 1 :] for path in paths)}}}"

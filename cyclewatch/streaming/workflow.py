@@ -1,7 +1,7 @@
 """Streams over the work around the audit: posted notes, first responses and the processing log.
 
 Events here count however late they come, so no watermark could ever expire the state they need.
-That state lives in the warehouse's tables instead, and each batch reads only the keys it touches.
+That state lives in tables instead, of which a batch reads and replaces only the partitions it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cyclewatch.domain import RUN_COMPLETED, RUN_FAILED, RUN_STARTED
 from cyclewatch.operators.frames import lookup, stack
 from cyclewatch.operators.notes import accepted_notes, judge_requests, rejected_requests
-from cyclewatch.sources.warehouse import Transaction, open_output, read_table
-from cyclewatch.streaming.runner import read_stream, run_stream
+from cyclewatch.sources.warehouse import Transaction, open_output
+from cyclewatch.streaming.runner import Stream
 
 
 def stream_note_threads(
@@ -27,8 +27,8 @@ def stream_note_threads(
         if warehouse.has("streamed_requests"):
             seen = warehouse.read_matching("streamed_requests", requests.select("request_id").distinct())
             requests = lookup(requests, seen.select("request_id"), "request_id", "anti")
-        cases = read_table(spark, data_dir, "anomaly_cases")
-        judged = changes.append("streamed_requests", judge_requests(requests, cases)).result()
+        cases = warehouse.read("anomaly_cases")
+        judged = changes.upsert("streamed_requests", judge_requests(requests, cases), ["request_id"])
         changes.append("streamed_notes", accepted_notes(judged))
         changes.append("streamed_note_quarantine", rejected_requests(judged))
         posts = accepted_notes(judged).selectExpr(
@@ -36,8 +36,9 @@ def stream_note_threads(
         )
         _fold(changes, "note_threads", posts, "anomaly_id", note_count=F.sum("note_count"), newest=F.max("newest"))
 
-    warehouse = open_output(spark, out_dir)
-    run_stream(read_stream(spark, data_dir, "note_requests"), warehouse, "note_threads", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    writes = ["streamed_requests", "streamed_notes", "streamed_note_quarantine", "note_threads"]
+    Stream("note_threads", ["note_requests"], writes, store).run(warehouse, poll_seconds)
     return warehouse.read("note_threads").selectExpr(
         "anomaly_id",
         "note_count",
@@ -55,8 +56,13 @@ def stream_first_response(
     A case and a note meet in the batch that brings the later of the two, and only there.
     """
 
+    def both_sides(cases: DataFrame, notes: DataFrame) -> DataFrame:
+        linked = notes.where("anomaly_id IS NOT NULL")
+        return stack([cases.select("anomaly_id", "created_at"), linked.select("anomaly_id", "note_id", "noted_at")])
+
     def store(changes: Transaction, batch: DataFrame) -> None:
-        arrived = changes.append("response_events", batch).result()
+        identified = batch.withColumn("event", F.struct("note_id"))
+        arrived = changes.upsert("response_events", identified, ["anomaly_id", "event"])
         events = arrived.withColumn("is_new", F.lit(True))
         if warehouse.has("response_events"):
             earlier = warehouse.read_matching("response_events", arrived.select("anomaly_id").distinct())
@@ -70,10 +76,9 @@ def stream_first_response(
         )
         changes.append("case_answers", matches.select("anomaly_id", "created_at", "note_id", "noted_at"))
 
-    cases = read_stream(spark, data_dir, "anomaly_cases").select("anomaly_id", "created_at")
-    notes = read_stream(spark, data_dir, "analyst_notes").select("anomaly_id", "note_id", "noted_at")
-    warehouse = open_output(spark, out_dir)
-    run_stream(stack([cases, notes.where("anomaly_id IS NOT NULL")]), warehouse, "first_response", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    reads, writes = ["anomaly_cases", "analyst_notes"], ["response_events", "case_answers"]
+    Stream("first_response", reads, writes, store, both_sides).run(warehouse, poll_seconds)
     return (
         warehouse.read("case_answers")
         .groupBy("anomaly_id")
@@ -124,8 +129,8 @@ def stream_run_monitor(
             last_logged_at=F.max("last_logged_at"),
         )
 
-    warehouse = open_output(spark, out_dir)
-    run_stream(read_stream(spark, data_dir, "processing_log"), warehouse, "run_monitor", store, poll_seconds)
+    warehouse = open_output(spark, data_dir, out_dir)
+    Stream("run_monitor", ["processing_log"], ["streamed_log", "run_states"], store).run(warehouse, poll_seconds)
     return warehouse.read("run_states").selectExpr(
         "cycle_id",
         "coalesce(last_run_event.state, 'unknown') AS state",

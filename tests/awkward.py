@@ -32,7 +32,7 @@ MESSAGES = ["run started", "run completed", "run failed: disk full", "run failed
 @cache
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
-    return _incoming(random) | _stored(random)
+    return _incoming(random) | _stored(random) | _feeds(random)
 
 
 def _ladder(random: Random) -> list[Decimal | None]:
@@ -213,3 +213,14 @@ def _stored(random: Random) -> dict[str, list[dict]]:
         "analyst_notes": notes,
         "processing_log": log,
     }
+
+
+def _feeds(random: Random) -> dict[str, list[dict]]:
+    days = [date(1990, 1, 1), date(2023, 11, 1), date(2023, 11, 2), date(2024, 2, 28), date(2024, 2, 29), date(9999, 12, 31)]
+    schedules = [
+        {"feed_id": random.randrange(3), "cycle_number": random.choice([1, 12, 31])}
+        | {"valid_from": random.choice(days), "valid_to": random.choice([None, *days])}
+        for _ in range(16)
+    ]
+    feeds = [{"cycle_id": cycle_id, "feed_id": random.randrange(3)} for cycle_id in range(3, 25)]
+    return {"feed_schedules": schedules, "cycle_feeds": feeds}

@@ -77,9 +77,9 @@ def local_path(uri: str) -> Path:
 
 
 def files_of(warehouse: Warehouse, name: str) -> list[Path]:
-    """List the current data files of a table, in order of their names."""
-    paths = map(local_path, warehouse.table(name).paths)
-    return sorted(file for path in paths for file in ([path] if path.is_file() else path.rglob("part-*")))
+    """List the current data files that jobs wrote for a table, in order of their names."""
+    paths = map(local_path, warehouse.table(name).folders)
+    return sorted(file for path in paths for file in path.rglob("part-*"))
 
 
 @contextmanager

@@ -4,6 +4,7 @@ import csv
 import json
 import logging
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,13 +15,13 @@ from cyclewatch.domain import AMOUNTS, SHEET_OF_TYPE
 from cyclewatch.operators.rules import AUDIT_COLUMNS
 from cyclewatch.plans.dashboard import dashboard_kpis
 from cyclewatch.plans.exports import export_cycle_data, export_recent_records, processing_history
-from cyclewatch.plans.publishing import dashboard_rebuild, dashboard_snapshot
+from cyclewatch.plans.publishing import dashboard_rebuild, dashboard_snapshot, publish_dashboard_figures
 from cyclewatch.plans.reports import anomaly_report, business_rule_audit
 from cyclewatch.sources.by_cycle import fetch_cycle
 from cyclewatch.sources.extracts import REQUIRED_HEADERS, read_sheet_extracts
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
-from tests.builders import SPIKE, cycle, record, sheet_row
+from tests.builders import SPIKE, case, cycle, record, sheet_row
 from tests.helpers import contents, files_of, rows_of, settings, write_tables
 
 # Made-up texts that CSV tends to mangle.
@@ -161,6 +162,28 @@ def test_the_snapshot_matches_its_manifest_and_nests_related_rows(spark, awkward
     assert any(entry["record"] is None for entry in sections["anomalies"])
     assert any(entry["anomaly"] and entry["anomaly"]["notes"] for entry in sections["billing_data"])
     assert {type(entry["active_amount"]) for entry in sections["billing_data"]} == {float, type(None)}
+    assert any(entry["anomaly_score"] == 1 and entry["avg_percent"] for entry in sections["billing_data"])
+
+
+def test_published_figures_are_rounded_once_and_stored_with_the_cases(spark, tmp_path, out_dir):
+    ladders = [[None, None, None, "100000.00", "100000.01", 38_795], [None] * 4 + [-8, 2], [None] * 5 + [5]]
+    cases = [case(8, 0, status="resolved"), case(7, 0), case(9, 99)]
+    records = [record(n, 1, amounts) for n, amounts in enumerate(ladders)]
+    data_dir = write_tables(tmp_path / "data", billing_data=records, anomaly_cases=cases)
+    reason = "Threshold exceeded: $61,205.005 change (-61.2%)"
+    figures = map(Decimal, ("100000.01", "-61205.01", "-0.6121", "-61205.01", "-0.6121", "1"))
+    assert rows_of(publish_dashboard_figures(spark, data_dir, out_dir)) == [
+        (0, *figures, reason, 7),
+        (1, -8, 10, 0, 10, 0, None, None, None),
+        (2, *[None] * 8),
+    ]
+    stored = Warehouse(spark, out_dir)
+    published = {row["record_id"]: row["rolling_average"] for row in json_rows(stored, "published_records")}
+    assert published == {0: 100000.01, 1: -8, 2: None}
+    shown = ("anomaly_id", "status", "threshold", "description")
+    expected = [(7, "open", 50_000, reason), (8, "resolved", 50_000, reason), (9, "open", None, None)]
+    assert sorted(tuple(row[name] for name in shown) for row in json_rows(stored, "published_cases")) == expected
+    assert rows_of(stored.read("anomaly_cases"), *shown) == expected
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])

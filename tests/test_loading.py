@@ -9,15 +9,17 @@ from cyclewatch.plans.audit import (
     AuditError,
     audit_all_cycles,
     audit_latest_cycle,
-    cycle_upsert,
     full_audit_run,
+    load_with_settings,
     next_month_audit,
     resume_unfinished_cycles,
 )
+from cyclewatch.plans.detection import configured_statistical_flags
 from cyclewatch.plans.quality import dq_orphans
+from cyclewatch.plans.redelivery import cycle_upsert
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
-from tests.builders import SPIKE, code, cycle, cycle_file, record, sheet_row
+from tests.builders import SPIKE, code, cycle, cycle_file, day, record, sheet_row
 from tests.helpers import Stopped, contents, rows_of, stopping_at_commit, write_tables
 
 
@@ -65,7 +67,9 @@ def test_backfill_stores_sound_files_and_logs_the_others(spark, drop_dir, out_di
     assert [row.message for row in first_cycle] == ["run started", "run completed"]
 
 
-@pytest.mark.parametrize("job", [audit_all_cycles, next_month_audit, cycle_upsert, resume_unfinished_cycles])
+@pytest.mark.parametrize(
+    "job", [audit_all_cycles, next_month_audit, cycle_upsert, resume_unfinished_cycles, load_with_settings]
+)
 def test_a_second_run_changes_nothing(spark, awkward_dir, out_dir, job):
     job(spark, awkward_dir, out_dir)
     version = Warehouse(spark, out_dir).version
@@ -179,7 +183,39 @@ def test_resuming_stores_and_completes_the_unfinished_cycles_only(spark, tmp_pat
             for n, (cycle_id, message) in enumerate(events)
         ],
     )
-    assert rows_of(resume_unfinished_cycles(spark, data_dir, out_dir)) == [(2, 2, 1, 1), (3, 0, 0, 0)]
+    for _ in range(2):
+        assert rows_of(resume_unfinished_cycles(spark, data_dir, out_dir)) == [(2, 2, 1, 1), (3, 0, 0, 0)]
     stored = Warehouse(spark, out_dir)
-    assert rows_of(stored.read("resumed_records"), "record_id", "is_anomaly") == [(2, True)]
+    assert rows_of(stored.read("billing_data"), "record_id", "is_anomaly") == [(1, None), (2, True)]
+    assert rows_of(stored.read("billing_cycles"), "cycle_id", "anomaly_count") == [(1, None), (2, 1), (3, 0)]
     assert rows_of(stored.read("processing_log").where("message = 'run completed'"), "cycle_id") == [(1,), (2,), (3,)]
+    assert resume_unfinished_cycles(spark, out_dir, out_dir).collect() == []
+
+
+def test_a_backfill_does_not_bring_superseded_files_back(spark, tmp_path):
+    root = write_tables(tmp_path, cycle_files=[cycle_file(1)], sheet_rows=[sheet_row(1, 1)])
+    audit_all_cycles(spark, root, root)
+    write_tables(root, cycle_files=[cycle_file(2), cycle_file(3)], sheet_rows=[sheet_row(2, 2), sheet_row(3, 3, SPIKE)])
+    cycle_upsert(spark, root, root)
+    outcomes = rows_of(audit_all_cycles(spark, root, root))
+    assert outcomes == [(1, "superseded", 0, 0), (2, "superseded", 0, 0), (3, "stored", 1, 1)]
+    assert rows_of(read_table(spark, root, "billing_data"), "active_amount") == [(300_000,)]
+
+
+def test_a_changed_setting_changes_the_stored_flags_but_no_id(spark, tmp_path):
+    rows = [sheet_row(1, 1, [100] * 5 + [140]), sheet_row(2, 1, SPIKE), sheet_row(3, 2, bill_type=None)]
+    root = write_tables(tmp_path, cycle_files=[cycle_file(1), cycle_file(2)], sheet_rows=rows)
+    assert rows_of(load_with_settings(spark, root, root)) == [(1, 1, False, False), (2, 1, True, True)]
+    assert rows_of(configured_statistical_flags(spark, root), "record_id", "is_anomaly") == [(1, False), (2, True)]
+    changes = {"percent_change_threshold": "2", "sec_absolute_threshold": " 4e1 ", "z_score_threshold": "high"}
+    write_tables(
+        root,
+        config_changes=[
+            {"change_id": n, "config_name": name, "config_value": value, "changed_at": day(1)}
+            for n, (name, value) in enumerate(changes.items())
+        ],
+    )
+    assert rows_of(load_with_settings(spark, root, root)) == [(1, 1, False, True), (2, 1, False, True)]
+    stored = Warehouse(spark, root)
+    assert rows_of(stored.read("billing_data"), "record_id", "is_anomaly") == [(1, False), (2, False)]
+    assert rows_of(stored.read("billing_cycles"), "cycle_id", "total_records", "anomaly_count") == [(1, 2, 0)]

@@ -18,7 +18,7 @@ from cyclewatch.plans.review import anomaly_case_merge, notes_intake
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
 from tests.awkward import awkward_tables
-from tests.builders import cycle, day
+from tests.builders import SPIKE, case, code, cycle, cycle_file, day, note, record, sheet_row
 from tests.helpers import assert_same_rows, contents, duckdb_over, rows_of, write_tables
 
 
@@ -79,7 +79,7 @@ def test_case_merge_opens_missing_cases_and_keeps_the_work_on_others(spark, awkw
     assert_same_rows([(row[0], None if row.action == "opened" else row[1], *row[2:]) for row in result], expected)
     stored = Warehouse(spark, out_dir)
     assert rows_of(stored.read("anomaly_cases"), "record_id", "anomaly_id") == sorted(row[:2] for row in result)
-    everything = stored.read("anomaly_cases").unionByName(stored.read("duplicate_cases"))
+    everything = stored.read_declared("anomaly_cases").unionByName(stored.read("duplicate_cases"))
     assert read_table(spark, awkward_dir, "anomaly_cases").subtract(everything).count() == 0
     assert everything.select("anomaly_id").distinct().count() == everything.count()
 
@@ -116,10 +116,45 @@ def test_figures_are_written_back_beside_unchanged_columns(spark, awkward_dir, o
 def test_purge_removes_what_it_reports_and_leaves_no_new_dangling_link(spark, awkward_dir, out_dir):
     report = purge_cycles(spark, awkward_dir, out_dir).collect()
     assert len(Counter(row.action for row in report)) == 4
-    for table in ("billing_cycles", "billing_data", "anomaly_cases", "analyst_notes"):
+    for table in ("billing_cycles", "billing_data", "anomaly_cases", "analyst_notes", "processing_log"):
         before, after = (set(rows_of(read_table(spark, root, table))) for root in (awkward_dir, out_dir))
         reported = {row.row_id for row in report if row.table_name == table}
         assert {row[0] for row in before - after} == reported
-        assert {row[0] for row in after - before} == (reported if table == "analyst_notes" else set())
+        assert {row[0] for row in after - before} == (reported if table in ("analyst_notes", "processing_log") else set())
     assert set(rows_of(dq_orphans(spark, out_dir))) <= set(rows_of(dq_orphans(spark, awkward_dir)))
     assert purge_cycles(spark, awkward_dir, out_dir).count() == 0
+
+
+def test_setup_hides_no_rows_from_later_jobs(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", billing_cycles=[cycle(1)], billing_data=[record(1)])
+    warehouse_setup(spark, data_dir, out_dir)
+    assert rows_of(cycle_stats_refresh(spark, data_dir, out_dir), "cycle_id", "total_records") == [(1, 1)]
+
+
+def test_of_a_repeated_master_pair_only_the_first_row_is_merged(spark, tmp_path):
+    master, rows = [code(1, description="one"), code(2, description="two")], [sheet_row(1, description="new")]
+    root = write_tables(tmp_path, billing_codes=master, cycle_files=[cycle_file(1)], sheet_rows=rows)
+    assert rows_of(code_master_merge(spark, root, root), "code_id", "action") == [(1, "updated")]
+    assert rows_of(read_table(spark, root, "billing_codes"), "code_id", "description") == [(1, "new"), (2, "two")]
+
+
+def test_opened_cases_store_their_figures_and_duplicates_hand_over_their_notes(spark, tmp_path):
+    tables = {"billing_data": [record(1), record(2, 1, SPIKE)], "anomaly_cases": [case(1), case(2)]}
+    root = write_tables(tmp_path, analyst_notes=[note(1, 2), note(2, None)], **tables)
+    anomaly_case_merge(spark, root, root)
+    stored = Warehouse(spark, root)
+    assert rows_of(stored.read("analyst_notes"), "note_id", "anomaly_id") == [(1, 1), (2, None)]
+    assert rows_of(stored.read("anomaly_cases"), "record_id", "anomaly_score", "expected_value", "description") == [
+        (1, None, None, None),
+        (2, 1, 100_000, "Threshold exceeded: $200,000 change (200.0%)"),
+    ]
+
+
+def test_numbers_in_a_posted_note_keep_their_own_text(spark, tmp_path):
+    # The request bodies are made up for the test.
+    values = ["12345678901234567.89", "1.10", "-0", "1E+5", r'"a \" 1.10: 2.50"', "01.5"]
+    bodies = [f'{{"anomalyId": 1, "analystName": 0.50, "note": {value}}}' for value in values]
+    requests = [{"request_id": n, "received_at": day(n), "body": body} for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, note_requests=requests, anomaly_cases=[case(1)], analyst_notes=[])
+    expected = [*(("0.50", value) for value in values[:4]), ("0.50", 'a " 1.10: 2.50'), (None, None)]
+    assert [row[1:] for row in rows_of(notes_intake(spark, data_dir), "request_id", "analyst_name", "note")] == expected

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -69,7 +70,7 @@ def test_false_alarms_are_ranked_better_than_by_severity_alone(spark, sample_dir
 
     stored = Warehouse(spark, out_dir)
     reported = stored.read("false_positive_quality").first().roc_auc
-    assert reported == pytest.approx(roc_auc(test.label, test.probability), abs=1e-3)
+    assert reported == pytest.approx(roc_auc(test.label, test.probability), abs=1e-12)
     features = case_features(cases, read_table(spark, sample_dir, "billing_data"))
     rescored = with_probability(features, stored.read("false_positive_model"))
     assert_same_rows(rows_of(rescored, "anomaly_id", "probability"), rows_of(result, "anomaly_id", "probability"))
@@ -93,6 +94,14 @@ def test_one_kind_of_verdict_gives_every_case_the_same_score(spark, tmp_path):
     assert [row.probability for row in result.collect()] == pytest.approx([0.25] * 3)
 
 
+def test_a_rare_category_affects_the_false_alarm_score(spark, tmp_path):
+    common = [case(n, status="resolved" if n % 2 else "false_positive") for n in range(2000)]
+    rare = [case(2000 + n, status="false_positive", bill_type="EQP") for n in range(4)] + [case(3000, bill_type="new")]
+    scores = false_positive_model(spark, write_tables(tmp_path, anomaly_cases=common + rare, billing_data=[]))
+    usual, dismissed, unseen = rows_of(scores.where("anomaly_id IN (0, 2000, 3000)"), "anomaly_id", "probability")
+    assert dismissed[1] > unseen[1] > usual[1]
+
+
 def assert_is_settled_clustering(spark, data_dir, out_dir):
     amounts = amounts_by_record(spark, data_dir)[list(AMOUNTS)].dropna().sort_index()
     amounts = amounts[amounts.abs().max(axis=1) > 0]
@@ -162,7 +171,7 @@ def test_planted_root_causes_are_found_and_rephrased_notes_join_them(spark, tmp_
     courtesies = ["", "Thanks for the quick help.", "Back on Monday!", "See ticket 4711."]
     random = Random(2)
     texts = [
-        (name, f"{'. '.join(random.sample(sentences, random.randint(1, 2)))}. {random.choice(courtesies)}")
+        (name, f"Hello team. {'. '.join(random.sample(sentences, random.randint(1, 2)))}. {random.choice(courtesies)}")
         for name, sentences in causes.items()
         for _ in range(120)
     ]
@@ -208,6 +217,18 @@ def test_root_causes_are_found_although_no_sentence_repeats(spark, tmp_path, out
     assert all(set(report[cause_id].key_words.split(", ")) < set(topics[topic].split()) for topic, cause_id in found)
 
 
+def test_a_very_rare_cause_is_found_among_many(spark, tmp_path, out_dir):
+    # The notes are made up for the test: 200 causes of six words each, the last in 4 of some 5,000 notes.
+    random = Random(5)
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    planted = [cause for cause in range(199) for _ in range(25)] + [199] * 4
+    wordings = [" ".join(random.sample(words[6 * cause : 6 * cause + 6], 5)) for cause in planted]
+    notes = [note(n, None, f"Checked. {wording}") for n, wording in enumerate(wordings)]
+    note_root_causes(spark, write_tables(tmp_path / "data", analyst_notes=notes, anomaly_cases=[]), out_dir)
+    found = {(planted[row.note_id], row.cause_id) for row in Warehouse(spark, out_dir).read("note_causes").collect()}
+    assert sorted(cause_id for _, cause_id in found) == list(range(1, 201)) and (199, 200) in found
+
+
 def test_every_note_counts_under_one_cause(spark, awkward_dir):
     report = note_root_causes(spark, awkward_dir).collect()
     assert sum(row.note_count for row in report) == len(awkward_tables()["analyst_notes"])

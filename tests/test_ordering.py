@@ -40,8 +40,7 @@ def test_the_detail_table_is_delivered_in_order(spark, awkward_dir):
     assert delivered == listed_records(lambda row, _: row["code_id"] in codes)
 
 
-def test_shallow_and_deep_pages_cover_every_record_once(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(detail, "SHALLOW_ROWS", 400)
+def test_shallow_and_deep_pages_cover_every_record_once(spark, awkward_dir):
     unfiltered = {"cycle_text": "", "bill_type": "", "size": 200}
     pages = [detail.filtered_page(spark, awkward_dir, page=n, **unfiltered) for n in range(1, 7)]
     rows = [row for page in pages for row in page.collect()]
@@ -50,6 +49,15 @@ def test_shallow_and_deep_pages_cover_every_record_once(spark, awkward_dir, monk
     assert {(row.total_records, row.total_pages) for row in rows} == {(len(rows), 5)}
 
 
+@pytest.mark.parametrize(("first", "cycle_ids", "skipped"), [(1, [98, 99], 0), (921, [6, 7], 920), (975, [0, 1, 2, 3], 960)])
+def test_a_page_sorts_only_the_cycles_that_reach_into_it(spark, first, cycle_ids, skipped):
+    time = "CAST(timestamp_seconds(nullif(id div 2, 0)) AS timestamp_ntz) AS processed_at"
+    counted = spark.range(100).selectExpr("id AS cycle_id", time, "10L AS count")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        covering, before = detail.cycles_covering(counted, first, first + 9)
+    assert ([cycle_id for (cycle_id,) in rows_of(covering, "cycle_id")], before) == (cycle_ids, skipped)
+
+
 def test_month_and_exact_cycle_filters(spark, awkward_dir):
     wanted = {name: awkward_tables()["billing_cycles"][1][name] for name in ("bill_year", "bill_month", "cycle_number")}
     month = "{bill_year}-{bill_month:02d}".format(**wanted)

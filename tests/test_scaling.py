@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.crosscheck import crosscheck_sql
+from cyclewatch.operators import rules
 from cyclewatch.operators.cycles import cycle_counts
-from cyclewatch.operators.features import parse_amounts, with_features
+from cyclewatch.operators.features import cycle_moments, parse_amounts, with_features
 from cyclewatch.operators.frames import keep
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, audit
+from cyclewatch.plans import history
 from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.dashboard import monthly_totals
 from cyclewatch.plans.exports import export_cycle_data
@@ -18,8 +20,9 @@ from cyclewatch.plans.trends import top_movers, trend_mom
 from cyclewatch.session import materialize, shared_folder
 from cyclewatch.sources.by_cycle import fetch_cycle
 from cyclewatch.sources.warehouse import Warehouse, read_table
-from cyclewatch.streaming.runner import read_stream, run_stream
-from tests.helpers import assert_same_rows, duckdb_over, local_path, settings
+from cyclewatch.streaming.runner import Stream
+from tests.builders import SPIKE, cycle, record
+from tests.helpers import assert_same_rows, duckdb_over, local_path, settings, write_tables
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
@@ -74,7 +77,7 @@ def test_hot_keys_can_be_split_within_stream_batches_too(spark, awkward_dir, out
     def store(_, batch):
         adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    run_stream(read_stream(spark, awkward_dir, "note_requests"), Warehouse(spark, out_dir), "probe", store)
+    Stream("probe", ["note_requests"], [], store).run(Warehouse(spark, out_dir, awkward_dir))
     assert adaptive == ["true"]
 
 
@@ -98,6 +101,23 @@ def test_the_dashboard_skips_the_records_of_older_cycles(spark, sample_dir, plan
     assert re.search(r"DataFilters: \[[^]]*cycle_id#\w+ >= \w*Subquery", plan_of(totals))
 
 
+def test_lookups_measure_only_the_cycles_they_need(spark, tmp_path, monkeypatch):
+    records = [record(n, n, SPIKE, billing_code="rare" if n in (3, 700) else "A") for n in range(1000)]
+    data_dir = write_tables(tmp_path, billing_data=records, billing_cycles=[cycle(3), cycle(700)])
+    measured = []
+
+    def counting(rows, key):
+        measured.append(rows.count())
+        return cycle_moments(rows, key)
+
+    for module in (history, rules):
+        monkeypatch.setattr(module, "cycle_moments", counting)
+    assert history.code_history(spark, data_dir, "rare").count() == 2
+    assert history.recent_anomalies(spark, data_dir).count() == 10
+    assert measured == [2, 65]
+    assert history.recent_anomalies(spark, data_dir, count=2000).count() == 1000
+
+
 def test_a_rule_parses_each_cell_once_in_code_that_the_jit_compiles(spark, sample_dir, plan_of):
     features = with_features(parse_amounts(read_table(spark, sample_dir, "sheet_rows")))
     code = plan_of(keep(features, DEFAULT_BUSINESS_RULE.reason().isNotNull()), "codegen")

@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cyclewatch.crosscheck import crosscheck_sql
-from cyclewatch.plans.workbooks import audit_workbooks
+from cyclewatch.plans.audit import audit_all_cycles
+from cyclewatch.plans.maintenance import purge_cycles
+from cyclewatch.plans.redelivery import cycle_upsert
+from cyclewatch.plans.workbooks import audit_workbooks, extract_workbooks
 from cyclewatch.sources.warehouse import Warehouse, read_table
 from cyclewatch.streaming import billing, workflow
 from tests.awkward import awkward_tables
-from tests.builders import HEADERS, ladder_cells, workbook
+from tests.builders import HEADERS, cycle, cycle_file, delivery, ladder_cells, record, sheet_row, workbook
 from tests.helpers import assert_same_rows, contents, duckdb_over, rows_of, stopping_at_commit, write_tables
 
 # Each stream with the tables that arrive bit by bit and those that are there from the start.
@@ -91,3 +94,30 @@ def test_a_partitioned_table_is_streamed_with_its_partition_values(spark, awkwar
 def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError, match="mistyped"):
         billing.stream_monthly_totals(spark, str(tmp_path / "mistyped"), out_dir)
+
+
+def test_streams_see_what_batch_jobs_add_replace_and_remove(spark, tmp_path, out_dir):
+    root = write_tables(
+        tmp_path / "data",
+        billing_cycles=[cycle(1, status="void"), cycle(2)],
+        billing_data=[record(1, 1), record(2, 2)],
+        cycle_files=[cycle_file(1)],
+        sheet_rows=[sheet_row(1)],
+        cycle_workbooks=[delivery(5, workbook({"s": [HEADERS] + [ladder_cells()] * 4}))],
+        anomaly_cases=[],
+        analyst_notes=[],
+    )
+
+    def streamed_records(folder=out_dir):
+        return billing.stream_monthly_totals(spark, root, folder).first().record_count
+
+    assert streamed_records() == 2
+    audit_all_cycles(spark, root, root)
+    assert streamed_records() == 3
+    assert rows_of(workflow.stream_run_monitor(spark, root), "state") == [("completed",)]
+    extract_workbooks(spark, root, root)
+    assert rows_of(billing.stream_cycle_statistics(spark, root), "total_records") == [(1,), (4,)]
+    cycle_upsert(spark, root, root)
+    assert streamed_records() == 6
+    purge_cycles(spark, root, root)
+    assert streamed_records() == streamed_records(None) == read_table(spark, root, "billing_data").count() == 5

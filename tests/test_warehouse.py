@@ -1,13 +1,16 @@
 """Publishing tables: all or nothing, never destructive, and no more rewriting than needed."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from cyclewatch.operators.frames import constant_rows
 from cyclewatch.plans.maintenance import compact_table
 from cyclewatch.sources.ids import reserve_id_ranges, reserve_ids
-from cyclewatch.sources.warehouse import Warehouse, read_table
+from cyclewatch.sources.schemas import PARTITIONING
+from cyclewatch.sources.warehouse import Warehouse, open_output, read_table
 from tests.builders import cycle, record
 from tests.helpers import files_of, rows_of, write_tables
 
@@ -41,20 +44,35 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, out_dir):
     assert (before.count(), warehouse.read("numbers").count()) == (3, 1)
 
 
-def test_upsert_rewrites_only_the_files_it_touches(spark, out_dir):
+def test_a_key_is_read_and_replaced_in_its_own_partition_only(spark, out_dir):
+    def states(label, *ranges):
+        ids = [(number << PARTITIONING["run_states"][1]) + step for number in ranges for step in (0, 1)]
+        return constant_rows(spark, ({"cycle_id": cycle_id, "label": label} for cycle_id in ids)).selectExpr(
+            "bigint(cycle_id) AS cycle_id", "label"
+        )
+
     warehouse = Warehouse(spark, out_dir)
-    for start in (0, 10, 20):
-        publish(warehouse, numbers(spark, start, start + 2))
-    first, middle, last = files_of(warehouse, "numbers")
+    publish(warehouse, states("old", -1, 5, 9), "run_states")
+    first, middle, last = files_of(warehouse, "run_states")
+    late_and_new = states("new", -1, 9).where("cycle_id % 2 = 0")
+    scanned = warehouse.read_matching("run_states", late_and_new.select("cycle_id")).inputFiles()
+    assert len(scanned) == 2 and not any(middle.parent.name in file for file in scanned)
+    for _ in range(3):
+        with warehouse.transaction() as changes:
+            changes.upsert("run_states", late_and_new, ["cycle_id"])
+    labels = [label for _, label in rows_of(Warehouse(spark, out_dir).read("run_states"))]
+    assert labels == ["new", "old", "old", "old", "new", "old"]
+    assert {first, middle, last} & set(files_of(warehouse, "run_states")) == {middle} and first.exists()
+    assert len(warehouse.table("run_states").folders) == 5
+
+
+def test_a_delete_leaves_the_other_partitions_of_a_plain_table_where_they_are(spark, tmp_path):
+    far = 3 << PARTITIONING["billing_data"][1]
+    warehouse = Warehouse(spark, write_tables(tmp_path, billing_data=[record(1, 1), record(2, 2), record(3, far)]))
     with warehouse.transaction() as changes:
-        changes.upsert("numbers", numbers(spark, 11, 13, "new"), ["id"])
-    assert rows_of(Warehouse(spark, out_dir).read("numbers")) == [
-        *[(0, "old"), (1, "old"), (10, "old")],
-        *[(11, "new"), (12, "new")],
-        *[(20, "old"), (21, "old")],
-    ]
-    assert {first, last} <= set(files_of(warehouse, "numbers"))
-    assert middle not in files_of(warehouse, "numbers") and middle.exists()
+        changes.delete("billing_data", spark.range(1, 2).toDF("cycle_id"))
+    assert rows_of(warehouse.read("billing_data"), "record_id") == [(2,), (3,)]
+    assert rows_of(spark.read.parquet(*map(str, files_of(warehouse, "billing_data"))), "record_id") == [(2,)]
 
 
 def test_append_widens_the_table_but_refuses_another_type(spark, out_dir):
@@ -66,19 +84,31 @@ def test_append_widens_the_table_but_refuses_another_type(spark, out_dir):
         publish(warehouse, spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_jobs_may_overlap_unless_they_change_the_same_table(spark, out_dir):
-    one, other, late = (Warehouse(spark, out_dir) for _ in range(3))
+def test_of_two_overlapping_jobs_the_later_one_is_refused(spark, out_dir):
+    one, late = (Warehouse(spark, out_dir) for _ in range(2))
     publish(one, numbers(spark, 0, 1))
-    publish(other, numbers(spark, 0, 1), "others")
-    with pytest.raises(RuntimeError, match="another job changed numbers"):
-        publish(late, numbers(spark, 0, 1))
-    assert Warehouse(spark, out_dir).written_tables() == ["numbers", "others"]
+    with pytest.raises(FileExistsError, match="another job"):
+        publish(late, numbers(spark, 5, 6))
+    assert rows_of(Warehouse(spark, out_dir).read("numbers")) == [(0, "old")]
+
+
+def test_an_output_folder_belongs_to_one_source(spark, tmp_path, out_dir):
+    publish(open_output(spark, str(tmp_path / "first"), out_dir), numbers(spark, 0, 1))
+    assert open_output(spark, out_dir, out_dir).has("numbers")
+    with pytest.raises(ValueError, match="not written from"):
+        open_output(spark, str(tmp_path / "second"), out_dir)
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path, out_dir):
+    publish(Warehouse(spark, out_dir), numbers(spark, 0, 1))
+    copied = Warehouse(spark, shutil.copytree(out_dir, tmp_path / "copied")).read("numbers")
+    assert copied.count() == 1 and all("/copied/" in file for file in copied.inputFiles())
 
 
-def test_a_branch_sees_its_parent_and_leaves_it_alone(spark, tmp_path, out_dir):
+def test_an_output_sees_its_source_and_leaves_it_alone(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", billing_cycles=[cycle(1), cycle(2)], billing_data=[record(1)])
     files = sorted(Path(data_dir).rglob("*"))
-    with Warehouse(spark, out_dir, parent=data_dir).transaction() as changes:
+    with Warehouse(spark, out_dir, source=data_dir).transaction() as changes:
         changes.delete("billing_cycles", spark.range(2, 3).toDF("cycle_id"))
     branch = Warehouse(spark, out_dir)
     assert (branch.read("billing_cycles").count(), branch.read("billing_data").count()) == (1, 1)
@@ -95,8 +125,8 @@ def test_appending_in_place_does_not_copy_the_table(spark, tmp_path):
 def test_a_partitioned_table_keeps_its_partition_values(spark, awkward_dir, partitioned_dir, out_dir):
     records = read_table(spark, awkward_dir, "billing_data")
     for cycle_id in (2, 3):
-        with Warehouse(spark, out_dir, parent=partitioned_dir).transaction() as changes:
-            changes.upsert("billing_data", records.where(records.cycle_id == cycle_id), ["record_id"])
+        with Warehouse(spark, out_dir, source=partitioned_dir).transaction() as changes:
+            changes.upsert("billing_data", records.where(records.cycle_id == cycle_id), ["cycle_id"])
         assert rows_of(read_table(spark, out_dir, "billing_data")) == rows_of(records)
 
 
@@ -141,6 +171,6 @@ def test_reading_an_unknown_table_fails(spark, out_dir):
         Warehouse(spark, out_dir).read("billing_data")
 
 
-def test_a_branch_names_its_parent_when_a_table_is_missing(spark, tmp_path, out_dir):
+def test_an_output_names_its_source_when_a_table_is_missing(spark, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError, match="mistyped has no table"):
-        Warehouse(spark, out_dir, parent=str(tmp_path / "mistyped")).read("billing_data")
+        Warehouse(spark, out_dir, source=str(tmp_path / "mistyped")).read("billing_data")

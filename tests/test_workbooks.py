@@ -1,8 +1,11 @@
 """Reading, checking, auditing and writing xlsx workbooks. The damaged files are made up for the tests."""
 
 import io
+import os
 import zipfile
+from functools import partial
 from math import inf
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -12,9 +15,11 @@ from pyspark.sql import functions as F
 
 from cyclewatch.crosscheck import with_definitions
 from cyclewatch.domain import SHEET_OF_TYPE
-from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
+from cyclewatch.plans import reports
+from cyclewatch.plans.audit import AuditError, audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.exports import export_cycle_workbooks
 from cyclewatch.plans.reports import anomaly_report, anomaly_report_workbooks
+from cyclewatch.plans.workbook_reports import workbooks_to_reports
 from cyclewatch.plans.workbooks import (
     DESCRIPTION_LISTS,
     audit_workbooks,
@@ -254,3 +259,66 @@ def test_a_large_cycle_is_exported_whole_in_several_workbooks(spark, awkward_dir
     volumes = export_cycle_workbooks(spark, awkward_dir, rows_per_workbook=100)
     assert rows_of(volumes.groupBy("cycle_id").sum("data_rows")) == whole
     assert max(rows_of(volumes, "data_rows")) == (100,) and volumes.count() > len(whole)
+
+
+def test_a_cycle_that_fits_a_sheet_is_exported_as_one_workbook(spark, tmp_path):
+    first = record(0)
+    records = [first | {"record_id": n} for n in range(60_000)]
+    data_dir = write_tables(tmp_path, billing_cycles=[cycle(1)], billing_data=records, billing_codes=[])
+    assert rows_of(export_cycle_workbooks(spark, data_dir)) == [(1, "Full_Cycle_Data_01-01-2024_1.xlsx", 60_000)]
+
+
+def test_a_report_in_several_parts_is_named_in_a_warning(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(reports, "write_workbooks", partial(write_workbooks, capacity=2))
+    rows = [*(sheet_row(n, 7, SPIKE) for n in range(4)), sheet_row(9, 8)]
+    books = anomaly_report_workbooks(spark, write_tables(tmp_path, sheet_rows=rows, code_descriptions=[]))
+    assert rows_of(books, "file_id", "part", "data_rows") == [(7, 1, 2), (7, 2, 2), (8, 1, 0)]
+    assert all(list(decode(book.content)) == ["Anomalies"] for book in books.collect())
+    assert "Anomalies_file_7 has 4 rows" in caplog.text and "file_8" not in caplog.text
+
+
+def test_one_file_runs_on_in_further_sheets(spark, tmp_path):
+    rows = spark.range(5).selectExpr("1L AS file_id", "id AS row_id")
+    books = rows.selectExpr("file_id", "'book' AS name").distinct()
+    sheets = {"all": F.lit(True), "odd": F.expr("row_id % 2 = 1")}
+    (book,) = write_workbooks(rows, books, sheets, ["row_id"], f"file:{tmp_path}", capacity=2, one_file=True).collect()
+    written = {name: "".join(row["row_id"] for row in rows) for name, rows in decode(book.content).items()}
+    assert written == {"all": "01", "all_2": "23", "all_3": "4", "odd": "13"}
+
+
+def test_each_workbook_becomes_a_cycle_a_report_and_an_export(spark, tmp_path, out_dir):
+    sound = workbook({"s": [HEADERS, ladder_cells("B", SPIKE, "own")], "t": [HEADERS, ladder_cells()]})
+    deliveries = [
+        delivery(1, sound, "03-7-2025"),
+        delivery(2, workbook({"s": [HEADERS]})),
+        delivery(3, sound, "latest"),
+        delivery(4, workbook({"s": [HEADERS, ladder_cells(None)]})),
+        delivery(5, b"PK"),
+    ]
+    lists = [{"billing_code": "B", "bill_type": "SEC", "description": "listed"}]
+    data_dir = write_tables(tmp_path / "data", cycle_workbooks=deliveries, code_descriptions=lists)
+    result = workbooks_to_reports(spark, data_dir, out_dir).orderBy("workbook_id").collect()
+    assert [row[:5] for row in result[:2]] == [(1, "stored", "03-07-2025", 2, 1), (2, "stored", "01-01-2024", 0, 0)]
+    assert result[2:] == [(n, outcome, *[None] * 5) for n, outcome in enumerate(["skipped", "failed", "failed"], 3)]
+    assert [row["description"] for row in decode(result[0].report)["Anomalies"]] == ["listed"]
+    export = {name: [row.get("code_description") for row in rows] for name, rows in decode(result[0].export).items()}
+    assert export == {"All_Data": [None, "own"], "Anomalies": ["own"]} and decode(result[1].export) == {"All_Data": []}
+
+    stored = Warehouse(spark, out_dir)
+    assert stored.read("billing_data").count() == stored.read("processing_log").where("log_level = 'ERROR'").count() == 2
+    with pytest.raises(AuditError, match="2 workbooks failed"):
+        workbooks_to_reports(spark, data_dir, out_dir, strict=True)
+    assert Warehouse(spark, out_dir).version == stored.version
+
+
+def test_a_second_cycle_keeps_the_files_of_the_first(spark, tmp_path, out_dir):
+    write_tables(out_dir, code_descriptions=[])
+    (tmp_path / "drop").mkdir()
+    for number in (1, 2, 3):
+        file = tmp_path / "drop" / f"Billing_Cycle_01-{number}-2024.xlsx"
+        file.write_bytes(workbook({"s": [HEADERS, ladder_cells()]}))
+        os.utime(file, (number, number))
+    workbooks_to_reports(spark, out_dir, out_dir, str(tmp_path / "drop" / "Billing_Cycle_01-1-2024.xlsx"), strict=True)
+    workbooks_to_reports(spark, out_dir, out_dir, str(tmp_path / "drop"), newest=True, strict=True)
+    expected = [f"{stem}_01-0{n}-2024_{cycle_id}" for stem in ("Anomalies", "Full_Cycle_Data") for n, cycle_id in ("11", "32")]
+    assert sorted(file.stem for file in Path(out_dir).rglob("*.xlsx")) == expected
