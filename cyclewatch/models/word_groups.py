@@ -1,6 +1,8 @@
 """Group words that keep turning up together, by average-link clustering that runs as joins.
 
-Every word of every text takes part, however rare it is and wherever it stands.
+Every word of every text takes part, however rare it is and wherever it stands. The affinity of two
+words is the square root of their correlation, so that many modest ties between two groups count for
+more than the few strong ties of a word that they share.
 """
 
 from pyspark.sql import DataFrame
@@ -13,40 +15,47 @@ from cyclewatch.session import stage
 _REACH = 15
 
 # A correlation counts from this many standard errors; a weaker one is taken for chance.
-_SIGNIFICANCE = 2
+_SIGNIFICANCE = 2.5
 
-# Two groups belong together if their words correlate this much on average.
-_MIN_LINK = 0.06
+# Two groups belong together if their words have this much affinity on average.
+_MIN_LINK = 0.25
 
 # A group joins two that merge if it is linked to one of them at least this share as closely.
 _FOLLOWS_FROM = 0.7
 
+# A word is shared if its closest tie outside its group is this share of the closest one inside.
+_SHARED_FROM = 0.85
+
 
 def group_words(texts: DataFrame) -> DataFrame:
     """Cluster the distinct ``words`` of the texts into rows of ``group``, ``word`` and ``weight``.
 
-    A group is named by one of its words. A word's weight is its mean correlation with the others;
-    words like "the", which are only loosely tied to their group, are left out.
+    A group is named by one of its words. A word's weight is its mean affinity with the others. Words
+    like "the", which are shared with other groups or only loosely tied to their own, are left out.
     """
-    correlations = stage(_correlations(texts))
-    members = correlations.selectExpr("one AS word", "one AS group").distinct()
-    links = correlations.selectExpr("one", "other", "correlation AS total", "1L AS size", "1L AS other_size")
+    ties = stage(_affinities(texts))
+    members = ties.selectExpr("one AS word", "one AS group").distinct()
+    links = ties.selectExpr("one", "other", "affinity AS total", "1L AS size", "1L AS other_size")
     while not (moves := stage(_moves(links))).isEmpty():
         links = stage(_merged(links, moves))
         members = lookup(members, moves, "group").selectExpr("word", "coalesce(target, group) AS group")
     members = stage(members)
-    pairs = lookup(correlations.withColumnRenamed("one", "word"), members, "word")
-    inside = lookup(pairs, members.withColumnRenamed("word", "other"), ["other", "group"], "semi")
-    totals = stage(inside.groupBy("group", "word").agg(F.sum("correlation").cast("double").alias("total")))
-    groups = totals.groupBy("group").agg(F.count("*").alias("size"), F.avg("total").alias("usual"))
-    close = lookup(totals, groups, "group").where("total >= usual / 2")
-    return close.selectExpr("group", "word", "total / (size - 1) AS weight")
-
-
-def _correlations(texts: DataFrame) -> DataFrame:
+    ties = lookup(lookup(ties.withColumnRenamed("one", "word"), members, "word"), members.toDF("other", "its"), "other")
+    words = ties.groupBy("group", "word").agg(
+        F.expr("double(sum(affinity) FILTER (WHERE its = group)) AS total"),
+        F.expr("max(if(its = group, affinity, 0)) AS inside"),
+        F.expr("max(if(its = group, 0, affinity)) AS outside"),
+    )
+    words = stage(words.where("total IS NOT NULL"))
+    groups = words.groupBy("group").agg(F.count("*").alias("size"), F.avg("total").alias("usual"))
+    own = lookup(words, groups, "group").where(f"total >= usual / 2 AND outside < {_SHARED_FROM} * inside")
+    return own.selectExpr("group", "word", "total / (size - 1) AS weight")
+
+
+def _affinities(texts: DataFrame) -> DataFrame:
     """Correlate the presence of words that meet in two texts or more, in both directions.
 
-    The values are decimals, so that their sums and ties do not depend on the order of adding.
+    The affinities are decimals, so that their sums and ties do not depend on the order of adding.
     """
     # One empty text is imagined, so that a word which is in all the others still varies.
     size = texts.count() + 1
@@ -57,7 +66,8 @@ def _correlations(texts: DataFrame) -> DataFrame:
     pairs = lookup(lookup(pairs.where("count > 1"), shares.toDF("one", "p"), "one"), shares.toDF("other", "q"), "other")
     correlation = F.expr(f"(count / {size} - p * q) / sqrt(p * (1 - p) * q * (1 - q))")
     telling = pairs.withColumn("correlation", correlation).where(F.col("correlation") >= _SIGNIFICANCE / size**0.5)
-    return telling.selectExpr("stack(2, one, other, other, one) AS (one, other)", "CAST(correlation AS decimal(7,6))")
+    affinity = "CAST(sqrt(correlation) AS decimal(7,6)) AS affinity"
+    return telling.selectExpr("stack(2, one, other, other, one) AS (one, other)", affinity)
 
 
 def _moves(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cyclewatch.operators.notes import accepted_notes, judge_requests, rejected_
 from cyclewatch.session import materialize
 from cyclewatch.sources.ids import reserve_ids
 from cyclewatch.sources.schemas import SCHEMAS
-from cyclewatch.sources.warehouse import open_output, read_table
+from cyclewatch.sources.warehouse import Transaction, open_output, read_table
 
 
 def anomaly_case_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,11 +28,11 @@ def anomaly_case_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     now = F.localtimestamp()
     found = materialize(breach_details(breaches(warehouse.read_declared("billing_data")), created_at=now, updated_at=now))
     with warehouse.transaction() as changes:
-        duplicates = changes.append("duplicate_cases", cases.join(kept, "anomaly_id", "anti")).result()
-        if not duplicates.isEmpty() and warehouse.has("analyst_notes"):
-            heirs = lookup(duplicates, kept.selectExpr("record_id", "anomaly_id AS heir"), "record_id")
-            notes = lookup(warehouse.read("analyst_notes"), heirs.select("anomaly_id", "heir"), "anomaly_id", "inner")
-            changes.upsert("analyst_notes", notes.drop("anomaly_id").withColumnRenamed("heir", "anomaly_id"), ["note_id"])
+        duplicates = materialize(cases.join(kept, "anomaly_id", "anti"))
+        if not duplicates.isEmpty():
+            _set_aside(changes, duplicates, kept)
+        elif not warehouse.has("duplicate_cases"):
+            changes.clear("duplicate_cases", SCHEMAS["anomaly_cases"])
         shift = reserve_ids(changes, "anomaly_id", *found.selectExpr("min(record_id)", "max(record_id)").first())
         opened = found.join(kept, "record_id", "anti").withColumn("anomaly_id", F.col("record_id") + shift)
         changes.overwrite("anomaly_cases", stack([kept, opened]))
@@ -153,3 +153,10 @@ def research_file(spark: SparkSession, data_dir: str, out_dir: str | None = None
     with open_output(spark, data_dir, out_dir).transaction() as changes:
         changes.overwrite("research_file", research, "csv")
     return research
+
+
+def _set_aside(changes: Transaction, duplicates: DataFrame, kept: DataFrame) -> None:
+    changes.append("duplicate_cases", duplicates)
+    heirs = lookup(duplicates, kept.selectExpr("record_id", "anomaly_id AS heir"), "record_id")
+    notes = lookup(changes.warehouse.read("analyst_notes"), heirs.select("anomaly_id", "heir"), "anomaly_id", "inner")
+    changes.upsert("analyst_notes", notes.drop("anomaly_id").withColumnRenamed("heir", "anomaly_id"), ["note_id"])

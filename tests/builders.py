@@ -61,6 +61,15 @@ def record(record_id: int, cycle_id: int = 1, amounts: Sequence = STEADY, **fiel
     return links | _PERIOD | _CODE | dict(zip(AMOUNTS, money, strict=True)) | fields
 
 
+def billed(record_id: int, month: str, amount: float | None, **fields) -> dict:
+    year, number = map(int, month.split("-"))
+    return record(record_id, amounts=[None] * 5 + [amount], bill_year=year, bill_month=number, **fields)
+
+
+def setting(change_id: int, name: str, value: str, **fields) -> dict:
+    return {"change_id": change_id, "config_name": name, "config_value": value, "changed_at": START} | fields
+
+
 def case(anomaly_id: int, record_id: int = 1, **fields) -> dict:
     links = {"anomaly_id": anomaly_id, "record_id": record_id, "cycle_id": 1, "code_id": 1}
     review = {"anomaly_type": "spike", "severity": "low", "status": "open", "is_researched": False}

@@ -1,7 +1,7 @@
 """The session and the data sets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from cyclewatch.session import build_session
 from cyclewatch.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,9 @@ def partitioned_dir(spark: SparkSession, awkward_dir: str, tmp_path_factory: pyt
 def out_dir(tmp_path: Path) -> str:
     """A folder to write to, with a space in its name."""
     return str(tmp_path / "audit output")
+
+
+@pytest.fixture
+def result_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list[tuple]]:
+    """Run a job on just the given tables, and return its rows in order."""
+    return lambda job, **tables: rows_of(job(spark, write_tables(tmp_path_factory.mktemp("example"), **tables)))

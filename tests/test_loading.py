@@ -19,7 +19,7 @@ from cyclewatch.plans.quality import dq_orphans
 from cyclewatch.plans.redelivery import cycle_upsert
 from cyclewatch.sources.schemas import SCHEMAS
 from cyclewatch.sources.warehouse import Warehouse, read_table
-from tests.builders import SPIKE, code, cycle, cycle_file, day, record, sheet_row
+from tests.builders import SPIKE, code, cycle, cycle_file, record, setting, sheet_row
 from tests.helpers import Stopped, contents, rows_of, stopping_at_commit, write_tables
 
 
@@ -208,13 +208,7 @@ def test_a_changed_setting_changes_the_stored_flags_but_no_id(spark, tmp_path):
     assert rows_of(load_with_settings(spark, root, root)) == [(1, 1, False, False), (2, 1, True, True)]
     assert rows_of(configured_statistical_flags(spark, root), "record_id", "is_anomaly") == [(1, False), (2, True)]
     changes = {"percent_change_threshold": "2", "sec_absolute_threshold": " 4e1 ", "z_score_threshold": "high"}
-    write_tables(
-        root,
-        config_changes=[
-            {"change_id": n, "config_name": name, "config_value": value, "changed_at": day(1)}
-            for n, (name, value) in enumerate(changes.items())
-        ],
-    )
+    write_tables(root, config_changes=[setting(n, *change) for n, change in enumerate(changes.items())])
     assert rows_of(load_with_settings(spark, root, root)) == [(1, 1, False, True), (2, 1, False, True)]
     stored = Warehouse(spark, root)
     assert rows_of(stored.read("billing_data"), "record_id", "is_anomaly") == [(1, False), (2, False)]
