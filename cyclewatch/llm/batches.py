@@ -12,11 +12,15 @@ SLICE_BYTES = 1 << 19
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into slices that hold about ``size`` bytes in their ``text`` column."""
+    """Cut batches between rows, into slices that hold about ``size`` bytes in their ``text`` column.
+
+    Arrow's pool is emptied after each batch, or an idle worker would go on holding its peak memory.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

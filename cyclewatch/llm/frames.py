@@ -1,27 +1,32 @@
 """DataFrame steps that several operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.session import stage
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Release a step's shuffle files when it ends, and hand texts to Python in batches of a few megabytes.
+_STEP_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 # A sieve has at most 2 ** 20 cells of 64 bits, however many keys it holds.
 _CELL_BITS = 20
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and have Spark release the shuffle files that led to them.
+    """Run one step of a job with little memory and scratch space, and write its ``rows`` to the shared folder.
 
     The written table survives the loss of executors, and joins are planned on its true size.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_CONF.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return stage(rows)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def grouped_by(rows: DataFrame, key: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import json
 import os
 from collections.abc import Callable
-from itertools import batched, chain, repeat
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -41,9 +43,8 @@ class Encoder:
         settings = json.loads(definition)
         self._by_word = _splits_at_words(settings)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._token_bytes = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, np.int64)
-        for token, index in self._tokenizer.get_vocab().items():
-            self._token_bytes[index] = len(token)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,27 +85,28 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _slots_of(self, distinct: pa.StringArray) -> np.ndarray:
-        if len(self._slot_of) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
+        if len(self._words) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slot_of.get, words, repeat(-1)), np.int64, len(words))
+        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        slots, known = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        slots[places[known]] = known
         new = np.flatnonzero(slots < 0)
-        slots[new] = np.arange(len(new)) + len(self._slot_of)
-        self._slot_of.update(zip(words[new], slots[new].tolist(), strict=True))
-        self._learn(words[new], np.diff(bytes_of(distinct)[1])[new])
+        slots[new] = np.arange(len(new)) + len(self._words)
+        self._learn(distinct.take(new))
         return slots
 
-    def _learn(self, words: np.ndarray, word_bytes: np.ndarray) -> None:
+    def _learn(self, words: pa.StringArray) -> None:
         """Encode new words; a word's ids end where the bytes that they stand for add up to it."""
-        calls = list(batched(words, _WORDS_PER_CALL))
-        encoded = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(call.ids for call in encoded), "<u4")
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(word_bytes)) + 1
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), "<u4")
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bytes_of(words)[1][1:]) + 1
+        self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate([self._offsets, ends + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
 
     def _forget(self) -> None:
-        self._slot_of: dict[str, int] = {}
+        self._words = pa.array([], pa.string())
         self._ids = np.zeros(0, "<u4")
         self._offsets = np.zeros(1, np.int64)
 
