@@ -110,8 +110,9 @@ def _in_parts(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
 
     def choose(moves: pa.Table) -> pa.Table:
         costs, steps = {START: 0.0}, []
-        for options in _groups(moves.sort_by([(name, "ascending") for name in moves.column_names]).to_batches(), "part"):
-            options = [move | {"cost": costs[move["entry"]] + move["cost"]} for move in options if move["entry"] in costs]
+        in_order = moves.sort_by([(name, "ascending") for name in moves.column_names])
+        for part in _groups(in_order.to_batches(), "part"):
+            options = [move | {"cost": costs[move["entry"]] + move["cost"]} for move in part if move["entry"] in costs]
             steps.append({move["exit"]: move for move in sorted(options, key=itemgetter("cost"), reverse=True)})
             costs = {state: move["cost"] for state, move in steps[-1].items()}
         chosen = [steps.pop()[rules.best_last_state(costs)] | {"exit": None}]

@@ -73,7 +73,8 @@ def _unitigs(steps: DataFrame) -> DataFrame:
     ends = leaving.join(arriving, node, "full").where("edge IS NULL OR arrives IS NULL")
     along_source = Window.partitionBy("source_id").orderBy("position", F.col("arrives").asc_nulls_last())
     ends = ends.withColumn("n_edges", F.lead("position").over(along_source) - F.col("position"))
-    return ends.where("arrives IS NULL").selectExpr("bucket", "edge", "n_edges", "source_id", "position AS source_start")
+    heads = ends.where("arrives IS NULL")
+    return heads.selectExpr("bucket", "edge", "n_edges", "source_id", "position AS source_start")
 
 
 def _node_at(position: Column) -> Column:

@@ -73,7 +73,8 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
         counts = -(-np.diff(offsets) // STRIDE)
         starts = np.repeat(offsets[:-1], counts) + STRIDE * ranges(np.zeros_like(counts), counts)
         ends = np.repeat(offsets[1:], counts)
-        votes = model.network.probabilities(cut_windows(data, starts, ends)) * np.minimum(ends - starts, STRIDE)[:, None]
+        lengths = np.minimum(ends - starts, STRIDE)
+        votes = model.network.probabilities(cut_windows(data, starts, ends)) * lengths[:, None]
         totals = np.add.reduceat(votes, offsets_of(counts)[:-1])
         languages[has_letter] = np.array(model.languages, object)[totals.argmax(axis=1)]
         scores[has_letter] = totals.max(axis=1) / totals.sum(axis=1)

@@ -55,10 +55,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one document of each group, with all its columns; of rows with one id and text, one stays."""
-    ids = near_duplicate_groups(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    groups = near_duplicate_groups(docs, similarity)
+    ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     affected = settle(ids.where("doc_id IS NOT NULL AND (NOT kept OR n > 1)"))
     suspects, others = sift(docs, affected.select("doc_id"), F.col("doc_id"))
-    rows = suspects.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
+    rows = suspects.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS content", "struct(*) AS row")
     kept = lookup(rows, affected.where("NOT kept"), "doc_id", "anti")
     return others.union(first_per_key(kept, ["doc_id", "content"], ["content"]).select("row.*"))
 

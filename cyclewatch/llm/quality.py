@@ -82,7 +82,9 @@ def judge_quality(
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+) -> DataFrame:
     """Keep the rows that ``judge_quality`` keeps, with all their columns."""
     rejected = judge_quality(docs, labels, stratum, guarantee).where("NOT kept")
     return without(docs, rejected.select("row_key"), row_key(stratum))

@@ -93,11 +93,11 @@ def _compare_tiles(members: DataFrame, percent: int) -> DataFrame:
         for batch in whole_groups(batches, "tile"):
             ids = batch["doc_id"].to_numpy()
             shingles, offsets = values_of(batch["shingles"])
-            sizes = np.diff(offsets)
-            yield edge_batch(
-                spanning_stars(ids[start:end], _links(shingles[offsets[start] : offsets[end]], sizes[start:end], percent))
-                for start, end in pairwise(run_bounds(batch["tile"].to_numpy()))
-            )
+            sizes, stars = np.diff(offsets), []
+            for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
+                linked = _links(shingles[offsets[start] : offsets[end]], sizes[start:end], percent)
+                stars.append(spanning_stars(ids[start:end], linked))
+            yield edge_batch(stars)
 
     return grouped_by(members.select("tile", "doc_id", "shingles"), "tile").mapInArrow(compare, EDGES)
 

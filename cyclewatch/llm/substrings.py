@@ -55,7 +55,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, local_edges: int
     rows = suspects.select(F.col("doc_id").cast("bigint"), text_origin(), F.struct("*").alias("row"))
     cut = F.arrow_udf(_cut_out, "text string, n_removed bigint").asNondeterministic()
     affected = F.col("spans").isNotNull()
-    rows = lookup(rows, spans, ["doc_id", "origin"]).withColumn("cut", cut(F.when(affected, F.col("row.text")), "spans"))
+    rows = lookup(rows, spans, ["doc_id", "origin"])
+    rows = rows.withColumn("cut", cut(F.when(affected, F.col("row.text")), "spans"))
     text = F.when(affected, F.col("cut.text")).otherwise(F.col("row.text"))
     changed = F.col("row").withField("text", text).withField("n_removed", F.col("cut.n_removed"))
     return others.withColumn("n_removed", F.lit(0)).union(rows.select(changed.alias("row")).select("row.*"))
