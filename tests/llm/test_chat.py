@@ -50,7 +50,8 @@ def test_merges_relabels_and_insertions_are_rendered(spark):
         *[(2, 0, "user", "a"), (2, 1, None, "b"), (2, 2, "user", "<|im_end|>")],
         *[(None, 5, "assistant", "y" * 1_000_000)],
     ]
-    chats = format_chats(with_clashes(table(spark, turns, TURNS), "part", "conv", "position")).orderBy("conv_id").collect()
+    chats = format_chats(with_clashes(table(spark, turns, TURNS), "part", "conv", "position"))
+    chats = chats.orderBy("conv_id").collect()
 
     def rendered(*messages):
         return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in zip(ROLES[1:3] * 2, messages))

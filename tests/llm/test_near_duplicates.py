@@ -61,7 +61,8 @@ def test_components_of_long_paths_and_large_stars(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second = text(prose(0, 60)), text(prose(1, 60))
-    docs = [(1, first), (1, first), (2, f"{first} more"), (None, first), (3, second), (3, "other"), (4, None), (5, None)]
+    docs = [(1, first), (1, first), (2, f"{first} more"), (None, first), (3, second), (3, "other")]
+    docs += [(4, None), (5, None)]
     clashing = with_clashes(table(spark, docs), "kept", "component_id", "content")
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns

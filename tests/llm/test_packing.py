@@ -44,7 +44,8 @@ def test_sequences_hold_every_document_and_cut_only_long_ones(spark, like_a_clus
     docs = [*enumerate(texts + [text(prose(n, n)) for n in range(30)]), (3, "one"), (None, "no id")]
     pieces = cut_pieces(with_clashes(table(spark, docs), "piece", "ids"), end_id=0, capacity=64)
     packed = pack(with_clashes(pieces, "position", "offset", "place"), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     rows = packed.orderBy("piece").collect()
     found = defaultdict(dict)
     for row in rows:

@@ -17,7 +17,9 @@ DOCS = "doc_id bigint, text string, lang string"
 LABELS = "doc_id bigint, quality int"
 
 
-@pytest.mark.parametrize(("failures", "trials"), [(0, 1), (0, 90), (3, 200), (10, 200), (60, 200), (200, 200), (130, 3000)])
+@pytest.mark.parametrize(
+    ("failures", "trials"), [(0, 1), (0, 90), (3, 200), (10, 200), (60, 200), (200, 200), (130, 3000)]
+)
 def test_the_binomial_tail_is_exact(failures, trials):
     exact = Fraction(sum(comb(trials, n) * 19 ** (trials - n) for n in range(failures + 1)), 20**trials)
     assert binomial_cdf(failures, trials, 0.05) == pytest.approx(float(exact), rel=1e-9)

@@ -49,7 +49,8 @@ def test_a_graph_full_of_branches_and_cycles(spark, like_a_cluster, local_edges)
 def test_unitigs_end_where_a_walk_joins_or_leaves_and_spans_name_their_source(spark):
     passage = prose(0, 300)
     docs = table(spark, [(1, text(prose(1, 7), passage)), (2, text(passage)), (3, text(["x"], passage[100:200]))])
-    walks = repeated_walks(docs.select("*", text_origin()), 50).selectExpr("doc_id", f"start % {ORIGIN_STEP} s", "n_edges")
+    walks = repeated_walks(docs.select("*", text_origin()), 50)
+    walks = walks.selectExpr("doc_id", f"start % {ORIGIN_STEP} AS start", "n_edges")
     assert rows_of(walks) == [(2, 0, 100), (2, 100, 51), (2, 151, 100), (3, 1, 51)]
     assert rows_of(repeated_spans(docs).drop("origin")) == [(2, 0, 300, 1, 7), (3, 1, 100, 1, 107)]
 

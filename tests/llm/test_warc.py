@@ -16,8 +16,8 @@ DATE = "2024-05-01T12:00:00Z"
 
 
 def foreign_record(kind, number, block, *fields):
-    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <urn:n:{number}>", f"WARC-Date: 2020-01-0{number}T00:00:00Z", *fields]
-    head = "\r\n".join(["WARC/1.0", *lines, "Content-Type: application/http", f"Content-Length: {len(block)}"])
+    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <urn:n:{number}>", f"WARC-Date: 2020-01-0{number}T00:00:00Z"]
+    head = "\r\n".join(["WARC/1.0", *lines, *fields, "Content-Type: application/http", f"Content-Length: {len(block)}"])
     return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
