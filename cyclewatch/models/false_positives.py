@@ -87,7 +87,8 @@ def train(cases: DataFrame) -> DataFrame:
         examples = CountVectorizerModel.from_vocabulary(used, "buckets", "indicators").transform(cases)
         examples = VectorAssembler(inputCols=["indicators", *_MEASURES], outputCol="features").transform(examples)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY_CASES / total, tol=1e-4).fit(examples)
-        coefficients = {"intercept": fitted.intercept} | dict(zip([*used, *_MEASURES], fitted.coefficients, strict=True))
+        values = [fitted.intercept, *fitted.coefficients]
+        coefficients = dict(zip(["intercept", *used, *_MEASURES], values, strict=True))
     terms = ({"term": term, "coefficient": round(float(value), 6)} for term, value in coefficients.items())
     return constant_rows(cases.sparkSession, terms)
 

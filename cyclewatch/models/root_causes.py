@@ -64,7 +64,8 @@ def _best_explanations(notes: DataFrame, groups: DataFrame) -> DataFrame:
     elsewhere = (mentions.count() - F.sum("in_note")) / (notes.count() - F.count("*") + 1)
     displacement = F.greatest(F.least(elsewhere - F.avg("in_note") + 1, F.lit(1)), F.lit(0.1))
     weighed = lookup(mentions, mentions.groupBy("group").agg(displacement.alias("displacement")), "group")
-    return weighed.groupBy("note_id").agg(F.expr("max_by(group, struct(pow(displacement, 3) * ln(1 + matches), group)) group"))
+    weight = F.expr("pow(displacement, 3) * ln(1 + matches)")
+    return weighed.groupBy("note_id").agg(F.max_by("group", F.struct(weight, "group")).alias("group"))
 
 
 def _figures(assigned: DataFrame, cases: DataFrame) -> DataFrame:
@@ -91,9 +92,9 @@ def _wording(notes: DataFrame, cause_words: DataFrame) -> DataFrame:
     """Describe each cause by the commonest sentences that are mostly in its words, and by its weightiest words."""
     sentences = notes.select("cause_id", F.explode(F.regexp_extract_all("note", F.lit(_SENTENCE), 0)).alias("sentence"))
     words = F.regexp_extract_all(F.lower("sentence"), F.lit(_WORD), 0).alias("words")
-    counted = sentences.groupBy("cause_id", words).agg(F.count("*").alias("uses")).withColumn("word", F.explode("words"))
+    counted = sentences.groupBy("cause_id", words).agg(F.count("*").alias("uses"))
     stating = (
-        lookup(counted, cause_words, ["cause_id", "word"], "semi")
+        lookup(counted.withColumn("word", F.explode("words")), cause_words, ["cause_id", "word"], "semi")
         .groupBy("cause_id", "words", "uses")
         .count()
         .where(f"count >= greatest({_MIN_MATCHES}, size(words) / 2) AND uses > 1")

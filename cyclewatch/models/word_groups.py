@@ -73,7 +73,8 @@ def _affinities(texts: DataFrame) -> DataFrame:
 def _moves(links: DataFrame) -> DataFrame:
     """Merge groups that are each other's closest, and those that follow them: ``group``, ``target``, ``new_size``."""
     close = links.withColumn("link", F.expr("double(total) / (size * other_size)")).where(F.col("link") >= _MIN_LINK)
-    best = close.groupBy("one").agg(F.expr("min(struct(-link AS rank, other, link, size)) AS best")).select("one", "best.*")
+    best = close.groupBy("one").agg(F.expr("min(struct(-link AS rank, other, link, size)) AS best"))
+    best = best.select("one", "best.*")
     backwards = best.selectExpr("other AS one", "one AS other")
     couples = lookup(best, backwards, ["one", "other"], "semi")
     couples = couples.selectExpr("other", "least(one, other) AS target", "link AS couple_link")

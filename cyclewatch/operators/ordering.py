@@ -52,7 +52,9 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return drawn.where(rows.select(F.count("*")).scalar() >= size)
 
 
-def _sorted_with_totals_before(rows: DataFrame, order: Sequence[Column | str], size: Column) -> tuple[DataFrame, Column]:
+def _sorted_with_totals_before(
+    rows: DataFrame, order: Sequence[Column | str], size: Column
+) -> tuple[DataFrame, Column]:
     """Sort the rows into a ``_slot`` each, and give each the total ``size`` of the partitions before its own."""
     numbered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     sizes = dict(numbered.groupBy(_partition()).agg(F.sum(size)).collect())

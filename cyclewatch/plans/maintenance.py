@@ -1,5 +1,7 @@
 """Jobs that set up the warehouse and keep its tables current."""
 
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def settings_in_force(warehouse: Warehouse) -> DataFrame:
 
 
 def create_tables(warehouse: Warehouse, settings: DataFrame | None = None) -> DataFrame:
-    """Create the tables that are absent and return the stored settings: those given, else as they were or the defaults."""
+    """Create the tables that are absent and store ``settings``, if given; return the stored settings."""
     with warehouse.transaction() as changes:
         for name in _STORED_TABLES:
             if not warehouse.has(name):
@@ -37,6 +39,14 @@ def create_tables(warehouse: Warehouse, settings: DataFrame | None = None) -> Da
     return warehouse.read("settings")
 
 
+def empty_stored_tables(warehouse: Warehouse) -> None:
+    """Start the stored tables afresh that would otherwise be read from the warehouse's source."""
+    on_its_own = Warehouse(warehouse.spark, warehouse.root)
+    with warehouse.transaction() as changes:
+        for name in filterfalse(on_its_own.has, _STORED_TABLES):
+            changes.clear(name, SCHEMAS[name])
+
+
 def warehouse_setup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare a warehouse for use: empty tables where needed, and the settings now in force.
 

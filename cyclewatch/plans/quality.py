@@ -275,7 +275,8 @@ def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         f"greatest({first}L, 12 * year(valid_from) + month(valid_from) - int(day(valid_from) = 1)) AS first",
         f"least({last}L, 12 * year(valid_to) + month(valid_to) - 1 - int(valid_to < last_day(valid_to))) AS last",
     )
-    due = periods.where("first <= last").selectExpr("feed_id", "cycle_number", "explode(sequence(first, last)) AS month")
+    months = F.explode(F.sequence("first", "last")).alias("month")
+    due = periods.where("first <= last").select("feed_id", "cycle_number", months)
     delivered = loads.join(read_table(spark, data_dir, "cycle_feeds"), "cycle_id").select(due.columns)
     missed = due.distinct().join(delivered.distinct(), due.columns, "anti")
     return missed.select("feed_id", "cycle_number", first_day(F.col("month")).alias("month_start"))

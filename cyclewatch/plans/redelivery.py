@@ -15,7 +15,7 @@ from cyclewatch.sources.warehouse import Transaction, Warehouse, open_output, re
 
 
 class _Redelivery:
-    """The newest usable file of each path as ``winners``, and the other stored cycles of their paths as ``replaced``."""
+    """The newest usable file of each path as ``winners``, and their paths' other cycles as ``replaced``."""
 
     def __init__(self, warehouse: Warehouse):
         self.rows = warehouse.read_declared("sheet_rows")
@@ -99,16 +99,17 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     are compared by their number and their total per code and type, so their order does not matter.
     """
     records, rows = (read_table(spark, data_dir, name) for name in ("billing_data", "sheet_rows"))
-    cycles = read_table(spark, data_dir, "billing_cycles").join(records.select("cycle_id").distinct(), "cycle_id", "semi")
-    files = read_table(spark, data_dir, "cycle_files").join(rows.select("file_id").distinct(), "file_id", "semi")
+    cycles, files = (read_table(spark, data_dir, name) for name in ("billing_cycles", "cycle_files"))
+    cycles = cycles.join(records.select("cycle_id").distinct(), "cycle_id", "semi")
+    files = files.join(rows.select("file_id").distinct(), "file_id", "semi")
     pairs = stage(_with_previous_delivery(files, cycles))
 
     def totals(delivered: DataFrame, key: str, link: str, side: str) -> DataFrame:
         compared = pairs.selectExpr(f"{link} AS {key}", "file_id AS compared_file").dropna()
         chosen = lookup(coded_rows(delivered), compared, key, "inner")
-        amount = parse_money("active_amount") if delivered is rows else F.col("active_amount")
-        return chosen.select("compared_file", *CODE_KEY, F.lit(1).alias(side), amount.alias(f"{side}_amount"))
+        return chosen.selectExpr("compared_file", *CODE_KEY, f"1 AS {side}", f"active_amount AS {side}_amount")
 
+    rows = rows.withColumn("active_amount", parse_money("active_amount"))
     sides = [
         totals(records, "cycle_id", "previous_cycle_id", "old"),
         totals(rows, "file_id", "previous_file_id", "old"),
@@ -159,7 +160,8 @@ def _match_cases(cases: DataFrame, records: DataFrame, replaced: DataFrame, rows
     candidates = new_rows.groupBy(in_file).agg(F.count("*").alias("candidates"), F.min("row_id").alias("row_id"))
     twins = old.groupBy("cycle_id", *CODE_KEY).agg(F.count("*").alias("twins"))
     rivals = affected.groupBy(in_file).agg(F.count("*").alias("rivals"))
-    counted = lookup(lookup(affected, rivals.join(candidates, in_file, "left"), in_file), twins, ["cycle_id", *CODE_KEY])
+    counted = lookup(affected, rivals.join(candidates, in_file, "left"), in_file)
+    counted = lookup(counted, twins, ["cycle_id", *CODE_KEY])
     outcome = (
         F.when(F.col("candidates").isNull(), "unmatched")
         .when(F.greatest("candidates", "twins", "rivals") > 1, "ambiguous")
@@ -190,7 +192,8 @@ def _move_cases(changes: Transaction, cases: DataFrame, matches: DataFrame, succ
     }
     touched = stage(touched.where("moved OR outcome IS NOT NULL").withColumns(links))
     aside = F.expr("coalesce(outcome != 'relinked', false)")
-    changes.append("cases_to_review", touched.where(aside).selectExpr(*cases.columns, "old_record", "outcome AS reason"))
+    doubtful = touched.where(aside).selectExpr(*cases.columns, "old_record", "outcome AS reason")
+    changes.append("cases_to_review", doubtful)
     changes.append("anomaly_cases", touched.where(~aside).select(cases.columns))
     changes.delete("anomaly_cases", touched.select("anomaly_id"))
 

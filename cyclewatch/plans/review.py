@@ -26,7 +26,8 @@ def anomaly_case_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     cases = warehouse.read("anomaly_cases")
     kept = one_case_per_record(cases)
     now = F.localtimestamp()
-    found = materialize(breach_details(breaches(warehouse.read_declared("billing_data")), created_at=now, updated_at=now))
+    breaching = breaches(warehouse.read_declared("billing_data"))
+    found = materialize(breach_details(breaching, created_at=now, updated_at=now))
     with warehouse.transaction() as changes:
         duplicates = materialize(cases.join(kept, "anomaly_id", "anti"))
         if not duplicates.isEmpty():

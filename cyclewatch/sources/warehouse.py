@@ -126,7 +126,8 @@ class Warehouse:
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             changes = Transaction(self, pool)
             yield changes
-            changed = {"tables": {table.name: asdict(table) for table in changes.finish()}, "counters": changes.counters}
+            tables = {table.name: asdict(table) for table in changes.finish()}
+        changed = {"tables": tables, "counters": changes.counters}
         if any(changed.values()):
             manifest = self._manifest | {part: self._manifest[part] | entries for part, entries in changed.items()}
             text = json.dumps(manifest, indent=1).replace(self._own_prefix(), '"./')
@@ -160,7 +161,8 @@ class Transaction:
     def clear(self, name: str, columns: dict[str, str], file_format: str = "parquet") -> None:
         """Make the table an empty one with these column types."""
         stored = self.warehouse.table(name)
-        self._tables[name] = Table(name, columns, rewrites=stored.rewrites + 1 if stored else 0, file_format=file_format)
+        rewrites = stored.rewrites + 1 if stored else 0
+        self._tables[name] = Table(name, columns, rewrites=rewrites, file_format=file_format)
 
     def overwrite(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None

@@ -216,7 +216,7 @@ def _stored(random: Random) -> dict[str, list[dict]]:
 
 
 def _feeds(random: Random) -> dict[str, list[dict]]:
-    days = [date(1990, 1, 1), date(2023, 11, 1), date(2023, 11, 2), date(2024, 2, 28), date(2024, 2, 29), date(9999, 12, 31)]
+    days = [date(1990, 1, 1), date(2023, 11, 1), date(2023, 11, 2), date(2024, 2, 28), date(2024, 2, 29), date.max]
     schedules = [
         {"feed_id": random.randrange(3), "cycle_number": random.choice([1, 12, 31])}
         | {"valid_from": random.choice(days), "valid_to": random.choice([None, *days])}

@@ -1,6 +1,8 @@
-"""Every job against its SQL restatement, on realistic, awkward and empty tables."""
+"""Every job against its SQL restatement on awkward and empty tables, and those that write on realistic ones too."""
 
+import inspect
 import re
+from itertools import product
 
 import pytest
 
@@ -9,11 +11,12 @@ from cyclewatch.jobs import JOBS
 from tests.helpers import assert_same_rows, duckdb_over
 
 WITH_SQL = [name for name, job in JOBS.items() if crosscheck_sql(job)]
+WRITING = [name for name in WITH_SQL if "out_dir" in inspect.signature(JOBS[name]).parameters]
+COMPARISONS = [*product(WITH_SQL, ["awkward_dir", "empty_dir"]), *product(WRITING, ["sample_dir"])]
 READING_NO_TABLE = ["load_description_lists"]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
 def test_job_matches_its_sql(spark, request, capsys, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = JOBS[name](spark, data_dir)

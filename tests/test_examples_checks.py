@@ -23,7 +23,8 @@ def test_cycle_from_filename(result_of):
 def test_clean_amounts(result_of):
     cells = [[" +1.5 ", "-.5e1", "7.", " ", None, "NaN"], ["1,204.50", "$7", "12.50D", "１２", "1e999", "(3)"]]
     rows = [sheet_row(n, 1, amounts) for n, amounts in enumerate(cells)]
-    assert result_of(intake.clean_amounts, sheet_rows=rows) == [(0, 1.5, -5, 7, None, None, None, 1), (1, *[None] * 6, 6)]
+    expected = [(0, 1.5, -5, 7, None, None, None, 1), (1, *[None] * 6, 6)]
+    assert result_of(intake.clean_amounts, sheet_rows=rows) == expected
 
 
 def test_unresolved_codes(result_of):
@@ -36,7 +37,8 @@ def test_unresolved_codes(result_of):
 def test_dq_required_values(result_of):
     rows = [sheet_row(1, 1, [1] * 5 + ["n/a"], bill_year=None), sheet_row(2, bill_year=None), sheet_row(3)]
     rows.append(sheet_row(4, 2, billing_code=""))
-    assert result_of(quality.dq_required_values, sheet_rows=rows) == [(1, "active_amount", 1, 3), (1, "bill_year", 2, 3)]
+    expected = [(1, "active_amount", 1, 3), (1, "bill_year", 2, 3)]
+    assert result_of(quality.dq_required_values, sheet_rows=rows) == expected
 
 
 def test_dq_duplicate_keys(result_of):
@@ -103,8 +105,9 @@ def test_duplicate_loads_prefer_an_original_that_stands(result_of):
 
 
 def test_missing_cycles(result_of):
-    loads = [("a/x", 1, None), ("a/x", 2, "void"), ("a/y", 4, None), ("b/x", 5, None), (None, 9, None), ("a/x", 13, None)]
-    cycles = [cycle(n, file_path=path, bill_month=month, status=status) for n, (path, month, status) in enumerate(loads)]
+    loads = [("a/x", 1), ("a/y", 4), ("b/x", 5), (None, 9), ("a/x", 13)]
+    cycles = [cycle(n, file_path=path, bill_month=month, status=None) for n, (path, month) in enumerate(loads)]
+    cycles.append(cycle(9, file_path="a/x", bill_month=2, status="void"))
     assert result_of(quality.missing_cycles, billing_cycles=cycles) == [
         ("a", 1, date(2024, 2, 1), date(2024, 3, 1), 2),
         ("a", 1, date(2024, 5, 1), date(2024, 5, 1), 1),
@@ -122,6 +125,6 @@ def test_missed_deliveries(result_of):
         feed_schedules=[
             {"feed_id": feed, "cycle_number": 1, "valid_from": start, "valid_to": end} for feed, start, end in periods
         ],
-        billing_cycles=[cycle(1), cycle(2, bill_month=2, status="void"), cycle(3, bill_month=3), cycle(4, bill_month=4)],
+        billing_cycles=[cycle(2, bill_month=2, status="void"), *(cycle(n, bill_month=n) for n in (1, 3, 4))],
         cycle_feeds=[{"cycle_id": cycle_id, "feed_id": feed} for cycle_id, feed in [(1, 1), (2, 1), (4, 2), (9, 2)]],
     ) == [(1, 1, date(2024, 2, 1)), (2, 1, date(2024, 3, 1))]

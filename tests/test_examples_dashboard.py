@@ -10,7 +10,8 @@ from tests.builders import SPIKE, START, billed, case, code, cycle, day, note, r
 
 
 def test_month_options(result_of):
-    cycles = [cycle(1), cycle(2), cycle(3, bill_year=2023, bill_month=12), cycle(4, bill_month=0), cycle(5, bill_month=5)]
+    cycles = [cycle(1), cycle(2), cycle(3, bill_year=2023, bill_month=12)]
+    cycles += [cycle(4, bill_month=0), cycle(5, bill_month=5)]
     records = [record(n, n, bill_month=7) for n in (1, 2, 3, 4, 99)]
     expected = [("2023-12", "December 2023", 1), ("2024-01", "January 2024", 2)]
     assert result_of(dashboard.month_options, billing_cycles=cycles, billing_data=records) == expected
@@ -57,7 +58,8 @@ def test_anomalies_by_bill_type(result_of):
 def test_top_anomaly_codes(result_of):
     cases = [*(case(n, billing_code=name) for n, name in enumerate("zzABCDEFGHa")), case(20, bill_type="ACR")]
     tied = [(name, "SEC", 1, position) for position, name in enumerate("ABCDEFGH", start=3)]
-    assert result_of(dashboard.top_anomaly_codes, anomaly_cases=cases) == [("A", "ACR", 1, 2), *tied, ("z", "SEC", 2, 1)]
+    expected = [("A", "ACR", 1, 2), *tied, ("z", "SEC", 2, 1)]
+    assert result_of(dashboard.top_anomaly_codes, anomaly_cases=cases) == expected
 
 
 def test_anomaly_feed_and_the_notes_in_the_detail_table(result_of):
@@ -134,11 +136,16 @@ def test_recurring_issues(result_of):
 
 
 def test_emerging_issues(result_of):
-    cases_by_month = {"doubled": [(1, 1), (1, 0), (2, 1), (4, 2)], "not quite": [(1, 1), (2, 1), (3, 1)], "new": [(4, 1)] * 2}
+    cases_by_month = {
+        "doubled": [(1, 1), (1, 0), (2, 1), (4, 2)],
+        "not quite": [(1, 1), (2, 1), (3, 1)],
+        "new": [(4, 1), (4, 1)],
+    }
     entries = [(name, month, count) for name, months in cases_by_month.items() for month, count in months]
     records = [record(n, billing_code=name, bill_month=month) for n, (name, month, _) in enumerate(entries)]
     cases = [case(10 * n + extra, n) for n, (*_, count) in enumerate(entries) for extra in range(count)]
-    assert result_of(trends.emerging_issues, billing_data=records, anomaly_cases=cases) == [("doubled", "SEC", 2, 2, 2, 1)]
+    expected = [("doubled", "SEC", 2, 2, 2, 1)]
+    assert result_of(trends.emerging_issues, billing_data=records, anomaly_cases=cases) == expected
 
 
 def test_next_month_forecast(result_of):

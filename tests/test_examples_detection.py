@@ -134,7 +134,8 @@ def test_code_history(result_of):
 
 def test_code_catalog(result_of):
     lists = [{"billing_code": "A", "bill_type": "SEC", "description": text} for text in ("Z", "a", "a", None)]
-    assert result_of(history.code_catalog, billing_codes=[code(1), code(2, bill_type="EQP")], code_descriptions=lists) == [
+    master = [code(1), code(2, bill_type="EQP")]
+    assert result_of(history.code_catalog, billing_codes=master, code_descriptions=lists) == [
         (1, "Single Event Charges", "Single Event Charges - A", 4, 2, "a"),
         (2, None, None, 0, 0, None),
     ]

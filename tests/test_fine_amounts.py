@@ -60,7 +60,8 @@ def test_both_flags_of_a_load_are_exact(spark, fine_dir):
 
 
 def test_extreme_cells_do_not_overflow(spark, tmp_path):
-    extremes = [["1e-999999999"] * 5 + ["50000.000"], ["1e300"] * 5 + ["0.001"], ["-9999999999999.99"] * 5 + ["9999999999999.991"]]
+    extremes = [["1e-999999999"] * 5 + ["50000.000"], ["1e300"] * 5 + ["0.001"]]
+    extremes.append(["-9999999999999.99"] * 5 + ["9999999999999.991"])
     rows = [sheet_row(n, 1, amounts) for n, amounts in enumerate(extremes)]
     audited = business_rule_audit(spark, write_tables(tmp_path, sheet_rows=rows, code_descriptions=[]))
     assert rows_of(audited, "reason") == [("threshold",)] * 3

@@ -120,7 +120,8 @@ def test_purge_removes_what_it_reports_and_leaves_no_new_dangling_link(spark, aw
         before, after = (set(rows_of(read_table(spark, root, table))) for root in (awkward_dir, out_dir))
         reported = {row.row_id for row in report if row.table_name == table}
         assert {row[0] for row in before - after} == reported
-        assert {row[0] for row in after - before} == (reported if table in ("analyst_notes", "processing_log") else set())
+        unlinked = reported if table in ("analyst_notes", "processing_log") else set()
+        assert {row[0] for row in after - before} == unlinked
     assert set(rows_of(dq_orphans(spark, out_dir))) <= set(rows_of(dq_orphans(spark, awkward_dir)))
     assert purge_cycles(spark, awkward_dir, out_dir).count() == 0
 

@@ -49,7 +49,9 @@ def test_shallow_and_deep_pages_cover_every_record_once(spark, awkward_dir):
     assert {(row.total_records, row.total_pages) for row in rows} == {(len(rows), 5)}
 
 
-@pytest.mark.parametrize(("first", "cycle_ids", "skipped"), [(1, [98, 99], 0), (921, [6, 7], 920), (975, [0, 1, 2, 3], 960)])
+@pytest.mark.parametrize(
+    ("first", "cycle_ids", "skipped"), [(1, [98, 99], 0), (921, [6, 7], 920), (975, [0, 1, 2, 3], 960)]
+)
 def test_a_page_sorts_only_the_cycles_that_reach_into_it(spark, first, cycle_ids, skipped):
     time = "CAST(timestamp_seconds(nullif(id div 2, 0)) AS timestamp_ntz) AS processed_at"
     counted = spark.range(100).selectExpr("id AS cycle_id", time, "10L AS count")

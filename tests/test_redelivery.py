@@ -55,12 +55,13 @@ def test_each_file_is_compared_with_the_delivery_just_before_it(spark, tmp_path)
 
     data_dir = write_tables(
         tmp_path,
-        billing_cycles=[cycle(9, file_path=PATH, processed_at=None), cycle(1, file_path=PATH), cycle(2, file_path=PATH)],
+        billing_cycles=[cycle(9, file_path=PATH, processed_at=None), *(cycle(n, file_path=PATH) for n in (1, 2))],
         billing_data=[record(1, 9, billing_code="older"), record(2, 1), record(3, 1, billing_code="B")],
         cycle_files=[cycle_file(1), cycle_file(2), cycle_file(3), cycle_file(4, "02-2-2024")],
         sheet_rows=[
             *[billed(1, 1, "A", "99.995"), billed(2, 1, "C", "n/a"), billed(3, 1, None, 5)],
-            *[billed(4, 3, "A", 60), billed(5, 3, "A", 40), billed(6, 3, "C", "0.005"), billed(7, 4, "first of its path", 1)],
+            *[billed(4, 3, "A", 60), billed(5, 3, "A", 40), billed(6, 3, "C", "0.005")],
+            billed(7, 4, "first of its path", 1),
         ],
     )
     assert rows_of(redelivery_changes(spark, data_dir)) == [

@@ -305,7 +305,8 @@ def test_each_workbook_becomes_a_cycle_a_report_and_an_export(spark, tmp_path, o
     assert export == {"All_Data": [None, "own"], "Anomalies": ["own"]} and decode(result[1].export) == {"All_Data": []}
 
     stored = Warehouse(spark, out_dir)
-    assert stored.read("billing_data").count() == stored.read("processing_log").where("log_level = 'ERROR'").count() == 2
+    assert stored.read("billing_data").count() == 2
+    assert stored.read("processing_log").where("log_level = 'ERROR'").count() == 2
     with pytest.raises(AuditError, match="2 workbooks failed"):
         workbooks_to_reports(spark, data_dir, out_dir, strict=True)
     assert Warehouse(spark, out_dir).version == stored.version
@@ -320,5 +321,6 @@ def test_a_second_cycle_keeps_the_files_of_the_first(spark, tmp_path, out_dir):
         os.utime(file, (number, number))
     workbooks_to_reports(spark, out_dir, out_dir, str(tmp_path / "drop" / "Billing_Cycle_01-1-2024.xlsx"), strict=True)
     workbooks_to_reports(spark, out_dir, out_dir, str(tmp_path / "drop"), newest=True, strict=True)
-    expected = [f"{stem}_01-0{n}-2024_{cycle_id}" for stem in ("Anomalies", "Full_Cycle_Data") for n, cycle_id in ("11", "32")]
+    cycles = ("01-01-2024_1", "01-03-2024_2")
+    expected = [f"{stem}_{cycle}" for stem in ("Anomalies", "Full_Cycle_Data") for cycle in cycles]
     assert sorted(file.stem for file in Path(out_dir).rglob("*.xlsx")) == expected
