@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.sources.folders import Folder
@@ -44,6 +45,11 @@ def spread(manifest: DataFrame, files_per_task: int) -> DataFrame:
     return manifest.repartition(max(1, min(files, cores), files // files_per_task))
 
 
+def new_name(stem: str, number: int, extension: str) -> str:
+    """Name a task's n-th file. No two attempts share a name, so no file is ever replaced."""
+    return f"{stem}-{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex[:8]}.{extension}"
+
+
 @contextmanager
 def creating(uri: str) -> Iterator[pa.NativeFile]:
     """Open a file for writing that appears under its name only once it is whole."""

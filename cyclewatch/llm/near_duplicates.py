@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewatch.llm.chosen_path import SMALL_NODE, Forest, candidate_edges
 from cyclewatch.llm.components import connected_components
 from cyclewatch.llm.frames import settle, sift
-from cyclewatch.llm.set_links import BLOCK_WEIGHT, linked_components, weight
+from cyclewatch.llm.set_links import TILE_WEIGHT, linked_components, weight
 from cyclewatch.llm.shingles import sketch, with_sets
 from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.ordering import first_per_key
@@ -20,14 +20,14 @@ class Similarity:
 
     No link is ever false. ``recall`` is the least chance of finding one right on the threshold; it
     is far higher for a closer pair, and for one that meets in a small node before the full depth.
-    ``small_node`` and ``block_weight`` bound what one task compares.
+    ``small_node`` and ``tile_weight`` bound what one task compares.
     """
 
     percent: int = 80
     shingle_words: int = 5
     recall: float = 0.999
     small_node: int = SMALL_NODE
-    block_weight: int = BLOCK_WEIGHT
+    tile_weight: int = TILE_WEIGHT
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,4 +74,4 @@ def _class_roots(texts: DataFrame, classes: DataFrame, similarity: Similarity) -
     wanted = settle(lookup(members.drop("n_shingles"), totals, "neighbourhood"))
     suspects, _ = sift(texts, wanted.select("doc_id"), F.col("doc_id"))
     sets = with_sets(lookup(suspects, wanted, "doc_id", "inner"), similarity.shingle_words)
-    return linked_components(sets, similarity.percent, similarity.block_weight)
+    return linked_components(sets, similarity.percent, similarity.tile_weight)

@@ -13,9 +13,9 @@ from cyclewatch.llm.components import EDGES, connected_components, edge_batch, s
 from cyclewatch.llm.frames import grouped_by, settle
 from cyclewatch.operators.frames import lookup, stack
 
-# A task compares about this weight of documents at once. A document weighs its shingles and a fixed
+# A task compares a tile of about this weight at once. A document weighs its shingles and a fixed
 # amount more, which also bounds how many short documents meet.
-BLOCK_WEIGHT = 1_500_000
+TILE_WEIGHT = 1_500_000
 _DOCUMENT_WEIGHT = 500
 _MATRIX_CELLS = 1 << 21
 
@@ -25,22 +25,22 @@ def weight(shingles: Column) -> Column:
     return shingles + _DOCUMENT_WEIGHT
 
 
-def linked_components(sets: DataFrame, percent: int, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
+def linked_components(sets: DataFrame, percent: int, tile_weight: int = TILE_WEIGHT) -> DataFrame:
     """Return ``vertex`` and ``root`` for the links with a Jaccard similarity of at least ``percent``.
 
     ``sets`` has ``doc_id``, ``shingles``, the ``neighbourhood`` and its ``total_weight``. Every link
-    within a neighbourhood counts, whatever its size. One that fits a block is settled by one task.
+    within a neighbourhood counts, whatever its size. One that fits a tile is settled by one task.
     """
     sets = settle(sets)
-    fits = F.col("total_weight") <= block_weight
+    fits = F.col("total_weight") <= tile_weight
     settled = _compare_tiles(sets.where(fits).withColumnRenamed("neighbourhood", "tile"), percent)
     crowds = sets.where(~fits)
     if not crowds.count():
         return settled
-    return settled.unionByName(connected_components(_crowd_edges(crowds, percent, block_weight)))
+    return settled.unionByName(connected_components(_crowd_edges(crowds, percent, tile_weight)))
 
 
-def _crowd_edges(crowds: DataFrame, percent: int, block_weight: int) -> DataFrame:
+def _crowd_edges(crowds: DataFrame, percent: int, tile_weight: int) -> DataFrame:
     """Link neighbourhoods too large for one task.
 
     Two linear passes settle the usual crowds. Documents that only share boilerplate have too many
@@ -56,7 +56,7 @@ def _crowd_edges(crowds: DataFrame, percent: int, block_weight: int) -> DataFram
     members = settle(members.select("neighbourhood", "doc_id", "shingles", F.col("pivot.doc_id").alias("hub"), in_core))
     core = members.where("in_core AND doc_id <> hub")
     stars = core.selectExpr("greatest(doc_id, hub) AS vertex", "least(doc_id, hub) AS root")
-    return stack([stars, _compare_tiles(_tiles(members, block_weight), percent)])
+    return stack([stars, _compare_tiles(_tiles(members, tile_weight // 2), percent)])
 
 
 def _with_enough_shared(crowds: DataFrame, percent: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_binary, offsets_of, slices
-from cyclewatch.llm.files import commit, creating, new_output, opening, read_manifest, spread
+from cyclewatch.llm.files import commit, creating, new_name, new_output, opening, read_manifest, spread
 from cyclewatch.llm.tokenizing import ENCODE_BYTES, Encoder, ship_encoder
 from cyclewatch.llm.wavelet import BitPlane, WaveletMatrix
 from cyclewatch.sources.folders import Folder
@@ -52,7 +52,7 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for number, shard in enumerate(_fill_shards(batches, encoder(), end_id, shard_tokens)):
-            name = f"tokens-{part:07d}-{number:05d}.wvm"
+            name = new_name("tokens", number, "wvm")
             with creating(f"{folder}/{name}") as stream:
                 stream.write(dump_shard(shard))
             entry = {"file": name, "part": part, "start_in_part": before, "n_tokens": shard.tokens.size}

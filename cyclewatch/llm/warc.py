@@ -10,12 +10,11 @@ from collections.abc import Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cyclewatch.llm.files import commit, creating, new_output, opening, read_manifest, spread
+from cyclewatch.llm.files import commit, creating, new_name, new_output, opening, read_manifest, spread
 from cyclewatch.llm.frames import settle
 from cyclewatch.llm.warc_format import FIELD_OF_COLUMN, dump_record, parse_records
 from cyclewatch.operators.frames import lookup, stack
@@ -82,11 +81,10 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
     folder = new_output(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
         parts = (part for batch in batches for part in pa.table(batch).to_batches(_RECORDS_PER_BATCH))
         waiting = (record for part in parts for record in part.to_pylist())
         for number, first in enumerate(waiting):
-            name, written = f"pages-{task.partitionId():07d}-{number:05d}-{task.taskAttemptId()}.warc.gz", 0
+            name, written = new_name("pages", number, "warc.gz"), 0
             with creating(f"{folder}/{name}") as stream:
                 for record in chain([first], waiting):
                     stream.write(gzip.compress(dump_record(record), _GZIP_LEVEL, mtime=0))

@@ -35,7 +35,7 @@ def corpus():
     return list(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("bounds", [{}, {"small_node": 4, "block_weight": 12_000}], ids=["in one task", "in tiles"])
+@pytest.mark.parametrize("bounds", [{}, {"small_node": 4, "tile_weight": 12_000}], ids=["in one task", "in tiles"])
 def test_groups_equal_those_of_comparing_every_pair(spark, like_a_cluster, bounds):
     docs = corpus()
     roots = components_of(docs, 85)
