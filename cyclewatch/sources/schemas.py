@@ -93,22 +93,22 @@ SCHEMAS = {
 }
 
 # The tables whose rows are replaced or looked up by a key: that key, and how many of its low bits
-# vary within one partition. Each range of ids comes to some millions of rows.
+# vary within one partition. A full partition is a few gigabytes, so 100 TB are some thousands of them.
 PARTITIONING = {
-    "billing_data": ("cycle_id", 18),
-    "flagged_records": ("cycle_id", 20),
-    "billing_cycles": ("cycle_id", 23),
-    "processing_log": ("cycle_id", 22),
-    "file_outcomes": ("file_id", 23),
-    "billing_codes": ("code_id", 28),
-    "anomaly_cases": ("anomaly_id", 26),
-    "analyst_notes": ("note_id", 23),
-    "row_changes": ("file_id", 16),
-    "file_statistics": ("file_id", 22),
-    "streamed_requests": ("request_id", 22),
-    "note_threads": ("anomaly_id", 22),
-    "response_events": ("anomaly_id", 22),
-    "run_states": ("cycle_id", 22),
+    "billing_data": ("cycle_id", 22),
+    "flagged_records": ("cycle_id", 24),
+    "billing_cycles": ("cycle_id", 27),
+    "processing_log": ("cycle_id", 26),
+    "file_outcomes": ("file_id", 27),
+    "billing_codes": ("code_id", 32),
+    "anomaly_cases": ("anomaly_id", 30),
+    "analyst_notes": ("note_id", 27),
+    "row_changes": ("file_id", 20),
+    "file_statistics": ("file_id", 26),
+    "streamed_requests": ("request_id", 26),
+    "note_threads": ("anomaly_id", 26),
+    "response_events": ("anomaly_id", 26),
+    "run_states": ("cycle_id", 26),
 }
 
 # CSV as spreadsheets expect it (RFC 4180), with outer spaces and line breaks kept.
