@@ -3,6 +3,7 @@
 Each node of a tree picks minwise tokens by a hash of the path that led to it, and sends each of
 its documents to the child named by the document's values of those tokens. Similar documents tend
 to take the same path. Nodes branch until they are small, and are then compared exhaustively.
+Shuffles do the branching until a node fits a task, which then grows the rest of its subtree.
 """
 
 import math
@@ -19,11 +20,13 @@ from cyclewatch.llm.batches import bytes_of, run_bounds, whole_groups
 from cyclewatch.llm.components import EDGES, edge_batch, spanning_stars
 from cyclewatch.llm.frames import grouped_by, settle
 from cyclewatch.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
+from cyclewatch.llm.words import mix
 from cyclewatch.operators.frames import lookup, stack
 
 # How many tokens a node picks at each level of a tree.
 BRANCHING = (3, 2, 2)
 SMALL_NODE = 64
+TASK_NODE = 20_000
 
 
 @dataclass(frozen=True)
@@ -46,24 +49,28 @@ class Forest:
         return cls(next(trees for trees in count(1) if chance @ lost_by_one_tree**trees <= 1 - recall), agreement)
 
 
-def candidate_edges(sketches: DataFrame, forest: Forest, small_node: int = SMALL_NODE) -> DataFrame:
+def candidate_edges(
+    sketches: DataFrame, forest: Forest, small_node: int = SMALL_NODE, task_node: int = TASK_NODE
+) -> DataFrame:
     """Return edges that connect, directly or not, every two documents that may be similar.
 
     A small node yields a spanning forest of the pairs whose sketches agree. A node that is still
     large at full depth holds documents that resemble one another, and yields a star. No step emits
-    all pairs or gathers a large node.
+    all pairs or gathers more than ``task_node`` documents.
     """
     root = F.explode(F.sequence(F.lit(1), F.lit(forest.trees))).alias("node")
-    descending, leaves = sketches.select("doc_id", "sketch", root), []
-    for tokens in BRANCHING:
+    descending, subtrees = sketches.select("doc_id", "sketch", root), []
+    for depth, tokens in enumerate(BRANCHING, start=1):
         members = descending.select("doc_id", _child(tokens).alias("node"))
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
         members = settle(lookup(members, nodes.where("size > 1"), "node", "inner"))
-        leaves.append(members.where(F.col("size") <= small_node))
-        crowded = members.where(F.col("size") > small_node)
+        subtrees.append(members.where(F.col("size") <= task_node).withColumn("depth", F.lit(depth)))
+        crowded = members.where(F.col("size") > task_node)
+        if not crowded.count():
+            break
         descending = crowded.join(sketches, "doc_id")
     stars = crowded.where("doc_id <> root").selectExpr("doc_id AS vertex", "root")
-    return _compare_leaves(stack(leaves), sketches, forest.agreement).unionByName(stars)
+    return _grow_subtrees(stack(subtrees), sketches, forest.agreement, small_node).unionByName(stars)
 
 
 def _child(tokens: int) -> Column:
@@ -72,18 +79,36 @@ def _child(tokens: int) -> Column:
     return F.xxhash64("node", *(F.substring("sketch", place * width + 1, width) for place in places))
 
 
-def _compare_leaves(members: DataFrame, sketches: DataFrame, agreement: int) -> DataFrame:
-    """Compare all sketches within each leaf; leaves of different trees with the same members count once."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "leaf"):
-            ids = batch["doc_id"].to_numpy()
+def _grow_subtrees(members: DataFrame, sketches: DataFrame, agreement: int, small_node: int) -> DataFrame:
+    """Finish each node in a task. Small nodes of different trees with the same members count once."""
+
+    def grow(ids: np.ndarray, tokens: np.ndarray, node: int, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if len(ids) <= small_node:
+            yield spanning_stars(ids, (tokens[:, None] == tokens).sum(axis=2) >= agreement)
+        elif depth == len(BRANCHING):
+            others = ids[ids != ids.min()]
+            yield others, np.full_like(others, ids.min())
+        else:
+            children = np.full(len(ids), node, np.int64).view(np.uint64)
+            for place in mix(children[0] + np.arange(BRANCHING[depth], dtype=np.uint64)) % SKETCH_TOKENS:
+                children = mix(children ^ tokens[:, place])
+            order = np.argsort(children)
+            for start, end in pairwise(run_bounds(children[order])):
+                if len(child := order[start:end]) > 1:
+                    yield from grow(ids[child], tokens[child], children.view(np.int64)[child[0]], depth + 1)
+
+    def grow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            ids, nodes, depths = (batch[name].to_numpy() for name in ("doc_id", "node", "depth"))
             tokens = bytes_of(batch["sketch"])[0].view(TOKEN_TYPE).reshape(-1, SKETCH_TOKENS)
             yield edge_batch(
-                spanning_stars(ids[start:end], (tokens[start:end, None] == tokens[start:end]).sum(axis=2) >= agreement)
-                for start, end in pairwise(run_bounds(batch["leaf"].to_numpy()))
+                star
+                for start, end in pairwise(run_bounds(nodes))
+                for star in grow(ids[start:end], tokens[start:end], nodes[start], depths[start])
             )
 
-    leaves = members.groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
-    distinct_members = leaves.select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("doc_id"))
-    return grouped_by(distinct_members.join(sketches, "doc_id"), "leaf").mapInArrow(compare, EDGES)
+    nodes = members.groupBy("node", "depth").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    name = F.when(F.size("ids") <= small_node, F.xxhash64("ids")).otherwise(F.col("node"))
+    distinct_nodes = nodes.groupBy(name.alias("node"), "ids").agg(F.min("depth").alias("depth"))
+    distinct_members = distinct_nodes.select("node", "depth", F.explode("ids").alias("doc_id"))
+    return grouped_by(distinct_members.join(sketches, "doc_id"), "node").mapInArrow(grow_all, EDGES)

@@ -47,5 +47,6 @@ def spanning_stars(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def edge_batch(stars: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Put the results of ``spanning_stars`` into one batch of ``EDGES``."""
-    return pa.record_batch([np.concatenate(ends) for ends in zip(*stars, strict=True)], ["vertex", "root"])
+    """Put the distinct edges of results of ``spanning_stars`` into one batch of ``EDGES``."""
+    edges = np.concatenate([np.zeros((2, 0), np.int64), *stars], axis=1)
+    return pa.record_batch(list(np.unique(edges, axis=1)), ["vertex", "root"])

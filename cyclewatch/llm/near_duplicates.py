@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.llm.chosen_path import SMALL_NODE, Forest, candidate_edges
+from cyclewatch.llm.chosen_path import SMALL_NODE, TASK_NODE, Forest, candidate_edges
 from cyclewatch.llm.components import connected_components
 from cyclewatch.llm.frames import settle, sift
 from cyclewatch.llm.set_links import TILE_WEIGHT, linked_components, weight
@@ -20,13 +20,14 @@ class Similarity:
 
     No link is ever false. ``recall`` is the least chance of finding one right on the threshold; it
     is far higher for a closer pair, and for one that meets in a small node before the full depth.
-    ``small_node`` and ``tile_weight`` bound what one task compares.
+    The other fields bound what is compared exhaustively and what one task holds.
     """
 
     percent: int = 80
     shingle_words: int = 5
     recall: float = 0.999
     small_node: int = SMALL_NODE
+    task_node: int = TASK_NODE
     tile_weight: int = TILE_WEIGHT
 
 
@@ -67,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _class_roots(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """Search the sketches for neighbourhoods of candidates, then fetch only their members' texts to confirm links."""
     forest = Forest.for_recall(similarity.percent / 100, similarity.recall)
-    near = connected_components(candidate_edges(classes.select("doc_id", "sketch"), forest, similarity.small_node))
+    sketches = classes.select("doc_id", "sketch")
+    near = connected_components(candidate_edges(sketches, forest, similarity.small_node, similarity.task_node))
     members = near.selectExpr("explode(array(vertex, root)) AS doc_id", "root AS neighbourhood").distinct()
     members = settle(members.join(classes.select("doc_id", "n_shingles"), "doc_id"))
     totals = members.groupBy("neighbourhood").agg(F.sum(weight(F.col("n_shingles"))).alias("total_weight"))

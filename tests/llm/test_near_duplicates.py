@@ -35,7 +35,9 @@ def corpus():
     return list(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("bounds", [{}, {"small_node": 4, "tile_weight": 12_000}], ids=["in one task", "in tiles"])
+@pytest.mark.parametrize(
+    "bounds", [{}, {"small_node": 4, "task_node": 20, "tile_weight": 12_000}], ids=["in one task", "in tiles"]
+)
 def test_groups_equal_those_of_comparing_every_pair(spark, like_a_cluster, bounds):
     docs = corpus()
     roots = components_of(docs, 85)
@@ -43,12 +45,13 @@ def test_groups_equal_those_of_comparing_every_pair(spark, like_a_cluster, bound
     assert rows_of(near_duplicate_groups(table(spark, docs), Similarity(percent=85, **bounds))) == expected
 
 
-def test_pairs_right_on_the_threshold_reach_the_promised_recall_at_full_depth(spark):
+@pytest.mark.parametrize("task_node", [1, 2], ids=["by shuffles", "in tasks"])
+def test_pairs_right_on_the_threshold_reach_the_promised_recall_at_full_depth(spark, task_node):
     docs = [(2 * pair + side, text(prose(pair, 24 - 4 * side))) for pair in range(1000) for side in range(2)]
     sketches = settle(sketch(table(spark, docs), 5))
     tokens = np.array([np.frombuffer(row.sketch, TOKEN_TYPE) for row in sketches.orderBy("doc_id").collect()])
     assert (tokens[::2] == tokens[1::2]).mean() == pytest.approx(0.8, abs=0.005)
-    found = candidate_edges(sketches.select("doc_id", "sketch"), Forest.for_recall(0.8, 0.9), small_node=1)
+    found = candidate_edges(sketches.select("doc_id", "sketch"), Forest.for_recall(0.8, 0.9), 1, task_node)
     assert 875 <= found.distinct().count() <= 950
 
 
