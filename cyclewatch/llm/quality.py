@@ -34,8 +34,8 @@ BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 _CUTOFF_STEPS = 200
 # At slack s, every cutoff has moved s / _SLACK_STEPS of the way to 1. At the last step nothing is rejected.
 _SLACK_STEPS = 50
-# When cutoffs are proposed, losing a good document outweighs catching this many bad ones.
-_LOSS_WEIGHT = 5
+# When cutoffs are proposed, losing a good document outweighs catching this many bad ones, pass by pass.
+_LOSS_WEIGHTS = (1000, 5)
 
 
 @dataclass(frozen=True)
@@ -91,21 +91,14 @@ def keep_good(
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """Put each rule's cutoff in the middle of those that separate best; leave out rules that gain nothing.
+    """Propose a cutoff for each rule that gains anything.
 
-    What is collected is one histogram of fixed size per rule.
+    A first pass sets the cutoffs that lose next to no good document. The second tightens them only
+    for what is still not caught, so no rule loses good documents over junk that another one catches.
     """
-    steps = F.array(*(F.floor(F.expr(share) * _CUTOFF_STEPS) for share in RULES.values()))
-    gain = F.when(F.col("good"), -_LOSS_WEIGHT).otherwise(1).alias("gain")
-    cells = labelled.select(F.posexplode(steps).alias("rule", "step"), gain).groupBy("rule", "step").sum("gain")
-    gains = np.zeros((len(RULES), _CUTOFF_STEPS), np.int64)
-    for rule, step, total in cells.collect():
-        gains[rule, min(step, _CUTOFF_STEPS - 1)] += total
-    cutoffs = {}
-    for name, from_step_up in zip(RULES, gains[:, ::-1].cumsum(axis=1)[:, ::-1], strict=True):
-        if from_step_up.max() > 0:
-            best = np.flatnonzero(from_step_up == from_step_up.max())
-            cutoffs[name] = int(best[len(best) // 2]) / _CUTOFF_STEPS
+    cutoffs: dict[str, float] = {}
+    for loss_weight in _LOSS_WEIGHTS:
+        cutoffs |= _best_cutoffs(labelled.where(_worst_breach(cutoffs)["slack"] == 0), loss_weight)
     return cutoffs
 
 
@@ -137,6 +130,22 @@ def certify(holdout: DataFrame, guarantee: Guarantee) -> DataFrame:
     return histograms.mapInArrow(test_all, "stratum_key bigint, slack bigint, bound double")
 
 
+def _best_cutoffs(labelled: DataFrame, loss_weight: int) -> dict[str, float]:
+    """Take the middle one of each rule's best cutoffs. What is collected is a histogram of fixed size per rule."""
+    steps = F.array(*(F.floor(F.expr(share) * _CUTOFF_STEPS) for share in RULES.values()))
+    gain = F.when(F.col("good"), -loss_weight).otherwise(1).alias("gain")
+    cells = labelled.select(F.posexplode(steps).alias("rule", "step"), gain).groupBy("rule", "step").sum("gain")
+    gains = np.zeros((len(RULES), _CUTOFF_STEPS), np.int64)
+    for rule, step, total in cells.collect():
+        gains[rule, min(step, _CUTOFF_STEPS - 1)] += total
+    cutoffs = {}
+    for name, from_step_up in zip(RULES, gains[:, ::-1].cumsum(axis=1)[:, ::-1], strict=True):
+        if from_step_up.max() > 0:
+            best = np.flatnonzero(from_step_up == from_step_up.max())
+            cutoffs[name] = int(best[len(best) // 2]) / _CUTOFF_STEPS
+    return cutoffs
+
+
 def _worst_breach(cutoffs: dict[str, float]) -> Column:
     """Give the least ``slack`` at which a document passes all rules, and the ``rule`` that asks for it."""
     breaches = [F.struct(F.lit(0).cast("bigint").alias("slack"), F.lit(None).cast("string").alias("rule"))]
