@@ -11,7 +11,7 @@ from typing import get_args, get_origin
 from pyspark.errors import PySparkException
 
 from cyclewatch.jobs import JOBS
-from cyclewatch.session import build_session
+from cyclewatch.session import build_session, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -23,11 +23,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cyclewatch").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
-        if result_dir:
-            result.write.parquet(result_dir)
-        else:
-            result.show(shown, truncate=60)
+        spark = build_session()
+        with scratch(spark):
+            result = job(spark, **options)
+            if result_dir:
+                result.write.parquet(result_dir)
+            else:
+                result.show(shown, truncate=60)
     except (ArithmeticError, LookupError, OSError, PySparkException, RuntimeError, ValueError) as error:
         logger.error("%s failed: %s", job.__name__, error)
         return 1

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.sources.folders import OwnFolder
+
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +30,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SCRATCH: ContextVar[OwnFolder | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are designed for, overridden by ``conf``."""
@@ -54,6 +61,21 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/cyclewatch/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that ``stage`` writes within the block when it ends, whether it fails or not.
+
+    Whatever reads them must be written or collected inside the block. Results of jobs are not touched.
+    """
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/cyclewatch")
+    outer = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -68,6 +90,7 @@ def stage(summary: DataFrame) -> DataFrame:
     files: it broadcasts them up to the broadcast threshold, and shuffles both sides beyond it.
     """
     spark = summary.sparkSession
-    folder = new_run_folder(spark)
+    block = _SCRATCH.get()
+    folder = f"{block.uri}/{uuid.uuid4().hex}" if block else new_run_folder(spark)
     summary.write.parquet(folder)
     return spark.read.schema(summary.schema).parquet(folder)

@@ -53,3 +53,14 @@ class Folder:
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name below ``parent``. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._fs.delete(self._hadoop_path(self.uri), True)

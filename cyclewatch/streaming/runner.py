@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cyclewatch.operators.frames import no_rows, stack
+from cyclewatch.session import scratch
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.schemas import SCHEMAS, ddl
 from cyclewatch.sources.warehouse import Table, Transaction, Warehouse
@@ -60,7 +61,7 @@ class Stream:
             warehouse.refresh()
             stored = warehouse.counter(counter)
             if stored is None or batch_id > stored:
-                with warehouse.transaction() as changes:
+                with scratch(warehouse.spark), warehouse.transaction() as changes:
                     self.store(changes, batch)
                     changes.counters[counter] = batch_id
             elif batch_id == stored:
