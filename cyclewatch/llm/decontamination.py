@@ -1,8 +1,9 @@
 """Find benchmark items in training documents, also where they were edited: seed, then align.
 
-Rare word n-grams of the items are the seeds. They are joined to the passages of the corpus, and
-each passage is aligned with the items it shares seeds with by Smith-Waterman, word by word. Case
-and punctuation are ignored throughout.
+Rare word n-grams of the items are the seeds, both unbroken ones and spaced ones that skip a word
+(Ma, Tromp and Li, 2002). They are joined to the passages of the corpus, and the stretch in which a
+passage shares seeds with an item is aligned with it by Smith-Waterman, word by word. Case and
+punctuation are ignored throughout.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cyclewatch.llm.alignment import MATCH, align
 from cyclewatch.llm.batches import as_lists, offsets_of, ranges, run_bounds, slices, values_of
 from cyclewatch.llm.frames import row_key, settle, without
-from cyclewatch.llm.words import Words, window_hashes
+from cyclewatch.llm.words import Words, mix, window_hashes
 from cyclewatch.operators.frames import lookup
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -27,16 +28,19 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _SIEVE_BITS = 26
 # A passage is aligned with an item once they have this many seeds in common.
 _LEAST_SEEDS = 2
+# A copy is sought up to this many times its item's length away from the seeds.
+_REACH = 2
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a copy of an item.
 
-    A seed of ``seed_words`` words is rare if at most ``rare_items`` items have it; an item's rarest
-    seeds always count. The alignment must reach ``share`` of the score of a verbatim copy, but never
-    less than ``least_words`` nor more than ``enough_words`` matching words in a row would score. An
-    item shorter than ``least_words`` must be there whole, and one too short for two seeds is not sought.
+    A seed is a run of ``seed_words`` words, or two runs of one word less with any word between them.
+    It is rare if at most ``rare_items`` items have it; an item's rarest seeds always count. The
+    alignment must reach ``share`` of the score of a verbatim copy, but never less than
+    ``least_words`` nor more than ``enough_words`` matching words in a row would score. An item
+    shorter than ``least_words`` must be there whole, and one too short for two seeds is not sought.
     """
 
     seed_words: int = 3
@@ -54,22 +58,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Null or empty texts on either side match nothing, and repeated rows count once. Null ids are
     ids like any other. Other columns are ignored; an empty table on either side gives no rows.
     """
-    items = settle(_items(benchmark, matching.seed_words))
-    seeds = settle(_rare_seeds(items, matching.rare_items))
-    reach = 2 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-    passages = settle(_passages(docs, _sieve(seeds), matching.seed_words, reach))
-    hits = lookup(passages.select("passage", F.explode("seeds").alias("seed")), seeds, "seed", "inner")
-    pairs = hits.groupBy("passage", "item").count().where(F.col("count") >= _LEAST_SEEDS)
-    pairs = lookup(lookup(passages.drop("seeds"), pairs, "passage", "inner"), items.drop("seeds"), "item", "inner")
-    alignment = F.arrow_udf(_align_all, "points bigint, start bigint, end bigint").asNondeterministic()
-    aligned = pairs.withColumn("found", alignment("item_words", "words"))
-    copies = aligned.where(F.col("found.points") >= _points_needed(matching))
-    copy = F.struct(
-        (F.col("found.points") / (MATCH * F.size("item_words"))).alias("score"),
-        (F.col("first_word") + F.col("found.start")).alias("first_word"),
-        (F.col("found.end") - F.col("found.start")).alias("n_words"),
-    )
-    copies = copies.withColumn("copy", copy).select("row_key", "doc_id", F.inline("item_ids"), "copy")
+    copies = _copies(docs, benchmark, matching).join(_item_ids(benchmark), "item")
     best = copies.groupBy("row_key", "doc_id", "item_id").agg(F.max("copy").alias("copy"))
     return best.select("doc_id", "item_id", "copy.*", "row_key")
 
@@ -77,19 +66,55 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Return for every row ``doc_id``, ``contaminated``, ``n_items``, and the best ``score`` with its ``item_id``.
 
-    A clean document scores 0. Of equally good items the lowest id is named. Odd rows are treated as
-    in ``find_leaks``, so a null text is clean, as is everything against an empty benchmark.
+    A clean document scores 0. ``n_items`` counts distinct pairs of id and text; items with the same
+    text are matched as one, however many they are. Of equally good items the lowest id is named, a
+    null one last. Odd rows are treated as in ``find_leaks``, so a null text is clean, as is
+    everything against an empty benchmark.
     """
-    best_item = F.min_by("item_id", F.struct((-F.col("score")).alias("worse"), "item_id")).alias("item_id")
-    leaks = find_leaks(docs, benchmark, matching).groupBy("row_key")
-    leaks = settle(leaks.agg(F.count("*").alias("n_items"), F.max("score").alias("score"), best_item))
+    ids = settle(_item_ids(benchmark).groupBy("item").agg(F.count("*").alias("ids"), F.min("item_id").alias("item_id")))
+    copies = _copies(docs, benchmark, matching).groupBy("row_key", "item").agg(F.max("copy.score").alias("score"))
+    best_item = F.expr("min_by(item_id, struct(-score, item_id IS NULL, item_id)) AS item_id")
+    leaks = lookup(copies, ids, "item", "inner").groupBy("row_key")
+    leaks = settle(leaks.agg(F.sum("ids").alias("n_items"), F.max("score").alias("score"), best_item))
     marked = lookup(docs.select("doc_id", row_key()), leaks, "row_key").fillna(0, ["n_items", "score"])
     return marked.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "score", "item_id")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep the rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, matching).select("row_key"), row_key())
+    return without(docs, _copies(docs, benchmark, matching).select("row_key"), row_key())
+
+
+def _copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """List each ``copy`` of a distinct ``item`` text that a passage holds, with its ``row_key`` and ``doc_id``."""
+    items = settle(_items(benchmark, matching.seed_words))
+    seeds = settle(_rare_seeds(items, matching.rare_items))
+    reach = seeds.agg(F.max("reach")).first()[0] or 0
+    passages = settle(_passages(docs, _sieve(seeds), matching.seed_words, reach))
+    pairs = lookup(_seeded_stretches(passages, seeds), items.select("item", "item_words"), "item", "inner")
+    alignment = F.arrow_udf(_align_all, "points bigint, start bigint, end bigint").asNondeterministic()
+    aligned = pairs.withColumn("found", alignment("item_words", "words"))
+    copy = F.struct(
+        (F.col("found.points") / (MATCH * F.size("item_words"))).alias("score"),
+        (F.col("first_word") + F.col("found.start")).alias("first_word"),
+        (F.col("found.end") - F.col("found.start")).alias("n_words"),
+    )
+    copies = aligned.where(F.col("found.points") >= _points_needed(matching))
+    return copies.select("row_key", "doc_id", "item", copy.alias("copy"))
+
+
+def _seeded_stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Pair passages with items by their seeds, and keep of the ``words`` those within that item's own reach."""
+    likely = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    hits = lookup(likely, seeds, "seed", "inner")
+    pairs = hits.groupBy("passage", "item").agg(
+        F.count("*").alias("shared"),
+        F.expr("greatest(min(place - reach), 0) AS start"),
+        F.expr("max(place + reach) AS stop"),
+    )
+    pairs = lookup(passages.drop("seeds", "places"), pairs.where(F.col("shared") >= _LEAST_SEEDS), "passage", "inner")
+    stretch = "first_word + start AS first_word", "slice(words, start + 1, stop - start) AS words"
+    return pairs.selectExpr("row_key", "doc_id", "item", *stretch)
 
 
 def _points_needed(matching: Matching) -> Column:
@@ -102,29 +127,41 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _PUNCTUATION_TO_SPACE)
 
 
+def _seed_hashes(hashes: np.ndarray, seed_words: int) -> dict[int, np.ndarray]:
+    """Hash the unbroken and the spaced seed that start at each word, by the number of words that they span."""
+    run = max(seed_words - 1, 1)
+    runs = window_hashes(hashes, run)
+    return {seed_words: window_hashes(hashes, seed_words), 2 * run + 1: mix(runs[: -run - 1]) + runs[run + 1 :]}
+
+
+def _item_ids(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct()
+
+
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Make one ``item`` of each distinct text, with its ``item_ids``, hashed ``item_words`` and ``seeds``."""
+    """Make one ``item`` of each distinct text, with its hashed ``item_words`` and ``seeds``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = _plain_words(batch["text"])
             hashes = words.hashes()
-            first, offsets = words.windows(seed_words)
-            seeds = as_lists(window_hashes(hashes, seed_words)[first].view(np.int64), offsets)
-            item_words = as_lists(hashes.view(np.int64), words.offsets)
-            yield batch.drop_columns("text").append_column("item_words", item_words).append_column("seeds", seeds)
+            columns = [batch["item"], as_lists(hashes.view(np.int64), words.offsets)]
+            for span, grams in _seed_hashes(hashes, seed_words).items():
+                first, offsets = words.windows(span)
+                columns.append(as_lists(grams[first].view(np.int64), offsets))
+            yield pa.record_batch(columns, ["item", "item_words", "unbroken", "spaced"])
 
-    texts = benchmark.groupBy("text").agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
-    texts = texts.withColumn("item", F.xxhash64("text"))
-    schema = f"{texts.drop('text').schema.toDDL()}, item_words array<bigint>, seeds array<bigint>"
-    return texts.mapInArrow(convert, schema)
+    texts = benchmark.select(F.xxhash64("text").alias("item"), "text").distinct()
+    schema = "item bigint, item_words array<bigint>, unbroken array<bigint>, spaced array<bigint>"
+    return texts.mapInArrow(convert, schema).select("item", "item_words", F.concat("unbroken", "spaced").alias("seeds"))
 
 
 def _rare_seeds(items: DataFrame, rare_items: int) -> DataFrame:
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    reach = (_REACH * F.size("item_words")).alias("reach")
+    seeds = items.select("item", reach, F.explode(F.array_distinct("seeds")).alias("seed"))
     counted = lookup(seeds, seeds.groupBy("seed").count(), "seed")
     ranked = counted.withColumn("rarity", F.rank().over(Window.partitionBy("item").orderBy("count")))
-    return ranked.where((F.col("count") <= rare_items) | (F.col("rarity") <= _LEAST_SEEDS)).select("seed", "item")
+    return ranked.where((F.col("count") <= rare_items) | (F.col("rarity") <= _LEAST_SEEDS)).drop("count", "rarity")
 
 
 def _sieve(seeds: DataFrame) -> np.ndarray:
@@ -137,6 +174,18 @@ def _sieve(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _likely_seeds(words: Words, hashes: np.ndarray, sieve: np.ndarray, seed_words: int) -> np.ndarray:
+    """Return two rows: the first words, in order, and the hashes of the seeds within a text that pass the sieve."""
+    found = []
+    for span, grams in _seed_hashes(hashes, seed_words).items():
+        address = (grams >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+        first = np.flatnonzero(sieve.take(address >> 6) >> (address & 63) & 1)
+        first = first[words.text_of(first) == words.text_of(first + span - 1)]
+        found.append([first, grams[first].view(np.int64)])
+    hits = np.concatenate(found, axis=1)
+    return hits[:, np.argsort(hits[0], kind="stable")]
+
+
 def _passages(docs: DataFrame, sieve: np.ndarray, seed_words: int, reach: int) -> DataFrame:
     """Cut out each cluster of likely seeds at most ``reach`` words apart, with as many words on either side."""
     shipped = docs.sparkSession.sparkContext.broadcast(sieve)
@@ -145,26 +194,27 @@ def _passages(docs: DataFrame, sieve: np.ndarray, seed_words: int, reach: int) -
         for batch in slices(batches):
             words = _plain_words(batch["text"])
             hashes = words.hashes()
-            grams = window_hashes(hashes, seed_words)
-            address = (grams >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
-            hits = np.flatnonzero(shipped.value.take(address >> 6) >> (address & 63) & 1)
+            hits, grams = _likely_seeds(words, hashes, shipped.value, seed_words)
             bounds = run_bounds(words.text_of(hits), np.cumsum(np.diff(hits, prepend=0) > reach))
             clusters = np.flatnonzero(np.diff(bounds) >= _LEAST_SEEDS)
             first_hit, n_hits = bounds[clusters], np.diff(bounds)[clusters]
             text = words.text_of(hits[first_hit])
             start = np.maximum(hits[first_hit] - reach, words.offsets[text])
             length = np.minimum(hits[first_hit + n_hits - 1] + reach, words.offsets[text + 1]) - start
+            held, hit_offsets = ranges(first_hit, n_hits), offsets_of(n_hits)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(text),
                     "row_key": batch["row_key"].take(text),
                     "first_word": start - words.offsets[text],
                     "words": as_lists(hashes[ranges(start, length)].view(np.int64), offsets_of(length)),
-                    "seeds": as_lists(grams[hits[ranges(first_hit, n_hits)]].view(np.int64), offsets_of(n_hits)),
+                    "seeds": as_lists(grams[held], hit_offsets),
+                    "places": as_lists((hits[held] - np.repeat(start, n_hits)).astype(np.int32), hit_offsets),
                 }
             )
 
-    schema = "doc_id bigint, row_key bigint, first_word bigint, words array<bigint>, seeds array<bigint>"
+    lists = "words array<bigint>, seeds array<bigint>, places array<int>"
+    schema = f"doc_id bigint, row_key bigint, first_word bigint, {lists}"
     passages = docs.select(F.col("doc_id").cast("bigint"), row_key(), "text").mapInArrow(cut, schema)
     return passages.withColumn("passage", F.xxhash64("row_key", "first_word"))
 

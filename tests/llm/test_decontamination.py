@@ -47,6 +47,23 @@ def test_edited_copies_are_found_and_clean_documents_are_left_alone(spark, like_
     assert rows_of(verbatim, "doc_id", "first_word", "n_words") == [(0, 200, 40), (1, 200, 40), (100, 120_000, 40)]
 
 
+def test_a_copy_that_keeps_no_three_words_in_a_row_is_found(spark):
+    item = prose(0, 39)
+    edited = [word if n % 3 < 2 else "other" for n, word in enumerate(item)]
+    docs = [(1, text(prose(1, 300), edited, prose(2, 300))), (2, text(prose(1, 300), edited[:12]))]
+    benchmark = table(spark, [(7, text(item)), (8, text(prose(3, 5000)))], ITEMS)
+    leaks = find_leaks(table(spark, docs), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words") == [(1, 7, 300, 38)]
+
+
+def test_items_with_the_same_text_are_matched_as_one(spark):
+    item = text(prose(0, 20))
+    docs = spark.range(300).selectExpr("id AS doc_id", f"'{item}' AS text")
+    benchmark = spark.range(100_000).selectExpr("nullif(id, 0) AS item_id", f"'{item}' AS text")
+    marked = mark_contaminated(docs, benchmark)
+    assert rows_of(marked.groupBy("n_items", "score", "item_id").count()) == [(100_000, 1, 1, 300)]
+
+
 def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
     item = text(prose(0, 5))
     docs = with_clashes(table(spark, [(None, item), (None, "clean"), (1, item), (1, item), (1, None), (1, None)]))
