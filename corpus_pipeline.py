@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.decontamination import decontaminate
-from cyclewatch.llm.frames import settle
+from cyclewatch.llm.frames import lean_steps
 from cyclewatch.llm.near_duplicates import drop_near_duplicates
 from cyclewatch.llm.quality import keep_good
 from cyclewatch.llm.queries import packing_layout, read_input
 from cyclewatch.llm.substrings import remove_repeats
+from cyclewatch.session import scratch
+from cyclewatch.sources.warehouse import open_output
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +57,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next to read."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as a Parquet table for the next to read.
+
+    The tables are named like the stages and lie in ``out_dir``, by default a new folder in the shared
+    space. A run into a folder that has some of them goes on with the first that is missing. A
+    stage's intermediate tables are released as soon as its result is written.
+    """
+    output = open_output(spark, sf_dir, out_dir)
     docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in output.written_tables():
+            with scratch(spark), lean_steps(spark), output.transaction() as changes:
+                changes.overwrite(name, stage(spark, docs, sf_dir))
+        docs = output.read(name)
     return docs

@@ -1,8 +1,9 @@
 """DataFrame steps that several operators share."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.session import stage
@@ -16,16 +17,22 @@ _STEP_CONF = {
 _CELL_BITS = 20
 
 
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Let what runs within the block use little memory and scratch space."""
+    with ExitStack() as restore:
+        for name, value in _STEP_CONF.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Run one step of a job with little memory and scratch space, and write its ``rows`` to the shared folder.
+    """Run one lean step of a job, and write its ``rows`` to the shared folder.
 
     The written table survives the loss of executors, and joins are planned on its true size.
     """
-    conf = rows.sparkSession.conf
-    with ExitStack() as restore:
-        for name, value in _STEP_CONF.items():
-            restore.callback(conf.set, name, conf.get(name))
-            conf.set(name, value)
+    with lean_steps(rows.sparkSession):
         return stage(rows)
 
 

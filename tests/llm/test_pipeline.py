@@ -3,10 +3,13 @@
 import zlib
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from cyclewatch.llm.frames import settle
-from tests.helpers import rows_of
+from cyclewatch.session import shared_folder
+from cyclewatch.sources.warehouse import Warehouse
+from tests.helpers import local_path, rows_of
 from tests.llm.brute_force import ids_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, text, with_clashes
 
@@ -56,3 +59,24 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, out_dir, monkeypatch):
+    calls = []
+
+    def drop_lowest(_spark, docs, _data_dir):
+        lowest = settle(docs).groupBy().min("doc_id").first()[0]
+        calls.append(lowest)
+        if calls == [1, 2]:
+            raise ConnectionError("the cluster is gone")
+        return docs.where(f"doc_id > {lowest}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_lowest), ("second", drop_lowest)])
+    data_dir = data_folder(spark, tmp_path / "data", [(1, "a"), (2, "b"), (3, "c")])
+    shared = local_path(shared_folder(spark))
+    before = set(shared.glob("cyclewatch/*"))
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    assert rows_of(corpus_pipeline.run(spark, data_dir, out_dir), "doc_id", "text") == [(3, "c")]
+    assert calls == [1, 2, 2] and set(shared.glob("cyclewatch/*")) == before
+    assert rows_of(Warehouse(spark, out_dir).read("first"), "doc_id") == [(2,), (3,)]
