@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cyclewatch.llm.files import commit, creating, new_name, new_output, opening, read_manifest, spread
-from cyclewatch.llm.frames import settle
+from cyclewatch.llm.frames import settle, sift
 from cyclewatch.llm.warc_format import FIELD_OF_COLUMN, dump_record, parse_records
 from cyclewatch.operators.frames import lookup, stack
 from cyclewatch.sources.folders import Folder
@@ -61,9 +61,11 @@ def deduplicate(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Keep one response per payload of at least ``least_bytes``, and make the others revisits of it.
 
     The original has the smallest page id, nulls last, and then the earliest date and record id.
-    Only headers are shuffled by digest, after each task has reduced them to one per payload. Earlier
-    revisits are pointed at the original too, or stay as they are if it is not among the records.
-    Records with the same record id count once, and no records give no records.
+    Earlier revisits are pointed at the original too, or stay as they are if it is not among the
+    records. Records with the same record id count once, and no records give no records.
+
+    Only headers are shuffled by digest, after each task has reduced them to one per payload. Payloads
+    stay in the task that reads them, except where a sieve takes the record for a revisit or a repeat.
     """
     headers = settle(records.withColumn("size", F.length("payload")).drop("payload"))
     first = F.min(F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "date", "record_id", "url"))
@@ -72,8 +74,11 @@ def deduplicate(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     revisits = lookup(headers, originals, "payload_digest", "inner").where("record_id <> first.record_id")
     links = {f"original_{name}": F.col("first")[name] for name in ("record_id", "url", "date")}
     revisits = settle(revisits.withColumns(links | {"record_type": F.lit("revisit")}).drop("size", "first"))
-    unchanged = lookup(records, revisits.select("record_id"), "record_id", "anti")
-    return stack([unchanged, revisits]).dropDuplicates(["record_id"]).select(RECORD.names)
+    key = F.xxhash64("record_id")
+    repeats = headers.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    suspects, others = sift(records, settle(repeats.union(revisits.select(key))), key)
+    unchanged = lookup(suspects, revisits.select("record_id"), "record_id", "anti")
+    return stack([others, stack([unchanged, revisits]).dropDuplicates(["record_id"])]).select(RECORD.names)
 
 
 def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:

@@ -77,3 +77,11 @@ def test_a_damaged_archive_is_not_read_in_silence(content):
 def test_no_pages_give_no_archives(spark, out_dir):
     warc.write_archives(warc.deduplicate(warc.page_records(table(spark, [], PAGES), DATE)), out_dir)
     assert warc.resolve_revisits(warc.read_archives(spark, out_dir)).collect() == []
+
+
+def test_payloads_without_copies_are_not_shuffled(spark, like_a_cluster):
+    pages = spark.range(0, 200, 1, 2).selectExpr("id AS page_id", "string(id) AS url", "string(id % 150) AS html")
+    records = warc.deduplicate(warc.page_records(pages, DATE))
+    placed = records.selectExpr("page_id", "record_type", "spark_partition_id() AS task").collect()
+    responses = [(row.page_id, row.task) for row in placed if row.record_type == "response"]
+    assert len(placed) == 200 and responses == [(page, page // 100) for page in range(150)]
