@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,11 @@ _CACHED_IDS = 8 * _CACHED_WORDS
 _WORDS_PER_CALL = 256
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# Words that the pattern never splits: Latin, Greek and Cyrillic letters, after at most one space.
+_UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# The vocabulary spells a byte as its visible Latin-1 character, and the other bytes as the characters from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class Encoder:
@@ -45,7 +50,10 @@ class Encoder:
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int64)
-        self._forget()
+        self._words = pa.array([], pa.string())
+        self._uses = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, "<u4")
+        self._offsets = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts back to back, each followed by ``end_id``, and the offsets of the texts."""
@@ -85,30 +93,46 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _slots_of(self, distinct: pa.StringArray) -> np.ndarray:
-        if len(self._words) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
-            self._forget()
+        while len(self._words) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
+            self._forget_rare_words()
         places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         slots, known = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
         slots[places[known]] = known
+        self._uses[known] += 1
         new = np.flatnonzero(slots < 0)
-        slots[new] = np.arange(len(new)) + len(self._words)
-        self._learn(distinct.take(new))
+        unsplit = pc.match_substring_regex(distinct.take(new), _UNSPLIT_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[unsplit], self._merge), (new[~unsplit], self._split_and_merge)):
+            slots[chosen] = np.arange(len(chosen)) + len(self._words)
+            words = distinct.take(chosen)
+            self._remember(words, encode(words))
         return slots
 
-    def _learn(self, words: pa.StringArray) -> None:
-        """Encode new words; a word's ids end where the bytes that they stand for add up to it."""
+    def _merge(self, words: pa.StringArray) -> np.ndarray:
+        """Hand words straight to the tokenizer's model; its splitting step would take twice as long as the merges."""
+        data, offsets = bytes_of(words)
+        spelled, tokenize = _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids = [token.id for start, end in pairwise(offsets.tolist()) for token in tokenize(spelled[start:end])]
+        return np.array(ids, "<u4")
+
+    def _split_and_merge(self, words: pa.StringArray) -> np.ndarray:
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
         calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids = np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), "<u4")
+        return np.fromiter(chain.from_iterable(encode([call])[0].ids for call in calls), "<u4")
+
+    def _remember(self, words: pa.StringArray, ids: np.ndarray) -> None:
+        """Add words to the cache; a word's ids end where the bytes that they stand for add up to it."""
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bytes_of(words)[1][1:]) + 1
         self._words = pa.concat_arrays([self._words, words])
+        self._uses = np.concatenate([self._uses, np.ones(len(words), np.int64)])
         self._offsets = np.concatenate([self._offsets, ends + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = np.zeros(0, "<u4")
-        self._offsets = np.zeros(1, np.int64)
+    def _forget_rare_words(self) -> None:
+        """Keep the most used third of the cache, and halve its counts so that words which fall out of use go too."""
+        kept = np.sort(np.argsort(-self._uses)[: len(self._uses) // 3])
+        lengths = np.diff(self._offsets)[kept]
+        self._words, self._uses = self._words.take(kept), self._uses[kept] // 2
+        self._ids, self._offsets = self._ids.take(ranges(self._offsets[kept], lengths)), offsets_of(lengths)
 
 
 def ship_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:
