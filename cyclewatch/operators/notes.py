@@ -10,8 +10,8 @@ NOTE_LIST = "array<struct<analyst_name:string,note:string,noted_at:timestamp_ntz
 # The fields that the JSON body of a posted note must have.
 _BODY_FIELDS = ("anomalyId", "analystName", "note")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RESPELLED_NUMBER = r":\s*(-0|-?[0-9]+[.eE])"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
+_RESPELLED_NUMBER = r"[:,\[]\s*(-0|-?[0-9]+[.eE])"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*)'
 
 
 def judge_requests(requests: DataFrame, cases: DataFrame) -> DataFrame:
@@ -74,16 +74,18 @@ def _with_fields(requests: DataFrame) -> DataFrame:
     and is reached only if the body ends where its object ends.
 
     The parser also respells numbers, 1.10 as 1.1. So a body with such a number is read once more
-    with all its numbers in quotes, which keeps their own text.
+    with each number as a string that begins with the hash. Taking hash and quotes off again leaves
+    the number's own text, also within a nested object or array.
     """
     element = ", ".join(f"{name}: string" for name in (*_BODY_FIELDS, "seal"))
     wrapped = F.expr("""'[' || body || ',{"seal":"' || sha2(body, 256) || '"}]'""")
     parsed = requests.withColumn("_parsed", F.from_json(wrapped, f"array<struct<{element}>>", _STRICT_JSON))
     is_object = r"startswith(btrim(body, ' \t\r\n'), '{') AND get(_parsed, 1).seal = sha2(body, 256)"
-    quoted = F.when(F.col("body").rlike(_RESPELLED_NUMBER), F.regexp_replace("body", _STRING_OR_NUMBER, '"$1$2"'))
+    sealed_number = F.expr("""'$1"' || sha2(body, 256) || '$2"'""")
+    quoted = F.when(F.col("body").rlike(_RESPELLED_NUMBER), F.regexp_replace("body", _UP_TO_NEXT_NUMBER, sealed_number))
     parsed = parsed.withColumn("_verbatim", F.from_json(quoted, f"struct<{element}>"))
+    unseal = """'"?' || sha2(body, 256) || '([^"]*)"?', '$1'"""
     fields = ", ".join(
-        rf"coalesce(if(_parsed[0].{name} RLIKE r'^[\[{{]', NULL, _verbatim.{name}), _parsed[0].{name}) AS {name}"
-        for name in _BODY_FIELDS
+        f"coalesce(regexp_replace(_verbatim.{name}, {unseal}), _parsed[0].{name}) AS {name}" for name in _BODY_FIELDS
     )
     return parsed.withColumn("fields", F.expr(f"if({is_object}, struct({fields}), NULL)")).drop("_parsed", "_verbatim")

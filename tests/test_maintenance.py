@@ -153,9 +153,10 @@ def test_opened_cases_store_their_figures_and_duplicates_hand_over_their_notes(s
 
 def test_numbers_in_a_posted_note_keep_their_own_text(spark, tmp_path):
     # The request bodies are made up for the test.
-    values = ["12345678901234567.89", "1.10", "-0", "1E+5", r'"a \" 1.10: 2.50"', "01.5"]
+    nested = ["[1.10,true,-0,[2e3]]", '{"1.0":"2.50","due":{"usd":12345678901234567.80}}']
+    values = ["12345678901234567.89", "1.10", "-0", "1E+5", *nested, r'"a \" 1.10: 2.50"', "01.5"]
     bodies = [f'{{"anomalyId": 1, "analystName": 0.50, "note": {value}}}' for value in values]
     requests = [{"request_id": n, "received_at": day(n), "body": body} for n, body in enumerate(bodies)]
     data_dir = write_tables(tmp_path, note_requests=requests, anomaly_cases=[case(1)], analyst_notes=[])
-    expected = [*(("0.50", value) for value in values[:4]), ("0.50", 'a " 1.10: 2.50'), (None, None)]
+    expected = [*(("0.50", value) for value in values[:-2]), ("0.50", 'a " 1.10: 2.50'), (None, None)]
     assert [row[1:] for row in rows_of(notes_intake(spark, data_dir), "request_id", "analyst_name", "note")] == expected
