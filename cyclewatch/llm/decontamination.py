@@ -26,7 +26,7 @@ _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 # Tasks get a bitmap of this many address bits, 8 MiB for any benchmark, to skip text without seeds.
 _SIEVE_BITS = 26
-# A passage is aligned with an item once they have this many seeds in common.
+# A stretch of a passage is aligned with an item once they have this many seeds in common.
 _LEAST_SEEDS = 2
 # A copy is sought up to this many times its item's length away from the seeds.
 _REACH = 2
@@ -104,10 +104,16 @@ def _copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
 
 
 def _seeded_stretches(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Pair passages with items by their seeds, and keep of the ``words`` those within that item's own reach."""
+    """Pair passages with items by their seeds, and keep of the ``words`` those within that item's own reach.
+
+    Seeds whose reaches do not meet cannot lie in one copy. They start a stretch each, so that stray
+    seeds far apart in a long text neither add up nor have all the words between them aligned.
+    """
     likely = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    along = Window.partitionBy("passage", "item").orderBy("place")
     hits = lookup(likely, seeds, "seed", "inner")
-    pairs = hits.groupBy("passage", "item").agg(
+    hits = hits.withColumn("apart", F.col("place") - F.lag("place").over(along) > 2 * F.col("reach"))
+    pairs = hits.withColumn("stretch", F.count_if("apart").over(along)).groupBy("passage", "item", "stretch").agg(
         F.count("*").alias("shared"),
         F.expr("greatest(min(place - reach), 0) AS start"),
         F.expr("max(place + reach) AS stop"),

@@ -1,10 +1,12 @@
 """Alignment against the full table, and planted copies of made-up benchmark items."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cyclewatch.llm import decontamination
 from cyclewatch.llm.alignment import align
 from cyclewatch.llm.decontamination import decontaminate, find_leaks, mark_contaminated
 from tests.helpers import rows_of
@@ -56,6 +58,21 @@ def test_a_copy_that_keeps_no_three_words_in_a_row_is_found(spark):
     assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words") == [(1, 7, 300, 38)]
 
 
+def test_only_the_words_around_close_seeds_are_aligned(spark, monkeypatch):
+    def align_short_stretches(items: pa.Array, passages: pa.Array) -> pa.Array:
+        if max(map(len, passages)) > 200:
+            raise ValueError("a stretch reaches from one stray seed to another")
+        return align_all(items, passages)
+
+    align_all, item = decontamination._align_all, prose(0, 40)
+    monkeypatch.setattr(decontamination, "_align_all", align_short_stretches)
+    strays = [*item[:3], *prose(1, 3000), *item[20:23], *prose(2, 3000)]
+    docs = [(1, text(strays)), (2, text(strays, item[:20], prose(3, 1000), item))]
+    benchmark = table(spark, [(7, text(item)), (8, text(prose(4, 5000)))], ITEMS)
+    leaks = find_leaks(table(spark, docs), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "score", "first_word", "n_words") == [(2, 7, 1, 7026, 40)]
+
+
 def test_items_with_the_same_text_are_matched_as_one(spark):
     item = text(prose(0, 20))
     docs = spark.range(300).selectExpr("id AS doc_id", f"'{item}' AS text")
