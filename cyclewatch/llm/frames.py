@@ -41,9 +41,9 @@ def grouped_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key)
 
 
-def row_key(*more: str) -> Column:
-    """Identify a document by id, text and ``more`` columns, so that null or repeated ids do not mix rows up."""
-    return F.xxhash64("doc_id", "text", *more).alias("row_key")
+def row_key() -> Column:
+    """Identify a document by its id and text, so that null or repeated ids do not mix rows up."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def sift(docs: DataFrame, keys: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ binomial test shows that they reject no more than the allowed share of its good
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.binomial import binomial_cdf, upper_bound
-from cyclewatch.llm.frames import row_key, settle, without
+from cyclewatch.llm.frames import settle, sift
 from cyclewatch.llm.text_signals import SIGNALS, measure
 from cyclewatch.operators.frames import lookup
 
@@ -46,48 +47,44 @@ class Guarantee:
     confidence: float = 0.9
 
 
+class Calibration(NamedTuple):
+    """The proposed ``cutoffs`` by rule, and the ``slacks`` by which each stratum relaxes them."""
+
+    cutoffs: dict[str, float]
+    slacks: DataFrame
+
+
 def judge_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
     """Measure every document, calibrate the rules on ``labels.quality`` (1 is good), and give a verdict.
 
     Returns a row per input row: ``doc_id``, the counts of ``measure``, ``base_failed``, ``kept``,
-    the ``failed_rule`` if any, the ``stratum``, its ``false_rejection_bound``, and a ``row_key``.
+    the ``failed_rule`` if any, the ``stratum`` and its ``false_rejection_bound``.
 
     A null or empty text fails the base limits. Null is a stratum like any other. A stratum with too
     few good holdout documents for a proof, or none, is judged by the base limits alone. Null labels
     are ignored, and of repeated labels the highest counts. A share right on a cutoff is rejected.
     Repeated rows get the same verdict, other columns are ignored, and no rows give no rows.
     """
-    group = F.col(stratum).cast("string").alias("stratum")
-    signals = settle(measure(docs.select("doc_id", group, row_key(stratum), "text")))
-    signals = signals.withColumns({"base_failed": F.expr(BASE_FAILED), "stratum_key": F.xxhash64("stratum")})
-    verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
-    labelled = settle(signals.where("NOT base_failed").distinct().join(verdicts, "doc_id"))
-    proposes = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    breach = _worst_breach(propose_cutoffs(labelled.where(proposes)))
-    holdout = labelled.where(~proposes & F.col("good")).select("stratum_key", breach["slack"].alias("needs"))
-    judged = lookup(signals.withColumn("breach", breach), settle(certify(holdout, guarantee)), "stratum_key")
-    rejected = F.col("breach.slack") > F.coalesce("slack", F.lit(_SLACK_STEPS))
-    return judged.select(
-        "doc_id",
-        *SIGNALS[:5],
-        "base_failed",
-        (~F.col("base_failed") & ~rejected).alias("kept"),
-        *SIGNALS[5:],
-        F.when(rejected, F.col("breach.rule")).alias("failed_rule"),
-        "stratum",
-        F.coalesce("bound", F.lit(0.0)).alias("false_rejection_bound"),
-        "row_key",
+    signals = settle(_signals(docs, stratum))
+    return _verdicts(signals, _calibrate(signals, labels, guarantee)).select(
+        "doc_id", *SIGNALS[:5], "base_failed", "kept", *SIGNALS[5:], "failed_rule", "stratum", "false_rejection_bound"
     )
 
 
 def keep_good(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """Keep the rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(docs, labels, stratum, guarantee).where("NOT kept")
-    return without(docs, rejected.select("row_key"), row_key(stratum))
+    """Keep the rows that ``judge_quality`` keeps, with all their columns.
+
+    The labelled documents are measured first, for the calibration. Every document is then judged in
+    the task that reads it, so no text is shuffled, however many are rejected.
+    """
+    labelled, _ = sift(docs, labels.select("doc_id"), F.col("doc_id"))
+    calibration = _calibrate(_signals(labelled, stratum), labels, guarantee)
+    signals = _signals(docs, stratum, F.struct("*").alias("row"))
+    return _verdicts(signals, calibration).where("kept").select("row.*")
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
@@ -130,6 +127,33 @@ def certify(holdout: DataFrame, guarantee: Guarantee) -> DataFrame:
     return histograms.mapInArrow(test_all, "stratum_key bigint, slack bigint, bound double")
 
 
+def _signals(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
+    signals = measure(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text", *carried))
+    return signals.withColumns({"base_failed": F.expr(BASE_FAILED), "stratum_key": F.xxhash64("stratum")})
+
+
+def _calibrate(signals: DataFrame, labels: DataFrame, guarantee: Guarantee) -> Calibration:
+    verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
+    labelled = settle(signals.where("NOT base_failed").distinct().join(verdicts, "doc_id"))
+    proposes = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    cutoffs = propose_cutoffs(labelled.where(proposes))
+    needs = _worst_breach(cutoffs)["slack"].alias("needs")
+    holdout = labelled.where(~proposes & F.col("good")).select("stratum_key", needs)
+    return Calibration(cutoffs, settle(certify(holdout, guarantee)))
+
+
+def _verdicts(signals: DataFrame, calibration: Calibration) -> DataFrame:
+    judged = lookup(signals.withColumn("breach", _worst_breach(calibration.cutoffs)), calibration.slacks, "stratum_key")
+    rejected = F.col("breach.slack") > F.coalesce("slack", F.lit(_SLACK_STEPS))
+    return judged.withColumns(
+        {
+            "kept": ~F.col("base_failed") & ~rejected,
+            "failed_rule": F.when(rejected, F.col("breach.rule")),
+            "false_rejection_bound": F.coalesce("bound", F.lit(0.0)),
+        }
+    )
+
+
 def _best_cutoffs(labelled: DataFrame, loss_weight: int) -> dict[str, float]:
     """Take the middle one of each rule's best cutoffs. What is collected is a histogram of fixed size per rule."""
     steps = F.array(*(F.floor(F.expr(share) * _CUTOFF_STEPS) for share in RULES.values()))

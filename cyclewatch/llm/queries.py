@@ -42,7 +42,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge ``documents`` by quality rules that ``labels`` calibrate per language."""
     docs, labels = (read_input(spark, data_dir, name) for name in ("documents", "labels"))
-    return quality.judge_quality(docs, labels).drop("row_key")
+    return quality.judge_quality(docs, labels)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Count what quality rules look at, over whole texts."""
 
 import unicodedata
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import covered, offsets_of, slices, sums
 from cyclewatch.llm.words import Words, mix, window_hashes
@@ -26,17 +26,18 @@ def measure(rows: DataFrame) -> DataFrame:
 
     Other columns are carried along, unless they have the name of a count.
     """
-    rows = rows.drop(*SIGNALS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = Words(batch["text"])
-            counts = _word_counts(words) | _line_counts(words) | _character_counts(words)
-            carried = {name: batch[name] for name in batch.column_names if name != "text"}
-            yield pa.record_batch(carried | {name: counts[name] for name in SIGNALS})
-
-    schema = rows.selectExpr("* EXCEPT (text)", *(f"0L AS {name}" for name in SIGNALS)).schema
-    return rows.mapInArrow(count, schema)
+    # Were it deterministic, Catalyst would count once more for every filter on the result.
+    count = F.arrow_udf(_count_all, ", ".join(f"{name} bigint" for name in SIGNALS)).asNondeterministic()
+    return rows.drop(*SIGNALS).withColumn("text", count("text")).selectExpr("* EXCEPT (text)", "text.*")
+
+
+def _count_all(texts: pa.Array) -> pa.Array:
+    results = []
+    for batch in slices([pa.record_batch({"text": texts})]):
+        words = Words(batch["text"])
+        counts = _word_counts(words) | _line_counts(words) | _character_counts(words)
+        results.append(pa.StructArray.from_arrays([counts[name] for name in SIGNALS], SIGNALS))
+    return pa.concat_arrays(results)
 
 
 def _word_counts(words: Words) -> dict[str, np.ndarray]:

@@ -1,6 +1,8 @@
 """Signals against plain counting, and the guarantee on false rejections. The junk is made up for the tests."""
 
+from contextlib import redirect_stdout
 from fractions import Fraction
+from io import StringIO
 from math import comb
 
 import numpy as np
@@ -53,6 +55,18 @@ def test_each_stratum_gets_the_cutoffs_that_its_holdout_can_vouch_for(spark):
     assert judged.where("false_rejection_bound > 0.05").isEmpty()
 
 
+def test_filtering_agrees_with_the_verdicts_and_shuffles_no_text(spark):
+    texts = [text(prose(n, 30)) for n in range(900)]
+    docs = table(spark, [(n, content if n % 3 else content.upper(), "en") for n, content in enumerate(texts)], DOCS)
+    labels = table(spark, [(n, int(n % 3 > 0)) for n in range(600)], LABELS)
+    kept = keep_good(docs, labels)
+    assert rows_of(kept) == [(n, content, "en") for n, content in enumerate(texts) if n % 3]
+    assert rows_of(judge_quality(docs, labels).where("kept"), "doc_id") == rows_of(kept, "doc_id")
+    with redirect_stdout(StringIO()) as plan:
+        kept.explain()
+    assert "Exchange hashpartitioning" not in plan.getvalue() and plan.getvalue().count("ArrowEvalPython") == 1
+
+
 def test_the_error_budget_holds_for_all_strata_together(spark):
     """Every stratum loses just over the allowed share below slack 10, and nothing from there on."""
     needs = 10 * (np.random.default_rng(0).random((150, 400)) < 0.051)
