@@ -31,11 +31,14 @@ LEXICON_ENTRIES = 20_000
 # Added to every text's length, so that one hit in a handful of words is not an enormous density.
 _PRIOR_WORDS = 20
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A stem is seen once for each different word that a document makes of it, up to this many times.
+_FORMS_PER_DOCUMENT = 3
 _COUNTED_BYTES = 1 << 22
 # A learned entry must be this many times as frequent in toxic documents, with at least this G statistic.
 _LEAST_LIFT = 10
 _LEAST_EVIDENCE = 20
-# A stem adds nothing but false matches if one longer entry has this share of its toxic documents.
+_LEAST_DOCUMENTS = 3
+# A stem adds nothing but false matches if one longer entry has this share of its toxic sightings.
 _EXPLAINED_SHARE = 0.9
 _STEPS_PER_DOUBLING = 8
 
@@ -94,12 +97,16 @@ def learn_lexicon(
 
     It learns from the whole texts of at most ``training_documents`` labelled ids, drawn by a hash;
     that bound is what lets their labels be broadcast. The ``entries`` with the most evidence are
-    added. Null labels and ids are ignored, and of repeated labels the highest counts. Without both
-    toxic and clean examples, ``start`` is returned as it is.
+    added. Of the ids with one text and label only the least counts, or a much copied toxic text
+    would bring all its words into the lexicon. Null labels and ids are ignored, and of repeated
+    labels the highest counts. Without both toxic and clean examples, ``start`` is returned as it is.
     """
     known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna()
     drawn = settle(limit_fan_in(known).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents))
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", "text")
+    copies = texts.join(F.broadcast(drawn), "doc_id").groupBy(F.xxhash64("text"), "toxic")
+    originals = settle(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
+    examples = texts.join(F.broadcast(originals), "doc_id").drop("doc_id")
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return start
@@ -119,9 +126,10 @@ def _density(lexicon: Lexicon) -> Column:
 
 
 def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """List the entries that mark toxic documents, with their numbers of ``toxic`` and ``clean`` ones."""
-    counts = examples.mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint")
-    counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    """List the entries that mark toxic documents, with how often ``toxic`` and ``clean`` ones show them."""
+    counts = examples.mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint, toxic_documents bigint")
+    counts = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    counts = counts.where(F.col("toxic_documents") >= _LEAST_DOCUMENTS)
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(seen: Column, documents: int) -> Column:
@@ -134,7 +142,7 @@ def _telling_entries(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFra
 
 
 def _weights(entries: Sequence[Row]) -> dict[str, float]:
-    """Weigh each entry by the smoothed share of its documents that are toxic.
+    """Weigh each entry by the smoothed share of its sightings that are in toxic documents.
 
     A stem was learned from longer words, so standing alone it weighs nothing unless it is an entry too.
     """
@@ -149,16 +157,25 @@ def _weights(entries: Sequence[Row]) -> dict[str, float]:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, ahead of the shuffle, the toxic and the clean documents that have each word and stem."""
+    """Count, ahead of the shuffle, how often toxic and clean documents show each word and stem."""
     for batch in slices(batches, _COUNTED_BYTES):
-        toxic, clean = Counter(), Counter()
+        toxic, clean, toxic_documents = Counter(), Counter(), Counter()
         for example in batch.to_pylist():
-            words = set(folded_words(example["text"] or ""))
-            stems = {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size}
-            (toxic if example["toxic"] else clean).update(words | stems)
+            seen = _sightings(example["text"] or "")
+            (toxic if example["toxic"] else clean).update(seen)
+            if example["toxic"]:
+                toxic_documents.update(set(seen))
         if entries := list(toxic.keys() | clean.keys()):
-            counts = {"toxic": [toxic.get(e, 0) for e in entries], "clean": [clean.get(e, 0) for e in entries]}
-            yield pa.record_batch({"entry": entries} | counts)
+            counts = [[counter.get(entry, 0) for entry in entries] for counter in (toxic, clean, toxic_documents)]
+            yield pa.record_batch([entries, *counts], ["entry", "toxic", "clean", "toxic_documents"])
+
+
+def _sightings(text: str) -> list[str]:
+    """List a text's distinct words and their stems. A stem that takes several endings is the better evidence."""
+    words = set(folded_words(text))
+    forms = Counter([f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size])
+    again = [stem for stem, count in forms.items() if count > 1 for _ in range(1, min(count, _FORMS_PER_DOCUMENT))]
+    return [*words, *forms, *again]
 
 
 def _best_midpoint(examples: DataFrame, lexicon: Lexicon) -> float:

@@ -56,6 +56,15 @@ def test_a_learned_lexicon_finds_unseen_forms_in_held_out_documents(spark):
     assert rows_of(predicted, "doc_id") == [(number,) for number in range(300, 400, 5)]
 
 
+def test_three_documents_teach_a_stem_but_copies_of_one_teach_nothing(spark):
+    clean = [text(prose(number, 40)) for number in range(200)]
+    varied = [text(prose(n, 40), [f"wuzzy{ending}" for ending in prose(300 + n, 3)]) for n in range(3)]
+    copied = [text(["idiot", "gardens", "gardener", "gardening"], prose(5, 40))] * 50
+    labels = [(number, int(number >= len(clean))) for number in range(len(clean + varied + copied))]
+    lexicon = learn_lexicon(table(spark, list(enumerate(clean + varied + copied))), table(spark, labels, LABELS))
+    assert Matcher(lexicon).density("wuzzyish") > 0 == Matcher(lexicon).density("gardens gardener")
+
+
 @pytest.mark.parametrize("docs", [[], [(1, "fine")]])
 def test_without_both_kinds_of_examples_nothing_is_learned(spark, docs):
     lexicon = learn_lexicon(table(spark, docs), table(spark, [(1, 0)], LABELS), Lexicon({}, []))
