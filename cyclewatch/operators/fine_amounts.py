@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.domain import AMOUNTS, HISTORY
 from cyclewatch.operators.features import HISTORY_MONTHS, parse_amounts
+from cyclewatch.operators.frames import compiled_apart
 
 FINE = "fine"
 
@@ -21,8 +22,9 @@ _LONGEST_LIMIT = 18
 def parse_fine_amounts(rows: DataFrame) -> DataFrame:
     """Parse the six amount cells, and add the struct ``FINE``, which is null for a row in whole cents.
 
-    It holds the number of ``months`` with an amount, their ``history`` sum, and that many times the
-    ``change``. A row with an amount of 13 digits or more before the point is left to doubles.
+    It holds the number of ``months`` with an amount, their ``history`` sum, the ``active``
+    amount, and the ``change`` times that number. A row with an amount of 13 digits or more before
+    the point is left to doubles.
     """
 
     def decimal(name: str) -> str:
@@ -35,9 +37,10 @@ def parse_fine_amounts(rows: DataFrame) -> DataFrame:
     applies = F.expr(f"{FINE} IS NOT NULL AND greatest({', '.join(f'abs({name})' for name in AMOUNTS)}) < 1e13")
     months = f"CAST({HISTORY_MONTHS} AS decimal(1,0))"
     history = f"CAST({' + '.join(f'coalesce({decimal(name)}, 0)' for name in HISTORY)} AS decimal(32,18))"
-    change = f"CAST(nullif({months}, 0) * {decimal('active_amount')} - {history} AS decimal(32,18))"
-    terms = F.expr(f"struct({months} AS months, {history} AS history, {change} AS change)")
-    return cells.withColumn(FINE, F.when(applies, terms))
+    terms = F.expr(f"struct({months} AS months, {history} AS history, {decimal('active_amount')} AS active)")
+    change = F.expr(f"CAST(nullif({FINE}.months, 0) * {FINE}.active - {FINE}.history AS decimal(32,18))")
+    parsed = compiled_apart(cells.withColumn(FINE, F.when(applies, terms)))
+    return parsed.withColumn(FINE, F.col(FINE).withField("change", change))
 
 
 def dollar_literal(limit: float) -> str:

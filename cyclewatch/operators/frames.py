@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Enough tasks to keep a large cluster busy, and few enough for one task to merge their summaries.
 _MERGEABLE_TASKS = 10_000
+_ANY_NUMBER_OF_TASKS = 2**31 - 1
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -57,6 +58,14 @@ def keep(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", one_or_none.alias("_kept")).drop("_kept")
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """End the generated method here, where the steps that follow would make it too large for the JIT compiler.
+
+    Spark does not fuse code across a coalesce, and this one neither shuffles nor merges partitions.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_TASKS)
+
+
 def limit_fan_in(rows: DataFrame) -> DataFrame:
     """Let fewer tasks read more rows each, ahead of a step that merges one summary per task."""
     return rows.coalesce(_MERGEABLE_TASKS)

@@ -10,8 +10,9 @@ from cyclewatch.crosscheck import crosscheck_sql
 from cyclewatch.operators import rules
 from cyclewatch.operators.cycles import cycle_counts
 from cyclewatch.operators.features import cycle_moments, parse_amounts, with_features
+from cyclewatch.operators.fine_amounts import parse_fine_amounts
 from cyclewatch.operators.frames import keep
-from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, audit
+from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, BusinessRule, audit
 from cyclewatch.plans import history
 from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.dashboard import monthly_totals
@@ -125,6 +126,13 @@ def test_a_rule_parses_each_cell_once_in_code_that_the_jit_compiles(spark, sampl
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_the_exact_rule_is_compiled_too_and_keeps_every_task(spark, sample_dir, plan_of):
+    rows = read_table(spark, sample_dir, "sheet_rows")
+    judged = with_features(parse_fine_amounts(rows)).withColumn("reason", BusinessRule(on_cells=True).reason())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(judged, "codegen")))) < 8000
+    assert parse_fine_amounts(materialize(rows.repartition(5))).select(F.spark_partition_id()).distinct().count() == 5
+
+
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     folder = local_path(shared_folder(spark))
     in_use = local_path(spark.sparkContext.getCheckpointDir())
