@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import bytes_of, run_bounds, whole_groups
 from cyclewatch.llm.components import EDGES, edge_batch, spanning_stars
-from cyclewatch.llm.frames import grouped_by, settle
+from cyclewatch.llm.frames import grouped_by, merge_join, settle
 from cyclewatch.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from cyclewatch.llm.words import mix
-from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.operators.frames import stack
 
 # How many tokens a node picks at each level of a tree.
 BRANCHING = (3, 2, 2)
@@ -63,12 +63,12 @@ def candidate_edges(
     for depth, tokens in enumerate(BRANCHING, start=1):
         members = descending.select("doc_id", _child(tokens).alias("node"))
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
-        members = settle(lookup(members, nodes.where("size > 1"), "node", "inner"))
+        members = settle(merge_join(members, nodes.where("size > 1"), "node", "inner"))
         subtrees.append(members.where(F.col("size") <= task_node).withColumn("depth", F.lit(depth)))
         crowded = members.where(F.col("size") > task_node)
         if not crowded.count():
             break
-        descending = crowded.join(sketches, "doc_id")
+        descending = crowded.join(sketches.hint("merge"), "doc_id")
     stars = crowded.where("doc_id <> root").selectExpr("doc_id AS vertex", "root")
     return _grow_subtrees(stack(subtrees), sketches, forest.agreement, small_node).unionByName(stars)
 
@@ -111,4 +111,4 @@ def _grow_subtrees(members: DataFrame, sketches: DataFrame, agreement: int, smal
     name = F.when(F.size("ids") <= small_node, F.xxhash64("ids")).otherwise(F.col("node"))
     distinct_nodes = nodes.groupBy(name.alias("node"), "ids").agg(F.min("depth").alias("depth"))
     distinct_members = distinct_nodes.select("node", "depth", F.explode("ids").alias("doc_id"))
-    return grouped_by(distinct_members.join(sketches, "doc_id"), "node").mapInArrow(grow_all, EDGES)
+    return grouped_by(distinct_members.join(sketches.hint("merge"), "doc_id"), "node").mapInArrow(grow_all, EDGES)

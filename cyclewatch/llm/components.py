@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.llm.frames import settle
-from cyclewatch.operators.frames import lookup
+from cyclewatch.llm.frames import merge_join, settle
 
 EDGES = "vertex bigint, root bigint"
 
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = settle(edges.distinct())
     while True:
         least = settle(edges.groupBy("vertex").agg(F.min("root").alias("least")))
-        ends = lookup(lookup(edges, least, "vertex"), least.toDF("root", "least_of_root"), "root")
+        ends = merge_join(merge_join(edges, least, "vertex"), least.toDF("root", "least_of_root"), "root")
         hooked = ends.selectExpr("explode(array(vertex, root)) AS tip", "least(least, least_of_root) AS hook", "root")
         moved = F.max(F.col("hook") != F.col("root"))
         edges = settle(hooked.where("tip <> hook").groupBy("tip", "hook").agg(moved).toDF("vertex", "root", "moved"))

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_lists, offsets_of, ranges, run_bounds, slices, sums, values_of, whole_groups
-from cyclewatch.llm.frames import grouped_by, settle, sift
+from cyclewatch.llm.frames import grouped_by, merge_join, settle, sift
 from cyclewatch.llm.words import Words, mix, window_hashes, window_minima
-from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.operators.frames import stack
 
 # A bucket with more edge occurrences is not gathered in a task, but left to aggregation and joins.
 LOCAL_EDGES = 200_000
@@ -48,7 +48,7 @@ def repeated_walks(texts: DataFrame, k: int, local_edges: int = LOCAL_EDGES) ->
     compared by their hashes, so the caller should verify the spans against their sources.
     """
     steps = settle(_steps(texts, k, local_edges))
-    walks = lookup(steps.drop("n_edges"), _unitigs(steps), ["bucket", "edge"], "inner")
+    walks = merge_join(steps.drop("n_edges"), _unitigs(steps), ["bucket", "edge"], "inner")
     return walks.where("source_id < doc_id").select("doc_id", "start", "n_edges", "source_id", "source_start")
 
 
@@ -93,7 +93,7 @@ def _steps(texts: DataFrame, k: int, local_edges: int) -> DataFrame:
         (F.min("edge") < F.max("edge")).alias("forks"),
         (F.sum("n_edges") > local_edges).alias("hot"),
     )
-    runs = settle(lookup(runs, buckets.where("shared"), "bucket", "inner"))
+    runs = settle(merge_join(runs, buckets.where("shared"), "bucket", "inner"))
     forking = settle(_spell_out(texts, runs.where("forks"), k))
     hot = forking.where("hot").select("*", F.posexplode("edges").alias("offset", "edge"))
     return stack(
@@ -143,7 +143,7 @@ def _spell_out(texts: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     by_text = by_text.agg(F.collect_set(F.struct("bucket", "hot", "start", "n_edges")).alias("runs"))
     schema = "bucket bigint, hot boolean, start bigint, doc_id bigint, edges array<bigint>"
     suspects, _ = sift(texts, runs.select("doc_id"), F.col("doc_id"))
-    return lookup(suspects, by_text, ["doc_id", "origin"], "inner").mapInArrow(spell, schema)
+    return merge_join(suspects, by_text, ["doc_id", "origin"], "inner").mapInArrow(spell, schema)
 
 
 def _compact_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.chosen_path import SMALL_NODE, TASK_NODE, Forest, candidate_edges
 from cyclewatch.llm.components import connected_components
-from cyclewatch.llm.frames import settle, sift
+from cyclewatch.llm.frames import merge_join, settle, sift
 from cyclewatch.llm.set_links import TILE_WEIGHT, linked_components, weight
 from cyclewatch.llm.shingles import sketch, with_sets
-from cyclewatch.operators.frames import lookup
 from cyclewatch.operators.ordering import first_per_key
 
 
@@ -47,9 +46,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = settle(linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
     roots = _class_roots(texts, classes, similarity).groupBy("vertex").agg(F.min("root").alias("root"))
-    homes = classes.selectExpr("fingerprint", "doc_id AS vertex").join(roots, "vertex", "left")
+    homes = classes.selectExpr("fingerprint", "doc_id AS vertex").join(roots.hint("merge"), "vertex", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "vertex", "doc_id"))
-    return lookup(sketches, homes, "fingerprint").select(
+    return merge_join(sketches, homes, "fingerprint").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -61,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     affected = settle(ids.where("doc_id IS NOT NULL AND (NOT kept OR n > 1)"))
     suspects, others = sift(docs, affected.select("doc_id"), F.col("doc_id"))
     rows = suspects.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS content", "struct(*) AS row")
-    kept = lookup(rows, affected.where("NOT kept"), "doc_id", "anti")
+    kept = merge_join(rows, affected.where("NOT kept"), "doc_id", "anti")
     return others.union(first_per_key(kept, ["doc_id", "content"], ["content"]).select("row.*"))
 
 
@@ -71,9 +70,9 @@ def _class_roots(texts: DataFrame, classes: DataFrame, similarity: Similarity) -
     sketches = classes.select("doc_id", "sketch")
     near = connected_components(candidate_edges(sketches, forest, similarity.small_node, similarity.task_node))
     members = near.selectExpr("explode(array(vertex, root)) AS doc_id", "root AS neighbourhood").distinct()
-    members = settle(members.join(classes.select("doc_id", "n_shingles"), "doc_id"))
+    members = settle(members.join(classes.select("doc_id", "n_shingles").hint("merge"), "doc_id"))
     totals = members.groupBy("neighbourhood").agg(F.sum(weight(F.col("n_shingles"))).alias("total_weight"))
-    wanted = settle(lookup(members.drop("n_shingles"), totals, "neighbourhood"))
+    wanted = settle(merge_join(members.drop("n_shingles"), totals, "neighbourhood"))
     suspects, _ = sift(texts, wanted.select("doc_id"), F.col("doc_id"))
-    sets = with_sets(lookup(suspects, wanted, "doc_id", "inner"), similarity.shingle_words)
+    sets = with_sets(merge_join(suspects, wanted, "doc_id", "inner"), similarity.shingle_words)
     return linked_components(sets, similarity.percent, similarity.tile_weight)

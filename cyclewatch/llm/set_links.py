@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import run_bounds, values_of, whole_groups
 from cyclewatch.llm.components import EDGES, connected_components, edge_batch, spanning_stars
-from cyclewatch.llm.frames import grouped_by, settle
-from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.llm.frames import grouped_by, merge_join, settle
+from cyclewatch.operators.frames import stack
 
 # A task compares a tile of about this weight at once. A document weighs its shingles and a fixed
 # amount more, which also bounds how many short documents meet.
@@ -50,7 +50,7 @@ def _crowd_edges(crowds: DataFrame, percent: int, tile_weight: int) -> DataFrame
     """
     members = _with_enough_shared(crowds, percent)
     pivot = F.max_by(F.struct("doc_id", "shingles"), F.struct("typicality", "doc_id")).alias("pivot")
-    members = lookup(members, settle(members.groupBy("neighbourhood").agg(pivot)), "neighbourhood")
+    members = merge_join(members, settle(members.groupBy("neighbourhood").agg(pivot)), "neighbourhood")
     common = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("bigint")
     in_core = _is_link(common, F.size("shingles").cast("bigint") + F.size("pivot.shingles"), percent).alias("in_core")
     members = settle(members.select("neighbourhood", "doc_id", "shingles", F.col("pivot.doc_id").alias("hub"), in_core))
@@ -63,10 +63,10 @@ def _with_enough_shared(crowds: DataFrame, percent: int) -> DataFrame:
     """Keep members that share enough shingles with others; their ``typicality`` is how widely, on average."""
     held = crowds.select("doc_id", "neighbourhood", F.explode("shingles").alias("shingle"))
     held = held.select("doc_id", F.xxhash64("neighbourhood", "shingle").alias("shingle"))
-    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
+    shared = merge_join(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
     figures = shared.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.avg("count").alias("typicality"))
     enough = 100 * F.col("n_shared") >= percent * F.size("shingles").cast("bigint")
-    return crowds.join(settle(figures), "doc_id").where(enough)
+    return crowds.join(settle(figures).hint("merge"), "doc_id").where(enough)
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -79,7 +79,7 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     counts = members.groupBy("neighbourhood").agg(
         blocks_for(~in_core).alias("outer_blocks"), blocks_for(in_core).alias("core_blocks")
     )
-    members = lookup(members, settle(counts.where(outer > 0)), "neighbourhood", "inner")
+    members = merge_join(members, settle(counts.where(outer > 0)), "neighbourhood", "inner")
     draw = F.xxhash64("doc_id")
     block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0).cast("bigint"), F.when(in_core, outer).otherwise(outer + core) - 1)

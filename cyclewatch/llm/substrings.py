@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_binary, covered, offsets_of, slices, sums
 from cyclewatch.llm.debruijn import LOCAL_EDGES, ORIGIN_STEP, origin_of, repeated_walks, text_origin
-from cyclewatch.llm.frames import settle, sift
+from cyclewatch.llm.frames import merge_join, settle, sift
 from cyclewatch.llm.words import Words
-from cyclewatch.operators.frames import lookup
 
 WINDOW_WORDS = 50
 
@@ -32,7 +31,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, local_edges: int
     spans = settle(_chain(repeated_walks(texts, window, local_edges), window))
     own, source = ["doc_id", "start", "n_words"], ["source_id", "source_start", "n_words"]
     digests = settle(_digests(texts, spans.select(own).union(spans.select(source))))
-    compared = lookup(lookup(spans, digests, own, "inner"), digests.toDF(*source, "source_digest"), source, "inner")
+    compared = merge_join(spans, digests, own, "inner")
+    compared = merge_join(compared, digests.toDF(*source, "source_digest"), source, "inner")
     return compared.where("digest = source_digest").select(
         "doc_id",
         (F.col("start") % ORIGIN_STEP).alias("first_word"),
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, local_edges: int
     rows = suspects.select(F.col("doc_id").cast("bigint"), text_origin(), F.struct("*").alias("row"))
     cut = F.arrow_udf(_cut_out, "text string, n_removed bigint").asNondeterministic()
     affected = F.col("spans").isNotNull()
-    rows = lookup(rows, spans, ["doc_id", "origin"])
+    rows = merge_join(rows, spans, ["doc_id", "origin"])
     rows = rows.withColumn("cut", cut(F.when(affected, F.col("row.text")), "spans"))
     text = F.when(affected, F.col("cut.text")).otherwise(F.col("row.text"))
     changed = F.col("row").withField("text", text).withField("n_removed", F.col("cut.n_removed"))
@@ -97,7 +97,7 @@ def _digests(texts: DataFrame, places: DataFrame) -> DataFrame:
     by_text = places.groupBy("doc_id", origin_of("start"))
     by_text = by_text.agg(F.collect_set(F.struct("start", "n_words")).alias("places"))
     suspects, _ = sift(texts, places.select("doc_id"), F.col("doc_id"))
-    wanted = lookup(suspects, by_text, ["doc_id", "origin"], "inner")
+    wanted = merge_join(suspects, by_text, ["doc_id", "origin"], "inner")
     return wanted.mapInArrow(digest, "doc_id bigint, start bigint, n_words bigint, digest binary").distinct()
 
 

@@ -1,11 +1,13 @@
 """The pipeline on made-up documents, each of which one stage must deal with."""
 
+import re
 import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from cyclewatch.llm import frames
 from cyclewatch.llm.frames import settle
 from cyclewatch.session import shared_folder
 from cyclewatch.sources.warehouse import Warehouse
@@ -57,6 +59,22 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed.where("doc_id IS NULL").groupBy().sum("length").first()[0] == len(ids_of(long_one, 0))
 
 
+@pytest.mark.parametrize("dedup", [corpus_pipeline.near_dedup, corpus_pipeline.substring_dedup])
+def test_deduplication_broadcasts_nothing_but_its_bounded_sieves(spark, monkeypatch, capsys, dedup):
+    write = frames.stage
+
+    def explain_and_write(rows):
+        rows.explain()
+        return write(rows)
+
+    texts = [text(prose(0, 200)), text(prose(0, 200), ["more"]), text(prose(1, 200))]
+    docs = settle(table(spark, [(doc, content, None, "web", len(content)) for doc, content in enumerate(texts)], DOCS))
+    monkeypatch.setattr(frames, "stage", explain_and_write)
+    dedup(spark, docs, "").explain()
+    joins = re.findall(r"Broadcast\w+Join .*", capsys.readouterr().out)
+    assert joins and [join for join in joins if "_cell#" not in join] == []
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
