@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_lists, offsets_of, ranges, run_bounds, slices, sums, values_of, whole_groups
-from cyclewatch.llm.frames import grouped_by, merge_join, settle, sift
+from cyclewatch.llm.frames import grouped_by, merge_join, settle
 from cyclewatch.llm.words import Words, mix, window_hashes, window_minima
-from cyclewatch.operators.frames import stack
+from cyclewatch.operators.frames import sift, stack
 
 # A bucket with more edge occurrences is not gathered in a task, but left to aggregation and joins.
 LOCAL_EDGES = 200_000

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.chosen_path import SMALL_NODE, TASK_NODE, Forest, candidate_edges
 from cyclewatch.llm.components import connected_components
-from cyclewatch.llm.frames import merge_join, settle, sift
+from cyclewatch.llm.frames import merge_join, settle
 from cyclewatch.llm.set_links import TILE_WEIGHT, linked_components, weight
 from cyclewatch.llm.shingles import sketch, with_sets
+from cyclewatch.operators.frames import sift
 from cyclewatch.operators.ordering import first_per_key
 
 

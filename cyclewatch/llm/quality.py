@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.binomial import binomial_cdf, upper_bound
-from cyclewatch.llm.frames import settle, sift
+from cyclewatch.llm.frames import settle
 from cyclewatch.llm.text_signals import SIGNALS, measure
-from cyclewatch.operators.frames import lookup
+from cyclewatch.operators.frames import lookup, sift
 
 # Each rule is a share from 0 to 1, and rejects a document from some cutoff upwards.
 RULES = {

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cyclewatch.llm.batches import as_binary, covered, offsets_of, slices, sums
 from cyclewatch.llm.debruijn import LOCAL_EDGES, ORIGIN_STEP, origin_of, repeated_walks, text_origin
-from cyclewatch.llm.frames import merge_join, settle, sift
+from cyclewatch.llm.frames import merge_join, settle
 from cyclewatch.llm.words import Words
+from cyclewatch.operators.frames import sift
 
 WINDOW_WORDS = 50
 

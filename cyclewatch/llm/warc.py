@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cyclewatch.llm.files import commit, creating, new_name, new_output, opening, read_manifest, spread
-from cyclewatch.llm.frames import settle, sift
+from cyclewatch.llm.frames import settle
 from cyclewatch.llm.warc_format import FIELD_OF_COLUMN, dump_record, parse_records
-from cyclewatch.operators.frames import lookup, stack
+from cyclewatch.operators.frames import lookup, sift, stack
 from cyclewatch.sources.folders import Folder
 
 RECORD = pa.schema(

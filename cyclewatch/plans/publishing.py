@@ -11,7 +11,7 @@ from cyclewatch.functions.periods import cycle_label, first_day, month_index
 from cyclewatch.operators.cases import breach_details, one_case_per_record, records_of, with_dashboard_figures
 from cyclewatch.operators.codes import code_ids
 from cyclewatch.operators.features import with_features
-from cyclewatch.operators.frames import constant_rows, lookup
+from cyclewatch.operators.frames import constant_rows, lookup, sift, stack
 from cyclewatch.operators.notes import with_notes
 from cyclewatch.operators.ordering import first_per_key
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE
@@ -61,7 +61,7 @@ def dashboard_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
 def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's seven result sets as JSON lines, together with a manifest of their sizes.
 
-    Each section becomes the table ``snapshot_<section>``. Its entries are counted as they are written.
+    Each section becomes the table ``snapshot_<section>``, in gzip files. Its entries are counted as they are written.
     Records come with their average, changes, percentages, score and reason.
     """
     with open_output(spark, data_dir, out_dir).transaction() as changes:
@@ -108,15 +108,19 @@ def publish_dashboard_figures(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _sections(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
     notes, cases, records, cycles, codes = (read_table(spark, data_dir, name) for name in _CHILDREN_FIRST)
-    reviewed = with_dashboard_figures(records_of(cases, records))
-    records = with_dashboard_figures(records)
+    suspects, caseless = sift(records, cases.select("record_id"), F.col("record_id"))
+    reviewed = with_dashboard_figures(records_of(cases, suspects))
 
     def with_parents(rows: DataFrame) -> DataFrame:
         return _nest(_nest(rows, cycles, "cycle_id", "cycle"), codes, "code_id", "code")
 
-    details = _nest(with_parents(records), with_notes(one_case_per_record(cases), notes), "record_id", "anomaly")
+    # Only records that may have a case are shuffled to meet it, and the figures are added after the sort.
+    details = _nest(suspects, with_notes(one_case_per_record(cases), notes), "record_id", "anomaly")
+    details = _nest(_nest(stack([details, caseless]), codes, "code_id", "code"), cycles, "cycle_id", "cycle")
     newest_cycle_first = F.desc_nulls_last("cycle.processed_at")
-    yield "billing_data", details.orderBy(newest_cycle_first, "bill_type", "billing_code", "record_id")
+    details = with_dashboard_figures(details.orderBy(newest_cycle_first, "bill_type", "billing_code", "record_id"))
+    ids, nested = ("record_id", "code_id", "cycle_id"), ("cycle", "code", "anomaly")
+    yield "billing_data", details.select(*ids, *details.drop(*ids, *nested).columns, *nested)
 
     anomalies = _nest(with_parents(with_notes(cases, notes)), reviewed, "record_id", "record")
     yield "anomalies", anomalies.orderBy(F.desc("created_at"), "anomaly_id")

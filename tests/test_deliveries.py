@@ -1,6 +1,7 @@
 """The files that reports, exports and the dashboard deliver, and the CSV extracts that are read."""
 
 import csv
+import gzip
 import json
 import logging
 from datetime import datetime
@@ -39,7 +40,13 @@ def csv_rows(warehouse, name):
 
 
 def json_rows(warehouse, name):
-    return [json.loads(line) for file in files_of(warehouse, name) for line in file.read_bytes().splitlines()]
+    texts = (gzip.decompress(file.read_bytes()) for file in files_of(warehouse, name))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def stored_share(warehouse, name):
+    """Compare the size of a table's files with that of its JSON text."""
+    return sum(file.stat().st_size for file in files_of(warehouse, name)) / len(json.dumps(json_rows(warehouse, name)))
 
 
 def write_extract(file, headers, rows, newline="\n"):
@@ -165,6 +172,17 @@ def test_the_snapshot_matches_its_manifest_and_nests_related_rows(spark, awkward
     assert any(entry["anomaly_score"] == 1 and entry["avg_percent"] for entry in sections["billing_data"])
 
 
+def test_the_snapshot_is_in_order_and_takes_a_fraction_of_its_text(spark, tmp_path, out_dir):
+    cycles = [cycle(n, processed_at=datetime(2024, 1, n + 1)) for n in range(2)]
+    records = [record(n, n % 2, SPIKE) for n in range(200)]
+    others = {"anomaly_cases": [case(1, 0)], "analyst_notes": [], "billing_codes": []}
+    dashboard_snapshot(spark, write_tables(tmp_path, billing_cycles=cycles, billing_data=records, **others), out_dir)
+    stored = Warehouse(spark, out_dir)
+    published = [entry["record_id"] for entry in json_rows(stored, "snapshot_billing_data")]
+    assert published == [*range(1, 200, 2), *range(0, 200, 2)]
+    assert stored_share(stored, "snapshot_billing_data") < 0.2
+
+
 def test_published_figures_are_rounded_once_and_stored_with_the_cases(spark, tmp_path, out_dir):
     ladders = [[None, None, None, "100000.00", "100000.01", 38_795], [None] * 4 + [-8, 2], [None] * 5 + [5]]
     cases = [case(8, 0, status="resolved"), case(7, 0), case(9, 99)]

@@ -13,7 +13,7 @@ from cyclewatch.operators.features import cycle_moments, parse_amounts, with_fea
 from cyclewatch.operators.fine_amounts import parse_fine_amounts
 from cyclewatch.operators.frames import keep
 from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, BusinessRule, audit
-from cyclewatch.plans import history
+from cyclewatch.plans import history, publishing
 from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.dashboard import monthly_totals
 from cyclewatch.plans.exports import export_cycle_data
@@ -86,6 +86,12 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_movers(spark, sample_dir)))
 
 
+def test_the_snapshot_derives_its_figures_after_the_last_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(dict(publishing._sections(spark, awkward_dir))["billing_data"])
+    after, shuffled = plan.split("Exchange rangepartitioning")
+    assert "anomaly_reason" in after and "anomaly_reason" not in shuffled
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir, out_dir, plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(trend_mom(spark, sample_dir)))
     assert re.findall(r"(\w+):", columns) == ["billing_code", "bill_type", "bill_year", "bill_month", "active_amount"]
