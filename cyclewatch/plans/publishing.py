@@ -81,7 +81,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
 def publish_dashboard_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every record and case as JSON lines, with average, changes, percentages, score and reason.
 
-    Writes ``published_records`` and ``published_cases``. Each case also keeps its record's figures
+    Writes ``published_records`` and ``published_cases`` in gzip files. Each case also keeps its record's figures
     in ``anomaly_cases``, beside all that analysts entered. Returns the records' figures as published.
     """
     warehouse = open_output(spark, data_dir, out_dir)

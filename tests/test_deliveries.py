@@ -204,6 +204,15 @@ def test_published_figures_are_rounded_once_and_stored_with_the_cases(spark, tmp
     assert rows_of(stored.read("anomaly_cases"), *shown) == expected
 
 
+def test_published_records_and_cases_take_a_fraction_of_their_text(spark, tmp_path, out_dir):
+    records, cases = [record(n, 1, SPIKE) for n in range(200)], [case(n, n) for n in range(200)]
+    data_dir = write_tables(tmp_path, billing_data=records, anomaly_cases=cases)
+    figures = publish_dashboard_figures(spark, data_dir, out_dir)
+    stored = Warehouse(spark, out_dir)
+    assert figures.count() == 200 and rows_of(stored.read("published_records"), *figures.columns) == rows_of(figures)
+    assert stored_share(stored, "published_records") < 0.2 and stored_share(stored, "published_cases") < 0.2
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_extracts_are_stacked_by_name_with_their_text_intact(spark, tmp_path, newline):
     expected = []
