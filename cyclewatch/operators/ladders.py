@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.domain import AMOUNTS, GRAND_TOTAL, HISTORY
@@ -17,12 +17,23 @@ def dated_charges(records: DataFrame) -> DataFrame:
 def build_ladders(monthly: DataFrame, series: Sequence[str], last_month: Column) -> DataFrame:
     """Turn one ``amount`` per series and ``month`` index into six amounts side by side.
 
-    Each amount is handed to its own month and to the five after it, up to ``last_month``. A month
-    gets a row if it received any amount, so gaps stay null and a series that ends shows its drop.
-    Partitioning by series comes first, so that the sixfold rows are never shuffled.
+    A month up to ``last_month`` gets a row if it or one of the five before has an amount, so gaps stay
+    null and a series that ends shows its drop. Each amount looks back at the five before it and yields
+    the rows until the next one. So only the amounts are sorted, and no ladder is held in memory.
     """
     ages = dict(zip(AMOUNTS, range(len(HISTORY), -1, -1), strict=True))
-    handed = monthly.repartition(*series).withColumn("age", F.explode(F.lit(list(ages.values()))))
-    reached = handed.withColumn("month", F.expr("month + age")).where(F.col("month") <= last_month)
-    rungs = [F.expr(f"max(if(age = {age}, amount, NULL)) AS {name}") for name, age in ages.items()]
-    return reached.groupBy(*series, "month").agg(*rungs)
+    in_time = Window.partitionBy(*series).orderBy("month")
+    earlier = [
+        F.lag(name, back).over(in_time).alias(f"{name}_{back}")
+        for name in ("month", "amount")
+        for back in ages.values()
+    ]
+    until = F.least(F.col("month") + len(HISTORY), F.lead("month").over(in_time) - 1)
+    recent = monthly.select(*series, *earlier, until.alias("until"))
+    reached = recent.withColumn("month", F.explode(F.sequence("month_0", "until"))).where(F.col("month") <= last_month)
+
+    def rung(age: int) -> Column:
+        amounts = (f"if(month_{back} = month - {age}, amount_{back}, NULL)" for back in range(age + 1))
+        return F.coalesce(*map(F.expr, amounts))
+
+    return reached.select(*series, "month", *(rung(age).alias(name) for name, age in ages.items()))

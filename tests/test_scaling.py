@@ -16,13 +16,14 @@ from cyclewatch.operators.rules import DEFAULT_BUSINESS_RULE, BusinessRule, audi
 from cyclewatch.plans import history, publishing
 from cyclewatch.plans.audit import audit_all_cycles, audit_latest_cycle
 from cyclewatch.plans.dashboard import monthly_totals
+from cyclewatch.plans.detection import ladder_from_monthly
 from cyclewatch.plans.exports import export_cycle_data
 from cyclewatch.plans.trends import top_movers, trend_mom
 from cyclewatch.session import materialize, shared_folder
 from cyclewatch.sources.by_cycle import fetch_cycle
 from cyclewatch.sources.warehouse import Warehouse, read_table
 from cyclewatch.streaming.runner import Stream
-from tests.builders import SPIKE, cycle, record
+from tests.builders import SPIKE, billed, cycle, record
 from tests.helpers import assert_same_rows, duckdb_over, local_path, settings, write_tables
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
@@ -92,6 +93,17 @@ def test_the_snapshot_derives_its_figures_after_the_last_shuffle(spark, awkward_
     assert "anomaly_reason" in after and "anomaly_reason" not in shuffled
 
 
+def test_ladders_leave_their_task_as_they_are_made(spark, tmp_path, plan_of):
+    # One series for each pattern of gaps within eight months.
+    months = [(series, f"2024-0{month + 1}") for series in range(256) for month in range(8) if series >> month & 1]
+    records = [billed(n, month, n) | {"cycle_number": series} for n, (series, month) in enumerate(months)]
+    data_dir = write_tables(tmp_path, billing_data=records)
+    ladders = ladder_from_monthly(spark, data_dir)
+    after, _ = re.sub(r"(?m)^ *:.*\n", "", plan_of(ladders)).split("Generate explode")
+    assert not re.search("Aggregate|Sort|Exchange", after)
+    assert_same_rows(ladders.collect(), duckdb_over(data_dir).execute(crosscheck_sql(ladder_from_monthly)).fetchall())
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir, out_dir, plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(trend_mom(spark, sample_dir)))
     assert re.findall(r"(\w+):", columns) == ["billing_code", "bill_type", "bill_year", "bill_month", "active_amount"]
